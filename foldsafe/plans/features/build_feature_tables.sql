@@ -9,7 +9,11 @@ WITH pooled AS (
            CASE WHEN age IS NULL OR age <= -0.5 THEN 'Missing' WHEN age <= 12 THEN 'Child'
                 WHEN age <= 18 THEN 'Teen' WHEN age <= 49.999999 THEN 'Adult' ELSE 'Senior' END
                AS age_band,
-           sibsp + parch + 1 AS family_size
+           sibsp + parch + 1 AS family_size,
+           -- The fare as Spark writes it, such as 1.0E-9 for 1e-09.
+           regexp_replace(
+               regexp_replace(if(fare = 0, 0, coalesce(fare, -1))::VARCHAR, '^(-?\d)e', '\1.0e'),
+               'e\+?(-?)0*', 'E\1') AS fare_text
     FROM pooled
 )
 SELECT dataset, passenger_id, title,
@@ -29,6 +33,6 @@ SELECT dataset, passenger_id, title,
           [0.91, 0.91, 0.49][pclass], [0.37, 0.15, 0.13][pclass])::DOUBLE AS survival_prior,
        sex || '_' || pclass AS sex_pclass, title || '_' || sex AS title_sex,
        array_to_string([length(part) || ':' || part FOR part IN
-           [surname, ticket, if(fare = 0, 0, coalesce(fare, -1))::VARCHAR, coalesce(embarked, '')]], '|'
+           [surname, ticket, fare_text, coalesce(embarked, '')]], '|'
        ) AS group_id
 FROM parsed
