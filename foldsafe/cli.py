@@ -38,7 +38,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     )
     accepted = inspect.signature(job).parameters
     if "effort" in accepted:
-        command.add_argument("--quick", action="store_true", help="use few trees, seeds and repeats")
+        command.add_argument("--quick", action="store_true", help="use few trees and seeds")
     if "strict" in accepted:
         command.add_argument("--report-only", action="store_true", help="exit 0 if a gate fails")
     if "stages" in accepted:
@@ -50,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=purpose.split("\n")[0], description=purpose), job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, job)
     return parser
 
 

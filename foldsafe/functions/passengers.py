@@ -9,8 +9,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldsafe.functions.literals import recode
 from foldsafe.functions.numbers import bin_by_bounds, holds
-from foldsafe.functions.text import recode, strip
+from foldsafe.functions.text import strip
 
 # Codes of the categories that models take as numbers.
 TITLE_CODES = {"Mr": 0, "Miss": 1, "Mrs": 2, "Master": 3, "Rare": 4}

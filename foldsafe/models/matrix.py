@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldsafe.errors import InputError
 from foldsafe.operators.splits import IS_FIT, SPLIT
 from foldsafe.settings import ID, LABEL
-from foldsafe.sources.scratch import materialize, new_folder
+from foldsafe.sources.scratch import materialize, scratch_table
 
 ROW_KEY = ["dataset", ID]
 
@@ -22,6 +22,11 @@ MIN_ROWS_PER_TASK = 50_000
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def as_vectors(rows: DataFrame) -> DataFrame:
+    """Turn the `features` arrays into the vectors that Spark ML takes."""
+    return rows.withColumn("features", array_to_vector(F.col("features")))
+
+
 @dataclass(frozen=True)
 class Matrix:
     """Rows with a `features` array, stored by split so that each fit reads only its own."""
@@ -42,12 +47,9 @@ class Matrix:
 
         The names of the array's positions are given per split, or once for all.
         """
-        spark = rows.sparkSession
         weight = [F.col("weight").cast("float")] if "weight" in rows.columns else []
         kept = rows.select(*ROW_KEY, IS_FIT, target, *weight, "features", SPLIT)
-        folder = new_folder(spark, "matrix")
-        kept.write.partitionBy(SPLIT).parquet(folder)
-        stored = spark.read.schema(kept.schema).parquet(folder)
+        stored = scratch_table(kept, SPLIT)
         n_fitting = dict(stored.where(IS_FIT).groupBy(SPLIT).count().collect())
         if isinstance(feature_names, list):
             feature_names = dict.fromkeys(n_fitting, feature_names)
@@ -77,9 +79,6 @@ class Matrix:
             .repartition(n_tasks, *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
         )
-        label = F.col(self.target).cast("double")
-        return materialize(
-            ordered.withColumn("features", array_to_vector(F.col("features"))).select(
-                "*", label.alias("label", metadata=_BINARY if self.target == LABEL else {})
-            )
-        )
+        metadata = _BINARY if self.target == LABEL else {}
+        label = F.col(self.target).cast("double").alias("label", metadata=metadata)
+        return materialize(as_vectors(ordered).select("*", label))

@@ -20,10 +20,11 @@ from foldsafe.operators.gates import require_same_features
 from foldsafe.operators.group_features import GroupFeatures
 from foldsafe.operators.imputation import AGE_RIDGE_PREDICTORS
 from foldsafe.operators.linear import LinearModel, fit_bayesian_ridge, predict_linear
-from foldsafe.operators.propensity import with_propensity_weights
+from foldsafe.operators.propensity import Propensity
 from foldsafe.operators.splits import IS_FIT, SPLIT
 from foldsafe.operators.symbolic import search_formulas
-from foldsafe.sources.scratch import materialize
+from foldsafe.session import together
+from foldsafe.sources.scratch import scratch_table
 from foldsafe.sources.workspace import Workspace
 
 FORMULA_INPUTS = ("age", "family_size", "unit_fare")
@@ -53,6 +54,10 @@ class FeatureSet:
         )
         return replace(self, numeric=numeric, categorical=categorical)
 
+    def among(self, columns: Collection[str]) -> "FeatureSet":
+        """Keep the features that a table has."""
+        return self.without({*self.numeric, *self.categorical} - set(columns))
+
 
 ENGINEERED = FeatureSet(
     numeric=("age", "sibsp", "parch", "family_size", "title_code", "survival_prior"),
@@ -97,24 +102,32 @@ class Preprocessor:
         `weighted` adds inverse-propensity weights, which tree models then train with.
         """
         learned = cls(features, [name for name in rows.columns if name not in _LAYOUT])
-        rows = materialize(rows)
+        rows = scratch_table(rows)
         if features.grouped:
             learned = replace(learned, groups=GroupFeatures.fit(rows))
-            rows = materialize(learned.groups.transform(rows))
-        if weighted:
-            rows = with_propensity_weights(rows)
-        learned = replace(learned, age_models=fit_bayesian_ridge(rows, AGE_RIDGE_PREDICTORS, "age"))
-        nullable = [name for name in features.numeric if name in _NULLABLE]
-        learned = replace(
-            learned,
-            scales=fit_scales(learned._with_age(rows), features.numeric, nullable),
-            categories=fit_common_categories(rows, features.categorical, MIN_CATEGORY_SHARE),
+            rows = scratch_table(learned.groups.transform(rows))
+        learned = replace(learned, features=features.among(rows.columns))
+        categorical = learned.features.categorical
+        with_numbers, categories, weighed = together(
+            rows.sparkSession,
+            lambda: learned._fit_numbers(rows, seeds),
+            lambda: fit_common_categories(rows, categorical, MIN_CATEGORY_SHARE),
+            lambda: Propensity.fit(rows).transform(rows) if weighted else rows,
         )
-        if features.searched:
-            found = search_formulas(learned._scaled(rows), FORMULA_INPUTS, seeds)
-            formulas = {split: [each.formula for each in best] for split, best in found.items()}
-            learned = replace(learned, formulas=formulas)
-        return learned, Matrix.store(learned._encoded(rows), learned.feature_names)
+        fitted = replace(with_numbers, categories=categories)
+        return fitted, Matrix.store(fitted._encoded(weighed), fitted.feature_names)
+
+    def _fit_numbers(self, rows: DataFrame, seeds: Mapping[int, int]) -> "Preprocessor":
+        """Learn the age model, then the scales, then the formulas, each on the last's output."""
+        learned = replace(self, age_models=fit_bayesian_ridge(rows, AGE_RIDGE_PREDICTORS, "age"))
+        numeric = self.features.numeric
+        nullable = [name for name in numeric if name in _NULLABLE]
+        learned = replace(learned, scales=fit_scales(learned._with_age(rows), numeric, nullable))
+        if not self.features.searched:
+            return learned
+        found = search_formulas(learned._scaled(rows), FORMULA_INPUTS, seeds)
+        formulas = {split: [each.formula for each in best] for split, best in found.items()}
+        return replace(learned, formulas=formulas)
 
     def transform(self, rows: DataFrame) -> Matrix:
         """Store the model input of new rows, which must have the columns that were fitted on."""

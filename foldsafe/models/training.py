@@ -7,13 +7,13 @@ from functools import reduce
 from itertools import product
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.errors import GateError
 from foldsafe.functions.scores import is_probability
-from foldsafe.models.matrix import ROW_KEY, Matrix
+from foldsafe.models.matrix import ROW_KEY, Matrix, as_vectors
 from foldsafe.models.recipes import Recipe
 from foldsafe.operators.splits import IS_FIT, SPLIT
 from foldsafe.session import concurrently
@@ -39,7 +39,7 @@ def fit(recipe: Recipe, fitting: DataFrame, n_features: int, seed: int) -> Model
 
 def with_score(rows: DataFrame, model: Model) -> DataFrame:
     """Replace the `features` array by the model's probability of survival, `score`."""
-    scored = model.transform(rows.withColumn("features", array_to_vector(F.col("features"))))
+    scored = model.transform(as_vectors(rows))
     kept = [name for name in rows.columns if name != "features"]
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
 

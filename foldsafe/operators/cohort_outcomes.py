@@ -1,35 +1,37 @@
 """Carrying known outcomes over to fellow travellers: as a feature, an override or a label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.functions import passengers as P
+from foldsafe.functions.numbers import holds
 from foldsafe.functions.reshape import melt
 from foldsafe.functions.text import first_match
-from foldsafe.operators.group_features import with_unit_fare
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.splits import IS_FIT, SPLIT
-from foldsafe.settings import LABEL
+from foldsafe.settings import ID, LABEL
 from foldsafe.sources.scratch import materialize
 
 # Passengers under these ages count as children, for overrides and for pseudo-labels.
 OVERRIDE_CHILD_AGE = 15
 PSEUDO_LABEL_CHILD_AGE = 14
 
+# From this age up a male who is no Master is never overridden, wherever childhood is set to end.
+GROWN_MAN_AGE = 15
+
 NO_PEERS_OUTCOME = 0.5
 
 
-def with_peer_outcome(rows: DataFrame) -> DataFrame:
-    """Add how the other fitting rows of a passenger's family, else of their ticket, fared.
+def peer_outcomes(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Tell beside the `kept` columns how the other fitting rows of the family, else ticket, fared.
 
     A family shares surname and fare per person. `cohort_outcome` is 1 if any of the `n_peers`
     survived, 0 if none did and 0.5 without peers; `matched_by` names the cohort used. A fitting
     row's own label is subtracted from its cohort's sums, so no row is paired with another.
     """
-    fitting = rows.where(IS_FIT)
-    priced = materialize(
-        with_unit_fare(rows, fitting).withColumn("surname", P.surname(F.col("full_name")))
-    )
+    needed = dict.fromkeys([*kept, ID, SPLIT, IS_FIT, LABEL, "unit_fare", "_ticket"])
     own_row = F.col(IS_FIT).cast("long")
     own_label = F.when(F.col(IS_FIT), F.col(LABEL)).otherwise(0)
 
@@ -40,21 +42,26 @@ def with_peer_outcome(rows: DataFrame) -> DataFrame:
             outcome.cast("double").alias("cohort_outcome"),
         )
 
-    judged = priced
-    for kind, keys in {"family": ["surname", "unit_fare"], "ticket": ["ticket"]}.items():
-        sums = (
-            priced.where(IS_FIT)
-            .groupBy(SPLIT, *keys)
-            .agg(F.count("*").alias("_members"), F.sum(LABEL).alias("_survivors"))
-        )
+    def with_sums(members: DataFrame, keys: list[str]) -> DataFrame:
+        sums = F.count("*").alias("_members"), F.sum(LABEL).alias("_survivors")
+        return lookup(members, members.where(IS_FIT).groupBy(*keys).agg(*sums), keys, "_members")
+
+    def of_peers(kind: str) -> Column:
         n_peers = F.col("_members") - own_row
-        found = F.when(n_peers > 0, verdict(kind, n_peers, F.col("_survivors") > own_label))
-        matched = lookup(judged, sums, [SPLIT, *keys], "_members")
-        judged = matched.select(*judged.columns, found.alias(f"_{kind}"))
+        return F.when(n_peers > 0, verdict(kind, n_peers, F.col("_survivors") > own_label))
 
+    unit_fare = F.col("fare") / F.coalesce("_members", F.lit(1))
+    by_ticket = materialize(
+        with_sums(rows, [SPLIT, "ticket"])
+        .withColumns({"unit_fare": unit_fare, "_ticket": of_peers("ticket")})
+        .select(*needed, P.surname(F.col("full_name")).alias("_surname"))
+    )
     nobody = verdict("none", F.lit(0), F.lit(NO_PEERS_OUTCOME))
-    chosen = judged.withColumn("_verdict", F.coalesce("_family", "_ticket", nobody))
-    return chosen.select(*rows.columns, "_verdict.*")
+    return (
+        with_sums(by_ticket, [SPLIT, "_surname", "unit_fare"])
+        .withColumn("_verdict", F.coalesce(of_peers("family"), "_ticket", nobody))
+        .select(*kept, "_verdict.*")
+    )
 
 
 def _override_keys() -> dict[str, Column]:
@@ -62,8 +69,12 @@ def _override_keys() -> dict[str, Column]:
     return {"ticket": F.col("ticket"), "family": family}
 
 
-def _may_be_overridden(child_age: float) -> Column:
-    return P.is_protected(P.dotted_title(F.col("full_name")) == "Master", F.col("age") < child_age)
+def _is_master() -> Column:
+    return P.dotted_title(F.col("full_name")) == "Master"
+
+
+def _is_woman_or_child(child_age: float) -> Column:
+    return P.is_protected(_is_master(), F.col("age") < child_age)
 
 
 def _override_rate() -> Column:
@@ -72,7 +83,7 @@ def _override_rate() -> Column:
 
 def override_rates(pooled: DataFrame, child_age: float = OVERRIDE_CHILD_AGE) -> DataFrame:
     """Rate each shared ticket and family by its women and children, else by all known members."""
-    members = pooled.withColumn("_protected", _may_be_overridden(child_age)).select(
+    members = pooled.withColumn("_protected", _is_woman_or_child(child_age)).select(
         LABEL, "_protected", melt(_override_keys(), "cohort_kind", "cohort_key")
     )
     cohorts = members.groupBy("cohort_kind", "cohort_key").agg(
@@ -92,15 +103,16 @@ def with_override(
 
     It is null where the model's score should stand; `decided_by` says which it is.
     """
-    protected = _may_be_overridden(child_age)
+    protected = _is_woman_or_child(child_age)
     members = train.withColumn("_protected", protected)
-    rows = passengers.withColumn("_protected", protected)
+    grown_man = holds((F.col("sex") == "male") & (F.col("age") >= GROWN_MAN_AGE) & ~_is_master())
+    rows = passengers.withColumn("_eligible", protected & ~grown_man)
     for kind, key in _override_keys().items():
         rates = members.groupBy(key.alias("_cohort")).agg(
             F.count("*").alias("_members"), _override_rate().alias("_rate")
         )
         matched = lookup(rows.withColumn("_cohort", key), rates, ["_cohort"], "_members")
-        fate = F.when(F.col("_protected") & F.col("_rate").isin(0.0, 1.0), F.col("_rate"))
+        fate = F.when(F.col("_eligible") & F.col("_rate").isin(0.0, 1.0), F.col("_rate"))
         rows = matched.select(*rows.columns, fate.alias(f"_{kind}"))
     source = [(F.isnotnull("_ticket"), "ticket"), (F.isnotnull("_family"), "family")]
     return rows.select(

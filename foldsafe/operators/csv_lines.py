@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldsafe.functions.literals import recode
 from foldsafe.functions.numbers import holds
-from foldsafe.functions.text import first_match, recode, strip
+from foldsafe.functions.text import first_match, strip
 from foldsafe.operators.joins import lookup
 from foldsafe.settings import LABEL
 from foldsafe.sources.schemas import CSV_HEADERS, MANIFEST_COLUMNS, MANIFEST_TYPES, ddl
@@ -18,7 +19,11 @@ _NUMBER_FORMATS = {"bigint": r"^[0-9]+$", "double": r"^-?([0-9]+\.?[0-9]*|\.[0-9
 
 # Possessive quantifiers keep the matcher off the stack, however long a name is.
 _QUOTED_FIELD = r'(?<![^,])\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?![^,])'
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+_CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+}
 
 
 def _with_header_verdict(lines: DataFrame) -> DataFrame:
@@ -32,15 +37,14 @@ def _with_header_verdict(lines: DataFrame) -> DataFrame:
     return lookup(records, files, FILE_KEY, "_lines", spread_by="line_no")
 
 
-def _texts(dataset: str) -> Column:
-    """Read a line with one manifest's declared fields into an array in the full field order."""
-    fields = MANIFEST_TYPES[dataset]
-    record = F.from_csv("raw_line", ddl(dict.fromkeys(fields, "string")), _CSV_OPTIONS)
+def _field_texts() -> dict[str, Column]:
+    """Pick each field's trimmed text from the line as parsed for its manifest; empty is null."""
 
-    def in_order(parsed: Column) -> Column:
-        return F.array(*[parsed[c] if c in fields else F.lit(None) for c in MANIFEST_COLUMNS])
+    def text(name: str) -> Column:
+        parsed = [F.col(d)[name] for d, fields in MANIFEST_TYPES.items() if name in fields]
+        return F.nullif(strip(F.coalesce(*parsed)), F.lit(""))
 
-    return F.transform(F.array(record), in_order)[0]
+    return {f"_{name}": text(name) for name in MANIFEST_COLUMNS}
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -63,19 +67,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is null for an accepted line. Spark's CSV parser forgives open quotes and wrong
     field counts, so these are judged on the line with its quoted fields taken out.
     """
-    is_train = F.col("file_name") == "train.csv"
-    raw_texts = F.when(is_train, _texts("train")).otherwise(_texts("test"))
-    split = _with_header_verdict(lines).withColumns(
-        {
-            "_bare": F.regexp_replace("raw_line", _QUOTED_FIELD, ""),
-            "_texts": F.transform(raw_texts, lambda text: F.nullif(strip(text), F.lit(""))),
-        }
-    )
-    texts = {name: F.col("_texts")[place] for place, name in enumerate(MANIFEST_COLUMNS)}
+    records = {
+        dataset: F.when(
+            F.col("file_name") == f"{dataset}.csv",
+            F.from_csv("raw_line", ddl(dict.fromkeys(fields, "string")), _CSV_OPTIONS),
+        )
+        for dataset, fields in MANIFEST_TYPES.items()
+    }
+    texts = {name: F.col(f"_{name}") for name in MANIFEST_COLUMNS}
     values = {name: _typed(texts[name], kind) for name, kind in MANIFEST_TYPES["train"].items()}
-    typed = split.withColumns(values | {"sex": F.lower(texts["sex"])})
+    typed = (
+        _with_header_verdict(lines)
+        .withColumns(records | {"_bare": F.regexp_replace("raw_line", _QUOTED_FIELD, "")})
+        .withColumns(_field_texts())
+        .withColumns(values | {"sex": F.lower(texts["sex"])})
+    )
 
-    n_fields = F.when(is_train, len(CSV_HEADERS["train"])).otherwise(len(CSV_HEADERS["test"]))
+    sizes = {f"{dataset}.csv": len(names) for dataset, names in CSV_HEADERS.items()}
+    n_fields = recode(F.col("file_name"), sizes)
     left_open = F.col("_bare").rlike(r'(^|,)\s*"') | (F.regexp_count("_bare", F.lit('"')) % 2 == 1)
     faults = [
         (~F.col("_header_ok"), "bad_header"),

@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldsafe.functions.literals import constant
 from foldsafe.functions.numbers import correlation
 from foldsafe.functions.reshape import rows_of
 from foldsafe.operators.joins import lookup
@@ -17,7 +18,6 @@ from foldsafe.operators.quantiles import (
     value_counts,
 )
 from foldsafe.sources.scratch import materialize
-from foldsafe.sources.small import constant
 
 FIVE_NUMBERS = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
 

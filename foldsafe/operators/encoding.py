@@ -8,13 +8,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from foldsafe.functions.literals import constant
 from foldsafe.functions.passengers import UNKNOWN
 from foldsafe.functions.reshape import melt
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.ordering import number_rows
 from foldsafe.operators.quantiles import exact_medians
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
-from foldsafe.session import concurrently
+from foldsafe.session import together
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def fit_scales(
     )
     gapped = values.select(SPLIT, melt(with_gaps or columns, "column", "value"))
     medians = exact_medians(gapped, [SPLIT, "column"], "value")
-    splits, found = concurrently(rows.sparkSession, lambda part: part.collect(), [moments, medians])
+    splits, found = together(rows.sparkSession, moments.collect, medians.collect)
     fills = {(row[SPLIT], row.column): row["median"] for row in found}
     return {
         row[SPLIT]: {
@@ -105,21 +106,15 @@ def indicators(categories: Mapping[int, Mapping[str, list[str]]], column: str) -
     return F.when(place > 0, one_hot).otherwise(F.array_repeat(zero, width))
 
 
-def _feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    values = F.array(*map(_category, features))
-    return rows.select(*kept, F.posexplode(values).alias("feature_no", "value"))
-
-
 def learn_positions(fitting: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give every value of every feature, however rare, an indicator `position`.
 
     Positions run from 0, feature by feature and then in code point order. The vocabulary stays
     a table, so it may be as large as the data.
     """
-    counts = _feature_values(fitting, features).groupBy("feature_no", "value").count()
-    numbered = number_rows(counts, [], ["feature_no", "value"], "_number")
-    return numbered.select(
-        "feature_no",
+    order = ["feature_no", "value"]
+    values = fitting.select(F.posexplode(F.array(*map(_category, features))).alias(*order))
+    return number_rows(values.groupBy(*order).count(), [], order, "_number").select(
         F.lit(list(features))[F.col("feature_no")].alias("feature"),
         "value",
         (F.col("_number") - 1).alias("position"),
@@ -127,15 +122,18 @@ def learn_positions(fitting: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def active_positions(
-    rows: DataFrame, features: Sequence[str], positions: DataFrame, ids: Sequence[str]
-) -> DataFrame:
-    """Return per row the ascending positions of its values (`active`); unseen ones have none."""
-    keys = ["feature_no", "value"]
-    table = positions.select(*keys, "position", "n_rows")
-    placed = lookup(_feature_values(rows, features, *ids), table, keys, "n_rows", ids[-1])
-    per_feature = [
-        F.max(F.when(F.col("feature_no") == number, F.col("position")))
-        for number in range(len(features))
-    ]
-    return placed.groupBy(*ids).agg(F.array_compact(F.array(*per_feature)).alias("active"))
+def with_positions(rows: DataFrame, features: Sequence[str], positions: DataFrame) -> DataFrame:
+    """Add the ascending positions of each row's known values (`active`) and their total `width`.
+
+    Rows are shuffled only for a feature with too many values to broadcast.
+    """
+    sizes = dict(positions.groupBy("feature").count().collect())
+    placed = rows.withColumn("active", constant([], "array<bigint>"))
+    for feature in features:
+        table = positions.where(F.col("feature") == feature).drop("feature")
+        keyed = placed.withColumn("value", _category(feature))
+        matched = lookup(keyed, table, ["value"], "n_rows", n_entries=sizes.get(feature, 0))
+        extended = F.array_append("active", F.col("position"))
+        placed = matched.withColumn("active", extended).drop(*table.columns)
+    width = F.lit(sum(sizes.values())).cast("long")
+    return placed.withColumns({"active": F.array_compact("active"), "width": width})

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.functions import passengers as P
+from foldsafe.functions.literals import recode
 from foldsafe.functions.numbers import bin_by_edges, flag
-from foldsafe.functions.text import recode
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.quantiles import exact_quantiles
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split

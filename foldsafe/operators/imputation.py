@@ -1,17 +1,19 @@
-"""Filling gaps from donors: the nearest row, the commonest value or a group's median."""
+"""Filling gaps from donors: a group's median, the nearest row or the commonest value."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldsafe.functions.literals import constant_map
 from foldsafe.functions.numbers import all_of
 from foldsafe.functions.passengers import DEFAULT_PORT
-from foldsafe.functions.reshape import melt
+from foldsafe.functions.reshape import melt, with_total
 from foldsafe.functions.text import composite_key, first_match
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.ordering import BAND, value_band
 from foldsafe.operators.quantiles import exact_medians
+from foldsafe.session import together
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import pool
@@ -29,19 +31,20 @@ def fill_by_median(
     """
 
     def group(columns: Sequence[str]) -> Column:
-        complete = all_of([F.lit(True), *[F.col(name).isNotNull() for name in columns]])
+        complete = all_of([F.lit(True), *map(F.isnotnull, columns)])
         return F.when(complete, composite_key(*[F.col(name).cast("string") for name in columns]))
 
     groups = {level: group(columns) for level, columns in levels.items()}
     offered = donors.select(value, melt(groups, "level", "_group")).dropna()
     medians = materialize(exact_medians(offered, ["level", "_group"], value))
+    n_groups = medians.count()
 
-    known = F.when(F.col(value).isNotNull(), "known")
+    known = F.when(F.isnotnull(value), "known")
     filled = rows.withColumns({"filled_by": known, "n_donors": F.lit(0).cast("long")})
-    takes = F.col(value).isNull() & F.col("median").isNotNull()
+    takes = F.isnull(value) & F.isnotnull("median")
     for level, key in groups.items():
-        table = medians.where(F.col("level") == level).drop("level")
-        matched = lookup(filled.withColumn("_group", key), table, ["_group"], "n_known")
+        keyed, table = filled.withColumn("_group", key), medians.where(F.col("level") == level)
+        matched = lookup(keyed, table, ["_group"], "n_known", n_entries=n_groups)
         filled = matched.withColumns(
             {
                 value: F.coalesce(value, "median"),
@@ -52,97 +55,103 @@ def fill_by_median(
     return filled.fillna({"filled_by": "none"})
 
 
-def nearest_donors(
-    recipients: DataFrame, donors: DataFrame, group: str, amount: str, value: str
-) -> DataFrame:
-    """Add `donor_id` and `donated`: the id and `value` of the group's donor nearest in `amount`.
+def fill_fares(rows: DataFrame, donors: DataFrame) -> DataFrame:
+    """Fill fares with the donors' median of class and port, else of the class, else of all."""
+    levels = {"class_port": ["pclass", "embarked"], "class": ["pclass"], "overall": []}
+    return fill_by_median(rows, donors, "fare", levels)
 
-    The lowest id wins ties. No pairs are formed: the distinct amounts of both sides are sorted
-    within bands, where each sees the donor below and above it, and every band's outermost
-    donors are carried over to the neighbouring bands.
-    """
-    donor = F.struct(F.col(amount).alias("amount"), F.col(ID).alias("id"), F.col(value).alias("v"))
-    both = donors.select(group, amount, donor.alias("donor")).unionByName(
-        recipients.select(group, amount), allowMissingColumns=True
-    )
-    points = (
-        both.dropna(subset=[group, amount])
-        .groupBy(group, amount)
-        .agg(F.min("donor").alias("donor"), F.count_if(F.isnull("donor")).alias("_waiting"))
-        .withColumn(BAND, value_band(F.col(amount)))
-    )
 
+def with_nearest_donor(points: DataFrame, group: str, amount: str) -> DataFrame:
+    """Add `nearest`: the `donor` of the group's point that has one and is nearest in `amount`.
+
+    `points` holds each group and amount once. The lesser donor wins a tie, and a null amount is
+    near nothing. No pairs are formed: points are sorted within bands, where each sees the donor
+    below and above it, and every band's outermost donors are carried over to the other bands.
+    """
+    placed = F.when(F.isnotnull("donor") & F.isnotnull(amount), F.struct(amount, "donor"))
+    banded = points.withColumns({BAND: value_band(F.col(amount)), "_placed": placed})
     across, within = Window.partitionBy(group), Window.partitionBy(group, BAND)
-    before = (Window.unboundedPreceding, -1)
-    carried = (
-        points.groupBy(group, BAND)
-        .agg(F.min("donor").alias("lowest"), F.max("donor").alias("highest"))
-        .select(
-            group,
-            BAND,
-            F.max("highest").over(across.orderBy(BAND).rowsBetween(*before)).alias("below"),
-            F.min("lowest").over(across.orderBy(F.desc(BAND)).rowsBetween(*before)).alias("above"),
-        )
+    lower_bands = across.orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
+    higher_bands = across.orderBy(F.desc(BAND)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = banded.groupBy(group, BAND).agg(
+        F.max(F.max("_placed")).over(lower_bands).alias("_below"),
+        F.min(F.min("_placed")).over(higher_bands).alias("_above"),
     )
-    flanked = points.join(carried, [group, BAND]).withColumns(
+    flanked = banded.join(carried, [group, BAND]).withColumns(
         {
-            "below": F.coalesce(F.max("donor").over(within.orderBy(amount)), "below"),
-            "above": F.coalesce(F.min("donor").over(within.orderBy(F.desc(amount))), "above"),
+            "_below": F.coalesce(F.max("_placed").over(within.orderBy(amount)), "_below"),
+            "_above": F.coalesce(F.min("_placed").over(within.orderBy(F.desc(amount))), "_above"),
         }
     )
 
     def offer(side: Column) -> Column:
-        gap = F.abs(side["amount"] - F.col(amount))
-        ranked = F.struct(gap.alias("gap"), side["id"].alias("id"), side["v"].alias("v"))
-        return F.when(side.isNotNull(), ranked)
+        gap = F.abs(side[amount] - F.col(amount))
+        return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), side["donor"].alias("donor")))
 
-    best = F.least(offer(F.col("below")), offer(F.col("above")))
-    answers = flanked.where(F.col("_waiting") > 0).select(
-        group, amount, "_waiting", best["id"].alias("donor_id"), best["v"].alias("donated")
-    )
-    return lookup(recipients, materialize(answers), [group, amount], "_waiting").drop("_waiting")
+    nearest = F.least(offer(F.col("_below")), offer(F.col("_above")))["donor"]
+    return flanked.select(*points.columns, nearest.alias("nearest"))
 
 
-def fill_from_donors(
-    recipients: DataFrame, donors: DataFrame, group: str, amount: str, value: str, default: str
-) -> DataFrame:
-    """Set `value` from the nearest donor, else the group's mode, the overall mode or `default`.
+def _port_donor(donor_id: Column, port: Column) -> Column:
+    donor = F.struct(donor_id.alias("id"), port.alias("port"))
+    return F.when(donor_id.isNotNull() & port.isNotNull(), donor)
 
-    Adds `filled_by` and `donor_id`. Of equally common values, the least is the mode.
-    """
-    counts = donors.groupBy(group, value).agg(F.count("*").alias("n"))
-    mode = F.min(F.struct(-F.col("n"), value))[value]
-    by_group = counts.groupBy(group).agg(mode.alias("_mode"), F.sum("n").alias("_donors"))
-    overall = counts.groupBy(value).agg(F.sum("n").alias("n")).agg(mode).scalar()
-    offered = lookup(
-        nearest_donors(recipients, donors, group, amount, value), by_group, [group], "_donors"
-    ).withColumn("_overall", overall)
-    sources = {"nearest": "donated", "class_mode": "_mode", "overall_mode": "_overall"}
-    source = first_match([(F.isnotnull(column), name) for name, column in sources.items()], "default")
-    return offered.withColumns(
-        {value: F.coalesce(*sources.values(), F.lit(default)), "filled_by": source}
-    ).select(*recipients.columns, "filled_by", "donor_id")
+
+def _port_choice(donor_counts: DataFrame) -> Column:
+    """Choose the `nearest` donor's port, else the commonest of the class, else that of all."""
+    modes = dict(
+        donor_counts.select(with_total(F.col("pclass"), "all").alias("scope"), "embarked", "n")
+        .groupBy("scope", "embarked")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("scope")
+        .agg(F.min_by("embarked", F.struct(-F.col("n"), "embarked")))
+        .collect()
+    )
+    by_scope = constant_map(modes, "string", "string")
+    sources = {
+        "nearest": F.col("nearest.port"),
+        "class_mode": F.try_element_at(by_scope, F.col("pclass").cast("string")),
+        "overall_mode": F.lit(modes.get("all")),
+        "default": F.lit(DEFAULT_PORT),
+    }
+    source = first_match([(port.isNotNull(), name) for name, port in sources.items()])
+    return F.struct(
+        F.coalesce(*sources.values()).alias("embarked"),
+        source.alias("filled_by"),
+        F.col("nearest.id").alias("donor_id"),
+    )
 
 
 def missing_ports(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Find a port for each passenger of either manifest who lacks one.
+    """Find a port for each passenger of either manifest who lacks one, by class and nearest fare.
 
-    Train passengers take it from those with a known port. Test passengers take it from all
-    train passengers, filled ones included.
+    Train passengers take it from those with a known port. Test passengers take it from all train
+    passengers, filled ones included. Both rounds work on the distinct classes and fares.
     """
-    columns = [ID, "pclass", "fare", "embarked"]
-
-    def fill(manifest: DataFrame, donors: DataFrame) -> DataFrame:
-        recipients = manifest.where(F.isnull("embarked")).select(*columns)
-        return fill_from_donors(recipients, donors, "pclass", "fare", "embarked", DEFAULT_PORT)
-
-    known = train.where(F.isnotnull("embarked")).select(*columns)
-    in_train = materialize(fill(train, known))
-    in_test = fill(test, known.unionByName(in_train.select(*columns)))
-    return pool(in_train, in_test).select("dataset", ID, "embarked", "filled_by", "donor_id")
-
+    keys, is_gap, in_train = ["pclass", "fare"], F.isnull("embarked"), F.col("dataset") == "train"
+    passengers = pool(train, test.where(is_gap))
+    by_fare = passengers.groupBy(*keys).agg(
+        F.min(_port_donor(F.col(ID), F.col("embarked"))).alias("donor"),
+        F.min(F.when(is_gap & in_train, F.col(ID))).alias("first_train_gap"),
+        F.count_if(is_gap & in_train).alias("train_gaps"),
+        F.count_if(is_gap).alias("gaps"),
+    )
+    by_port = train.where(~is_gap).groupBy("pclass", "embarked").agg(F.count("*").alias("n"))
+    points, known = together(
+        train.sparkSession, lambda: materialize(by_fare), lambda: materialize(by_port)
+    )
 
-def fill_fares(rows: DataFrame, donors: DataFrame) -> DataFrame:
-    """Fill fares with the donors' median of class and port, else of the class, else of all."""
-    levels = {"class_port": ["pclass", "embarked"], "class": ["pclass"], "overall": []}
-    return fill_by_median(rows, donors, "fare", levels)
+    first_round = with_nearest_donor(points, *keys).withColumn("train", _port_choice(known))
+    first_round = materialize(first_round.drop("nearest"))
+    filled = first_round.where(F.col("train_gaps") > 0)
+    donors = known.union(filled.select("pclass", "train.embarked", "train_gaps"))
+    new_donor = _port_donor(F.col("first_train_gap"), F.col("train.embarked"))
+    extended = first_round.withColumn("donor", F.least("donor", new_donor))
+    second_round = with_nearest_donor(extended, *keys).withColumn("test", _port_choice(donors))
+
+    answers = second_round.where(F.col("gaps") > 0).select(*keys, "gaps", "train", "test")
+    return (
+        lookup(passengers.where(is_gap), materialize(answers), keys, "gaps")
+        .withColumn("choice", F.when(in_train, F.col("train")).otherwise(F.col("test")))
+        .select("dataset", ID, "choice.*")
+    )

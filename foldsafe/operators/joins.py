@@ -12,7 +12,12 @@ HOT_KEYS = 4096
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, spread_by: str = ID
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    spread_by: str = ID,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """Add the other columns of `table`, which holds each key once, to `rows`.
 
@@ -21,11 +26,15 @@ def lookup(
     that way cross the ordinary join scattered by `spread_by`, so no task receives a whole group.
     Both sides are shuffled afresh for that join, which lets adaptive execution split a key that
     is frequent in `rows` but not in `table`.
+
+    If the caller has counted the table and its `n_entries` all fit the broadcast, no row moves.
     """
     values = [column for column in table.columns if column not in keys]
     table_keys = [f"_key_{key}" for key in keys]
     entries = table.select(*keys, F.struct(*values)).toDF(*table_keys, "_entry")
     same_key = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
+    if n_entries is not None and n_entries <= HOT_KEYS:
+        return rows.join(F.broadcast(entries), same_key, "left").select(*rows.columns, "_entry.*")
 
     largest = entries.orderBy(F.col("_entry")[size].desc(), *table_keys).limit(HOT_KEYS)
     served = rows.join(F.broadcast(largest.withColumnRenamed("_entry", "_hot")), same_key, "left")
@@ -33,5 +42,5 @@ def lookup(
     route = F.when(F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(spread_by))
     same_route = route == F.xxhash64(*table_keys)
     joined = served.drop(*table_keys).join(entries, [same_route, *same_key], "left")
-    found = F.coalesce("_hot", "_entry")
-    return joined.select(*rows.columns, *[found[column].alias(column) for column in values])
+    found = joined.withColumn("_entry", F.coalesce("_hot", "_entry"))
+    return found.select(*rows.columns, "_entry.*")

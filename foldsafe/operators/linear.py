@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldsafe.functions.numbers import sigmoid, total
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
-from foldsafe.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -108,74 +107,81 @@ def fit_bayesian_ridge(
 class _NewtonSearch:
     """One split's damped Newton iteration: a step that raises the objective is halved."""
 
-    def __init__(self, n_predictors: int, loss_weight: float):
+    def __init__(self, n_predictors: int, loss_weight: float, n_rows: int):
+        self.n_rows = n_rows
         self.penalty = np.array([0.0] + [1 / loss_weight] * n_predictors)
         self.accepted = self.trial = np.zeros(n_predictors + 1)
         self.objective = np.inf
         self.converged = False
 
-    def advance(self, loss: float, gradient: Sequence[float], hessian: Sequence[float]) -> None:
+    def advance(self, sums: Row) -> None:
         """Take in the loss and its derivatives at `trial`, and choose the next point."""
-        objective = loss + self.penalty @ self.trial**2 / 2
+        objective = sums.loss + self.penalty @ self.trial**2 / 2
         if objective > self.objective * (1 + 1e-9):
             self.trial = (self.accepted + self.trial) / 2
             return
-        curvature = symmetric(hessian, len(self.trial)) + np.diag(self.penalty)
-        step = np.linalg.solve(curvature, gradient + self.penalty * self.trial)
+        curvature = symmetric(sums.hessian, len(self.trial)) + np.diag(self.penalty)
+        step = np.linalg.solve(curvature, sums.gradient + self.penalty * self.trial)
         self.objective, self.accepted, self.trial = objective, self.trial, self.trial - step
         self.converged = np.abs(step).max() < NEWTON_TOLERANCE
 
+    @property
+    def model(self) -> LinearModel:
+        """The model at the current point."""
+        return LinearModel(float(self.trial[0]), self.trial[1:].tolist(), self.n_rows)
 
-def _logistic_sums(predictors: Sequence[str]) -> list[Column]:
-    """Aggregate cells of `n` rows with `ones` positives and log-odds `z` for a Newton step."""
-    n, ones, z, chance = F.col("n"), F.col("ones"), F.col("z"), F.col("chance")
+
+def _logistic_sums(predictors: Sequence[str], label: Column, n: Column) -> list[Column]:
+    """Aggregate rows with log-odds `_z`, each counting `n` times, for a Newton step."""
+    z, chance = F.col("_z"), sigmoid(F.col("_z"))
     design = [F.lit(1.0), *map(F.col, predictors)]
     softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    excess, variance = n * chance - ones, n * chance * (1 - chance)
+    excess, variance = n * (chance - label), n * chance * (1 - chance)
     return [
         F.sum(n).alias("n_rows"),
-        F.sum(ones).alias("n_ones"),
-        F.sum(n * softplus - ones * z).alias("loss"),
+        (F.min(label) < F.max(label)).alias("has_both_labels"),
+        F.sum(n * (softplus - label * z)).alias("loss"),
         F.array(*[F.sum(excess * column) for column in design]).alias("gradient"),
         F.array(*[F.sum(variance * a * b) for a, b in upper_triangle(design)]).alias("hessian"),
     ]
 
 
 def fit_logistic(
-    rows: DataFrame, predictors: Sequence[str], label: str, loss_weight: float = 1.0
+    rows: DataFrame,
+    predictors: Sequence[str],
+    label: str,
+    loss_weight: float = 1.0,
+    count: str | None = None,
 ) -> dict[int, LinearModel]:
     """Minimise, per split, `loss_weight` * summed log loss + half the squared coefficients.
 
-    The intercept is not penalised. Equal predictor rows are collapsed first, and each Newton
-    step is one aggregation for all splits, so about seven passes reach the optimum where a
-    quasi-Newton fit per split needs dozens each. A split that lacks a label gets no model.
+    The intercept is not penalised, and a split that lacks a label gets no model. `count` names a
+    column that says how many rows each stands for.
+
+    Each Newton step is one aggregation for all splits, so about seven passes reach the optimum
+    where Spark ML's quasi-Newton fit takes dozens per split. `rows` should be cheap to read.
     """
-    cells = materialize(
-        rows.where(IS_FIT)
-        .groupBy(SPLIT, *predictors)
-        .agg(F.count("*").alias("n"), F.sum(label).alias("ones"))
-    )
-    sums, log_odds = _logistic_sums(predictors), _linear(F.col("_terms"), predictors)
-    searches: dict[int, _NewtonSearch] = {}
-    sizes: dict[int, int] = {}
+    sums = _logistic_sums(predictors, F.col(label), F.col(count) if count else F.lit(1))
+    log_odds = F.zeroifnull(_linear(F.col("_terms"), predictors))
+
+    def measure(points: Mapping[int, list[float]]) -> dict[int, Row]:
+        placed = rows.where(IS_FIT).withColumn("_terms", by_split(points, "array<double>"))
+        found = placed.withColumn("_z", log_odds).groupBy(SPLIT).agg(*sums)
+        return {row[SPLIT]: row for row in found.collect()}
+
+    measured = measure({})
+    searches = running = {
+        split: _NewtonSearch(len(predictors), loss_weight, row.n_rows)
+        for split, row in measured.items()
+        if row.has_both_labels
+    }
     for _ in range(MAX_NEWTON_PASSES):
-        trials = {split: search.trial.tolist() for split, search in searches.items()}
-        scored = (
-            cells.withColumn("_terms", by_split(trials, "array<double>"))
-            .withColumn("z", F.zeroifnull(log_odds))
-            .withColumn("chance", sigmoid(F.col("z")))
-        )
-        for row in scored.groupBy(SPLIT).agg(*sums).collect():
-            if 0 < row.n_ones < row.n_rows:
-                sizes[row[SPLIT]] = row.n_rows
-                search = searches.setdefault(row[SPLIT], _NewtonSearch(len(predictors), loss_weight))
-                if not search.converged:
-                    search.advance(row.loss, row.gradient, row.hessian)
-        if all(search.converged for search in searches.values()):
+        for split, search in running.items():
+            search.advance(measured[split])
+        running = {split: search for split, search in running.items() if not search.converged}
+        if not running:
             break
+        measured = measure({split: search.trial.tolist() for split, search in running.items()})
     else:
         logger.warning("The logistic fit of %s did not converge", label)
-    return {
-        split: LinearModel(float(search.trial[0]), search.trial[1:].tolist(), sizes[split])
-        for split, search in searches.items()
-    }
+    return {split: search.model for split, search in searches.items()}

@@ -1,39 +1,65 @@
 """Inverse-propensity weights that balance the upper classes against third class."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.functions import passengers as P
 from foldsafe.functions.numbers import clip, flag
-from foldsafe.operators.linear import fit_logistic, predict_logistic
-from foldsafe.operators.quantiles import exact_medians
+from foldsafe.operators.linear import LinearModel, fit_logistic, predict_logistic
+from foldsafe.operators.quantiles import quantiles_of_counts
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
+from foldsafe.sources.scratch import materialize
 
 # Clipping the propensity to this range keeps every weight at or below 20.
 PROPENSITY_RANGE = (0.05, 0.95)
 
+_CONFOUNDERS = ("_female", "_age", "_port", "_family")
+
+
+def _with_confounders(rows: DataFrame) -> DataFrame:
+    values = (flag(P.is_female()), F.col("age"), P.port_code(), P.family_size())
+    treated = flag(F.col("pclass").isin(1, 2))
+    return rows.withColumns(dict(zip(_CONFOUNDERS, values, strict=True), treated=treated))
+
+
+def _fill_age(rows: DataFrame, medians: dict[int, float]) -> DataFrame:
+    return rows.withColumn("_age", F.coalesce("_age", by_split(medians, "double"), F.lit(0.0)))
+
+
+@dataclass(frozen=True)
+class Propensity:
+    """Each split's model of travelling in class 1 or 2, and its stand-in for unknown ages."""
+
+    median_ages: dict[int, float]
+    models: dict[int, LinearModel]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> "Propensity":
+        """Learn from the fitting rows, which are read once and collapsed to their few kinds."""
+        kinds = materialize(
+            _with_confounders(rows.where(IS_FIT))
+            .groupBy(SPLIT, IS_FIT, "treated", *_CONFOUNDERS)
+            .agg(F.count("*").alias("n"))
+        )
+        found = quantiles_of_counts(kinds.dropna(), [SPLIT], "_age", {"median": 0.5}).collect()
+        medians = {row[SPLIT]: row["median"] for row in found}
+        models = fit_logistic(_fill_age(kinds, medians), _CONFOUNDERS, "treated", count="n")
+        return cls(medians, models)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `treated`, its `propensity` and the inverse `weight`.
 
-def with_propensity_weights(rows: DataFrame) -> DataFrame:
-    """Add `treated` (class 1 or 2), its modelled `propensity` and the inverse `weight`.
-
-    Each split's model learns from its fitting rows. Where these are all of one class group,
-    the propensity is null and the weight 1.
-    """
-    medians = exact_medians(rows.where(IS_FIT), [SPLIT], "age").collect()
-    median_age = by_split({row[SPLIT]: row["median"] for row in medians}, "double")
-    confounders = {
-        "_female": flag(P.is_female()),
-        "_age": F.coalesce("age", median_age, F.lit(0.0)),
-        "_port": P.port_code(),
-        "_family": P.family_size(),
-    }
-    names = list(confounders)
-    design = rows.withColumns(confounders | {"treated": flag(F.col("pclass").isin(1, 2))})
-    chance = predict_logistic(fit_logistic(design, names, "treated"), names)
-    propensity = F.col("propensity")
-    own_group = F.when(F.col("treated") == 1, propensity).otherwise(1 - propensity)
-    return (
-        design.withColumn("propensity", clip(chance, *PROPENSITY_RANGE))
-        .withColumn("weight", F.coalesce(1 / own_group, F.lit(1.0)))
-        .drop(*names)
-    )
+        Where a split's fitting rows were all of one class group, the propensity is null and the
+        weight 1.
+        """
+        chance = clip(predict_logistic(self.models, _CONFOUNDERS), *PROPENSITY_RANGE)
+        propensity = F.col("propensity")
+        own_group = F.when(F.col("treated") == 1, propensity).otherwise(1 - propensity)
+        return (
+            _fill_age(_with_confounders(rows), self.median_ages)
+            .withColumn("propensity", chance)
+            .withColumn("weight", F.coalesce(1 / own_group, F.lit(1.0)))
+            .drop(*_CONFOUNDERS)
+        )

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsafe.errors import InputError
+from foldsafe.functions.literals import constant, constant_map
 from foldsafe.operators.ordering import number_randomly
 from foldsafe.settings import ID, LABEL, N_FOLDS
-from foldsafe.sources.small import constant
 from foldsafe.sources.tables import pool
 
 SPLIT = "split"
@@ -28,10 +28,7 @@ MAX_FOLDS = 1000
 
 def by_split(values: Mapping[int, Any], kind: str) -> Column:
     """Return the row's split's entry of `values`, of SQL type `kind`; null if it has none."""
-    table = F.map_from_arrays(
-        constant(list(values), "array<int>"), constant(list(values.values()), f"array<{kind}>")
-    )
-    return F.try_element_at(table, F.col(SPLIT))
+    return F.try_element_at(constant_map(values, "int", kind), F.col(SPLIT))
 
 
 def assign_folds(

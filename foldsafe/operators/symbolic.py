@@ -8,12 +8,11 @@ import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsafe.functions.formulas import ARITY, Formula, as_text, count_nodes, evaluate, is_leaf
+from foldsafe.functions.formulas import ARITY, Formula, count_nodes, evaluate, is_leaf
 from foldsafe.operators.splits import IS_FIT, SPLIT
 from foldsafe.settings import LABEL
 from foldsafe.sources.scratch import materialize
@@ -114,7 +113,7 @@ class _Evolution:
 
     def unmeasured(self) -> list[Formula]:
         """List the population's formulas that no earlier generation had."""
-        return [formula for formula in dict.fromkeys(self.population) if formula not in self.measured]
+        return [each for each in dict.fromkeys(self.population) if each not in self.measured]
 
     def best(self) -> list[Candidate]:
         """Return the fittest candidates, by falling correlation.
@@ -122,7 +121,7 @@ class _Evolution:
         Constants, and formulas that merely restate a fitter one, are taken last.
         """
         novel, redundant, seen = [], [], {0.0}
-        for candidate in sorted(self.measured.values(), key=lambda c: (-c.fitness, as_text(c.formula))):
+        for candidate in sorted(self.measured.values(), key=lambda each: -each.fitness):
             (redundant if candidate.correlation in seen else novel).append(candidate)
             seen.add(candidate.correlation)
         return sorted((novel + redundant)[:N_KEPT], key=lambda candidate: -candidate.correlation)
@@ -142,7 +141,8 @@ def _measure(
                 sizes = n.sum(), ones.sum()
                 for place, formula in enumerate(formulas[split]):
                     x = evaluate(formula, columns)
-                    sums.append((split, place, *sizes, (n * x).sum(), (n * x * x).sum(), (ones * x).sum()))
+                    moments = (n * x).sum(), (n * x * x).sum(), (ones * x).sum()
+                    sums.append((split, place, *sizes, *moments))
             yield pd.DataFrame(sums, columns=[SPLIT, "place", "n", "y", "x", "xx", "xy"])
 
     schema = f"{SPLIT} int, place int, n double, y double, x double, xx double, xy double"

@@ -25,4 +25,5 @@ def superseding(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """
     current = stored.select(ID, F.struct(*stored.columns).alias("replaced"))
     stored_version = F.struct(*[F.col("replaced")[name].alias(name) for name in VERSION])
-    return newest_versions(updates).join(current, ID, "left").where(F.struct(*VERSION) > stored_version)
+    matched = newest_versions(updates).join(current, ID, "left")
+    return matched.where(F.struct(*VERSION) > stored_version)

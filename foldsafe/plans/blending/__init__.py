@@ -8,10 +8,15 @@ from foldsafe.plans.blending.ensembles import (
     seed_average_scores,
     sinkhorn_pseudo_labels,
 )
-from foldsafe.plans.blending.learned import fit_constrained_blend, stack_meta_model
+from foldsafe.plans.blending.learned import (
+    constrained_blend_predictions,
+    fit_constrained_blend,
+    stack_meta_model,
+)
 
 __all__ = [
     "blend_config_sweep",
+    "constrained_blend_predictions",
     "fit_constrained_blend",
     "majority_vote",
     "quota_thresholds",

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsafe.errors import InputError
 from foldsafe.functions.scores import all_probabilities
-from foldsafe.operators.blending import distinct_scores
+from foldsafe.operators.blending import distinct_scores, with_mean_scores
 from foldsafe.operators.constrained_blend import LOSSES, fit_blend
 from foldsafe.operators.meta_model import META_INPUTS, fit_meta_models, meta_document, meta_score
 from foldsafe.operators.metrics import METRICS, classification_metrics
@@ -25,15 +26,16 @@ META_MODEL = "models/meta"
 META_REPORT = "reports/meta_folds"
 
 
+def _complete_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = read_scored_train(spark, data_dir).where(all_probabilities(MODELS))
+    return materialize(usable.select(LABEL, *MODELS))
+
+
 def fit_constrained_blend(
     spark: SparkSession, data_dir: str, losses: Sequence[str] = LOSSES
 ) -> DataFrame:
-    """Find non-negative model weights summing to one that minimise a penalised loss.
-
-    To blend new scores with them, call `fit_blend` and use the result's `transform`.
-    """
-    usable = read_scored_train(spark, data_dir).where(all_probabilities(MODELS))
-    scores = materialize(usable.select(LABEL, *MODELS))
+    """Find non-negative model weights summing to one that minimise a penalised loss."""
+    scores = _complete_scores(spark, data_dir)
     blends = concurrently(spark, lambda loss: fit_blend(scores, MODELS, loss), losses)
     rows = [
         (loss, model, weight, blend.objective, blend.uniform_objective, blend.n_rows)
@@ -48,7 +50,21 @@ def fit_constrained_blend(
     return small_table(spark, rows, schema)
 
 
-def stack_meta_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def constrained_blend_predictions(
+    spark: SparkSession, data_dir: str, loss: str = "logloss"
+) -> DataFrame:
+    """Predict test passengers with the learned blend; null where a model gave no score."""
+    blend = fit_blend(_complete_scores(spark, data_dir), MODELS, loss)
+    if blend is None:
+        raise InputError("A blend needs at least two train passengers scored by every model")
+    bag_scores = read_table(spark, data_dir, "test_scores")
+    scored = with_mean_scores(read_test(spark, data_dir), bag_scores)
+    return blend.transform(scored).select(ID, "probability", "prediction")
+
+
+def stack_meta_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit the second-level model on base scores: out of fold for train, on all rows for test.
 
     The fit on all rows is saved, and each fold's metrics are reported.

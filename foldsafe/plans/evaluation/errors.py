@@ -30,6 +30,7 @@ def misclassified_passengers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export as CSV every train passenger that the main model gets wrong, and read it back."""
-    workspace, mistakes = Workspace(spark, output_dir), _predicted(spark, data_dir).where(is_error())
+    workspace = Workspace(spark, output_dir)
+    mistakes = _predicted(spark, data_dir).where(is_error())
     workspace.write_csv(MISCLASSIFIED, mistakes)
     return workspace.read_csv(MISCLASSIFIED, mistakes.schema)

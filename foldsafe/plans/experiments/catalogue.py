@@ -1,18 +1,14 @@
 """Questions to the catalogue of saved models."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsafe.functions.reshape import melt
-from foldsafe.functions.text import first_match, title_case
+from foldsafe.functions.text import first_match
+from foldsafe.operators.importances import check_importances, top_importances
 from foldsafe.settings import MODELS, SEEDS
 from foldsafe.sources.tables import read_table
 
-# What the names of a sensible model's leading features contain, and what they must not.
-EXPECTED_FEATURES = ("sex", "title", "pclass")
-FORBIDDEN_FEATURE = "passengerid"
-N_LEADING = 5
-
 
 def resolve_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which files each experiment loads per model: per-seed ones, else the default."""
@@ -42,57 +38,12 @@ def resolve_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranked_importances() -> Column:
-    """Sort a file's named, finite importances downwards, keeping list order on ties."""
-
-    def sortable(entry: Column, place: Column) -> Column:
-        fields = [entry[name].alias(name) for name in ("feature", "importance")]
-        return F.struct((-entry["importance"]).alias("key"), place.alias("place"), *fields)
-
-    def usable(entry: Column) -> Column:
-        return entry["feature"].isNotNull() & (F.abs(entry["importance"]) < float("inf"))
-
-    return F.sort_array(F.filter(F.transform("importances", sortable), usable))
-
-
-def _plain_words(feature: Column) -> Column:
-    bare = F.replace(F.replace(feature, F.lit("num__")), F.lit("cat__"))
-    return F.trim(F.regexp_replace(bare, r"(?U)[\s_]+", " "))
-
-
 def top_feature_importances(spark: SparkSession, data_dir: str, n_top: int = 15) -> DataFrame:
     """List each saved model's most important features under readable names."""
-    named = F.filter(_ranked_importances(), lambda it: F.lower(_plain_words(it["feature"])) != "nan")
-    top = read_table(spark, data_dir, "model_files").select(
-        "file_id", F.posexplode(F.slice(named, 1, n_top)).alias("place", "entry")
-    )
-    return top.select(
-        "file_id",
-        (F.col("place") + 1).alias("rank_no"),
-        title_case(_plain_words(F.col("entry.feature"))).alias("feature_label"),
-        "entry.importance",
-    )
+    return top_importances(read_table(spark, data_dir, "model_files"), ["file_id"], n_top)
 
 
 def importance_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag saved models whose leading features defy common sense or include the passenger id."""
-    names = F.col("names")
-    n_features = F.zeroifnull(F.array_size(names))
-
-    def leads(*words: str) -> Column:
-        found = F.exists(F.slice(names, 1, N_LEADING), lambda it: F.lower(it).rlike("|".join(words)))
-        return F.when(n_features > 0, found)
-
     files = read_table(spark, data_dir, "model_files")
-    checked = files.withColumn("names", _ranked_importances()["feature"]).select(
-        "file_id",
-        "experiment_id",
-        "model_name",
-        n_features.alias("n_features"),
-        F.get(names, 0).alias("top_feature"),
-        leads(*EXPECTED_FEATURES).alias("expected_rank_high"),
-        (~leads(FORBIDDEN_FEATURE)).alias("id_not_high"),
-    )
-    sensible = F.col("expected_rank_high") & F.col("id_not_high")
-    verdict = first_match([(sensible, "passed"), (~sensible, "failed")], "skipped")
-    return checked.withColumn("verdict", verdict)
+    return check_importances(files, ["file_id", "experiment_id", "model_name"])

@@ -85,13 +85,15 @@ def merge_run_summaries(
     """
     reports, is_summary = _reports(spark, data_dir), _is("submission_summary")
     readable = F.when(is_summary, J.members(F.col("document")).isNotNull())
+    summary_id = F.when(is_summary, F.col("report_id"))
     counts = (
-        reports.select("experiment_id", F.when(is_summary, F.col("report_id")), readable.alias("ok"))
+        reports.select("experiment_id", summary_id, readable.alias("ok"))
         .distinct()
         .groupBy("experiment_id")
         .agg(F.count_if("ok").alias("n_merged"), F.count_if(~F.col("ok")).alias("n_unreadable"))
     )
-    merged = materialize(counts.join(_merged_documents(reports.where(is_summary)), "experiment_id", "left"))
+    documents = _merged_documents(reports.where(is_summary))
+    merged = materialize(counts.join(documents, "experiment_id", "left"))
     summaries = merged.withColumn("summary", F.parse_json(F.coalesce("merged", F.lit("{}"))))
     workspace = Workspace(spark, output_dir)
     workspace.write_json_lines(MERGED_SUMMARIES, summaries.select("experiment_id", "summary"))

@@ -45,5 +45,6 @@ def best_trial_per_study(
         F.min_by(trial, F.when(F.col("eligible"), merit)).alias("best"),
     )
     best = materialize(studies.select("study_id", "n_trials", "n_eligible", "best.*"))
-    Workspace(spark, output_dir).write_json_lines(BEST_SETTINGS, best.drop("n_trials", "n_eligible"))
+    workspace = Workspace(spark, output_dir)
+    workspace.write_json_lines(BEST_SETTINGS, best.drop("n_trials", "n_eligible"))
     return best

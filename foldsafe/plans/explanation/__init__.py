@@ -1,10 +1,20 @@
 """Explaining what the classifiers rely on."""
 
-from foldsafe.plans.explanation.attribution import interpret_model, passenger_contributions
-from foldsafe.plans.explanation.importance import feature_ablation, permutation_importance
+from foldsafe.plans.explanation.attribution import (
+    contribution_dependence,
+    interpret_model,
+    passenger_contributions,
+)
+from foldsafe.plans.explanation.importance import (
+    feature_ablation,
+    fitted_model_importances,
+    permutation_importance,
+)
 
 __all__ = [
+    "contribution_dependence",
     "feature_ablation",
+    "fitted_model_importances",
     "interpret_model",
     "passenger_contributions",
     "permutation_importance",

@@ -13,14 +13,15 @@ from foldsafe.models.contributions import Explainer
 from foldsafe.models.matrix import Matrix
 from foldsafe.models.plain_inputs import BASIC_FEATURES, plain_matrix
 from foldsafe.models.recipes import QUICK, Boost, Effort
+from foldsafe.operators.engineering import engineer
 from foldsafe.operators.error_analysis import error_rates, is_error
+from foldsafe.operators.importances import EXPECTED_FEATURES, N_LEADING
 from foldsafe.operators.splits import ONLY_SPLIT, fit_on_train
-from foldsafe.plans.experiments.catalogue import EXPECTED_FEATURES, N_LEADING
 from foldsafe.plans.imputation.clean_tables import clean_tables
 from foldsafe.settings import ID, SEED
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.small import small_table
-from foldsafe.sources.tables import read_pooled
+from foldsafe.sources.tables import read_pooled, read_train
 from foldsafe.sources.workspace import Workspace
 
 EXPLAINED_MODEL = "models/explained"
@@ -53,6 +54,28 @@ def passenger_contributions(
     )
 
 
+def contribution_dependence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK
+) -> DataFrame:
+    """Show how each feature's contribution depends on its value, over all train passengers.
+
+    Categories appear as their codes. A wide range at one value points to an interaction.
+    """
+    train = engineer(read_train(spark, data_dir)).withColumn("dataset", F.lit("train"))
+    matrix = plain_matrix(fit_on_train(train), INTERPRETED_FEATURES)
+    explainer = _fit_and_reload(matrix, Workspace(spark, output_dir), effort)
+    return (
+        explainer.explain(matrix.rows, INTERPRETED_FEATURES)
+        .groupBy("feature", "value")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("contribution").alias("mean_contribution"),
+            F.min("contribution").alias("lowest"),
+            F.max("contribution").alias("highest"),
+        )
+    )
+
+
 def _ranked_effects(explained: DataFrame) -> list[Row]:
     """Summarise each feature's contributions, strongest first."""
     value, share = F.col("value"), F.col("contribution")

@@ -3,9 +3,8 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from foldsafe.operators.encoding import active_positions, fit_scales, learn_positions, standardized
+from foldsafe.operators.encoding import fit_scales, learn_positions, standardized, with_positions
 from foldsafe.operators.engineering import engineer
 from foldsafe.operators.group_features import with_unit_fare
 from foldsafe.operators.splits import IS_FIT, ONLY_SPLIT, SPLIT, fit_on_train
@@ -41,5 +40,5 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     pooled = engineer(read_pooled(spark, data_dir))
     learned = learn_positions(only(pooled, "train"), INDICATOR_FEATURES)
     positions = Workspace(spark, output_dir).write_table(POSITIONS, learned)
-    encoded = active_positions(pooled, INDICATOR_FEATURES, positions, ["dataset", ID])
-    return encoded.withColumn("width", positions.agg(F.count("*")).scalar())
+    encoded = with_positions(pooled, INDICATOR_FEATURES, positions)
+    return encoded.select("dataset", ID, "active", "width")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldsafe.operators.cohort_outcomes import with_peer_outcome
+from foldsafe.operators.cohort_outcomes import peer_outcomes
 from foldsafe.operators.gates import require_unique
 from foldsafe.operators.group_features import GroupFeatures
 from foldsafe.operators.pooled_features import with_passenger_features, with_ticket_context
@@ -22,8 +22,6 @@ from foldsafe.sources.workspace import Workspace
 
 GROUP_STATE = "state/group_features"
 
-_PEER_COLUMNS = ("matched_by", "n_peers", "cohort_outcome")
-
 
 def pooled_passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive fare, title, family and niche-segment features from both manifests pooled."""
@@ -110,7 +108,9 @@ def leakage_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = read_table(spark, data_dir, "oof_scores").select(ID, "fold")
     everyone = pool(read_train(spark, data_dir).join(folds, ID, "left"), read_test(spark, data_dir))
     cells = everyone.groupBy("ticket", "fold").agg(
-        F.count("*").alias("n"), F.count("fare").alias("n_fares"), F.sum(F.abs("fare")).alias("fares")
+        F.count("*").alias("n"),
+        F.count("fare").alias("n_fares"),
+        F.sum(F.abs("fare")).alias("fares"),
     )
     n, ticket = F.col("n"), Window.partitionBy("ticket")
     compared = cells.withColumns(
@@ -142,10 +142,10 @@ def cohort_outcome_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode how the others in each passenger's family or ticket fared, never their own label."""
     pooled = read_pooled(spark, data_dir)
     require_unique(only(pooled, "train"))
-    return with_peer_outcome(fit_on_train(pooled)).select("dataset", ID, *_PEER_COLUMNS)
+    return peer_outcomes(fit_on_train(pooled), ["dataset", ID])
 
 
 def fold_local_cohort_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode family and ticket outcomes for held-out rows from the other folds only."""
-    encoded = with_peer_outcome(hold_out_each_fold(read_folded_train(spark, data_dir)))
-    return encoded.where(~F.col(IS_FIT)).select(ID, "fold", *_PEER_COLUMNS)
+    rows = hold_out_each_fold(read_folded_train(spark, data_dir))
+    return peer_outcomes(rows, [ID, "fold", IS_FIT]).where(~F.col(IS_FIT)).drop(IS_FIT)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldsafe.operators.propensity import with_propensity_weights
+from foldsafe.operators.propensity import Propensity
 from foldsafe.operators.sampling import draw_sample
 from foldsafe.operators.splits import ONLY_SPLIT, assign_folds, copy_to_splits
 from foldsafe.settings import ID, LABEL, N_FOLDS, SEED
@@ -17,7 +17,9 @@ def stratified_folds(
     return assign_folds(labels, [seed] * n_repeats, n_folds).select("repeat_no", ID, LABEL, "fold")
 
 
-def seeded_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = SEED) -> DataFrame:
+def seeded_sample(
+    spark: SparkSession, data_dir: str, size: int = 500, seed: int = SEED
+) -> DataFrame:
     """Draw a reproducible sample of train passengers, of an exact size, for close inspection."""
     train = read_train(spark, data_dir).select(ID, LABEL, "pclass", "sex", "age", "fare")
     return draw_sample(train, size, seed)
@@ -26,4 +28,4 @@ def seeded_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int
 def propensity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh train rows by the inverse chance of their class group, to balance the classes."""
     rows = copy_to_splits(read_train(spark, data_dir), [ONLY_SPLIT], True)
-    return with_propensity_weights(rows).select(ID, "treated", "propensity", "weight")
+    return Propensity.fit(rows).transform(rows).select(ID, "treated", "propensity", "weight")

@@ -14,9 +14,14 @@ from foldsafe.operators.imputation import (
     missing_ports,
 )
 from foldsafe.operators.linear import fit_bayesian_ridge, predict_linear
-from foldsafe.operators.pooled_features import with_estimated_age, with_passenger_features
+from foldsafe.operators.pooled_features import (
+    AGE_PREDICTORS,
+    with_estimated_age,
+    with_passenger_features,
+)
 from foldsafe.operators.splits import IS_FIT, ONLY_SPLIT, SPLIT, fit_on_train, hold_out_each_fold
 from foldsafe.settings import ID
+from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_folded_train, read_pooled, read_test, read_train
 from foldsafe.sources.workspace import Workspace
 
@@ -36,7 +41,8 @@ def impute_fare_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_age_by_title_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages of held-out rows with the median of the same title in the other folds."""
-    titled = read_folded_train(spark, data_dir).withColumn("title", common_title(F.col("full_name")))
+    train = read_folded_train(spark, data_dir)
+    titled = train.withColumn("title", common_title(F.col("full_name")))
     levels = {"title": [SPLIT, "title"], "overall": [SPLIT]}
     gaps = titled.where(F.isnull("age")).withColumn(SPLIT, F.col("fold"))
     filled = fill_by_median(gaps, hold_out_each_fold(titled).where(IS_FIT), "age", levels)
@@ -58,6 +64,7 @@ def impute_age_bayesian_ridge(
 
 def impute_age_pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages from seven predictors by a Bayesian ridge fitted on both manifests."""
-    estimated = with_estimated_age(with_passenger_features(read_pooled(spark, data_dir)))
-    gaps = estimated.where(F.isnull("age"))
+    featured = with_passenger_features(read_pooled(spark, data_dir))
+    rows = materialize(featured.select("dataset", ID, "age", *AGE_PREDICTORS))
+    gaps = with_estimated_age(rows).where(F.isnull("age"))
     return gaps.select("dataset", ID, F.col("estimated_age").alias("age"), "n_fit")

@@ -11,7 +11,9 @@ from foldsafe.sources.schemas import SCHEMAS
 from foldsafe.sources.tables import read_table, read_test, read_train, slices_by_time
 from foldsafe.sources.workspace import Workspace
 
-_SCHEMA = f"{SCHEMAS['train_passengers']}, change_kind string, changed_at timestamp, update_id bigint"
+_SCHEMA = (
+    f"{SCHEMAS['train_passengers']}, change_kind string, changed_at timestamp, update_id bigint"
+)
 
 
 def stored_manifest(workspace: Workspace) -> KeyedTable:

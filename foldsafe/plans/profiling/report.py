@@ -20,7 +20,7 @@ from foldsafe.plans.profiling.distributions import (
     NUMERIC_COLUMNS,
     compare_numeric_distributions,
 )
-from foldsafe.session import concurrently
+from foldsafe.session import together
 from foldsafe.settings import LABEL
 from foldsafe.sources.small import small_table
 from foldsafe.sources.tables import first_input_folder, read_test, read_train
@@ -123,7 +123,7 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         return workspace.embed(f"{REPORT}_{name}", _TABLES[name](spark, data_dir))
 
     tasks = [partial(list, section) for section in sections] + [partial(embed, t) for t in _TABLES]
-    results = concurrently(spark, lambda task: task(), tasks)
+    results = together(spark, *tasks)
     figures = [figure for section in results[: len(sections)] for figure in section]
 
     report: dict[str, Any] = {"columns": train.columns, "types": dict(train.dtypes), "missing": {}}

@@ -32,3 +32,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint and return it without its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, for wide rows of which each later pass reads a part."""
+    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder, partitionBy=list(partition_by))
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -1,17 +1,12 @@
-"""Moving results of a known, small size between Python values and Spark."""
+"""Tables of a few rows, made from Python values."""
 
-import json
 from collections.abc import Iterable, Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def constant(value: Any, kind: str) -> Column:
-    """Turn nested lists and dicts into one literal of the SQL type `kind`."""
-    return F.from_json(F.lit(json.dumps([value])), f"array<{kind}>")[0]
+from foldsafe.functions.literals import constant
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

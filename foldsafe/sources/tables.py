@@ -55,7 +55,9 @@ def _require_manifest(spark: SparkSession, data_dir: str, dataset: str) -> str:
 
 
 def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, **_CSV_OPTIONS) if path.endswith(".csv") else spark.read.parquet(path)
+    if path.endswith(".csv"):
+        return spark.read.csv(path, **_CSV_OPTIONS)
+    return spark.read.parquet(path)
 
 
 def stored_columns(spark: SparkSession, data_dir: str, dataset: str) -> list[str]:

@@ -1,6 +1,7 @@
 """Reading an input table as a stream and draining it."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldsafe.sources import files
 from foldsafe.sources.keyed_table import KeyedTable
 from foldsafe.sources.schemas import SCHEMAS
-from foldsafe.sources.tables import read_table, slices_by_time, table_path
+from foldsafe.sources.tables import read_table, table_path
 from foldsafe.sources.workspace import Workspace
 
 # When the rows of each feed arrived.
@@ -23,14 +24,15 @@ def read_feed(data_dir: str, table: str, workspace: Workspace) -> DataFrame:
     """Open a table as a stream with its declared schema.
 
     A folder is followed in place as files land in it. A single file cannot be read in batches,
-    so it is first cut by arrival time into a folder of the workspace.
+    so it is first cut into several files in the workspace, in order of arrival.
     """
     spark, path = workspace.spark, table_path(data_dir, table)
     backlog = read_table(spark, data_dir, table)
     if not files.is_folder(spark, path):
         path = workspace.path(f"feeds/{table}")
-        for part in slices_by_time(backlog, ARRIVAL[table], BACKLOG_BATCHES):
-            part.write.parquet(path, mode="append")
+        rows_per_file = math.ceil(backlog.count() / BACKLOG_BATCHES)
+        writer = backlog.sortWithinPartitions(ARRIVAL[table]).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
         backlog = spark.read.schema(SCHEMAS[table]).parquet(path)
     per_batch = min(max(len(backlog.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)

@@ -31,8 +31,8 @@ def stream_drift_monitor(
     workspace, score = Workspace(spark, output_dir), valid(F.col("score"))
     daily = (
         _distinct_scores(data_dir, workspace)
-        .select(_utc_date(F.col("scored_at")).alias("score_day"), melt(MODELS, "model_name", "score"))
-        .groupBy("score_day", "model_name")
+        .select("scored_at", melt(MODELS, "model_name", "score"))
+        .groupBy(_utc_date(F.col("scored_at")).alias("score_day"), "model_name")
         .agg(
             F.count(score).alias("n_valid"),
             F.count_if(score.isNull()).alias("n_invalid"),

@@ -22,7 +22,8 @@ def stream_latest_manifest(
     """Keep each passenger's newest record current, despite late and repeated rows."""
     workspace = Workspace(spark, output_dir)
     updates = read_feed(data_dir, "manifest_updates", workspace).drop("received_at")
-    latest = newest_versions(updates.dropDuplicates(["update_id"]), F.count("*").alias("n_versions"))
+    versions = updates.dropDuplicates(["update_id"])
+    latest = newest_versions(versions, F.count("*").alias("n_versions"))
     return drain_into_table(latest, [ID], workspace, "latest_manifest")
 
 
@@ -69,7 +70,7 @@ class TicketRegistry:
     """
 
     def __init__(self, workspace: Workspace, member_schema: StructType):
-        counts = StructType.fromDDL(ddl({"ticket": "string"} | dict.fromkeys(tiers.COUNTS, "bigint")))
+        counts = StructType.fromDDL(f"ticket string, {ddl(dict.fromkeys(tiers.COUNTS, 'bigint'))}")
         self.members = KeyedTable(workspace, "streams/ticket_members", [ID], member_schema)
         self.tickets = KeyedTable(workspace, "streams/ticket_registry", ["ticket"], counts)
 

@@ -55,6 +55,18 @@ def table(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def both_manifests(data_dir: str) -> pd.DataFrame:
+    """Read both manifests, told apart by `dataset`."""
+    parts = [table(data_dir, f"{d}_passengers").assign(dataset=d) for d in ("train", "test")]
+    return pd.concat(parts)
+
+
+def scored_test(data_dir: str) -> pd.DataFrame:
+    """Read the test passengers' distinct score rows."""
+    scores = table(data_dir, "test_scores").drop_duplicates()
+    return scores.merge(table(data_dir, "test_passengers"))
+
+
 def scored_train(data_dir: str, models) -> pd.DataFrame:
     """Read the train passengers to whom all of the models gave a probability."""
     rows = table(data_dir, "train_passengers").merge(table(data_dir, "oof_scores"))
@@ -64,4 +76,5 @@ def scored_train(data_dir: str, models) -> pd.DataFrame:
 def with_derived(train: pd.DataFrame) -> pd.DataFrame:
     """Add family size and fare per person."""
     per_ticket = train.groupby("ticket")["ticket"].transform("size")
-    return train.assign(family_size=train.sibsp + train.parch + 1, unit_fare=train.fare / per_ticket)
+    family_size = train.sibsp + train.parch + 1
+    return train.assign(family_size=family_size, unit_fare=train.fare / per_ticket)

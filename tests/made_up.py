@@ -99,10 +99,14 @@ def update(update_id: int, passenger_id: int, changed: float, **fields) -> dict:
 
 def _odd_passenger(source: random.Random, passenger_id: int) -> dict:
     pick = source.choice
-    surname = pick(["Ash", " Ash\t", "ash", "Ørn", "de St. Vale", "A_1", "", "𝒵ed", "ｚed", "X" * 3000])
+    surname = pick(
+        ["Ash", " Ash\t", "ash", "Ørn", "de St. Vale", "A_1", "", "𝒵ed", "ｚed", "X" * 3000]
+    )
     surname = pick([surname, f"Family{source.randrange(40)}"])
     title = pick(["Mr", "Mrs", "Miss", "Master", "Mlle", "Ms", "Mme", "Rev", "MR", "the Dame", ""])
-    forms = ["{}, {}. Al", "{}, {}. Al", "{} {}. Al", "{}, {} Al", '{},  {} . "Al", Jr.', "{},{}.\r\n"]
+    forms = ["{}, {}. Al", "{}, {}. Al", "{} {}. Al", "{}, {} Al"]
+    forms += ['{},  {} . "Al", Jr.', "{},{}.\r\n"]
+    ages = [None, None, -1.0, -0.5, 0.0, 12.0, 14.0, 15.0, 18.0, 50.0, 140.0]
     tickets = [" pc 1", "PC 1", "PC 1 ", "A./5. 7", ". 9", "", *map(str, range(60))]
     fares = [None, 0.0, -0.0, -1.0, 7.8, 7.8, 10.0, 20.0, 1e-9, round(source.uniform(5, 500), 4)]
     return passenger(
@@ -111,7 +115,7 @@ def _odd_passenger(source: random.Random, passenger_id: int) -> dict:
         pclass=pick([1, 2, 3, 3]),
         full_name=pick(forms).format(surname, title),
         sex=pick(["male", "female"] * 4 + [" female", "FEMALE", "male\t", ""]),
-        age=pick([None, None, -1.0, -0.5, 0.0, 12.0, 14.0, 15.0, 18.0, 50.0, 140.0, source.random() * 70]),
+        age=pick([*ages, source.random() * 70]),
         sibsp=pick([0, 0, 1, 4]),
         parch=pick([0, 0, 1, 2]),
         ticket=pick(["CHARTER", pick(tickets), pick(tickets)]),
@@ -135,7 +139,10 @@ def _odd_lines(source: random.Random) -> list[dict]:
         "PassengerId": ["7", " 8 ", '"9"', "007", "x1", "-1", "+1", "9" * 20, ""],
         "Survived": ["1", "0", "01", "2", ""],
         "Pclass": ["3", "1", "first", "4"],
-        "Name": ['"Ash, Mr. Al"', '"Ørn, Ms. ""Bo"", Jr."', ' " Pad, Mr. " ', "Plain", "A, B", '"Open'],
+        "Name": [
+            *('"Ash, Mr. Al"', '"Ørn, Ms. ""Bo"", Jr."', ' " Pad, Mr. " '),
+            *("Plain", "A, B", '"Open'),
+        ],
         "Sex": ["male", " FEMALE", '""'],
         "Age": ["22", "", "-1.5", ".5", "5.", "1e3", "NaN", "?"],
         "SibSp": ["0", "1.0"],
@@ -152,7 +159,8 @@ def _odd_lines(source: random.Random) -> list[dict]:
             lines = [",".join(headers.get(delivery, header) if dataset == "test" else header)]
             for _ in range(40):
                 odd = source.sample(header, 2)
-                lines.append(",".join(source.choice(cells[c]) if c in odd else cells[c][0] for c in header))
+                fields = [source.choice(cells[c]) if c in odd else cells[c][0] for c in header]
+                lines.append(",".join(fields))
             lines += ["", lines[0], lines[1][:12]]
             file = {"delivery_id": delivery, "file_name": f"{dataset}.csv"}
             skipped = {(4, "train"): len(lines), (5, "test"): 1}.get((delivery, dataset), 0)
@@ -177,7 +185,10 @@ def _odd_report(source: random.Random, report_id: int) -> dict:
     documents = {
         "cv_results": [pick([candidate()] * 5 + [None, 3]) for _ in range(source.randrange(6))],
         "stacking_results": some(
-            {"stacker": figures(), "submission": {"survival_rate": pick([0.328, 0.4, 0.428, 0.5, "0.4"])}}
+            {
+                "stacker": figures(),
+                "submission": {"survival_rate": pick([0.328, 0.4, 0.428, 0.5, "0.4"])},
+            }
         ),
         "submission_summary": some(
             {
@@ -196,16 +207,19 @@ def _odd_report(source: random.Random, report_id: int) -> dict:
         "experiment_id": pick([0, source.randrange(40)]),
         "report_name": name,
         "written_at": hour(source.randrange(6)),
-        "report_json": pick([text] * 12 + [None, "", text[:-1], text + "x", text + "]", "null", "[]", "{}"]),
+        "report_json": pick(
+            [text] * 12 + [None, "", text[:-1], text + "x", text + "]", "null", "[]", "{}"]
+        ),
     }
 
 
 def _odd_model_file(source: random.Random, file_id: int) -> dict:
     pick = source.choice
-    names = ["num__Age", "cat__Sex_male", "num__PassengerId", "cat__a/b__ørn  X_", " NaN_", "_", None]
-    names += ["num__Fare", "x1y", "cat__num__PCLASS"]
+    names = ["num__Age", "cat__Sex_male", "num__PassengerId", "cat__a/b__ørn  X_", " NaN_", "_"]
+    names += [None, "num__Fare", "x1y", "cat__num__PCLASS"]
     weights = [0.1, 0.1, 0.3, 0.0, -0.2, None, math.nan, math.inf, source.random()]
-    entries = [{"feature": pick(names), "importance": pick(weights)} for _ in range(pick([0, 2, 40]))]
+    length = pick([0, 2, 40])
+    entries = [{"feature": pick(names), "importance": pick(weights)} for _ in range(length)]
     return {
         "file_id": file_id,
         "experiment_id": pick([0, source.randrange(25)]),
@@ -228,7 +242,8 @@ def _odd_trial_steps(source: random.Random) -> list[dict]:
                 gap = 0.0625 if study == 3 or source.random() < 0.005 else 0.03125
                 logged = None if source.random() < 0.005 else valid
                 if source.random() > 0.005:
-                    rows.append(head | dict(step_no=step, train_accuracy=valid + gap, valid_accuracy=logged))
+                    accuracies = {"train_accuracy": valid + gap, "valid_accuracy": logged}
+                    rows.append(head | {"step_no": step} | accuracies)
     return rows
 
 
@@ -301,6 +316,8 @@ def bare_tables() -> dict[str, list[dict]]:
         "test_scores": [dict(passenger_id=3, bag=42, scored_at=at)],
         "submission_rows": [dict(file_name="submission_final_blend_.csv", written_at=at)],
         "trial_steps": [dict(study_id=1, trial_no=4, step_no=3, model_name="forest")],
-        "run_reports": [dict(report_id=1, experiment_id=1, report_name="cv_results", written_at=at)],
+        "run_reports": [
+            dict(report_id=1, experiment_id=1, report_name="cv_results", written_at=at)
+        ],
         "model_files": [dict(file_id=1, experiment_id=1, model_name="other", saved_at=at)],
     }

@@ -34,7 +34,8 @@ def assert_optimal(loss, scores, labels, weights):
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
     for giver, taker in permutations(np.eye(len(weights)), 2):
         moved = weights + min(1e-5, weights @ giver) * (taker - giver)
-        assert objective(loss, scores, labels, moved) > objective(loss, scores, labels, weights) - 1e-14
+        gain = objective(loss, scores, labels, weights) - objective(loss, scores, labels, moved)
+        assert gain < 1e-14
 
 
 def test_blend_weights_are_optimal(spark, data_dir):
@@ -47,7 +48,8 @@ def test_blend_weights_are_optimal(spark, data_dir):
         weights = blend.weight[list(MODELS)].to_numpy()
         assert_optimal(loss, scores, labels, weights)
         np.testing.assert_allclose(blend.objective, objective(loss, scores, labels, weights))
-        np.testing.assert_allclose(blend.uniform_objective, objective(loss, scores, labels, np.full(5, 0.2)))
+        uniform = objective(loss, scores, labels, np.full(5, 0.2))
+        np.testing.assert_allclose(blend.uniform_objective, uniform)
 
 
 def test_a_weak_model_keeps_a_sliver_where_the_strong_one_is_sure_and_wrong(spark):
@@ -82,7 +84,7 @@ def test_the_second_level_never_sees_the_fold_it_scores(spark, data_dir, workspa
         others = train[train.fold != fold]
         chances = brute_force.logistic(others[inputs], others.survived, 0.01)(held_out[inputs])
         expected |= {("train", i): p for i, p in zip(held_out.passenger_id, chances, strict=True)}
-    test = table(data_dir, "test_scores").drop_duplicates().merge(table(data_dir, "test_passengers"))
+    test = brute_force.scored_test(data_dir)
     test = test[((test[inputs] >= 0) & (test[inputs] <= 1)).all(axis=1)]
     test = test.assign(p=brute_force.logistic(train[inputs], train.survived, 0.01)(test[inputs]))
     expected |= {("test", i): p for i, p in test.groupby("passenger_id").p.mean().items()}
@@ -96,7 +98,7 @@ def test_the_second_level_never_sees_the_fold_it_scores(spark, data_dir, workspa
 def test_soft_labels_equal_a_hundred_rounds_of_matrix_scaling(spark, data_dir):
     found = blending.sinkhorn_pseudo_labels(spark, data_dir).toPandas().sort_values("passenger_id")
 
-    scores = table(data_dir, "test_scores").drop_duplicates().merge(table(data_dir, "test_passengers"))
+    scores = brute_force.scored_test(data_dir)
     means = scores[scores.boost_a.between(0, 1)].groupby("passenger_id").boost_a.mean()
     np.testing.assert_allclose(found.probability, means, atol=1e-9)
     kernel = np.exp(-np.column_stack([found.probability, 1 - found.probability]) / 0.01)
@@ -110,7 +112,8 @@ def test_soft_labels_equal_a_hundred_rounds_of_matrix_scaling(spark, data_dir):
     surest = found.assign(sureness=-sureness)[confident].sort_values(["sureness", "passenger_id"])
 
     np.testing.assert_allclose(found.soft_label, soft, atol=1e-11)
-    assert list(found.pseudo_label) == list(soft >= 0.5) and list(found.confident) == list(confident)
+    assert list(found.pseudo_label) == list(soft >= 0.5)
+    assert list(found.confident) == list(confident)
     assert set(found.passenger_id[found.selected]) == set(surest.passenger_id[: len(found) // 4])
 
 
@@ -135,7 +138,8 @@ def test_estimated_auc_is_within_its_tolerance(spark, data_dir):
         rows = brute_force.scored_train(data_dir, [row.model_name])
         rows = rows if row.class_group == "all" else rows[rows.pclass == int(row.class_group)]
         assert (row.n_positive, row.n_negative) == (rows.survived.sum(), (1 - rows.survived).sum())
-        assert row.roc_auc == pytest.approx(brute_force.auc(rows.survived, rows[row.model_name]), abs=0.002)
+        exact = brute_force.auc(rows.survived, rows[row.model_name])
+        assert row.roc_auc == pytest.approx(exact, abs=0.002)
 
 
 def test_scores_too_close_for_the_histogram_get_the_exact_auc(spark):
@@ -143,3 +147,14 @@ def test_scores_too_close_for_the_histogram_get_the_exact_auc(spark):
     scores = spark.createDataFrame(rows, ["model", "score", "survived"])
 
     assert estimate_auc(scores, ["model"], 0.002).collect() == [("m", 50, 50, 1.0)]
+
+
+def test_the_learned_blend_is_applied_to_mean_test_scores(spark, odd_dir):
+    found = blending.constrained_blend_predictions(spark, odd_dir).toPandas()
+
+    weights = blending.fit_constrained_blend(spark, odd_dir, ["logloss"]).toPandas()
+    scores = table(odd_dir, "test_scores").drop_duplicates().set_index("passenger_id")[list(MODELS)]
+    means = scores.where((scores >= 0) & (scores <= 1)).groupby("passenger_id").mean()
+    expected = means.reindex(found.passenger_id) @ weights.set_index("model_name").weight
+    assert len(found) == len(table(odd_dir, "test_passengers"))
+    np.testing.assert_allclose(found.probability, expected)

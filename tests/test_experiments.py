@@ -47,7 +47,9 @@ def replay_by_hand(data_dir):
 def test_replay_equals_going_through_the_trials_by_hand(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
 
-    assert sorted(experiments.replay_trial_pruning(spark, data_dir).collect()) == replay_by_hand(data_dir)
+    found = experiments.replay_trial_pruning(spark, data_dir).collect()
+
+    assert sorted(found) == replay_by_hand(data_dir)
 
 
 def test_a_study_may_span_several_blocks(spark, odd_dir):
@@ -72,11 +74,13 @@ def test_merged_summaries_keep_unknown_members_and_merge_twice_alike(spark, tmp_
     for copies in (1, 2):
         data_dir = write_tables(tmp_path / str(copies), run_reports=reports * copies)
         experiments.merge_run_summaries(spark, data_dir, workspace.root)
-        assert written_lines(workspace, MERGED_SUMMARIES) == [{"experiment_id": 1, "summary": merged}]
+        written = written_lines(workspace, MERGED_SUMMARIES)
+        assert written == [{"experiment_id": 1, "summary": merged}]
 
 
 def test_best_settings_are_written_for_every_study(spark, odd_dir, workspace):
     best = experiments.best_trial_per_study(spark, odd_dir, workspace.root).collect()
 
-    written = {line["study_id"]: line["max_depth"] for line in written_lines(workspace, BEST_SETTINGS)}
+    lines = written_lines(workspace, BEST_SETTINGS)
+    written = {line["study_id"]: line["max_depth"] for line in lines}
     assert written == {row.study_id: row.max_depth for row in best}

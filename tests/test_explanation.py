@@ -12,12 +12,18 @@ from foldsafe.models.matrix import Matrix
 from foldsafe.models.recipes import Boost, Effort
 from foldsafe.plans import explanation
 from foldsafe.plans.explanation.attribution import INTERPRETATION, MISCLASSIFIED
+from foldsafe.settings import TREE_MODELS
 from tests.brute_force import auc, table
-from tests.made_up import read_rows, write_tables
+from tests.made_up import passenger, read_rows, write_tables
 
 TINY = Effort(max_trees=4)
 
 
+def with_other_train(data_dir, folder, train):
+    folds = read_rows(data_dir, "oof_scores")
+    return write_tables(folder, train_passengers=train, oof_scores=folds)
+
+
 def expected_output(nodes, node_id, row, known):
     """Average a tree's output over the training rows' paths wherever a feature is not known."""
     node = nodes[node_id]
@@ -27,15 +33,19 @@ def expected_output(nodes, node_id, row, known):
     if feature in known:
         goes_right = row[feature] > node.split.leftCategoriesOrThreshold[0]
         return expected_output(nodes, children[goes_right], row, known)
-    outputs = [nodes[child].rawCount * expected_output(nodes, child, row, known) for child in children]
+    outputs = [nodes[c].rawCount * expected_output(nodes, c, row, known) for c in children]
     return sum(outputs) / node.rawCount
 
 
 def test_contributions_are_the_shapley_values(spark, tmp_path):
     points = np.random.default_rng(0).integers(0, 5, (300, 3)).astype(float).tolist()
-    rows = [("train", n, True, int(a * b > 2 + c), [a, b, c, 1.0], 0) for n, (a, b, c) in enumerate(points)]
+    rows = [
+        ("train", number, True, int(a * b > 2 + c), [a, b, c, 1.0], 0)
+        for number, (a, b, c) in enumerate(points)
+    ]
     columns = ["dataset", "passenger_id", "is_fit", "survived", "features", "split"]
-    matrix, path = Matrix.store(spark.createDataFrame(rows, columns), list("abcd")), str(tmp_path / "m")
+    matrix = Matrix.store(spark.createDataFrame(rows, columns), list("abcd"))
+    path = str(tmp_path / "model")
     model = training.fit(Boost(3, row_share=1.0, min_leaf_rows=1), matrix.fitting(0), 4, seed=1)
     model.save(path)
 
@@ -71,9 +81,10 @@ def test_contributions_add_up_to_the_model_s_own_output(spark, request, folder):
 
 def test_shuffling_sex_hurts_most_and_an_unused_feature_not_at_all(spark, small_dir, tmp_path):
     train = [row | {"parch": 0} for row in read_rows(small_dir, "train_passengers")]
-    data_dir = write_tables(tmp_path, train_passengers=train, oof_scores=read_rows(small_dir, "oof_scores"))
+    data_dir = with_other_train(small_dir, tmp_path, train)
 
-    found = explanation.permutation_importance(spark, data_dir, TINY).toPandas().set_index("feature")
+    ranking = explanation.permutation_importance(spark, data_dir, TINY)
+    found = ranking.toPandas().set_index("feature")
 
     rows = table(data_dir, "train_passengers").merge(table(data_dir, "oof_scores"))
     assert found.rank_no["sex"] == 1 and found.importance["parch"] == 0
@@ -83,8 +94,9 @@ def test_shuffling_sex_hurts_most_and_an_unused_feature_not_at_all(spark, small_
 
 
 def test_cabins_never_affect_the_model_without_deck(spark, small_dir, tmp_path):
-    train = [row | {"cabin": "AG"[row["survived"]]} for row in read_rows(small_dir, "train_passengers")]
-    telling = write_tables(tmp_path, train_passengers=train, oof_scores=read_rows(small_dir, "oof_scores"))
+    train = read_rows(small_dir, "train_passengers")
+    moved = [row | {"cabin": "AG"[row["survived"]]} for row in train]
+    telling = with_other_train(small_dir, tmp_path, moved)
 
     plain, told = (
         explanation.feature_ablation(spark, folder, TINY)
@@ -108,3 +120,21 @@ def test_the_interpreted_model_makes_sense(spark, small_dir, workspace):
     assert errors.amount.item() < table(small_dir, "train_passengers").survived.sum()
     rates = workspace.read_json(INTERPRETATION)["errors"]["rates"]
     assert {rate["segment"] for rate in rates} == {"pclass", "sex", "age_band", "embarked"}
+
+
+def test_dependence_covers_every_passenger_and_favours_women(spark, small_dir):
+    found = explanation.contribution_dependence(spark, small_dir).toPandas()
+
+    by_sex = found[found.feature == "sex"].set_index("value").mean_contribution
+    assert set(found.groupby("feature").n_rows.sum()) == {len(table(small_dir, "train_passengers"))}
+    assert by_sex[0.0] < 0 < by_sex[1.0]
+
+
+def test_every_tree_model_gains_most_from_a_feature_that_gives_the_label_away(spark, tmp_path):
+    rows = [passenger(n, survived=n % 2, embarked="SC"[n % 2], age=n % 7) for n in range(200)]
+    data_dir = write_tables(tmp_path, train_passengers=rows)
+
+    found = explanation.fitted_model_importances(spark, data_dir).toPandas()
+
+    assert found.groupby("model_name").size().to_dict() == dict.fromkeys(TREE_MODELS, 15)
+    assert found.feature_label[found.rank_no == 1].str.startswith("Embarked=").all()

@@ -22,7 +22,9 @@ from tests.comparison import assert_same_rows
 from tests.made_up import odd_tables, passenger, read_rows, write_table, write_tables
 
 
-def test_engineered_tables_are_reused_only_when_both_are_complete(spark, odd_dir, bare_dir, workspace):
+def test_engineered_tables_are_reused_only_when_both_are_complete(
+    spark, odd_dir, bare_dir, workspace
+):
     workspace.write_table(ENGINEERED_TABLES["train"], spark.range(1))
 
     train, test = engineered_tables(bare_dir, workspace)
@@ -134,17 +136,20 @@ def test_the_sample_has_its_exact_size_and_covers_the_whole_table(spark, medium_
     train = table(medium_dir, "train_passengers")
     assert sorted(sample.draw_no) == list(range(1, 501)) and sample.passenger_id.is_unique
     assert len(sample.merge(train)) == 500
-    assert (sample.passenger_id > train.passenger_id.median()).mean() == pytest.approx(0.5, abs=0.08)
+    in_upper_half = sample.passenger_id > train.passenger_id.median()
+    assert in_upper_half.mean() == pytest.approx(0.5, abs=0.08)
     assert features.seeded_sample(spark, bare_dir).count() == 2
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_propensities_are_those_of_the_penalised_optimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows = features.propensity_weights(spark, data_dir).toPandas().merge(table(data_dir, "train_passengers"))
+    weights = features.propensity_weights(spark, data_dir).toPandas()
+    rows = weights.merge(table(data_dir, "train_passengers"))
 
     port = rows.embarked.map({"C": 1, "Q": 2}).fillna(0)
-    x = np.column_stack([rows.sex == "female", rows.age.fillna(rows.age.median()), port, rows.sibsp + rows.parch + 1])
+    age = rows.age.fillna(rows.age.median())
+    x = np.column_stack([rows.sex == "female", age, port, rows.sibsp + rows.parch + 1])
     chance = brute_force.logistic(x, rows.pclass < 3, 1.0)(x).clip(0.05, 0.95)
     np.testing.assert_allclose(rows.propensity, chance, atol=1e-9)
     np.testing.assert_allclose(rows.weight, 1 / np.where(rows.pclass < 3, chance, 1 - chance))

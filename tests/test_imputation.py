@@ -1,7 +1,6 @@
 """Model-based fills and the clean tables."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from foldsafe.errors import InputError
@@ -10,7 +9,7 @@ from foldsafe.models.age_forest import AgeForest
 from foldsafe.plans import features, imputation
 from foldsafe.plans.imputation.clean_tables import CLEAN_TABLES, IMPUTATION_REPORT
 from foldsafe.plans.imputation.fills import AGE_RIDGE
-from tests.brute_force import bayesian_ridge, table
+from tests.brute_force import bayesian_ridge, both_manifests, table
 from tests.comparison import run_sql
 from tests.made_up import passenger, write_tables
 
@@ -20,12 +19,13 @@ KEY = ["dataset", "passenger_id"]
 
 def with_features(job, data_dir):
     """Return both manifests with the columns that the job's SQL derives."""
-    stored = pd.concat(table(data_dir, f"{d}_passengers").assign(dataset=d) for d in ("train", "test"))
+    stored = both_manifests(data_dir)
     return stored.merge(run_sql(expected_sql(job), data_dir).to_pandas(), on=KEY).set_index(KEY)
 
 
 def test_ridge_fills_maximise_the_evidence(spark, small_dir, workspace):
-    found = imputation.impute_age_bayesian_ridge(spark, small_dir, workspace.root).toPandas().set_index(KEY)
+    filled = imputation.impute_age_bayesian_ridge(spark, small_dir, workspace.root)
+    found = filled.toPandas().set_index(KEY)
 
     rows = with_features(features.build_feature_tables, small_dir).loc[found.index]
     columns, known = ["title_code", "pclass", "family_size"], rows.loc["train"].dropna(subset="age")

@@ -46,7 +46,8 @@ def test_refused_lines_say_why(spark, tmp_path, workspace):
     data_dir = write_tables(tmp_path, manifest_lines=delivery(1, *faults))
 
     assert ingest_manifest_files(spark, data_dir, workspace.root).isEmpty()
-    assert {row.raw_line: row.reason for row in read_ingested(workspace, "quarantine").collect()} == faults
+    refused = read_ingested(workspace, "quarantine").collect()
+    assert {row.raw_line: row.reason for row in refused} == faults
 
 
 def test_a_rerun_replaces_only_its_own_deliveries(spark, tmp_path, workspace):
@@ -54,7 +55,8 @@ def test_a_rerun_replaces_only_its_own_deliveries(spark, tmp_path, workspace):
     second = delivery(1, "7" + GOOD_LINE)
 
     for name, lines in [("first", first), ("second", second), ("again", second)]:
-        ingest_manifest_files(spark, write_tables(tmp_path / name, manifest_lines=lines), workspace.root)
+        data_dir = write_tables(tmp_path / name, manifest_lines=lines)
+        ingest_manifest_files(spark, data_dir, workspace.root)
 
     stored = read_ingested(workspace, "test").select("delivery_id", "passenger_id")
     assert sorted(stored.collect()) == [(1, 71), (2, 1)]

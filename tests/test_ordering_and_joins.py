@@ -43,7 +43,7 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark):
 def test_bands_never_fall_as_values_rise(spark):
     tiny, huge = 5e-324, 1.7e308
     cases = {
-        ordering.value_band: [-huge, -2.0, -1.0, -tiny, -0.0, 0.0, tiny, 1.0, 1.0 + 1e-15, 3.0, huge],
+        ordering.value_band: [-huge, -2.0, -1.0, -tiny, -0.0, 0.0, tiny, 1.0, 1 + 1e-15, 3.0, huge],
         ordering.score_band: [0.0, tiny, 1e-9, 0.5, 0.5 + 1e-15, 1 - 1e-9, 1 - 1e-16, 1.0],
     }
     for band, values in cases.items():
@@ -69,7 +69,8 @@ def test_exact_quantiles_equal_numpy(spark):
     assert found.keys() == groups.keys()
     for name, values in groups.items():
         assert found[name].n_known == len(values)
-        assert found[name][2:] == pytest.approx(np.quantile(values, list(levels.values())), rel=1e-12)
+        expected = np.quantile(values, list(levels.values()))
+        assert found[name][2:] == pytest.approx(expected, rel=1e-12)
 
 
 @pytest.fixture(scope="module")

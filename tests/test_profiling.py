@@ -1,13 +1,12 @@
 """Estimates stay within their stated error, and the report holds what it should."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from foldsafe.errors import InputError
 from foldsafe.plans import profiling
 from foldsafe.plans.profiling.report import REPORT
-from tests.brute_force import table, with_derived
+from tests.brute_force import both_manifests, table, with_derived
 from tests.made_up import passenger, write_tables
 
 
@@ -17,18 +16,20 @@ def data_dir(request):
 
 
 def pooled(data_dir):
-    rows = pd.concat(table(data_dir, f"{d}_passengers").assign(dataset=d) for d in ("train", "test"))
+    rows = both_manifests(data_dir)
     return rows.assign(surname=rows.full_name.str.split(",").str[0].str.strip())
 
 
 def check_density_curves(spark, data_dir):
     train = with_derived(table(data_dir, "train_passengers"))
     curves = profiling.density_curves(spark, data_dir).toPandas().sort_values("point_no")
-    varying = {c for c in ("age", "fare", "sibsp", "parch", "family_size") if train[c].nunique() > 1}
+    columns = ("age", "fare", "sibsp", "parch", "family_size")
+    varying = {name for name in columns if train[name].nunique() > 1}
     assert set(curves.column_name) == varying
     for name, curve in curves.groupby("column_name"):
         values = train[name].dropna().to_numpy(float)
-        points, width = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * len(values) ** -0.2
+        points = np.linspace(values.min(), values.max(), 200)
+        width = values.std(ddof=1) * len(values) ** -0.2
         kernels = np.exp(-(((points[:, None] - values) / width) ** 2) / 2)
         truth = kernels.mean(axis=1) / (width * np.sqrt(2 * np.pi))
         np.testing.assert_allclose(curve.x, points, atol=1e-9)
@@ -56,7 +57,8 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir
         values = groups[row.class_group][row.column_name].dropna()
         wanted, slack = len(values) * row.percent_level / 100, 0.001 * len(values) + 1
         assert row.n_known == len(values) and (values == row.estimate).any()
-        assert (values < row.estimate).sum() + 1 - slack <= wanted <= (values <= row.estimate).sum() + slack
+        first, last = (values < row.estimate).sum() + 1, (values <= row.estimate).sum()
+        assert first - slack <= wanted <= last + slack
 
 
 def test_distinct_counts_are_close(spark, data_dir):
@@ -74,11 +76,13 @@ def test_distinct_counts_are_close(spark, data_dir):
 def test_frequent_cohorts_are_found_among_more_values_than_are_tracked(spark, tmp_path, subject):
     sizes = {"hot": 20_000, "just enough": 120, "too few": 59}
     names = [name for name, size in sizes.items() for _ in range(size)]
-    names = np.random.default_rng(0).permutation(names + [str(n) for n in range(60_000 - len(names))])
+    singles = [str(number) for number in range(60_000 - len(names))]
+    names = np.random.default_rng(0).permutation(names + singles)
     rows = [passenger(n, ticket=name, full_name=f"{name}, Mr.") for n, name in enumerate(names)]
     data_dir = write_tables(tmp_path, train_passengers=rows[:40_000], test_passengers=rows[40_000:])
 
-    found = profiling.approx_frequent_cohorts(spark, data_dir).where(f"subject = '{subject}'").collect()
+    estimates = profiling.approx_frequent_cohorts(spark, data_dir).collect()
+    found = [row for row in estimates if row.subject == subject]
 
     assert {row.category for row in found} == {"hot", "just enough"}
     for row in found:
@@ -87,7 +91,8 @@ def test_frequent_cohorts_are_found_among_more_values_than_are_tracked(spark, tm
 
 def test_sketches_accept_empty_tables(spark, empty_dir):
     assert profiling.approx_frequent_cohorts(spark, empty_dir).isEmpty()
-    assert {row.estimate for row in profiling.approx_distinct_counts(spark, empty_dir).collect()} == {0}
+    counts = profiling.approx_distinct_counts(spark, empty_dir).collect()
+    assert {row.estimate for row in counts} == {0}
 
 
 def test_the_report_is_rounded_and_holds_the_tables(spark, odd_dir, workspace):

@@ -46,7 +46,9 @@ def test_strict_gates_fail_the_run(spark, odd_dir, job):
 
 
 def test_a_strict_gate_lets_complete_scores_through(spark, tmp_path):
-    checks = release.score_completeness_gate(spark, scored_folder(tmp_path, [0.0, 1.0]), strict=True)
+    data_dir = scored_folder(tmp_path, [0.0, 1.0])
+
+    checks = release.score_completeness_gate(spark, data_dir, strict=True)
 
     assert checks.count() == 10
 
@@ -74,7 +76,9 @@ def test_a_blend_that_predicts_everyone_alike_is_withheld(spark, tmp_path, works
     assert "positive_band" in workspace.read_json(SUMMARY)["failed_checks"]
 
 
-def test_the_audit_fails_without_a_final_file_and_summarises_no_bad_one(spark, empty_dir, odd_dir, workspace):
+def test_the_audit_fails_without_a_final_file_and_summarises_no_bad_one(
+    spark, empty_dir, odd_dir, workspace
+):
     with pytest.raises(InputError, match="no final prediction file"):
         release.audit_latest_submission(spark, empty_dir)
 
@@ -85,7 +89,8 @@ def test_the_audit_fails_without_a_final_file_and_summarises_no_bad_one(spark, e
 def write_stack_results(spark, workspace, n_right, n_ones):
     rows = spark.range(100).select(F.col("id").alias("passenger_id"), F.lit(1).alias("survived"))
     right, one = F.col("passenger_id") < n_right, F.col("passenger_id") < n_ones
-    workspace.write_table(stacking.OUT_OF_FOLD, rows.withColumn("probability", right.cast("double")))
+    held_out = rows.withColumn("probability", right.cast("double"))
+    workspace.write_table(stacking.OUT_OF_FOLD, held_out)
     workspace.write_csv(stacking.STACK_PREDICTIONS, rows.withColumn("survived", one.cast("int")))
     workspace.write_json(stacking.STACKING_RESULTS, {})
 
@@ -142,7 +147,9 @@ def test_figures_need_the_same_features_in_both_manifests(spark, tmp_path):
         evaluation.validation_figure_data(spark, str(tmp_path))
 
 
-def test_a_resumed_run_reuses_its_stages_and_equals_an_uninterrupted_one(spark, small_dir, tmp_path, workspace):
+def test_a_resumed_run_reuses_its_stages_and_equals_an_uninterrupted_one(
+    spark, small_dir, tmp_path, workspace
+):
     straight = Workspace(spark, str(tmp_path / "straight"))
     release.run_stages(spark, small_dir, straight.root, TINY)
     release.run_stages(spark, small_dir, workspace.root, TINY, STAGES[:2])
@@ -151,7 +158,8 @@ def test_a_resumed_run_reuses_its_stages_and_equals_an_uninterrupted_one(spark,
     outcomes = release.run_all_stages(spark, small_dir, workspace.root, TINY).collect()
 
     n_train, n_test = (len(read_rows(small_dir, f"{d}_passengers")) for d in ("train", "test"))
-    assert [row[2:] for row in outcomes] == [("reused", n_train + n_test)] * 2 + [("done", n_test)] * 4
+    expected = [("reused", n_train + n_test)] * 2 + [("done", n_test)] * 4
+    assert [row[2:] for row in outcomes] == expected
     assert tables.items() <= file_times(workspace.path("tables")).items()
     assert len(list(workspace.history("tables/train_clean"))) == 1
     kind = F.regexp_replace("file_name", r"_\d+", "")

@@ -30,7 +30,8 @@ def test_a_stopped_write_leaves_the_last_complete_version(spark, workspace):
 
 
 def test_csv_reads_back_unchanged(spark, workspace):
-    texts = [None, "", " ", " a ", '"', '""', 'a "b", c', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "ø𝒵"]
+    texts = [None, "", " ", " a ", '"', '""', 'a "b", c', "\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "\r", "#", "ø𝒵"]
     rows = [(text, text, number / 7 if number else None) for number, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, second string, amount double")
 
@@ -107,7 +108,7 @@ def test_csv_manifests_are_read_by_their_header(spark, tmp_path):
 
 
 def test_missing_columns_are_listed_sorted(spark, tmp_path):
-    path = Path(write_tables(tmp_path, train_passengers=[passenger(1)])) / "train_passengers.parquet"
+    path = Path(write_tables(tmp_path, train_passengers=[passenger(1)]), "train_passengers.parquet")
     pq.write_table(pq.read_table(path).drop_columns(["ticket", "age", "survived"]), path)
 
     with pytest.raises(InputError, match="columns: age, survived, ticket$"):

@@ -30,13 +30,15 @@ def auc_of_sex(data_dir):
 
 def assert_women_score_higher(found, data_dir):
     rows = found.merge(table(data_dir, "test_passengers"), on="passenger_id")
-    assert rows.probability[rows.sex == "female"].mean() > rows.probability[rows.sex == "male"].mean()
+    by_sex = rows.groupby("sex").probability.mean()
+    assert by_sex["female"] > by_sex["male"]
 
 
 def test_the_full_effort_keeps_every_recipe_whole():
     assert FULL.all_sized(selection.CANDIDATES) == selection.CANDIDATES
     assert BASE_MODELS["boost_a"].n_trees == selection.CANDIDATES["forest"].n_trees == 500
-    assert (len(FULL.seeds), FULL.cv_repeats, FULL.ensemble_repeats, FULL.n_trials) == (10, 3, 10, 30)
+    assert (len(FULL.seeds), FULL.n_trials) == (10, 30)
+    assert (FULL.cv_repeats, FULL.ensemble_repeats) == (3, 10)
 
 
 def test_every_base_model_beats_the_sex_rule_out_of_fold(spark, small_dir, workspace):
@@ -63,7 +65,8 @@ def test_the_best_candidate_predicts_and_all_are_saved(spark, small_dir, workspa
     effort = replace(TINY, seeds=(42, 101))
     found = training.train_and_select_model(spark, small_dir, workspace.root, effort).toPandas()
 
-    areas = {r["model"]: r["metrics"]["roc_auc"]["mean"] for r in workspace.read_json(selection.CV_RESULTS)}
+    results = workspace.read_json(selection.CV_RESULTS)
+    areas = {result["model"]: result["metrics"]["roc_auc"]["mean"] for result in results}
     winner, store = max(areas, key=areas.get), ModelStore(workspace, selection.CANDIDATE_FAMILY)
     assert set(found.model_name) == {winner} == {workspace.read_json(selection.BEST_MODEL)["model"]}
     assert set(found.cv_auc) == {areas[winner]} and areas[winner] > auc_of_sex(small_dir)
@@ -91,7 +94,9 @@ def test_saved_models_score_odd_rows_as_before_saving(spark, odd_dir, workspace,
         store.score(test, ["boost_b"])
 
 
-def test_test_rows_never_affect_the_stack_s_train_probabilities(spark, small_dir, odd_dir, tmp_path, workspace):
+def test_test_rows_never_affect_the_stack_s_train_probabilities(
+    spark, small_dir, odd_dir, tmp_path, workspace
+):
     workspace.write_json(SUMMARY, {"note": "kept"})
     other_test = write_tables(
         tmp_path,
@@ -102,13 +107,15 @@ def test_test_rows_never_affect_the_stack_s_train_probabilities(spark, small_dir
     found = training.stack_with_seed_bagging(spark, small_dir, workspace.root, TINY).toPandas()
     other = training.stack_with_seed_bagging(spark, other_test, effort=TINY).toPandas()
 
-    train, again = (rows[rows.dataset == "train"].sort_values("passenger_id") for rows in (found, other))
+    train = found[found.dataset == "train"].sort_values("passenger_id")
+    again = other[other.dataset == "train"].sort_values("passenger_id")
     np.testing.assert_allclose(train.probability, again.probability, atol=1e-9)
     assert (found.prediction == (found.probability >= found.threshold)).all()
     written = workspace.read_table(stacking.OUT_OF_FOLD).toPandas()
     area = auc(written.survived, written.probability)
     assert area > auc_of_sex(small_dir)
-    assert workspace.read_json(stacking.STACKING_RESULTS)["stacker"]["roc_auc"] == pytest.approx(area)
+    reported = workspace.read_json(stacking.STACKING_RESULTS)["stacker"]
+    assert reported["roc_auc"] == pytest.approx(area)
     assert workspace.read_json(SUMMARY) == {"note": "kept", "optimal_threshold": found.threshold[0]}
 
 
@@ -128,11 +135,13 @@ def test_the_transductive_ensemble_keeps_its_pseudo_labels(spark, small_dir, wor
     folders = [f"{workspace.root}/nowhere", small_dir]
     found = training.transductive_ensemble(spark, folders, workspace.root, TINY).toPandas()
 
-    report, share = workspace.read_json(transductive.REPORT), table(small_dir, "train_passengers").survived.mean()
+    report = workspace.read_json(transductive.REPORT)
+    share = table(small_dir, "train_passengers").survived.mean()
     by_model = (found.probability >= 0.5).astype(int)
     assert (found.survived == found.pseudo_label.fillna(by_model)).all()
     assert report["pseudo_labelled_rows"] == found.pseudo_label.count() > 0
-    assert report["out_of_fold"].keys() == transductive.MEMBERS.keys() and report["rows"] == len(found)
+    assert report["out_of_fold"].keys() == transductive.MEMBERS.keys()
+    assert report["rows"] == len(found)
     assert found.oof_accuracy[0] > max(share, 1 - share)
     assert_women_score_higher(found, small_dir)
 
@@ -140,14 +149,17 @@ def test_the_transductive_ensemble_keeps_its_pseudo_labels(spark, small_dir, wor
 def test_drawn_settings_lie_in_their_ranges_and_follow_the_seed():
     def draws(name):
         source = random.Random(1)
-        return pd.DataFrame(draw_recipe(BASE_MODELS[name], SPACES[name], source) for _ in range(500))
+        recipes = [draw_recipe(BASE_MODELS[name], SPACES[name], source) for _ in range(500)]
+        return pd.DataFrame(recipes)
 
     boosters, forests = draws("boost_c"), draws("forest")
 
     assert boosters.equals(draws("boost_c"))
     assert set(boosters.n_trees) == set(range(200, 801, 50))
-    assert set(boosters.max_depth) == set(range(3, 11)) and set(forests.max_depth) == set(range(5, 21))
-    assert boosters.learning_rate.between(0.01, 0.3).all() and boosters.learning_rate.median() < 0.08
+    assert set(boosters.max_depth) == set(range(3, 11))
+    assert set(forests.max_depth) == set(range(5, 21))
+    assert boosters.learning_rate.between(0.01, 0.3).all()
+    assert boosters.learning_rate.median() < 0.08
 
 
 def test_tuning_completes_a_modest_trial_and_ends_an_overfitted_one(spark, small_dir, workspace):
