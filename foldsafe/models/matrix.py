@@ -1,15 +1,15 @@
 """The stored model input of all splits."""
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.errors import InputError
-from foldsafe.operators.splits import IS_FIT, SPLIT
+from foldsafe.models.layout import Layout
+from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
 from foldsafe.settings import ID, LABEL
 from foldsafe.sources.scratch import materialize, scratch_table
 
@@ -22,38 +22,40 @@ MIN_ROWS_PER_TASK = 50_000
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def as_vectors(rows: DataFrame) -> DataFrame:
-    """Turn the `features` arrays into the vectors that Spark ML takes."""
-    return rows.withColumn("features", array_to_vector(F.col("features")))
-
-
 @dataclass(frozen=True)
 class Matrix:
     """Rows with a `features` array, stored by split so that each fit reads only its own."""
 
     rows: DataFrame
-    feature_names: Mapping[int, list[str]]
+    layouts: Mapping[int, Layout]
     n_fitting: Mapping[int, int]
     target: str
 
     @classmethod
     def store(
-        cls,
-        rows: DataFrame,
-        feature_names: Mapping[int, list[str]] | list[str],
-        target: str = LABEL,
+        cls, rows: DataFrame, layouts: Mapping[int, Layout] | Layout, target: str = LABEL
     ) -> "Matrix":
         """Write the columns that models need to the shared folder; a `weight` is kept if present.
 
-        The names of the array's positions are given per split, or once for all.
+        The array's layout is given per split, or once for all.
         """
         weight = [F.col("weight").cast("float")] if "weight" in rows.columns else []
         kept = rows.select(*ROW_KEY, IS_FIT, target, *weight, "features", SPLIT)
         stored = scratch_table(kept, SPLIT)
         n_fitting = dict(stored.where(IS_FIT).groupBy(SPLIT).count().collect())
-        if isinstance(feature_names, list):
-            feature_names = dict.fromkeys(n_fitting, feature_names)
-        return cls(stored, feature_names, n_fitting, target)
+        if isinstance(layouts, Layout):
+            layouts = dict.fromkeys(n_fitting, layouts)
+        return cls(stored, layouts, n_fitting, target)
+
+    def without(self, features: Collection[str]) -> "Matrix":
+        """Leave some features out as the rows are read."""
+        places = {
+            split: [place for place, name in enumerate(layout.names) if name not in features]
+            for split, layout in self.layouts.items()
+        }
+        kept = F.transform(by_split(places, "array<int>"), lambda place: F.col("features")[place])
+        layouts = {split: layout.without(features) for split, layout in self.layouts.items()}
+        return replace(self, rows=self.rows.withColumn("features", kept), layouts=layouts)
 
     def of_split(self, split: int) -> DataFrame:
         """Return all rows of one split."""
@@ -64,7 +66,7 @@ class Matrix:
         return self.of_split(split).where(~F.col(IS_FIT))
 
     def fitting(self, split: int) -> DataFrame:
-        """Return one split's fitting rows in the form that Spark ML takes.
+        """Return one split's fitting rows with their target as `label`.
 
         Spark ML samples by partition and position, so both are made to follow from the ids. The
         same rows and seed then give the same model, also after a lost executor.
@@ -81,4 +83,4 @@ class Matrix:
         )
         metadata = _BINARY if self.target == LABEL else {}
         label = F.col(self.target).cast("double").alias("label", metadata=metadata)
-        return materialize(as_vectors(ordered).select("*", label))
+        return materialize(ordered.select("*", label).drop(*ROW_KEY, IS_FIT, SPLIT, self.target))

@@ -8,33 +8,38 @@ from pyspark.sql import functions as F
 
 from foldsafe.functions.formulas import Formula, as_column, as_text
 from foldsafe.functions.text import first_match
+from foldsafe.models.layout import Layout
 from foldsafe.models.matrix import Matrix
 from foldsafe.operators.encoding import (
     Scale,
+    category_codes,
     fit_common_categories,
     fit_scales,
-    indicators,
     standardized,
+    standardized_array,
 )
 from foldsafe.operators.gates import require_same_features
 from foldsafe.operators.group_features import GroupFeatures
 from foldsafe.operators.imputation import AGE_RIDGE_PREDICTORS
 from foldsafe.operators.linear import LinearModel, fit_bayesian_ridge, predict_linear
 from foldsafe.operators.propensity import Propensity
-from foldsafe.operators.splits import IS_FIT, SPLIT
+from foldsafe.operators.splits import HELD_OUT_AT, IS_FIT, PACK, SPLIT, Packed
 from foldsafe.operators.symbolic import search_formulas
 from foldsafe.session import together
+from foldsafe.settings import ID
 from foldsafe.sources.scratch import scratch_table
 from foldsafe.sources.workspace import Workspace
 
 FORMULA_INPUTS = ("age", "family_size", "unit_fare")
 
-# A category gets an indicator from this share of the fitting rows up. Surnames and groups are as
-# many as the passengers, and a model's width must not grow with the data.
+# Surnames and groups are as many as the passengers, and a model's size must not grow with the
+# data. A value gets a code of its own from this share of the fitting rows up, and all others share
+# one. A column's codes must fit the 32 bins of a tree.
 MIN_CATEGORY_SHARE = 0.005
+MAX_CATEGORIES = 31
 
 _NULLABLE = ("age", "unit_fare")
-_LAYOUT = ("dataset", SPLIT, IS_FIT, "fold")
+_PLACEMENT = ("dataset", "fold", SPLIT, IS_FIT, PACK, HELD_OUT_AT)
 
 
 @dataclass(frozen=True)
@@ -46,18 +51,14 @@ class FeatureSet:
     grouped: bool = False
     searched: bool = False
 
-    def without(self, columns: Collection[str]) -> "FeatureSet":
-        """Leave some columns out."""
+    def among(self, columns: Collection[str]) -> "FeatureSet":
+        """Keep the features that a table has."""
         numeric, categorical = (
-            tuple(name for name in names if name not in columns)
+            tuple(name for name in names if name in columns)
             for names in (self.numeric, self.categorical)
         )
         return replace(self, numeric=numeric, categorical=categorical)
 
-    def among(self, columns: Collection[str]) -> "FeatureSet":
-        """Keep the features that a table has."""
-        return self.without({*self.numeric, *self.categorical} - set(columns))
-
 
 ENGINEERED = FeatureSet(
     numeric=("age", "sibsp", "parch", "family_size", "title_code", "survival_prior"),
@@ -95,18 +96,18 @@ class Preprocessor:
 
     @classmethod
     def fit_transform(
-        cls, rows: DataFrame, features: FeatureSet, seeds: Mapping[int, int], weighted: bool = False
+        cls, packed: Packed, features: FeatureSet, seeds: Mapping[int, int], weighted: bool = False
     ) -> tuple["Preprocessor", Matrix]:
         """Learn every step for all splits together and store their model input.
 
         `weighted` adds inverse-propensity weights, which tree models then train with.
         """
-        learned = cls(features, [name for name in rows.columns if name not in _LAYOUT])
-        rows = scratch_table(rows)
+        input_columns = [name for name in packed.rows.columns if name not in _PLACEMENT]
+        packed = packed.with_rows(scratch_table(packed.rows.hint("rebalance", ID)))
+        groups, rows = None, packed.unpack()
         if features.grouped:
-            learned = replace(learned, groups=GroupFeatures.fit(rows))
-            rows = scratch_table(learned.groups.transform(rows))
-        learned = replace(learned, features=features.among(rows.columns))
+            groups, rows = GroupFeatures.fit_transform(packed)
+        learned = cls(features.among(rows.columns), input_columns, groups)
         categorical = learned.features.categorical
         with_numbers, categories, weighed = together(
             rows.sparkSession,
@@ -115,35 +116,34 @@ class Preprocessor:
             lambda: Propensity.fit(rows).transform(rows) if weighted else rows,
         )
         fitted = replace(with_numbers, categories=categories)
-        return fitted, Matrix.store(fitted._encoded(weighed), fitted.feature_names)
+        return fitted, Matrix.store(fitted._encoded(weighed), fitted.layouts)
 
     def _fit_numbers(self, rows: DataFrame, seeds: Mapping[int, int]) -> "Preprocessor":
         """Learn the age model, then the scales, then the formulas, each on the last's output."""
         learned = replace(self, age_models=fit_bayesian_ridge(rows, AGE_RIDGE_PREDICTORS, "age"))
-        numeric = self.features.numeric
+        aged, numeric = learned._with_age(rows), self.features.numeric
         nullable = [name for name in numeric if name in _NULLABLE]
-        learned = replace(learned, scales=fit_scales(learned._with_age(rows), numeric, nullable))
+        learned = replace(learned, scales=fit_scales(aged, numeric, nullable))
         if not self.features.searched:
             return learned
-        found = search_formulas(learned._scaled(rows), FORMULA_INPUTS, seeds)
+        found = search_formulas(learned._formula_inputs(aged), FORMULA_INPUTS, seeds)
         formulas = {split: [each.formula for each in best] for split, best in found.items()}
         return replace(learned, formulas=formulas)
 
     def transform(self, rows: DataFrame) -> Matrix:
         """Store the model input of new rows, which must have the columns that were fitted on."""
-        require_same_features(self.input_columns, [c for c in rows.columns if c not in _LAYOUT])
+        require_same_features(self.input_columns, [c for c in rows.columns if c not in _PLACEMENT])
         grouped = self.groups.transform(rows) if self.groups else rows
-        return Matrix.store(self._encoded(grouped), self.feature_names)
+        return Matrix.store(self._encoded(grouped), self.layouts)
 
     @property
-    def feature_names(self) -> dict[int, list[str]]:
-        """The meaning of each position in a split's feature array."""
+    def layouts(self) -> dict[int, Layout]:
+        """The meaning of the positions in each split's feature array."""
         return {
-            split: [
-                *self.features.numeric,
-                *[f"{name}={value}" for name in self.features.categorical for value in own[name]],
-                *map(as_text, self.formulas.get(split, [])),
-            ]
+            split: Layout(
+                [*self.features.numeric, *map(as_text, self.formulas.get(split, []))],
+                {name: own[name][:MAX_CATEGORIES] for name in self.features.categorical},
+            )
             for split, own in self.categories.items()
         }
 
@@ -151,9 +151,9 @@ class Preprocessor:
         estimate = predict_linear(self.age_models, AGE_RIDGE_PREDICTORS)
         return rows.withColumn("age", F.coalesce("age", estimate))
 
-    def _scaled(self, rows: DataFrame) -> DataFrame:
-        return self._with_age(rows).withColumns(
-            {name: F.zeroifnull(standardized(self.scales, name)) for name in self.features.numeric}
+    def _formula_inputs(self, aged: DataFrame) -> DataFrame:
+        return aged.withColumns(
+            {name: F.zeroifnull(standardized(self.scales, name)) for name in FORMULA_INPUTS}
         )
 
     def _searched(self) -> list[Column]:
@@ -164,10 +164,15 @@ class Preprocessor:
         return [first_match(cases)] if cases else []
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        flags = [indicators(self.categories, name) for name in self.features.categorical]
-        features = F.concat(F.array(*self.features.numeric), *flags, *self._searched())
+        numbers = standardized_array(self.scales, self.features.numeric)
+        scaled = self._with_age(rows).withColumn("_numbers", numbers)
+        if self.formulas:
+            scaled = self._formula_inputs(scaled)
+        listed = {split: layout.categories for split, layout in self.layouts.items()}
+        codes = category_codes(listed, self.features.categorical)
         # Single precision halves the matrix and hides the last-digit noise of distributed sums.
-        return self._scaled(rows).withColumn("features", features.cast("array<float>"))
+        features = F.concat("_numbers", *self._searched(), codes).cast("array<float>")
+        return scaled.withColumn("features", features)
 
     def save(self, split: int, workspace: Workspace) -> None:
         """Write what one split has learned into a workspace of its own."""

@@ -10,6 +10,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 
+from foldsafe.models.layout import Layout
 from foldsafe.settings import SEEDS
 
 
@@ -26,14 +27,14 @@ class Boost:
     min_gain: float = 0.0
     max_bins: int = 32
 
-    def estimator(self, seed: int, n_features: int) -> Estimator:
+    def estimator(self, seed: int, layout: Layout) -> Estimator:
         """Return the Spark ML estimator for these settings."""
         return GBTClassifier(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(math.ceil(self.feature_share * n_features)),
+            featureSubsetStrategy=str(math.ceil(self.feature_share * len(layout.names))),
             minInstancesPerNode=self.min_leaf_rows,
             minInfoGain=self.min_gain,
             maxBins=self.max_bins,
@@ -49,12 +50,12 @@ class Forest:
     max_depth: int = 10
     min_leaf_rows: int = 1
 
-    def estimator(self, seed: int, n_features: int) -> Estimator:
+    def estimator(self, seed: int, layout: Layout) -> Estimator:
         """Return the Spark ML estimator for these settings."""
         return RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
-            featureSubsetStrategy=str(math.ceil(math.sqrt(n_features))),
+            featureSubsetStrategy=str(math.ceil(math.sqrt(len(layout.names)))),
             minInstancesPerNode=self.min_leaf_rows,
             seed=seed,
         )
@@ -67,9 +68,9 @@ class Network:
     hidden_units: int = 32
     max_iterations: int = 50
 
-    def estimator(self, seed: int, n_features: int) -> Estimator:
+    def estimator(self, seed: int, layout: Layout) -> Estimator:
         """Return the Spark ML estimator for these settings."""
-        layers = [n_features, self.hidden_units, 2]
+        layers = [len(layout.indicator_names), self.hidden_units, 2]
         return MultilayerPerceptronClassifier(layers=layers, maxIter=self.max_iterations, seed=seed)
 
 

@@ -4,17 +4,18 @@ import zlib
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 from pyspark.ml import Model
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.errors import GateError
 from foldsafe.functions.scores import is_probability
-from foldsafe.models.matrix import ROW_KEY, Matrix, as_vectors
-from foldsafe.models.recipes import Recipe
+from foldsafe.models.layout import Layout
+from foldsafe.models.matrix import ROW_KEY, Matrix
+from foldsafe.models.recipes import Network, Recipe
 from foldsafe.operators.splits import IS_FIT, SPLIT
 from foldsafe.session import concurrently
 from foldsafe.settings import LABEL
@@ -29,24 +30,25 @@ class Training:
     models: dict[int, dict[str, Model]]
 
 
-def fit(recipe: Recipe, fitting: DataFrame, n_features: int, seed: int) -> Model:
+def fit(recipe: Recipe, fitting: DataFrame, layout: Layout, seed: int) -> Model:
     """Fit one classifier on `Matrix.fitting` rows, with their weights if it can take any."""
-    estimator = recipe.estimator(seed, n_features)
+    estimator = recipe.estimator(seed, layout).setFeaturesCol("vector")
     if "weight" in fitting.columns and estimator.hasParam("weightCol"):
         estimator.setWeightCol("weight")
-    return estimator.fit(fitting)
+    return estimator.fit(fitting.select("*", layout.vector(isinstance(recipe, Network))))
 
 
-def with_score(rows: DataFrame, model: Model) -> DataFrame:
+def with_score(rows: DataFrame, model: Model, layout: Layout) -> DataFrame:
     """Replace the `features` array by the model's probability of survival, `score`."""
-    scored = model.transform(as_vectors(rows))
+    vector = layout.vector(isinstance(model, MultilayerPerceptronClassificationModel))
     kept = [name for name in rows.columns if name != "features"]
+    scored = model.transform(rows.select(*kept, vector))
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
-def named_scores(rows: DataFrame, name: str, model: Model) -> DataFrame:
-    """Score matrix rows and store the result, so that no later task has to carry the model."""
-    scored = with_score(rows, model)
+def named_scores(matrix: Matrix, split: int, name: str, model: Model) -> DataFrame:
+    """Score a split's held-out rows and store them, so that no later task carries the model."""
+    scored = with_score(matrix.held_out(split), model, matrix.layouts[split])
     return materialize(
         scored.select(SPLIT, *ROW_KEY, LABEL, F.lit(name).alias("model_name"), "score")
     )
@@ -82,10 +84,10 @@ def train(
         name, split = task
         # The name varies the seed, so that similar models draw different rows.
         seed = zlib.crc32(f"{name}:{seeds[split]}".encode()) >> 1
-        model = fit(recipes[name], fitting[split], len(matrix.feature_names[split]), seed)
-        return named_scores(matrix.held_out(split), name, model), model if split in keep else None
+        model = fit(recipes[name], fitting[split], matrix.layouts[split], seed)
+        return named_scores(matrix, split, name, model), model if split in keep else None
 
-    tasks = list(product(recipes, seeds))
+    tasks = [(name, split) for split in seeds for name in recipes]
     results = dict(zip(tasks, concurrently(spark, run, tasks), strict=True))
     scores = stacked(scored for scored, _ in results.values())
     held_out = matrix.rows.where(~F.col(IS_FIT) & F.col(SPLIT).isin(*seeds))

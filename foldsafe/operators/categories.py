@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldsafe.functions.reshape import melt
 from foldsafe.functions.text import as_category
+from foldsafe.sources.small import small_table
 
 
 def rates_by_segment(rows: DataFrame, segments: Mapping[str, Column], hit: Column) -> DataFrame:
@@ -32,11 +33,22 @@ def top_per_group(
 
 
 def key_repeats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise in one row how often whole rows and keys repeat; null equals null."""
+    """Summarise in one row how often whole rows and keys repeat; null equals null.
+
+    Rows can only be equal if their keys are, so a table whose keys are unique has no other column
+    read or shuffled.
+    """
+    by_key = frame.groupBy(*keys).agg(F.count("*").alias("_rows"), F.lit(1).alias("_variants"))
+    summary = _summarise_repeats(by_key)
+    if (found := summary.collect())[0].keys_unique:
+        return small_table(frame.sparkSession, found, summary.schema.toDDL())
     copies = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    by_key = copies.groupBy(*keys).agg(
-        F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
+    return _summarise_repeats(
+        copies.groupBy(*keys).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"))
     )
+
+
+def _summarise_repeats(by_key: DataFrame) -> DataFrame:
     rows, variants = F.col("_rows"), F.col("_variants")
     return by_key.agg(
         F.zeroifnull(F.sum(rows)).alias("n_rows"),

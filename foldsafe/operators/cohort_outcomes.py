@@ -10,7 +10,7 @@ from foldsafe.functions.numbers import holds
 from foldsafe.functions.reshape import melt
 from foldsafe.functions.text import first_match
 from foldsafe.operators.joins import lookup
-from foldsafe.operators.splits import IS_FIT, SPLIT
+from foldsafe.operators.splits import HELD_OUT_AT, NOWHERE, PACK, Packed
 from foldsafe.settings import ID, LABEL
 from foldsafe.sources.scratch import materialize
 
@@ -24,42 +24,65 @@ GROWN_MAN_AGE = 15
 NO_PEERS_OUTCOME = 0.5
 
 
-def peer_outcomes(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _verdict(kind: str, n_peers: Column, outcome: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("matched_by"),
+        n_peers.cast("long").alias("n_peers"),
+        outcome.cast("double").alias("cohort_outcome"),
+    )
+
+
+def _in_own_split(array: str) -> Column:
+    return F.col(array)[F.greatest(HELD_OUT_AT, F.lit(0))]
+
+
+def _verdict_of_peers(kind: str) -> Column:
+    """Judge a row by its cohort's `_members` and `_survivors`, less its own share in them."""
+    counted = (F.col(HELD_OUT_AT) == NOWHERE).cast("long")
+    n_peers = _in_own_split("_members") - counted
+    any_survived = _in_own_split("_survivors") > counted * F.zeroifnull(LABEL)
+    return F.when(n_peers > 0, _verdict(kind, n_peers, any_survived))
+
+
+def _cohort_sums(members: DataFrame, keys: Sequence[str], fits: Sequence[Column]) -> DataFrame:
+    """Count each cohort's members and survivors once per condition in `fits`."""
+    return members.groupBy(*keys).agg(
+        F.count("*").alias("_rows"),
+        F.array(*map(F.count_if, fits)).alias("_members"),
+        F.array(*[F.count_if(fit & (F.col(LABEL) == 1)) for fit in fits]).alias("_survivors"),
+    )
+
+
+def peer_outcomes(packed: Packed, kept: Sequence[str]) -> DataFrame:
     """Tell beside the `kept` columns how the other fitting rows of the family, else ticket, fared.
 
-    A family shares surname and fare per person. `cohort_outcome` is 1 if any of the `n_peers`
-    survived, 0 if none did and 0.5 without peers; `matched_by` names the cohort used. A fitting
-    row's own label is subtracted from its cohort's sums, so no row is paired with another.
+    A row is judged in the split that holds it out, else in the first of its pack. A family shares
+    surname and fare per person. `cohort_outcome` is 1 if any of the `n_peers` survived, 0 if none
+    did and 0.5 without peers; `matched_by` names the cohort used. A fitting row's own label is
+    subtracted from its cohort's sums, so no row is paired with another.
     """
-    needed = dict.fromkeys([*kept, ID, SPLIT, IS_FIT, LABEL, "unit_fare", "_ticket"])
-    own_row = F.col(IS_FIT).cast("long")
-    own_label = F.when(F.col(IS_FIT), F.col(LABEL)).otherwise(0)
-
-    def verdict(kind: str, n_peers: Column, outcome: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("matched_by"),
-            n_peers.cast("long").alias("n_peers"),
-            outcome.cast("double").alias("cohort_outcome"),
+    ticket, family = [PACK, "ticket"], [PACK, "_surname", "_unit_fare"]
+    tickets = _cohort_sums(packed.rows, ticket, [F.col(HELD_OUT_AT) != p for p in packed.places])
+    rows = materialize(
+        lookup(packed.rows, tickets, ticket, "_rows").select(
+            *dict.fromkeys([*kept, ID, PACK, HELD_OUT_AT, LABEL, "fare"]),
+            P.surname(F.col("full_name")).alias("_surname"),
+            F.col("_members").alias("_sharers"),
+            _verdict_of_peers("ticket").alias("_ticket"),
         )
+    )
 
-    def with_sums(members: DataFrame, keys: list[str]) -> DataFrame:
-        sums = F.count("*").alias("_members"), F.sum(LABEL).alias("_survivors")
-        return lookup(members, members.where(IS_FIT).groupBy(*keys).agg(*sums), keys, "_members")
-
-    def of_peers(kind: str) -> Column:
-        n_peers = F.col("_members") - own_row
-        return F.when(n_peers > 0, verdict(kind, n_peers, F.col("_survivors") > own_label))
+    def with_unit_fare(members: DataFrame, sharers: Column) -> DataFrame:
+        return members.withColumn("_unit_fare", F.col("fare") / F.greatest(sharers, F.lit(1)))
 
-    unit_fare = F.col("fare") / F.coalesce("_members", F.lit(1))
-    by_ticket = materialize(
-        with_sums(rows, [SPLIT, "ticket"])
-        .withColumns({"unit_fare": unit_fare, "_ticket": of_peers("ticket")})
-        .select(*needed, P.surname(F.col("full_name")).alias("_surname"))
-    )
-    nobody = verdict("none", F.lit(0), F.lit(NO_PEERS_OUTCOME))
+    # The fare per person differs by split, so a row may count for another family in each.
+    copies = packed.spread(rows, "_sharers").where(F.col("place") != F.col(HELD_OUT_AT))
+    in_place = [F.col("place") == place for place in packed.places]
+    families = _cohort_sums(with_unit_fare(copies, F.col("_sharers")), family, in_place)
+    nobody = _verdict("none", F.lit(0), F.lit(NO_PEERS_OUTCOME))
     return (
-        with_sums(by_ticket, [SPLIT, "_surname", "unit_fare"])
-        .withColumn("_verdict", F.coalesce(of_peers("family"), "_ticket", nobody))
+        lookup(with_unit_fare(rows, _in_own_split("_sharers")), families, family, "_rows")
+        .withColumn("_verdict", F.coalesce(_verdict_of_peers("family"), "_ticket", nobody))
         .select(*kept, "_verdict.*")
     )
 

@@ -1,7 +1,6 @@
 """Filling and scaling numbers, and turning categories into indicators."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from foldsafe.functions.literals import constant
 from foldsafe.functions.passengers import UNKNOWN
-from foldsafe.functions.reshape import melt
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.ordering import number_rows
 from foldsafe.operators.quantiles import exact_medians
@@ -27,14 +25,18 @@ class Scale:
     deviation: float
 
 
-def _scale_after_filling(known: Row, n_rows: int, fill: float) -> Scale:
+def _scale_after_filling(known: Row, fill: float) -> Scale:
     if known.low == known.high:
         return Scale(known.low, known.low, 1.0)
-    share, gap = known.n / n_rows, known.mean - fill
+    share, gap = known.n_known / known.n_rows, known.mean - fill
     variance = share * known.variance + share * (1 - share) * gap**2
     return Scale(fill, fill + share * gap, math.sqrt(variance) or 1.0)
 
 
+def _numbers(columns: Sequence[str]) -> Column:
+    return F.array(*columns).cast("array<double>")
+
+
 def fit_scales(
     rows: DataFrame, columns: Sequence[str], with_gaps: Sequence[str] | None = None
 ) -> dict[int, dict[str, Scale]]:
@@ -43,67 +45,89 @@ def fit_scales(
     The fill is the exact median. Naming the columns that can be null in `with_gaps` saves
     sorting the others, whose fill is then their mean.
     """
-    values = rows.where(IS_FIT).select(SPLIT, *[F.col(name).cast("double") for name in columns])
-    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    moments = values.groupBy(SPLIT).agg(
-        F.count("*").alias("_rows"),
-        *[
-            F.struct(*[aggregate(name).alias(f) for f, aggregate in figures.items()]).alias(name)
-            for name in columns
-        ],
-    )
-    gapped = values.select(SPLIT, melt(with_gaps or columns, "column", "value"))
-    medians = exact_medians(gapped, [SPLIT, "column"], "value")
-    splits, found = together(rows.sparkSession, moments.collect, medians.collect)
-    fills = {(row[SPLIT], row.column): row["median"] for row in found}
-    return {
-        row[SPLIT]: {
-            name: _scale_after_filling(
-                row[name], row["_rows"], fills.get((row[SPLIT], name), row[name].mean)
-            )
-            for name in columns
-            if row[name].n
-        }
-        for row in splits
-    }
+    keys, gapped = [SPLIT, "place"], with_gaps or columns
+
+    def values(names: Sequence[str]) -> DataFrame:
+        return rows.where(IS_FIT).select(SPLIT, F.posexplode(_numbers(names))).toDF(*keys, "value")
+
+    figures = {"n_known": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    aggregates = [aggregate("value").alias(name) for name, aggregate in figures.items()]
+    moments = values(columns).groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates)
+    medians = exact_medians(values(gapped), keys, "value")
+    described, found = together(rows.sparkSession, moments.collect, medians.collect)
+    fills = {(row[SPLIT], gapped[row.place]): row["median"] for row in found}
+
+    scales: dict[int, dict[str, Scale]] = {row[SPLIT]: {} for row in described}
+    for row in sorted(row for row in described if row.n_known):
+        split, name = row[SPLIT], columns[row.place]
+        scales[split][name] = _scale_after_filling(row, fills.get((split, name), row.mean))
+    return scales
+
+
+def _apply_scale(value: Column, scale: Column) -> Column:
+    return (F.coalesce(value, scale[0]) - scale[1]) / scale[2]
 
 
 def standardized(scales: Mapping[int, Mapping[str, Scale]], column: str) -> Column:
     """Fill and standardise a column by its split's scale; null where it has none."""
     learned = {split: astuple(own[column]) for split, own in scales.items() if column in own}
-    scale = by_split(learned, "array<double>")
-    return (F.coalesce(F.col(column).cast("double"), scale[0]) - scale[1]) / scale[2]
+    return _apply_scale(F.col(column).cast("double"), by_split(learned, "array<double>"))
+
+
+def standardized_array(scales: Mapping[int, Mapping[str, Scale]], columns: Sequence[str]) -> Column:
+    """Fill and standardise many columns into an array, with 0 where there is no scale.
+
+    This loops over the array, since an expression per column makes Spark generate a method too
+    long for the JVM to compile.
+    """
+    learned = {
+        split: [astuple(own[name]) if name in own else None for name in columns]
+        for split, own in scales.items()
+    }
+    return F.zip_with(
+        _numbers(columns),
+        by_split(learned, "array<array<double>>"),
+        lambda value, scale: F.coalesce(_apply_scale(value, scale), F.lit(0.0)),
+    )
 
 
 def _category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
 
 
+def _categories(columns: Sequence[str]) -> Column:
+    return F.array(*map(_category, columns)).cast("array<string>")
+
+
 def fit_common_categories(
     rows: DataFrame, columns: Sequence[str], min_share: float
 ) -> dict[int, dict[str, list[str]]]:
-    """List per split and column the values on at least `min_share` of the fitting rows.
+    """List per split and column the repeated values on at least `min_share` of the fitting rows.
 
-    A column has at most 1 / `min_share` such values, however many different ones it holds.
+    The commonest come first. A column has at most 1 / `min_share` such values, however many
+    different ones it holds.
     """
     fitting = rows.where(IS_FIT)
     sizes = dict(fitting.groupBy(SPLIT).count().collect())
-    values = melt({name: _category(name) for name in columns}, "column", "value")
-    counts = fitting.select(SPLIT, values).groupBy(SPLIT, "column", "value").count()
-    common = counts.where(F.col("count") >= min_share * by_split(sizes, "bigint"))
-    found = defaultdict(list)
-    for split, column, value, _ in sorted(common.collect()):
-        found[split, column].append(value)
-    return {split: {name: found[split, name] for name in columns} for split in sizes}
-
-
-def indicators(categories: Mapping[int, Mapping[str, list[str]]], column: str) -> Column:
-    """Return an array with a 0 or 1 per common category; other values give all zeros."""
-    listed = by_split({split: own[column] for split, own in categories.items()}, "array<string>")
-    place = F.array_position(listed, _category(column)).cast("int")
-    zero, width = F.lit(0.0), F.size(listed)
-    one_hot = F.array_insert(F.array_repeat(zero, width - 1), place, F.lit(1.0))
-    return F.when(place > 0, one_hot).otherwise(F.array_repeat(zero, width))
+    least = by_split({split: max(min_share * n, 2) for split, n in sizes.items()}, "double")
+    values = fitting.select(SPLIT, F.posexplode(_categories(columns)).alias("place", "value"))
+    common = values.groupBy(*values.columns).count().where(F.col("count") >= least).collect()
+    found: dict[int, dict[str, list[str]]] = {s: {name: [] for name in columns} for s in sizes}
+    for row in sorted(common, key=lambda row: (-row["count"], row.value)):
+        found[row[SPLIT]][columns[row.place]].append(row.value)
+    return found
+
+
+def category_codes(
+    categories: Mapping[int, Mapping[str, Sequence[str]]], columns: Sequence[str]
+) -> Column:
+    """Return an array of each column's place in its split's list, from 1; 0 if it is unlisted."""
+    lists = {split: [own[name] for name in columns] for split, own in categories.items()}
+    return F.zip_with(
+        by_split(lists, "array<array<string>>"),
+        _categories(columns),
+        lambda listed, value: F.array_position(listed, value),
+    )
 
 
 def learn_positions(fitting: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -113,7 +137,7 @@ def learn_positions(fitting: DataFrame, features: Sequence[str]) -> DataFrame:
     a table, so it may be as large as the data.
     """
     order = ["feature_no", "value"]
-    values = fitting.select(F.posexplode(F.array(*map(_category, features))).alias(*order))
+    values = fitting.select(F.posexplode(_categories(features)).alias(*order))
     return number_rows(values.groupBy(*order).count(), [], order, "_number").select(
         F.lit(list(features))[F.col("feature_no")].alias("feature"),
         "value",

@@ -10,9 +10,9 @@ from foldsafe.functions.literals import recode
 from foldsafe.functions.numbers import bin_by_edges, flag
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.quantiles import exact_quantiles
-from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
+from foldsafe.operators.splits import IS_FIT, PACK, SPLIT, Packed, by_split
 from foldsafe.settings import ID
-from foldsafe.sources.scratch import materialize
+from foldsafe.sources.scratch import materialize, scratch_table
 from foldsafe.sources.workspace import Workspace
 
 # The quintiles of the fare per person: their edges and their names.
@@ -22,34 +22,31 @@ FARE_BINS = ("Very Low", "Low", "Medium", "High", "Very High")
 # Stands in for an unknown age in the interaction features, which precede any age model.
 TYPICAL_AGE = 28.0
 
+# What the features are computed from.
+GROUP_INPUTS = (ID, "ticket", "fare", "cabin", "age", "pclass", "sibsp", "parch")
+
+_LEARNED = ("ticket_frequency", "donor_deck")
 _TICKETS_SCHEMA = f"{SPLIT} int, ticket string, ticket_frequency bigint, donor_deck int"
 
 
 def _share_fare(counted: DataFrame) -> DataFrame:
-    frequency = F.coalesce("ticket_frequency", F.lit(1))
+    frequency = F.greatest("ticket_frequency", F.lit(1))
     return counted.withColumns(
         {"ticket_frequency": frequency, "unit_fare": F.col("fare") / frequency}
     )
 
 
 def with_unit_fare(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    """Add `ticket_frequency`, the ticket's rows in `counted` or else 1, and `unit_fare`.
-
-    Rows that are laid out in splits are counted within their split.
-    """
-    keys = [SPLIT, "ticket"] if SPLIT in counted.columns else ["ticket"]
-    counts = counted.groupBy(*keys).agg(F.count("*").alias("ticket_frequency"))
-    return _share_fare(lookup(rows, counts, keys, "ticket_frequency"))
+    """Add `ticket_frequency`, the ticket's rows in `counted` or else 1, and `unit_fare`."""
+    counts = counted.groupBy("ticket").agg(F.count("*").alias("ticket_frequency"))
+    shared = counts.where(F.col("ticket_frequency") > 1)
+    return _share_fare(lookup(rows, shared, ["ticket"], "ticket_frequency"))
 
 
 def _own_deck() -> Column:
     return recode(P.cabin_deck(F.col("cabin")), P.DECK_CODES)
 
 
-def _with_ticket(rows: DataFrame, tickets: DataFrame) -> DataFrame:
-    return _share_fare(lookup(rows, tickets, [SPLIT, "ticket"], "ticket_frequency"))
-
-
 @dataclass(frozen=True)
 class GroupFeatures:
     """Each split's ticket counts and deck donors (a table) and its fare quintiles."""
@@ -58,29 +55,42 @@ class GroupFeatures:
     fare_edges: dict[int, list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "GroupFeatures":
-        """Learn from the fitting rows of every split."""
-        fitting = rows.where(IS_FIT).withColumn("_deck", _own_deck())
-        donor = F.min_by("_deck", F.when(F.col("_deck").isNotNull(), F.col(ID)))
+    def fit_transform(cls, packed: Packed) -> tuple["GroupFeatures", DataFrame]:
+        """Learn from the fitting rows of every split, and return all rows with their features.
+
+        A row meets its ticket once per pack, however many splits that has. The joined rows are
+        stored, so they should bring no column that is not needed.
+        """
+        donor_id = F.when(F.isnotnull("_deck"), F.col(ID))
+        donors = packed.per_split(lambda fits: F.min_by("_deck", F.when(fits, donor_id)))
         tickets = materialize(
-            fitting.groupBy(SPLIT, "ticket").agg(
-                F.count("*").alias("ticket_frequency"), donor.alias("donor_deck")
-            )
+            packed.rows.withColumn("_deck", _own_deck())
+            .groupBy(PACK, "ticket")
+            .agg(F.count("*").alias("_rows"), packed.per_split(F.count_if), donors)
+            .toDF(PACK, "ticket", "_rows", *_LEARNED)
         )
-        edges = exact_quantiles(_with_ticket(fitting, tickets), [SPLIT], "unit_fare", FARE_EDGES)
-        return cls(
-            tickets,
-            {row[SPLIT]: sorted({row[edge] for edge in FARE_EDGES}) for row in edges.collect()},
+        joined = lookup(packed.rows, tickets, [PACK, "ticket"], "_rows").drop("_rows")
+        priced = _share_fare(packed.with_rows(scratch_table(joined)).unpack(*_LEARNED))
+        edges = exact_quantiles(priced.where(IS_FIT), [SPLIT], "unit_fare", FARE_EDGES).collect()
+        by_ticket = packed.spread(tickets, *_LEARNED).where(F.col("ticket_frequency") > 0)
+        learned = cls(
+            by_ticket.select(SPLIT, "ticket", *_LEARNED),
+            {row[SPLIT]: sorted({row[edge] for edge in FARE_EDGES}) for row in edges},
         )
+        return learned, learned._derive(priced)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ticket, fare and deck features to any rows of the fitted splits."""
+        joined = lookup(rows, self.tickets, [SPLIT, "ticket"], "ticket_frequency")
+        return self._derive(_share_fare(joined))
+
+    def _derive(self, priced: DataFrame) -> DataFrame:
         deck_code = F.coalesce(_own_deck(), "donor_deck", F.lit(P.DECK_CODES["U"]))
         deck = recode(F.col("deck_code"), {code: deck for deck, code in P.DECK_CODES.items()})
         fare = F.greatest("unit_fare", F.lit(0.0))
         age = F.greatest(F.coalesce("age", F.lit(TYPICAL_AGE)), F.lit(0.0))
         pclass = F.col("pclass")
-        located = _with_ticket(rows, self.tickets).withColumns(
+        located = priced.withColumns(
             {"deck_code": deck_code, "_edges": by_split(self.fare_edges, "array<double>")}
         )
         return located.withColumns(

@@ -12,7 +12,7 @@ from foldsafe.functions.reshape import melt, with_total
 from foldsafe.functions.text import composite_key, first_match
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.ordering import BAND, value_band
-from foldsafe.operators.quantiles import exact_medians
+from foldsafe.operators.quantiles import MEDIAN, quantiles_of_counts, value_counts
 from foldsafe.session import together
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
@@ -26,7 +26,8 @@ def fill_by_median(
 ) -> DataFrame:
     """Fill nulls in `value` with the donors' exact median in the first level that has one.
 
-    `levels` maps names to grouping columns, narrowest first; a null in them matches nothing.
+    `donors` holds each value with its count `n`, as `value_counts` gives them. `levels` maps names
+    to grouping columns, narrowest first; a null in them matches nothing.
     Adds `filled_by` (the level's name, known or none) and `n_donors`.
     """
 
@@ -35,8 +36,8 @@ def fill_by_median(
         return F.when(complete, composite_key(*[F.col(name).cast("string") for name in columns]))
 
     groups = {level: group(columns) for level, columns in levels.items()}
-    offered = donors.select(value, melt(groups, "level", "_group")).dropna()
-    medians = materialize(exact_medians(offered, ["level", "_group"], value))
+    offered = donors.select(value, "n", melt(groups, "level", "_group")).dropna()
+    medians = materialize(quantiles_of_counts(offered, ["level", "_group"], value, MEDIAN))
     n_groups = medians.count()
 
     known = F.when(F.isnotnull(value), "known")
@@ -58,7 +59,7 @@ def fill_by_median(
 def fill_fares(rows: DataFrame, donors: DataFrame) -> DataFrame:
     """Fill fares with the donors' median of class and port, else of the class, else of all."""
     levels = {"class_port": ["pclass", "embarked"], "class": ["pclass"], "overall": []}
-    return fill_by_median(rows, donors, "fare", levels)
+    return fill_by_median(rows, value_counts(donors, levels["class_port"], "fare"), "fare", levels)
 
 
 def with_nearest_donor(points: DataFrame, group: str, amount: str) -> DataFrame:

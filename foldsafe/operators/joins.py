@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsafe.settings import ID
+from foldsafe.settings import ID, MAX_BROADCAST_ROWS
 
 # Any key outside the largest HOT_KEYS holds less than 1 / HOT_KEYS of the counted rows.
 HOT_KEYS = 4096
@@ -27,13 +27,13 @@ def lookup(
     Both sides are shuffled afresh for that join, which lets adaptive execution split a key that
     is frequent in `rows` but not in `table`.
 
-    If the caller has counted the table and its `n_entries` all fit the broadcast, no row moves.
+    If the table is known to have at most `n_entries`, and they fit a broadcast, no row moves.
     """
     values = [column for column in table.columns if column not in keys]
     table_keys = [f"_key_{key}" for key in keys]
     entries = table.select(*keys, F.struct(*values)).toDF(*table_keys, "_entry")
     same_key = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
-    if n_entries is not None and n_entries <= HOT_KEYS:
+    if n_entries is not None and n_entries <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), same_key, "left").select(*rows.columns, "_entry.*")
 
     largest = entries.orderBy(F.col("_entry")[size].desc(), *table_keys).limit(HOT_KEYS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldsafe.functions import passengers as P
 from foldsafe.functions.numbers import clip, flag
 from foldsafe.operators.linear import LinearModel, fit_logistic, predict_logistic
-from foldsafe.operators.quantiles import quantiles_of_counts
+from foldsafe.operators.quantiles import MEDIAN, quantiles_of_counts
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
 from foldsafe.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ class Propensity:
             .groupBy(SPLIT, IS_FIT, "treated", *_CONFOUNDERS)
             .agg(F.count("*").alias("n"))
         )
-        found = quantiles_of_counts(kinds.dropna(), [SPLIT], "_age", {"median": 0.5}).collect()
+        found = quantiles_of_counts(kinds.dropna(), [SPLIT], "_age", MEDIAN).collect()
         medians = {row[SPLIT]: row["median"] for row in found}
         models = fit_logistic(_fill_age(kinds, medians), _CONFOUNDERS, "treated", count="n")
         return cls(medians, models)

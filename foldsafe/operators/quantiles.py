@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foldsafe.functions.numbers import any_of
 from foldsafe.operators.ordering import BAND, running_totals, value_band
 
+MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
@@ -53,4 +54,4 @@ def exact_quantiles(
 
 def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Return `n_known` and `median` for each group with non-null keys and values."""
-    return exact_quantiles(frame, keys, value, {"median": 0.5})
+    return exact_quantiles(frame, keys, value, MEDIAN)

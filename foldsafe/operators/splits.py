@@ -2,11 +2,12 @@
 
 A split is one copy of the rows in which `is_fit` marks those to learn from. Every learning
 operator groups by `split`, so one Spark job fits all folds, repeats and seeds together, and
-none of them can see a held-out row.
+none of them can see a held-out row. Rows that must be joined or stored stay `Packed` until then,
+so that their copies exist only inside the task that aggregates them.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,12 +17,17 @@ from foldsafe.errors import InputError
 from foldsafe.functions.literals import constant, constant_map
 from foldsafe.operators.ordering import number_randomly
 from foldsafe.settings import ID, LABEL, N_FOLDS
-from foldsafe.sources.tables import pool
+from foldsafe.sources.tables import only, pool
 
 SPLIT = "split"
 IS_FIT = "is_fit"
 ONLY_SPLIT = 0
 
+# The columns of packed rows, and the place of a row that no split of its pack holds out.
+PACK = "pack"
+HELD_OUT_AT = "held_out_at"
+NOWHERE = -1
+
 # Each fold costs one copy of the rows, so a column with more values is no fold column.
 MAX_FOLDS = 1000
 
@@ -40,7 +46,7 @@ def assign_folds(
 ) -> DataFrame:
     """Repeat the rows once per seed (`repeat_no`) and give each a stratified `fold`.
 
-    Rows are shuffled within each label and dealt out in one continuous round, so both the
+    Rows are shuffled within each label and dealt out without a break, so both the
     folds' counts of a label and their sizes differ by at most 1. Equal seeds still give
     independent repeats.
     """
@@ -69,10 +75,64 @@ def fit_on_train(pooled: DataFrame) -> DataFrame:
     return copy_to_splits(pooled, [ONLY_SPLIT], F.col("dataset") == "train")
 
 
+@dataclass(frozen=True)
+class Packed:
+    """Rows held once for a whole pack of splits, such as the five of one cross-validation.
+
+    `splits` lists the splits of each `pack`. A row is a fitting row in all of its pack's splits
+    but the one at place `held_out_at` of that list.
+    """
+
+    rows: DataFrame
+    splits: Mapping[int, Sequence[int]]
+
+    @classmethod
+    def by_fold(cls, rows: DataFrame, folds: Iterable[int] | None = None) -> "Packed":
+        """Make one split per value of `fold`, numbered by it, that learns from the other folds."""
+        folds = distinct_folds(rows) if folds is None else list(folds)
+        place = F.array_position(constant(folds, "array<int>"), F.col("fold")).cast("int") - 1
+        return cls(rows.withColumns({PACK: F.lit(0), HELD_OUT_AT: place}), {0: folds})
+
+    @classmethod
+    def singly(cls, rows: DataFrame, splits: Iterable[int] = (ONLY_SPLIT,)) -> "Packed":
+        """Take rows that have a `split` and `is_fit`, each split being a pack of its own."""
+        place = F.when(F.col(IS_FIT), NOWHERE).otherwise(0)
+        packed = rows.withColumns({PACK: F.col(SPLIT), HELD_OUT_AT: place}).drop(SPLIT, IS_FIT)
+        return cls(packed, {split: [split] for split in splits})
+
+    @property
+    def places(self) -> range:
+        """The places of the longest pack."""
+        return range(max([1, *map(len, self.splits.values())]))
+
+    def with_rows(self, rows: DataFrame) -> "Packed":
+        """Put other rows, which keep both packing columns, in the same splits."""
+        return replace(self, rows=rows)
+
+    def union(self, other: "Packed") -> "Packed":
+        """Add the packs of another layout."""
+        return Packed(self.rows.unionByName(other.rows), {**self.splits, **other.splits})
+
+    def per_split(self, aggregate: Callable[[Column], Column]) -> Column:
+        """Aggregate to an array by place. `aggregate` gets the test for that split's fitting rows."""
+        return F.array(*[aggregate(F.col(HELD_OUT_AT) != place) for place in self.places])
+
+    def spread(self, table: DataFrame, *arrays: str) -> DataFrame:
+        """Repeat a table's rows per `split` of their pack, with its `place` and array entries."""
+        splits = constant_map(self.splits, "int", "array<int>")[F.col(PACK)]
+        copies = table.select("*", F.posexplode(splits).alias("place", SPLIT))
+        return copies.withColumns({name: F.col(name)[F.col("place")] for name in arrays})
+
+    def unpack(self, *arrays: str) -> DataFrame:
+        """Lay the rows out in their splits; `arrays` are columns made by `per_split`."""
+        is_fit = F.col(HELD_OUT_AT) != F.col("place")
+        copies = self.spread(self.rows, *arrays).withColumn(IS_FIT, is_fit)
+        return copies.drop(PACK, HELD_OUT_AT, "place")
+
+
 def hold_out_each_fold(rows: DataFrame, folds: Iterable[int] | None = None) -> DataFrame:
-    """Make one split per value of `fold`, numbered by it, that learns from the other folds."""
-    folds = distinct_folds(rows) if folds is None else folds
-    return copy_to_splits(rows, folds, F.col("fold") != F.col(SPLIT))
+    """Lay out one split per value of `fold`, numbered by it, that learns from the other folds."""
+    return Packed.by_fold(rows, folds).unpack()
 
 
 def sums_of_other_folds(sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -86,7 +146,7 @@ def sums_of_other_folds(sums: DataFrame, keys: Sequence[str], measures: Sequence
 
 @dataclass(frozen=True)
 class SplitPlan:
-    """Rounds of stratified folds, one per entry of `fold_seeds`, then fits on all train rows.
+    """Repeats of stratified folds, one per entry of `fold_seeds`, then fits on all train rows.
 
     Fold splits are numbered `repeat_no * n_folds + fold`; one full split per entry of
     `full_seeds` follows them.
@@ -111,21 +171,24 @@ class SplitPlan:
         """The seed of every split."""
         return self.fold_splits | self.full_splits
 
-    def hold_out(self, folded: DataFrame) -> DataFrame:
-        """Copy rows that have a `repeat_no` and a `fold` to the fold splits of their repeat."""
-        copies = copy_to_splits(folded, range(self.n_folds), F.col("fold") != F.col(SPLIT))
-        split = F.col("repeat_no") * self.n_folds + F.col(SPLIT)
-        return copies.withColumn(SPLIT, split).drop("repeat_no", "fold")
+    def hold_out(self, folded: DataFrame) -> Packed:
+        """Put rows that have a `repeat_no` and a `fold` in the fold splits of their repeat."""
+        firsts = range(0, len(self.fold_splits), self.n_folds)
+        layout = {PACK: F.col("repeat_no") * self.n_folds, HELD_OUT_AT: F.col("fold")}
+        return Packed(
+            folded.withColumns(layout).drop("repeat_no", "fold"),
+            {first: list(range(first, first + self.n_folds)) for first in firsts},
+        )
 
-    def expand(self, train: DataFrame, test: DataFrame | None = None) -> DataFrame:
+    def pack(self, train: DataFrame, test: DataFrame | None = None) -> Packed:
         """Lay out all splits. Test rows, told apart by `dataset`, join only the full ones."""
-        rows = copy_to_splits(train, self.full_splits, True)
-        if self.fold_seeds:
-            in_folds = self.hold_out(assign_folds(train, self.fold_seeds, self.n_folds))
-            rows = in_folds.unionByName(rows) if self.full_seeds else in_folds
-        if test is None:
-            return rows.withColumn("dataset", F.lit("train"))
-        return pool(rows, copy_to_splits(test, self.full_splits, False))
+        pooled = train.withColumn("dataset", F.lit("train")) if test is None else pool(train, test)
+        in_full = copy_to_splits(pooled, self.full_splits, F.col("dataset") == "train")
+        full = Packed.singly(in_full, self.full_splits)
+        if not self.fold_seeds:
+            return full
+        folds = self.hold_out(assign_folds(only(pooled, "train"), self.fold_seeds, self.n_folds))
+        return folds.union(full) if self.full_seeds else folds
 
     def out_of_fold(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of fold splits and add their `repeat_no` and held-out `fold`."""

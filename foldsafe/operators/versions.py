@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.settings import ID
+from foldsafe.sources.keyed_table import Batch, KeyedTable
 
 # A version is newer by when it was changed, then by its id. When it arrived plays no part.
 VERSION = ("changed_at", "update_id")
@@ -17,13 +18,14 @@ def newest_versions(updates: DataFrame, *extras: Column) -> DataFrame:
     return grouped.select(ID, "_newest.*", *grouped.columns[2:])
 
 
-def superseding(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep each passenger's newest update if it is newer than their stored row.
+def superseding(updates: DataFrame, table: KeyedTable, before: int | None = None) -> DataFrame:
+    """Keep each passenger's newest update if it is newer than their row in the table.
 
     That row, if there is one, comes along as the struct `replaced`. A stored row without a
-    version is older than any update.
+    version is older than any update. `before` reads the table as it was before that batch.
     """
+    newest = Batch.of(newest_versions(updates))
+    stored = table.read(before, touched_by=newest)
     current = stored.select(ID, F.struct(*stored.columns).alias("replaced"))
     stored_version = F.struct(*[F.col("replaced")[name].alias(name) for name in VERSION])
-    matched = newest_versions(updates).join(current, ID, "left")
-    return matched.where(F.struct(*VERSION) > stored_version)
+    return newest.rows.join(current, ID, "left").where(F.struct(*VERSION) > stored_version)

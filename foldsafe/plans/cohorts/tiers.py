@@ -67,8 +67,7 @@ def cohort_consensus_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check out of fold how often each cohort rule fires and how often it is right."""
     keyed = tiers.with_cohort_keys(read_folded_train(spark, data_dir))
-    needed = [ID, LABEL, "fold", "sex", "pclass", "protected", *tiers.KINDS]
-    members = materialize(keyed.select(*needed))
+    members = materialize(keyed.select(ID, LABEL, "fold", *tiers.RULE_INPUTS))
     cohorts = {
         kind: sums_of_other_folds(tiers.tally(members, [kind, "fold"]), [kind], tiers.COUNTS)
         for kind in tiers.KINDS

@@ -36,8 +36,8 @@ _EXPLAINED = Boost(row_share=1.0)
 
 
 def _fit_and_reload(matrix: Matrix, workspace: Workspace, effort: Effort) -> Explainer:
-    n_features = len(matrix.feature_names[ONLY_SPLIT])
-    model = training.fit(effort.sized(_EXPLAINED), matrix.fitting(ONLY_SPLIT), n_features, SEED)
+    layout = matrix.layouts.get(ONLY_SPLIT)
+    model = training.fit(effort.sized(_EXPLAINED), matrix.fitting(ONLY_SPLIT), layout, SEED)
     with workspace.new_version(EXPLAINED_MODEL) as folder:
         model.save(f"{folder}/model")
     return Explainer.load(workspace.spark, f"{folder}/model")
@@ -117,7 +117,7 @@ def interpret_model(
     ranked = _ranked_effects(explainer.explain(matrix.rows, INTERPRETED_FEATURES))
     top, checks = {row.feature: row.strength for row in ranked[:N_RANKED]}, _sanity_checks(ranked)
 
-    scores = training.with_score(matrix.rows, explainer.model)
+    scores = training.with_score(matrix.rows, explainer.model, matrix.layouts[ONLY_SPLIT])
     labels = scores.select(ID, label_at(F.col("score")).alias("prediction"))
     predicted = materialize(train.join(labels, ID))
     mistakes = predicted.where(is_error())

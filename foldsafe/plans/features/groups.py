@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from foldsafe.operators.cohort_outcomes import peer_outcomes
 from foldsafe.operators.gates import require_unique
-from foldsafe.operators.group_features import GroupFeatures
+from foldsafe.operators.group_features import GROUP_INPUTS, GroupFeatures
 from foldsafe.operators.pooled_features import with_passenger_features, with_ticket_context
-from foldsafe.operators.splits import IS_FIT, SPLIT, fit_on_train, hold_out_each_fold
-from foldsafe.settings import ID
+from foldsafe.operators.splits import IS_FIT, SPLIT, Packed, fit_on_train
+from foldsafe.settings import ID, LABEL
+from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import (
     only,
     pool,
@@ -66,10 +67,10 @@ def frozen_group_features(
 
     What is learned is saved, and `GroupFeatures.load` reads it for later scoring.
     """
-    rows = fit_on_train(read_pooled(spark, data_dir))
-    learned = GroupFeatures.fit(rows)
+    rows = fit_on_train(read_pooled(spark, data_dir).select("dataset", *GROUP_INPUTS))
+    learned, featured = GroupFeatures.fit_transform(Packed.singly(rows))
     learned.save(Workspace(spark, output_dir), GROUP_STATE)
-    return learned.transform(rows).select(
+    return featured.select(
         "dataset",
         ID,
         "ticket_frequency",
@@ -87,8 +88,8 @@ def frozen_group_features(
 
 def fold_local_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute ticket, fare and deck features for every split from its fitting rows alone."""
-    rows = hold_out_each_fold(read_folded_train(spark, data_dir))
-    featured = GroupFeatures.fit(rows).transform(rows)
+    rows = materialize(read_folded_train(spark, data_dir).select("fold", *GROUP_INPUTS))
+    _, featured = GroupFeatures.fit_transform(Packed.by_fold(rows))
     return featured.select(
         F.col(SPLIT).alias("held_out_fold"),
         ID,
@@ -142,10 +143,11 @@ def cohort_outcome_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode how the others in each passenger's family or ticket fared, never their own label."""
     pooled = read_pooled(spark, data_dir)
     require_unique(only(pooled, "train"))
-    return peer_outcomes(fit_on_train(pooled), ["dataset", ID])
+    return peer_outcomes(Packed.singly(fit_on_train(pooled)), ["dataset", ID])
 
 
 def fold_local_cohort_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode family and ticket outcomes for held-out rows from the other folds only."""
-    rows = hold_out_each_fold(read_folded_train(spark, data_dir))
-    return peer_outcomes(rows, [ID, "fold", IS_FIT]).where(~F.col(IS_FIT)).drop(IS_FIT)
+    needed = [ID, "fold", LABEL, "full_name", "ticket", "fare"]
+    rows = materialize(read_folded_train(spark, data_dir).select(*needed))
+    return peer_outcomes(Packed.by_fold(rows), [ID, "fold"])

@@ -19,6 +19,7 @@ from foldsafe.operators.pooled_features import (
     with_estimated_age,
     with_passenger_features,
 )
+from foldsafe.operators.quantiles import value_counts
 from foldsafe.operators.splits import IS_FIT, ONLY_SPLIT, SPLIT, fit_on_train, hold_out_each_fold
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
@@ -45,7 +46,8 @@ def impute_age_by_title_median(spark: SparkSession, data_dir: str) -> DataFrame:
     titled = train.withColumn("title", common_title(F.col("full_name")))
     levels = {"title": [SPLIT, "title"], "overall": [SPLIT]}
     gaps = titled.where(F.isnull("age")).withColumn(SPLIT, F.col("fold"))
-    filled = fill_by_median(gaps, hold_out_each_fold(titled).where(IS_FIT), "age", levels)
+    ages = materialize(value_counts(titled, ["fold", "title"], "age"))
+    filled = fill_by_median(gaps, hold_out_each_fold(ages).where(IS_FIT), "age", levels)
     return filled.select(ID, "fold", "title", "age", "filled_by", "n_donors")
 
 

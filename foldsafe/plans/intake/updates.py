@@ -35,7 +35,7 @@ def start_manifest(manifest: KeyedTable, train: DataFrame, test: DataFrame) -> N
 def merge_updates(manifest: KeyedTable, updates: DataFrame) -> None:
     """Apply one batch. Older updates change nothing, so batches may come in any order or twice."""
     was_stored = F.col("replaced.change_kind").isin("kept", "updated")
-    changes = superseding(updates, manifest.read()).withColumn(
+    changes = superseding(updates, manifest).withColumn(
         "change_kind", F.when(was_stored, "updated").otherwise("inserted")
     )
     manifest.upsert(changes, manifest.next_batch())

@@ -10,6 +10,7 @@ from foldsafe.functions.reshape import melt
 from foldsafe.functions.text import as_category
 from foldsafe.operators.categories import key_repeats, rates_by_segment, top_per_group
 from foldsafe.operators.ordering import number_rows
+from foldsafe.session import concurrently
 from foldsafe.settings import ID, LABEL
 from foldsafe.sources.schemas import DATASETS
 from foldsafe.sources.small import name_table
@@ -89,10 +90,9 @@ def survival_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated rows and keys per table, before anything relies on one row per key."""
-    summaries = [
-        key_repeats(read_table(spark, data_dir, name), keys).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, keys in TABLE_KEYS.items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+
+    def summarise(name: str) -> DataFrame:
+        repeats = key_repeats(read_table(spark, data_dir, name), TABLE_KEYS[name])
+        return repeats.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, concurrently(spark, summarise, TABLE_KEYS))

@@ -1,5 +1,6 @@
 """The exploration report on the raw manifests."""
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import Any
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldsafe.functions import passengers as P
 from foldsafe.functions.reshape import melt
+from foldsafe.operators.categories import key_repeats
 from foldsafe.operators.distributions import correlation_matrix, describe, fences
 from foldsafe.plans.profiling.categories import (
     compare_category_shares,
@@ -21,7 +23,7 @@ from foldsafe.plans.profiling.distributions import (
     compare_numeric_distributions,
 )
 from foldsafe.session import together
-from foldsafe.settings import LABEL
+from foldsafe.settings import ID, LABEL
 from foldsafe.sources.small import small_table
 from foldsafe.sources.tables import first_input_folder, read_test, read_train
 from foldsafe.sources.workspace import Workspace
@@ -50,21 +52,20 @@ _TABLES = {
 
 
 def _shape(dataset: str, manifest: DataFrame) -> Iterator[Figure]:
-    copies = manifest.groupBy(*manifest.columns).count()
-    n_rows, n_different = copies.agg(F.zeroifnull(F.sum("count")), F.count("*")).collect()[0]
-    yield "shape", dataset, "rows", n_rows
+    repeats = key_repeats(manifest, [ID]).collect()[0]
+    yield "shape", dataset, "rows", repeats.n_rows
     yield "shape", dataset, "columns", len(manifest.columns)
-    yield "shape", dataset, "duplicate_rows", n_rows - n_different
+    yield "shape", dataset, "duplicate_rows", repeats.duplicate_rows
 
 
 def _gaps_and_labels(train: DataFrame) -> Iterator[Figure]:
-    nulls = F.array(*[F.count_if(F.isnull(name)) for name in train.columns]).alias("nulls")
-    by_label = train.groupBy(LABEL).agg(F.count("*").alias("n"), nulls).collect()
+    nulls = F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in train.columns])
+    by_label = train.groupBy(LABEL).agg(F.count("*").alias("n"), nulls.alias("nulls")).collect()
     n_rows = sum(row.n for row in by_label)
-    for place, name in enumerate(train.columns):
-        if n_null := sum(row.nulls[place] for row in by_label):
-            yield "missing", name, "count", n_null
-            yield "missing", name, "percent", 100 * n_null / n_rows
+    gaps = sum((Counter(row.nulls.asDict()) for row in by_label), Counter())
+    for name, n_null in gaps.most_common():
+        yield "missing", name, "count", n_null
+        yield "missing", name, "percent", 100 * n_null / n_rows
     for row in by_label:
         yield "target", str(row[LABEL]), "share", row.n / n_rows
 

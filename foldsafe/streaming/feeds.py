@@ -1,7 +1,7 @@
 """Reading an input table as a stream and draining it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,20 +20,30 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+def _cut_by_arrival(data_dir: str, table: str, workspace: Workspace) -> str:
+    """Copy a single file into several in the workspace, once per state of that file."""
+    spark, folder = workspace.spark, workspace.path(f"feeds/{table}")
+    source, record = table_path(data_dir, table), f"feeds/{table}_source"
+    state = {"path": source, "modified_at": files.modified_at(spark, source).isoformat()}
+    if workspace.read_json(record) != state:
+        rows = read_table(spark, data_dir, table)
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        writer = rows.sortWithinPartitions(ARRIVAL[table]).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+        workspace.write_json(record, state)
+    return folder
+
+
 def read_feed(data_dir: str, table: str, workspace: Workspace) -> DataFrame:
     """Open a table as a stream with its declared schema.
 
     A folder is followed in place as files land in it. A single file cannot be read in batches,
-    so it is first cut into several files in the workspace, in order of arrival.
+    so it is first cut into several, in order of arrival.
     """
     spark, path = workspace.spark, table_path(data_dir, table)
-    backlog = read_table(spark, data_dir, table)
     if not files.is_folder(spark, path):
-        path = workspace.path(f"feeds/{table}")
-        rows_per_file = math.ceil(backlog.count() / BACKLOG_BATCHES)
-        writer = backlog.sortWithinPartitions(ARRIVAL[table]).write
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
-        backlog = spark.read.schema(SCHEMAS[table]).parquet(path)
+        path = _cut_by_arrival(data_dir, table, workspace)
+    backlog = spark.read.schema(SCHEMAS[table]).parquet(path)
     per_batch = min(max(len(backlog.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
@@ -49,6 +59,11 @@ def drain(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
         query.stop()
 
 
+def _discard(rows: DataFrame) -> None:
+    """Run a batch that was stored before a stop, since the stream's state may still lack it."""
+    rows.write.format("noop").mode("append").save()
+
+
 def drain_into_table(
     aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str
 ) -> DataFrame:
@@ -57,9 +72,29 @@ def drain_into_table(
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch < table.next_batch():
-            # The table has this batch from before a stop, but the stream's state may not.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(changed, batch)
+            _discard(changed)
+        else:
+            table.upsert(changed, batch)
 
     drain(aggregate.writeStream.outputMode("update").foreachBatch(store), workspace, name)
     return table.read()
+
+
+def drain_into_log(
+    arrivals: DataFrame,
+    answer: Callable[[DataFrame], DataFrame],
+    schema: str,
+    workspace: Workspace,
+    name: str,
+) -> DataFrame:
+    """Append each batch's answers exactly once, in a folder of their own, and return them all."""
+    log = Workspace(workspace.spark, workspace.path(f"streams/{name}"))
+
+    def append(rows: DataFrame, batch: int) -> None:
+        if log.has(entry := f"{batch:012d}"):
+            _discard(rows)
+        else:
+            log.write_table(entry, answer(rows))
+
+    drain(arrivals.writeStream.foreachBatch(append), workspace, name)
+    return workspace.spark.read.schema(schema).parquet(*map(log.require, log.names("")))

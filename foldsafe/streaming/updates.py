@@ -8,12 +8,20 @@ from foldsafe.operators import cohort_tiers as tiers
 from foldsafe.operators.versions import VERSION, newest_versions, superseding
 from foldsafe.session import concurrently
 from foldsafe.settings import ID, LABEL
-from foldsafe.sources.keyed_table import KeyedTable
+from foldsafe.sources.keyed_table import Batch, KeyedTable
 from foldsafe.sources.schemas import ddl
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_train
 from foldsafe.sources.workspace import Workspace
-from foldsafe.streaming.feeds import drain, drain_into_table, read_feed
+from foldsafe.streaming.feeds import drain, drain_into_log, drain_into_table, read_feed
+
+_PREDICTIONS = {
+    "update_id": "bigint",
+    ID: "bigint",
+    "prediction": "int",
+    "rule_name": "string",
+    "confidence": "string",
+}
 
 
 def stream_latest_manifest(
@@ -49,17 +57,20 @@ def stream_cohort_predictions(
 
     Each update is appended exactly once, and nobody is predicted from their own train label.
     """
-    workspace, name = Workspace(spark, output_dir), "cohort_predictions"
-    cohorts = _frozen_cohorts(data_dir, workspace)
-    members = cohorts.pop("members")
-    updates = read_feed(data_dir, "manifest_updates", workspace)
-    arrivals = tiers.with_cohort_keys(updates.where(F.isnull(LABEL)).dropDuplicates(["update_id"]))
-    counted = tiers.without_own_share(tiers.with_cohort_counts(arrivals, cohorts), members)
-    decided = tiers.decide(counted).select("update_id", ID, "prediction", "rule_name", "confidence")
+    workspace = Workspace(spark, output_dir)
+    frozen = _frozen_cohorts(data_dir, workspace)
+
+    def predict(arrivals: DataFrame) -> DataFrame:
+        batch = Batch.of(arrivals)
+        cohorts = {kind: batch.matches(frozen[kind], [kind]) for kind in tiers.KINDS}
+        counted = tiers.with_cohort_counts(batch.rows, cohorts, n_entries=batch.n_rows)
+        others = tiers.without_own_share(counted, batch.matches(frozen["members"], [ID]))
+        return tiers.decide(others).select(*_PREDICTIONS)
 
-    folder = workspace.path(f"streams/{name}")
-    drain(decided.writeStream.format("parquet").option("path", folder), workspace, name)
-    return spark.read.schema(decided.schema).parquet(folder)
+    unknown = read_feed(data_dir, "manifest_updates", workspace).where(F.isnull(LABEL))
+    keyed = tiers.with_cohort_keys(unknown).select("update_id", ID, *tiers.RULE_INPUTS)
+    arrivals = keyed.dropDuplicates(["update_id"])
+    return drain_into_log(arrivals, predict, ddl(_PREDICTIONS), workspace, "cohort_predictions")
 
 
 class TicketRegistry:
@@ -76,15 +87,14 @@ class TicketRegistry:
 
     def apply(self, updates: DataFrame, batch: int) -> None:
         """Move the counts of the tickets that a batch touches."""
-        changes = materialize(superseding(updates, self.members.read(before=batch)))
+        changes = materialize(superseding(updates, self.members, before=batch))
 
         def shares(members: DataFrame, sign: int) -> DataFrame:
             counts = [(sign * share).alias(name) for name, share in tiers.member_counts().items()]
             return members.where(F.isnotnull(LABEL)).select("ticket", *counts)
 
         moves = shares(changes, 1).unionByName(shares(changes.select("replaced.*"), -1))
-        touched = moves.select("ticket").distinct()
-        stored = self.tickets.read(before=batch).join(touched, "ticket", "left_semi")
+        stored = self.tickets.read(before=batch, touched_by=Batch(moves, moves.count()))
         sums = [F.sum(name).alias(name) for name in tiers.COUNTS]
         self.tickets.upsert(moves.unionByName(stored).groupBy("ticket").agg(*sums), batch)
         self.members.upsert(changes, batch)

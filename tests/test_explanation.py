@@ -8,6 +8,7 @@ import pytest
 
 from foldsafe.models import training
 from foldsafe.models.contributions import Explainer
+from foldsafe.models.layout import Layout
 from foldsafe.models.matrix import Matrix
 from foldsafe.models.recipes import Boost, Effort
 from foldsafe.plans import explanation
@@ -44,9 +45,10 @@ def test_contributions_are_the_shapley_values(spark, tmp_path):
         for number, (a, b, c) in enumerate(points)
     ]
     columns = ["dataset", "passenger_id", "is_fit", "survived", "features", "split"]
-    matrix = Matrix.store(spark.createDataFrame(rows, columns), list("abcd"))
+    matrix = Matrix.store(spark.createDataFrame(rows, columns), Layout("abcd"))
     path = str(tmp_path / "model")
-    model = training.fit(Boost(3, row_share=1.0, min_leaf_rows=1), matrix.fitting(0), 4, seed=1)
+    recipe = Boost(3, row_share=1.0, min_leaf_rows=1)
+    model = training.fit(recipe, matrix.fitting(0), matrix.layouts[0], seed=1)
     model.save(path)
 
     explainer = Explainer.load(spark, path)
@@ -137,4 +139,4 @@ def test_every_tree_model_gains_most_from_a_feature_that_gives_the_label_away(sp
     found = explanation.fitted_model_importances(spark, data_dir).toPandas()
 
     assert found.groupby("model_name").size().to_dict() == dict.fromkeys(TREE_MODELS, 15)
-    assert found.feature_label[found.rank_no == 1].str.startswith("Embarked=").all()
+    assert set(found.feature_label[found.rank_no == 1]) == {"Embarked"}
