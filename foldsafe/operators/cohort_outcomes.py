@@ -1,4 +1,4 @@
-"""Carrying known outcomes over to fellow travellers: as a feature, an override or a label."""
+"""Encoding how a passenger's fellow travellers fared, without the passenger's own label."""
 
 from collections.abc import Sequence
 
@@ -6,21 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.functions import passengers as P
-from foldsafe.functions.numbers import holds
-from foldsafe.functions.reshape import melt
-from foldsafe.functions.text import first_match
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.splits import HELD_OUT_AT, NOWHERE, PACK, Packed
 from foldsafe.settings import ID, LABEL
 from foldsafe.sources.scratch import materialize
 
-# Passengers under these ages count as children, for overrides and for pseudo-labels.
-OVERRIDE_CHILD_AGE = 15
-PSEUDO_LABEL_CHILD_AGE = 14
-
-# From this age up a male who is no Master is never overridden, wherever childhood is set to end.
-GROWN_MAN_AGE = 15
-
 NO_PEERS_OUTCOME = 0.5
 
 
@@ -85,79 +75,3 @@ def peer_outcomes(packed: Packed, kept: Sequence[str]) -> DataFrame:
         .withColumn("_verdict", F.coalesce(_verdict_of_peers("family"), "_ticket", nobody))
         .select(*kept, "_verdict.*")
     )
-
-
-def _override_keys() -> dict[str, Column]:
-    family = F.concat_ws("_", P.surname(F.col("full_name")), "pclass", P.port_or_default())
-    return {"ticket": F.col("ticket"), "family": family}
-
-
-def _is_master() -> Column:
-    return P.dotted_title(F.col("full_name")) == "Master"
-
-
-def _is_woman_or_child(child_age: float) -> Column:
-    return P.is_protected(_is_master(), F.col("age") < child_age)
-
-
-def _override_rate() -> Column:
-    return F.coalesce(F.avg(F.when(F.col("_protected"), F.col(LABEL))), F.avg(LABEL))
-
-
-def override_rates(pooled: DataFrame, child_age: float = OVERRIDE_CHILD_AGE) -> DataFrame:
-    """Rate each shared ticket and family by its women and children, else by all known members."""
-    members = pooled.withColumn("_protected", _is_woman_or_child(child_age)).select(
-        LABEL, "_protected", melt(_override_keys(), "cohort_kind", "cohort_key")
-    )
-    cohorts = members.groupBy("cohort_kind", "cohort_key").agg(
-        F.count("*").alias("n_members"),
-        F.count(LABEL).alias("n_train"),
-        F.count_if(F.col("_protected") & F.isnotnull(LABEL)).alias("n_protected"),
-        _override_rate().alias("survival_rate"),
-    )
-    shared = cohorts.where((F.col("n_train") > 0) & (F.col("n_members") > 1))
-    return shared.withColumn("decisive", F.col("survival_rate").isin(0.0, 1.0))
-
-
-def with_override(
-    passengers: DataFrame, train: DataFrame, child_age: float = OVERRIDE_CHILD_AGE
-) -> DataFrame:
-    """Add `override`: for women and children, the one fate of their ticket, else of their family.
-
-    It is null where the model's score should stand; `decided_by` says which it is.
-    """
-    protected = _is_woman_or_child(child_age)
-    members = train.withColumn("_protected", protected)
-    grown_man = holds((F.col("sex") == "male") & (F.col("age") >= GROWN_MAN_AGE) & ~_is_master())
-    rows = passengers.withColumn("_eligible", protected & ~grown_man)
-    for kind, key in _override_keys().items():
-        rates = members.groupBy(key.alias("_cohort")).agg(
-            F.count("*").alias("_members"), _override_rate().alias("_rate")
-        )
-        matched = lookup(rows.withColumn("_cohort", key), rates, ["_cohort"], "_members")
-        fate = F.when(F.col("_eligible") & F.col("_rate").isin(0.0, 1.0), F.col("_rate"))
-        rows = matched.select(*rows.columns, fate.alias(f"_{kind}"))
-    source = [(F.isnotnull("_ticket"), "ticket"), (F.isnotnull("_family"), "family")]
-    return rows.select(
-        *passengers.columns,
-        F.coalesce("_ticket", "_family").alias("override"),
-        first_match(source, "model").alias("decided_by"),
-    )
-
-
-def with_pure_ticket_label(
-    passengers: DataFrame, train: DataFrame, child_age: float = PSEUDO_LABEL_CHILD_AGE
-) -> DataFrame:
-    """Add `pseudo_label` for women and children whose like on the ticket all shared one fate.
-
-    `n_supporters` counts the ticket's protected train passengers.
-    """
-    protected = P.is_protected(F.col("full_name").contains("Master."), F.col("age") < child_age)
-    unanimous = F.when(F.min(LABEL) == F.max(LABEL), F.min(LABEL))
-    tickets = (
-        train.where(protected)
-        .groupBy("ticket")
-        .agg(F.count("*").alias("n_supporters"), unanimous.cast("int").alias("pseudo_label"))
-    )
-    matched = lookup(passengers, tickets, ["ticket"], "n_supporters")
-    return matched.withColumn("pseudo_label", F.when(protected, F.col("pseudo_label")))

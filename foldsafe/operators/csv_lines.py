@@ -26,15 +26,27 @@ _CSV_OPTIONS = {
 }
 
 
-def _with_header_verdict(lines: DataFrame) -> DataFrame:
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """Return each file's number of stored lines and its `header`, null without a first line."""
+    header = F.when(F.col("line_no") == 1, F.col("raw_line")).alias("header")
+    # Counting first spares Spark sorting every line, which the maximum of a text would need.
+    counts = lines.groupBy(*FILE_KEY, header).count()
+    return counts.groupBy(*FILE_KEY).agg(
+        F.sum("count").alias("n_lines"), F.max("header").alias("header")
+    )
+
+
+def _with_header_verdict(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Keep each later line once and add whether its file's first line is the expected header."""
     headers = {f"{dataset}.csv": ",".join(names) for dataset, names in CSV_HEADERS.items()}
-    is_header = (F.col("line_no") == 1) & (F.col("raw_line") == recode(F.col("file_name"), headers))
-    files = lines.groupBy(*FILE_KEY).agg(
-        F.count("*").alias("_lines"), F.bool_or(holds(is_header)).alias("_header_ok")
-    )
+    as_expected = holds(F.col("header") == recode(F.col("file_name"), headers))
+    verdicts = files.select(*FILE_KEY, "n_lines", as_expected.alias("_header_ok"))
     records = lines.where(F.col("line_no") > 1).distinct()
-    return lookup(records, files, FILE_KEY, "_lines", spread_by="line_no")
+    return lookup(records, verdicts, FILE_KEY, "n_lines", "line_no", n_entries=files.count())
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
 def _field_texts() -> dict[str, Column]:
@@ -61,11 +73,12 @@ def _is_acceptable(name: str, text: Column) -> Column:
     return fits | (F.col("file_name") == "test.csv") if name == LABEL else fits
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Return each distinct line after the header with its typed fields and a `reason`.
 
-    The reason is null for an accepted line. Spark's CSV parser forgives open quotes and wrong
-    field counts, so these are judged on the line with its quoted fields taken out.
+    `files` is the lines' `delivered_files`. Only a refused line has a reason and keeps its text.
+    Spark's CSV parser forgives open quotes and wrong field counts, so these are judged on the line
+    with its quoted fields taken out.
     """
     records = {
         dataset: F.when(
@@ -77,20 +90,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = {name: F.col(f"_{name}") for name in MANIFEST_COLUMNS}
     values = {name: _typed(texts[name], kind) for name, kind in MANIFEST_TYPES["train"].items()}
     typed = (
-        _with_header_verdict(lines)
+        _with_header_verdict(lines, files)
         .withColumns(records | {"_bare": F.regexp_replace("raw_line", _QUOTED_FIELD, "")})
         .withColumns(_field_texts())
         .withColumns(values | {"sex": F.lower(texts["sex"])})
     )
 
     sizes = {f"{dataset}.csv": len(names) for dataset, names in CSV_HEADERS.items()}
-    n_fields = recode(F.col("file_name"), sizes)
-    left_open = F.col("_bare").rlike(r'(^|,)\s*"') | (F.regexp_count("_bare", F.lit('"')) % 2 == 1)
+    n_fields, bare = recode(F.col("file_name"), sizes), F.col("_bare")
+    left_open = bare.rlike(r'(^|,)\s*"') | (_occurrences(bare, '"') % 2 == 1)
     faults = [
         (~F.col("_header_ok"), "bad_header"),
-        (left_open, "open_quote"),
-        (F.regexp_count("_bare", F.lit(",")) + 1 != n_fields, "field_count"),
+        (bare.contains('"') & left_open, "open_quote"),
+        (_occurrences(bare, ",") + 1 != n_fields, "field_count"),
         *[(~_is_acceptable(name, text), f"bad_{name}") for name, text in texts.items()],
     ]
-    reason = first_match(faults).alias("reason")
-    return typed.select(*LINE_KEY, *MANIFEST_COLUMNS, "raw_line", reason)
+    refused_text = F.when(F.isnotnull("reason"), F.col("raw_line")).alias("raw_line")
+    judged = typed.withColumn("reason", first_match(faults))
+    return judged.select(*LINE_KEY, *MANIFEST_COLUMNS, refused_text, "reason")

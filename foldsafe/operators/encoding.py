@@ -28,7 +28,7 @@ class Scale:
 def _scale_after_filling(known: Row, fill: float) -> Scale:
     if known.low == known.high:
         return Scale(known.low, known.low, 1.0)
-    share, gap = known.n_known / known.n_rows, known.mean - fill
+    share, gap = known.n / known.n_rows, known.mean - fill
     variance = share * known.variance + share * (1 - share) * gap**2
     return Scale(fill, fill + share * gap, math.sqrt(variance) or 1.0)
 
@@ -50,7 +50,7 @@ def fit_scales(
     def values(names: Sequence[str]) -> DataFrame:
         return rows.where(IS_FIT).select(SPLIT, F.posexplode(_numbers(names))).toDF(*keys, "value")
 
-    figures = {"n_known": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
     aggregates = [aggregate("value").alias(name) for name, aggregate in figures.items()]
     moments = values(columns).groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates)
     medians = exact_medians(values(gapped), keys, "value")
@@ -58,7 +58,7 @@ def fit_scales(
     fills = {(row[SPLIT], gapped[row.place]): row["median"] for row in found}
 
     scales: dict[int, dict[str, Scale]] = {row[SPLIT]: {} for row in described}
-    for row in sorted(row for row in described if row.n_known):
+    for row in sorted(row for row in described if row.n):
         split, name = row[SPLIT], columns[row.place]
         scales[split][name] = _scale_after_filling(row, fills.get((split, name), row.mean))
     return scales
@@ -75,11 +75,7 @@ def standardized(scales: Mapping[int, Mapping[str, Scale]], column: str) -> Colu
 
 
 def standardized_array(scales: Mapping[int, Mapping[str, Scale]], columns: Sequence[str]) -> Column:
-    """Fill and standardise many columns into an array, with 0 where there is no scale.
-
-    This loops over the array, since an expression per column makes Spark generate a method too
-    long for the JVM to compile.
-    """
+    """Fill and standardise many columns into an array, with 0 where there is no scale."""
     learned = {
         split: [astuple(own[name]) if name in own else None for name in columns]
         for split, own in scales.items()

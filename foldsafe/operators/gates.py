@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldsafe.errors import GateError, InputError
 from foldsafe.functions.numbers import flag, holds, total
+from foldsafe.functions.passengers import is_female
 from foldsafe.functions.reshape import rows_of
 from foldsafe.functions.scores import is_probability
 from foldsafe.functions.text import first_match
@@ -15,6 +16,9 @@ from foldsafe.sources.scratch import materialize
 
 CHECKSUM_MODULUS = 2**48
 
+# The part of women's known lead in survival that a prediction file must show.
+MIN_LEAD_KEPT = 0.5
+
 _FAULTS_SHOWN = 20
 _SHARE_BANDS = {"positive_band": RELEASE_BAND, "drift": DRIFT_BAND}
 
@@ -131,6 +135,41 @@ def release_checks(predictions: DataFrame, passengers: DataFrame) -> DataFrame:
     )
 
 
+def _womens_lead(ones: str, n: str) -> Column:
+    """Aggregate counts to the share of ones among women less that among all others."""
+
+    def share(members: Column) -> Column:
+        return F.sum(F.when(members, F.col(ones))) / F.sum(F.when(members, F.col(n)))
+
+    return share(is_female()) - share(~is_female())
+
+
+def scramble_checks(predictions: DataFrame, passengers: DataFrame, train: DataFrame) -> DataFrame:
+    """Test per `file_name` whether the labels still belong to their passengers.
+
+    Labels that were shuffled against their ids pass every check on counts, but women lose the
+    lead in survival that they have in `train`. Only 0 and 1 for known passengers are counted.
+    """
+    by_id = (
+        predictions.where(F.col(LABEL).isin(0, 1))
+        .groupBy("file_name", ID)
+        .agg(F.count("*").alias("n"), F.sum(LABEL).alias("ones"))
+    )
+    by_file = (
+        by_id.join(passengers, ID)
+        .groupBy("file_name")
+        .agg(F.sum("n").alias("n_rows"), _womens_lead("ones", "n").alias("womens_lead"))
+    )
+    known_lead = train.withColumn("n", F.lit(1)).agg(_womens_lead(LABEL, "n")).scalar()
+    return (
+        predictions.select("file_name")
+        .distinct()
+        .join(by_file, "file_name", "left")
+        .withColumns({"n_rows": F.zeroifnull("n_rows"), "known_lead": known_lead})
+        .withColumn("passed", holds(F.try_divide("womens_lead", "known_lead") >= MIN_LEAD_KEPT))
+    )
+
+
 def checksum() -> Column:
     """Aggregate predictions to a digest that ignores their order and their part files."""
     cells = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (ID, LABEL)]

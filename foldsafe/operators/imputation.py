@@ -13,7 +13,6 @@ from foldsafe.functions.text import composite_key, first_match
 from foldsafe.operators.joins import lookup
 from foldsafe.operators.ordering import BAND, value_band
 from foldsafe.operators.quantiles import MEDIAN, quantiles_of_counts, value_counts
-from foldsafe.session import together
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import pool
@@ -35,25 +34,29 @@ def fill_by_median(
         complete = all_of([F.lit(True), *map(F.isnotnull, columns)])
         return F.when(complete, composite_key(*[F.col(name).cast("string") for name in columns]))
 
+    def fill(amount: Column, source: Column, n_donors: Column) -> Column:
+        named = {value: amount, "filled_by": source, "n_donors": n_donors.cast("long")}
+        return F.struct(*[column.alias(name) for name, column in named.items()])
+
     groups = {level: group(columns) for level, columns in levels.items()}
     offered = donors.select(value, "n", melt(groups, "level", "_group")).dropna()
     medians = materialize(quantiles_of_counts(offered, ["level", "_group"], value, MEDIAN))
+    offers = medians.withColumn("_offer", fill(*map(F.col, ["median", "level", "n_known"])))
     n_groups = medians.count()
 
-    known = F.when(F.isnotnull(value), "known")
-    filled = rows.withColumns({"filled_by": known, "n_donors": F.lit(0).cast("long")})
-    takes = F.isnull(value) & F.isnotnull("median")
-    for level, key in groups.items():
-        keyed, table = filled.withColumn("_group", key), medians.where(F.col("level") == level)
-        matched = lookup(keyed, table, ["_group"], "n_known", n_entries=n_groups)
-        filled = matched.withColumns(
-            {
-                value: F.coalesce(value, "median"),
-                "filled_by": F.when(takes, level).otherwise(F.col("filled_by")),
-                "n_donors": F.when(takes, F.col("n_known")).otherwise(F.col("n_donors")),
-            }
-        ).drop(*table.columns)
-    return filled.fillna({"filled_by": "none"})
+    own = fill(F.col(value), F.when(F.isnull(value), "none").otherwise("known"), F.lit(0))
+    filled = rows.withColumn("_fill", F.when(F.isnotnull(value), own))
+    for level, columns in levels.items():
+        table = offers.where(F.col("level") == level)
+        if columns:
+            keyed = filled.withColumn("_group", groups[level])
+            matched = lookup(keyed, table, ["_group"], "n_known", n_entries=n_groups)
+        else:
+            matched = filled.withColumn("_offer", table.select("_offer").scalar())
+        filled = matched.select(*rows.columns, F.coalesce("_fill", "_offer").alias("_fill"))
+    chosen = F.coalesce("_fill", own)
+    added = {name: chosen[name] for name in (value, "filled_by", "n_donors")}
+    return filled.withColumns(added).drop("_fill")
 
 
 def fill_fares(rows: DataFrame, donors: DataFrame) -> DataFrame:
@@ -127,30 +130,32 @@ def missing_ports(train: DataFrame, test: DataFrame) -> DataFrame:
     """Find a port for each passenger of either manifest who lacks one, by class and nearest fare.
 
     Train passengers take it from those with a known port. Test passengers take it from all train
-    passengers, filled ones included. Both rounds work on the distinct classes and fares.
+    passengers, filled ones included. Both searches work on the distinct classes and fares.
     """
     keys, is_gap, in_train = ["pclass", "fare"], F.isnull("embarked"), F.col("dataset") == "train"
     passengers = pool(train, test.where(is_gap))
-    by_fare = passengers.groupBy(*keys).agg(
+    kinds = materialize(
+        passengers.groupBy("dataset", *keys, "embarked").agg(
+            F.min(ID).alias(ID), F.count("*").alias("n")
+        )
+    )
+    points = kinds.groupBy(*keys).agg(
         F.min(_port_donor(F.col(ID), F.col("embarked"))).alias("donor"),
         F.min(F.when(is_gap & in_train, F.col(ID))).alias("first_train_gap"),
-        F.count_if(is_gap & in_train).alias("train_gaps"),
-        F.count_if(is_gap).alias("gaps"),
-    )
-    by_port = train.where(~is_gap).groupBy("pclass", "embarked").agg(F.count("*").alias("n"))
-    points, known = together(
-        train.sparkSession, lambda: materialize(by_fare), lambda: materialize(by_port)
+        F.sum(F.when(is_gap & in_train, F.col("n"))).alias("train_gaps"),
+        F.sum(F.when(is_gap, F.col("n"))).alias("gaps"),
     )
+    known = kinds.where(~is_gap).select("pclass", "embarked", "n")
 
-    first_round = with_nearest_donor(points, *keys).withColumn("train", _port_choice(known))
-    first_round = materialize(first_round.drop("nearest"))
-    filled = first_round.where(F.col("train_gaps") > 0)
+    for_train = with_nearest_donor(points, *keys).withColumn("train", _port_choice(known))
+    for_train = materialize(for_train.drop("nearest"))
+    filled = for_train.where(F.col("train_gaps") > 0)
     donors = known.union(filled.select("pclass", "train.embarked", "train_gaps"))
     new_donor = _port_donor(F.col("first_train_gap"), F.col("train.embarked"))
-    extended = first_round.withColumn("donor", F.least("donor", new_donor))
-    second_round = with_nearest_donor(extended, *keys).withColumn("test", _port_choice(donors))
+    extended = for_train.withColumn("donor", F.least("donor", new_donor))
+    for_both = with_nearest_donor(extended, *keys).withColumn("test", _port_choice(donors))
 
-    answers = second_round.where(F.col("gaps") > 0).select(*keys, "gaps", "train", "test")
+    answers = for_both.where(F.col("gaps") > 0).select(*keys, "gaps", "train", "test")
     return (
         lookup(passengers.where(is_gap), materialize(answers), keys, "gaps")
         .withColumn("choice", F.when(in_train, F.col("train")).otherwise(F.col("test")))

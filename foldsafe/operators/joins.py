@@ -9,6 +9,8 @@ from foldsafe.settings import ID, MAX_BROADCAST_ROWS
 
 # Any key outside the largest HOT_KEYS holds less than 1 / HOT_KEYS of the counted rows.
 HOT_KEYS = 4096
+# Smaller keys burden no task, and leaving them out keeps the search for the largest short.
+MIN_HOT_ROWS = 1000
 
 
 def lookup(
@@ -36,7 +38,9 @@ def lookup(
     if n_entries is not None and n_entries <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), same_key, "left").select(*rows.columns, "_entry.*")
 
-    largest = entries.orderBy(F.col("_entry")[size].desc(), *table_keys).limit(HOT_KEYS)
+    n_rows = F.col("_entry")[size]
+    large = entries.where(n_rows >= MIN_HOT_ROWS)
+    largest = large.orderBy(n_rows.desc(), *table_keys).limit(HOT_KEYS)
     served = rows.join(F.broadcast(largest.withColumnRenamed("_entry", "_hot")), same_key, "left")
 
     route = F.when(F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(spread_by))

@@ -91,17 +91,22 @@ def fit_bayesian_ridge(
     Fitting rows with a null are left out; a split without any complete row gets no model.
     """
     names = [*predictors, target]
-    columns = [F.col(name) for name in names]
     complete = rows.where(IS_FIT).dropna(subset=names)
-    moments = complete.groupBy(SPLIT).agg(
+    if (origin := complete.select(*names).first()) is None:
+        return {}
+    # Measured from one of the rows, plain sums of products lose no digits to a large mean.
+    shifted = complete.withColumns({name: F.col(name) - float(origin[name]) for name in names})
+    columns = [F.col(name) for name in names]
+    sums = shifted.groupBy(SPLIT).agg(
         F.count("*"),
-        F.array(*[F.avg(column) for column in columns]),
-        F.array(*[F.covar_pop(left, right) for left, right in upper_triangle(columns)]),
+        F.array(*map(F.sum, columns)),
+        F.array(*[F.sum(left * right) for left, right in upper_triangle(columns)]),
     )
-    return {
-        split: _maximise_evidence(n, np.array(means), n * symmetric(covariances, len(names)))
-        for split, n, means, covariances in moments.collect()
-    }
+    models = {}
+    for split, n, totals, products in sums.collect():
+        scatter = symmetric(products, len(names)) - np.outer(totals, totals) / n
+        models[split] = _maximise_evidence(n, np.array(totals) / n + tuple(origin), scatter)
+    return models
 
 
 class _NewtonSearch:

@@ -114,13 +114,13 @@ class Packed:
         return Packed(self.rows.unionByName(other.rows), {**self.splits, **other.splits})
 
     def per_split(self, aggregate: Callable[[Column], Column]) -> Column:
-        """Aggregate to an array by place. `aggregate` gets the test for that split's fitting rows."""
+        """Aggregate to an array by place; `aggregate` gets the test for a split's fitting rows."""
         return F.array(*[aggregate(F.col(HELD_OUT_AT) != place) for place in self.places])
 
     def spread(self, table: DataFrame, *arrays: str) -> DataFrame:
         """Repeat a table's rows per `split` of their pack, with its `place` and array entries."""
         splits = constant_map(self.splits, "int", "array<int>")[F.col(PACK)]
-        copies = table.select("*", F.posexplode(splits).alias("place", SPLIT))
+        copies = table.drop(SPLIT).select("*", F.posexplode(splits).alias("place", SPLIT))
         return copies.withColumns({name: F.col(name)[F.col("place")] for name in arrays})
 
     def unpack(self, *arrays: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from foldsafe.plans.cohorts.overrides import (
     cohort_override,
+    cohort_override_backtest,
     cohort_override_rates,
     forced_label_blend,
     pure_ticket_pseudo_labels,
@@ -15,6 +16,7 @@ from foldsafe.plans.cohorts.tiers import (
 __all__ = [
     "cohort_consensus_registry",
     "cohort_override",
+    "cohort_override_backtest",
     "cohort_override_rates",
     "cohort_tier_backtest",
     "forced_label_blend",

@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsafe.functions.scores import blend, label_at
+from foldsafe.functions.scores import blend, is_probability, label_at
 from foldsafe.operators.blending import with_mean_scores
-from foldsafe.operators.cohort_outcomes import override_rates, with_override, with_pure_ticket_label
+from foldsafe.operators.cohort_overrides import (
+    OVERRIDE_CHILD_AGE,
+    override_rates,
+    with_override,
+    with_override_out_of_fold,
+    with_pure_ticket_label,
+)
 from foldsafe.settings import ID, LABEL, MAIN_MODEL
-from foldsafe.sources.tables import read_pooled, read_table, read_test, read_train
+from foldsafe.sources.scratch import materialize
+from foldsafe.sources.tables import (
+    read_pooled,
+    read_scored_train,
+    read_table,
+    read_test,
+    read_train,
+)
 
 # The fixed weights of the five-model blend.
 FIXED_BLEND = {"boost_a": 0.35, "boost_c": 0.30, "boost_b": 0.20, "forest": 0.10, "neural": 0.05}
@@ -29,6 +42,28 @@ def cohort_override(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_override_backtest(
+    spark: SparkSession, data_dir: str, child_age: float = OVERRIDE_CHILD_AGE
+) -> DataFrame:
+    """Check out of fold whether cohort overrides mend more of the model's errors than they cause.
+
+    All passengers with a fold make up the cohorts; those that the main model scored are judged.
+    """
+    needed = [ID, "fold", LABEL, "full_name", "sex", "age", "pclass", "ticket", "embarked"]
+    folded = materialize(read_scored_train(spark, data_dir).select(*needed, MAIN_MODEL))
+    score = F.col(MAIN_MODEL)
+    was_right = label_at(score) == F.col(LABEL)
+    is_right = label_at(F.coalesce("override", score)) == F.col(LABEL)
+    judged = with_override_out_of_fold(folded, child_age).where(is_probability(score))
+    return judged.groupBy("fold", "decided_by").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_right & ~was_right).alias("n_mended"),
+        F.count_if(was_right & ~is_right).alias("n_spoiled"),
+        F.avg(was_right.cast("int")).alias("accuracy_before"),
+        F.avg(is_right.cast("int")).alias("accuracy_after"),
+    )
+
+
 def pure_ticket_pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the training set with the test women and children of unanimous tickets."""
     train = read_train(spark, data_dir)

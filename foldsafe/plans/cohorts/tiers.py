@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from foldsafe.functions.reshape import melt
 from foldsafe.operators import cohort_tiers as tiers
-from foldsafe.operators.splits import sums_of_other_folds
 from foldsafe.settings import ID, LABEL
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_folded_train, read_test, read_train
@@ -68,11 +67,8 @@ def cohort_tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check out of fold how often each cohort rule fires and how often it is right."""
     keyed = tiers.with_cohort_keys(read_folded_train(spark, data_dir))
     members = materialize(keyed.select(ID, LABEL, "fold", *tiers.RULE_INPUTS))
-    cohorts = {
-        kind: sums_of_other_folds(tiers.tally(members, [kind, "fold"]), [kind], tiers.COUNTS)
-        for kind in tiers.KINDS
-    }
-    decided = tiers.decide(tiers.with_cohort_counts(members, cohorts, ["fold"]))
+    cohorts = {kind: tiers.tally_of_other_folds(members, kind) for kind in tiers.KINDS}
+    decided = tiers.decide(tiers.with_cohort_counts(members, cohorts))
     n_rows, n_correct = F.count("*"), F.count_if(F.col("prediction") == F.col(LABEL))
     return decided.groupBy("fold", "rule_name", "confidence").agg(
         n_rows.alias("n_rows"),

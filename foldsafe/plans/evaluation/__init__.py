@@ -5,12 +5,12 @@ from foldsafe.plans.evaluation.figures import validation_figure_data
 from foldsafe.plans.evaluation.scores import (
     approx_model_auc,
     fold_metrics,
-    guarded_threshold_sweep,
     model_leaderboard,
     probability_losses,
     residual_covariance,
     roc_curve_points,
 )
+from foldsafe.plans.evaluation.thresholds import guarded_threshold_sweep, threshold_rule_backtest
 
 __all__ = [
     "approx_model_auc",
@@ -22,5 +22,6 @@ __all__ = [
     "probability_losses",
     "residual_covariance",
     "roc_curve_points",
+    "threshold_rule_backtest",
     "validation_figure_data",
 ]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from foldsafe.functions.reshape import rows_of, with_total
 from foldsafe.functions.scores import all_probabilities, log_loss, valid
 from foldsafe.operators import metrics
-from foldsafe.operators.thresholds import guarded_threshold
 from foldsafe.settings import LABEL, MODELS
 from foldsafe.sources.tables import read_scored_train
 
@@ -77,9 +76,3 @@ def residual_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
             for (a, b), cell in cells.items()
         )
     )
-
-
-def guarded_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each model's most accurate threshold among those that keep the share plausible."""
-    scores = metrics.valid_scores(read_scored_train(spark, data_dir), [LABEL])
-    return guarded_threshold(scores, ["model_name"])

@@ -7,13 +7,12 @@ from foldsafe.functions import documents as J
 from foldsafe.operators.gates import has_drifted, with_verdict
 from foldsafe.operators.metrics import METRICS
 from foldsafe.operators.ordering import greatest_before
-from foldsafe.settings import DEFAULT_BASELINE
+from foldsafe.settings import DEFAULT_BASELINE, DEFAULT_THRESHOLD
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_table
 from foldsafe.sources.workspace import Workspace
 
 MERGED_SUMMARIES = "reports/merged_summaries"
-DEFAULT_THRESHOLD = 0.5
 
 _ORDER = ("written_at", "report_id")
 

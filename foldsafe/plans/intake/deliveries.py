@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsafe.functions.numbers import holds
-from foldsafe.operators.csv_lines import LINE_KEY, parse_lines
+from foldsafe.operators.csv_lines import LINE_KEY, delivered_files, parse_lines
 from foldsafe.operators.joins import lookup
 from foldsafe.session import concurrently
 from foldsafe.sources.schemas import CSV_HEADERS, DATASETS, MANIFEST_TYPES
@@ -21,8 +21,7 @@ def check_delivery_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivery for both files and the required columns; choose the first usable one."""
 
     def header(dataset: str) -> Column:
-        is_header = (F.col("file_name") == f"{dataset}.csv") & (F.col("line_no") == 1)
-        return F.split(F.max(F.when(is_header, F.col("raw_line"))), ",")
+        return F.split(F.max(F.when(F.col("file_name") == f"{dataset}.csv", F.col("header"))), ",")
 
     def missing(dataset: str) -> Column:
         absent = F.array_except(F.lit(sorted(CSV_HEADERS[dataset])), F.coalesce(dataset, F.array()))
@@ -32,7 +31,7 @@ def check_delivery_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(dataset, lambda name: ~name.isin("PassengerId", "Survived"))
 
     deliveries = (
-        read_table(spark, data_dir, "manifest_lines")
+        delivered_files(read_table(spark, data_dir, "manifest_lines"))
         .groupBy("delivery_id")
         .agg(
             *[F.bool_or(F.col("file_name") == f"{d}.csv").alias(f"has_{d}") for d in DATASETS],
@@ -57,14 +56,15 @@ def ingest_manifest_files(
     deliveries covered. Returns this run's accepted lines; `read_ingested` gives those of all runs.
     """
     lines = read_table(spark, data_dir, "manifest_lines")
-    parsed = materialize(parse_lines(lines))
+    files = materialize(delivered_files(lines))
+    parsed = materialize(parse_lines(lines, files))
     accepted = parsed.where(F.isnull("reason"))
     tables = {
         dataset: accepted.where(F.col("file_name") == f"{dataset}.csv").select(*LINE_KEY, *fields)
         for dataset, fields in MANIFEST_TYPES.items()
     } | {
         "quarantine": parsed.where(F.isnotnull("reason")).select(*LINE_KEY, "raw_line", "reason"),
-        "deliveries": lines.groupBy("delivery_id").agg(F.count("*").alias("n_lines")),
+        "deliveries": files.groupBy("delivery_id").agg(F.sum("n_lines").alias("n_lines")),
     }
     with Workspace(spark, output_dir).new_version(LOADS) as folder:
         load = Workspace(spark, folder)

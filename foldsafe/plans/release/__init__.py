@@ -5,6 +5,7 @@ from foldsafe.plans.release.gates import (
     audit_latest_submission,
     score_completeness_gate,
     submission_gates,
+    submission_scramble_gate,
 )
 from foldsafe.plans.release.publishing import publish_final_blend
 from foldsafe.plans.release.stages import run_all_stages, run_stages
@@ -17,4 +18,5 @@ __all__ = [
     "run_stages",
     "score_completeness_gate",
     "submission_gates",
+    "submission_scramble_gate",
 ]

@@ -3,6 +3,7 @@
 from foldsafe.plans.training.selection import score_with_saved_models, train_and_select_model
 from foldsafe.plans.training.stacking import (
     oof_base_predictions,
+    predict_with_saved_stack,
     retrain_with_pseudo_labels,
     stack_with_seed_bagging,
 )
@@ -11,6 +12,7 @@ from foldsafe.plans.training.tuning import tune_hyperparameters
 
 __all__ = [
     "oof_base_predictions",
+    "predict_with_saved_stack",
     "retrain_with_pseudo_labels",
     "score_with_saved_models",
     "stack_with_seed_bagging",

@@ -24,6 +24,8 @@ DRIFT_BAND = (0.328, 0.428)
 
 # The accuracy that a run must reach while no better one is on record.
 DEFAULT_BASELINE = 0.818
+# Where probabilities are cut while no tuned threshold is on record.
+DEFAULT_THRESHOLD = 0.5
 
 # A narrow table that has been counted is broadcast up to this many rows, and shuffled beyond.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 100_000

@@ -1,8 +1,9 @@
 """Reading an input table as a stream and draining it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -49,6 +50,20 @@ def read_feed(data_dir: str, table: str, workspace: Workspace) -> DataFrame:
     return reader.parquet(path)
 
 
+def each_once(feed: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass on the first row with each key, however late its copies arrive.
+
+    A stream cannot combine rows before its shuffle as a batch does. Copies are therefore thinned
+    within each Arrow batch first, so that a flood of them does not all reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates(keys)
+
+
 def drain(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
     """Process all that has arrived since the named checkpoint, then stop."""
     writer = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))

@@ -1,5 +1,7 @@
 """Jobs that follow the models' test scores as further trainings deliver them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,14 @@ from foldsafe.operators.blending import BLEND_CONFIGS
 from foldsafe.operators.gates import has_drifted
 from foldsafe.settings import ID, LABEL, MODELS
 from foldsafe.sources.workspace import Workspace
-from foldsafe.streaming.feeds import drain_into_table, read_feed
+from foldsafe.streaming.feeds import drain_into_table, each_once, read_feed
 
 _SECONDS_PER_DAY = 86_400
 
 
-def _distinct_scores(data_dir: str, workspace: Workspace) -> DataFrame:
-    return read_feed(data_dir, "test_scores", workspace).dropDuplicates([ID, "bag"])
+def _distinct_scores(data_dir: str, workspace: Workspace, models: Iterable[str]) -> DataFrame:
+    feed = read_feed(data_dir, "test_scores", workspace)
+    return each_once(feed.select(ID, "bag", "scored_at", *models), [ID, "bag"])
 
 
 def _utc_date(moment: Column) -> Column:
@@ -30,7 +33,7 @@ def stream_drift_monitor(
     """Watch the daily share of predicted survivors per model, and flag the days that drift."""
     workspace, score = Workspace(spark, output_dir), valid(F.col("score"))
     daily = (
-        _distinct_scores(data_dir, workspace)
+        _distinct_scores(data_dir, workspace, MODELS)
         .select("scored_at", melt(MODELS, "model_name", "score"))
         .groupBy(_utc_date(F.col("scored_at")).alias("score_day"), "model_name")
         .agg(
@@ -50,7 +53,7 @@ def stream_blend_scores(
     """Keep each passenger's blended probability current as further trainings score them."""
     workspace, weights = Workspace(spark, output_dir), BLEND_CONFIGS[config]
     means = (
-        _distinct_scores(data_dir, workspace)
+        _distinct_scores(data_dir, workspace, weights)
         .groupBy(ID)
         .agg(
             *[F.avg(valid(F.col(model))).alias(model) for model in weights],

@@ -13,7 +13,7 @@ from foldsafe.sources.schemas import ddl
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_train
 from foldsafe.sources.workspace import Workspace
-from foldsafe.streaming.feeds import drain, drain_into_log, drain_into_table, read_feed
+from foldsafe.streaming.feeds import drain, drain_into_log, drain_into_table, each_once, read_feed
 
 _PREDICTIONS = {
     "update_id": "bigint",
@@ -30,7 +30,7 @@ def stream_latest_manifest(
     """Keep each passenger's newest record current, despite late and repeated rows."""
     workspace = Workspace(spark, output_dir)
     updates = read_feed(data_dir, "manifest_updates", workspace).drop("received_at")
-    versions = updates.dropDuplicates(["update_id"])
+    versions = each_once(updates, ["update_id"])
     latest = newest_versions(versions, F.count("*").alias("n_versions"))
     return drain_into_table(latest, [ID], workspace, "latest_manifest")
 
@@ -69,7 +69,7 @@ def stream_cohort_predictions(
 
     unknown = read_feed(data_dir, "manifest_updates", workspace).where(F.isnull(LABEL))
     keyed = tiers.with_cohort_keys(unknown).select("update_id", ID, *tiers.RULE_INPUTS)
-    arrivals = keyed.dropDuplicates(["update_id"])
+    arrivals = each_once(keyed, ["update_id"])
     return drain_into_log(arrivals, predict, ddl(_PREDICTIONS), workspace, "cohort_predictions")
 
 

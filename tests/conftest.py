@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from foldsafe.operators import joins
 from foldsafe.session import start_session
+from foldsafe.sources import keyed_table
 from foldsafe.sources.workspace import Workspace
 from tests import made_up
 
@@ -15,10 +17,16 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # A join without keys then fails, wherever in a job it stands.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that a job which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -28,16 +36,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def as_on_a_cluster(spark):
-    """Make small tables take the path of large ones: shuffled joins over several partitions."""
+    """Make small tables take the path of large ones: hot keys, and joins shuffled over tasks."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEYS", 2)
+        patch.setattr(joins, "MIN_HOT_ROWS", 3)
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        patch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 0)
+        yield
     for name in settings:
         spark.conf.unset(name)
 

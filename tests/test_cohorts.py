@@ -1,6 +1,6 @@
 """Worked examples of the cohort rules."""
 
-from foldsafe.operators.cohort_outcomes import with_override
+from foldsafe.operators.cohort_overrides import with_override
 from foldsafe.plans import cohorts, features
 from foldsafe.sources.tables import read_test, read_train
 from tests.made_up import hour, passenger, write_tables

@@ -1,11 +1,14 @@
 """Model-based fills and the clean tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from foldsafe.errors import InputError
 from foldsafe.jobs import expected_sql
 from foldsafe.models.age_forest import AgeForest
+from foldsafe.operators.linear import fit_bayesian_ridge
+from foldsafe.operators.splits import copy_to_splits
 from foldsafe.plans import features, imputation
 from foldsafe.plans.imputation.clean_tables import CLEAN_TABLES, IMPUTATION_REPORT
 from foldsafe.plans.imputation.fills import AGE_RIDGE
@@ -55,6 +58,31 @@ def test_ridge_with_no_known_age_or_a_single_one(spark, bare_dir):
     assert [(row.age, row.n_fit) for row in from_both] == [(30.0, 1)] * 3
 
 
+def test_the_ridge_is_unmoved_by_a_huge_mean_or_a_constant_predictor(spark):
+    source = np.random.default_rng(0)
+    x = source.integers(0, 9, 200).astype(float)
+    y = 2 * x + source.normal(size=200)
+    rows = pd.DataFrame({"x": x + 1e9, "constant": 0.1, "y": y})
+
+    in_split = copy_to_splits(spark.createDataFrame(rows), [0], True)
+    model = fit_bayesian_ridge(in_split, ["x", "constant"], "y")[0]
+
+    at_zero, at_one = bayesian_ridge(x[:, None], y)([[0], [1]])
+    assert model.coefficients == pytest.approx([at_one - at_zero, 0], abs=1e-6)
+
+
+def test_the_forest_weighs_merged_passengers_by_their_number(spark, tmp_path):
+    ages = [(20.0, 0)] * 90 + [(60.0, 1)] * 10 + [(None, 0)]
+    rows = [
+        passenger(n, survived=n % 2, age=age, sibsp=sibsp) for n, (age, sibsp) in enumerate(ages)
+    ]
+    data_dir = write_tables(tmp_path, train_passengers=rows)
+
+    clean = imputation.build_clean_tables(spark, data_dir, forest=AgeForest(max_depth=0))
+
+    assert clean.where("age_imputed").first().age == pytest.approx(24, abs=2.5)
+
+
 def test_the_forest_beats_class_means_out_of_fold(spark, small_dir):
     found = imputation.age_forest_cross_validation(spark, small_dir, 2, SMALL_FOREST).toPandas()
 

@@ -1,6 +1,9 @@
 """Every job that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from foldsafe.jobs import JOBS, expected_sql
 from tests.comparison import assert_same_rows, run_sql
@@ -8,28 +11,54 @@ from tests.comparison import assert_same_rows, run_sql
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
-def check(spark, name, data_dir):
-    job = JOBS[name]
-    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(expected_sql(job), data_dir))
+@pytest.fixture(scope="class")
+def check(spark, request):
+    """Start a class's selected jobs side by side, since each mostly waits for Spark's planner."""
+    data_dir = request.getfixturevalue(request.cls.folder)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    def compare(name):
+        assert_same_rows(results[name].result(), run_sql(expected_sql(JOBS[name]), data_dir))
+
+    pool = ThreadPoolExecutor(4)
+    names = [item.callspec.params["name"] for item in selected]
+    results = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+    yield compare
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+class TestOnSampleTables:
+    folder = "small_dir"
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_job(self, check, name):
+        check(name)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+class TestOnOddRows:
+    folder = "odd_dir"
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_job(self, check, name):
+        check(name)
+
+
+class TestWithNextToNothingKnown:
+    folder = "bare_dir"
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_job(self, check, name):
+        check(name)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_with_next_to_nothing_known(spark, bare_dir, name):
-    check(spark, name, bare_dir)
 
+class TestOnEmptyTables:
+    folder = "empty_dir"
 
-# The audit has nothing to return without a file and fails instead; the release tests cover that.
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name != "audit_latest_submission"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    # Without a file the audit has nothing to return and fails; the release tests cover that.
+    @pytest.mark.parametrize("name", [n for n in WITH_SQL if n != "audit_latest_submission"])
+    def test_job(self, check, name):
+        check(name)

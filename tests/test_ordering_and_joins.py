@@ -14,11 +14,11 @@ from foldsafe.operators.sampling import with_permuted
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-def test_lookup_equals_a_left_join_for_hot_cold_null_and_unknown_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+def test_lookup_equals_a_left_join_for_hot_cold_null_and_unknown_keys(spark):
     keys = ["a", "b", "c", None, "unknown"] * 20
     rows = spark.createDataFrame(list(enumerate(keys)), "passenger_id long, key string")
-    entries = [("a", 50, None), ("b", 40, 2.0), ("c", 1, 3.0), (None, 1, 4.0), ("unused", 1, 5.0)]
+    entries = [("a", 5000, None), ("b", 4000, 2.0), ("c", 3000, 3.0)]
+    entries += [(None, 1, 4.0), ("unused", 1, 5.0)]
     table = spark.createDataFrame(entries, "key string, size long, value double")
     values = {key: value for key, _, value in entries}
 

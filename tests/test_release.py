@@ -53,6 +53,26 @@ def test_a_strict_gate_lets_complete_scores_through(spark, tmp_path):
     assert checks.count() == 10
 
 
+def test_scrambled_labels_pass_the_counts_but_not_the_scramble_gate(spark, tmp_path):
+    sexes = ["female"] * 3 + ["male"] * 5
+    people = [passenger(n, sex=sex, survived=int(sex == "female")) for n, sex in enumerate(sexes)]
+    files = [
+        dict(file_name=name, written_at=hour(0), passenger_id=number, survived=row["survived"])
+        for name, order in [("sound", people), ("scrambled", people[::-1])]
+        for number, row in enumerate(order)
+    ]
+    data_dir = write_tables(
+        tmp_path, train_passengers=people, test_passengers=people, submission_rows=files
+    )
+
+    release.submission_gates(spark, data_dir, strict=True)
+    checks = release.submission_scramble_gate(spark, data_dir).select("file_name", "passed")
+
+    assert dict(checks.collect()) == {"sound": True, "scrambled": False}
+    with pytest.raises(GateError, match="scrambled"):
+        release.submission_scramble_gate(spark, data_dir, strict=True)
+
+
 def test_publishing_adds_files_that_pass_their_audit(spark, tmp_path, workspace):
     data_dir = scored_folder(tmp_path, [number / 418 for number in range(418)])
     release.publish_final_blend(spark, data_dir, workspace.root)

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from foldsafe import streaming
 from foldsafe.jobs import expected_sql
 from foldsafe.sources.keyed_table import KeyedTable
+from foldsafe.sources.workspace import Workspace
+from foldsafe.streaming.feeds import BACKLOG_BATCHES, each_once, read_feed
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import read_rows, update, write_table
 
@@ -68,6 +70,36 @@ def test_a_crash_between_a_write_and_its_commit_doubles_nothing(
     assert_same_rows(result.toArrow(), run_sql(expected_sql(job), odd_dir))
 
 
+def test_a_crash_after_appending_predictions_doubles_none(spark, odd_dir, workspace, monkeypatch):
+    job, write = streaming.stream_cohort_predictions, Workspace.write_table
+
+    def write_then_crash(folder, name, rows):
+        written = write(folder, name, rows)
+        if name.endswith("1"):
+            raise OSError("made up for the test: the process dies here")
+        return written
+
+    monkeypatch.setattr(Workspace, "write_table", write_then_crash)
+    with pytest.raises(StreamingQueryException):
+        job(spark, odd_dir, workspace.root)
+
+    result = job(spark, odd_dir, workspace.root)
+
+    assert committed_batches(workspace) == BACKLOG_BATCHES
+    assert_same_rows(result.toArrow(), run_sql(expected_sql(job), odd_dir))
+
+
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path, workspace):
+    land(tmp_path, "manifest_updates", 0, [update(1, 7, changed=1)] * 5000 + [update(2, 7, 2)])
+    feed = each_once(read_feed(str(tmp_path), "manifest_updates", workspace), ["update_id"])
+
+    query = feed.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_passenger_who_moves_leaves_no_trace_on_the_old_ticket(spark, tmp_path, workspace):
     arrivals = [
         update(1, 7, changed=1, ticket="old", survived=1),

@@ -118,6 +118,17 @@ def test_test_rows_never_affect_the_stack_s_train_probabilities(
     assert reported["roc_auc"] == pytest.approx(area)
     assert workspace.read_json(SUMMARY) == {"note": "kept", "optimal_threshold": found.threshold[0]}
 
+    reloaded = training.predict_with_saved_stack(spark, small_dir, workspace.root).toPandas()
+    pd.testing.assert_frame_equal(
+        reloaded.set_index("passenger_id").sort_index(),
+        found.set_index(["dataset", "passenger_id"]).loc["test"].sort_index(),
+    )
+
+
+def test_predicting_needs_a_saved_stack(spark, small_dir, workspace):
+    with pytest.raises(InputError, match="none of the models"):
+        training.predict_with_saved_stack(spark, small_dir, workspace.root)
+
 
 def test_retraining_follows_the_pseudo_labels(spark, small_dir, workspace):
     found = training.retrain_with_pseudo_labels(spark, small_dir, workspace.root, TINY).toPandas()
