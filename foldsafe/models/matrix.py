@@ -11,7 +11,7 @@ from foldsafe.errors import InputError
 from foldsafe.models.layout import Layout
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
 from foldsafe.settings import ID, LABEL
-from foldsafe.sources.scratch import materialize, scratch_table
+from foldsafe.sources.scratch import scratch_table
 
 ROW_KEY = ["dataset", ID]
 
@@ -83,4 +83,4 @@ class Matrix:
         )
         metadata = _BINARY if self.target == LABEL else {}
         label = F.col(self.target).cast("double").alias("label", metadata=metadata)
-        return materialize(ordered.select("*", label).drop(*ROW_KEY, IS_FIT, SPLIT, self.target))
+        return ordered.select("*", label).drop(*ROW_KEY, IS_FIT, SPLIT, self.target)

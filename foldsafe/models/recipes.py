@@ -57,6 +57,7 @@ class Forest:
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(math.ceil(math.sqrt(len(layout.names)))),
             minInstancesPerNode=self.min_leaf_rows,
+            cacheNodeIds=True,
             seed=seed,
         )
 

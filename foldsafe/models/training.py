@@ -78,13 +78,12 @@ def train(
     Fails if a held-out row is left without a finite probability.
     """
     spark = matrix.rows.sparkSession
-    fitting = dict(zip(seeds, concurrently(spark, matrix.fitting, seeds), strict=True))
 
     def run(task: tuple[str, int]) -> tuple[DataFrame, Model | None]:
         name, split = task
         # The name varies the seed, so that similar models draw different rows.
         seed = zlib.crc32(f"{name}:{seeds[split]}".encode()) >> 1
-        model = fit(recipes[name], fitting[split], matrix.layouts[split], seed)
+        model = fit(recipes[name], matrix.fitting(split), matrix.layouts[split], seed)
         return named_scores(matrix, split, name, model), model if split in keep else None
 
     tasks = [(name, split) for split in seeds for name in recipes]

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldsafe.session import task_count
 from foldsafe.sources.scratch import materialize
 
 BAND = "_band"
@@ -109,8 +110,7 @@ def number_randomly(
 
     The numbers follow from the rows and the seed alone, not from how the rows are stored.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    band_bits = (8 * partitions).bit_length()
+    band_bits = (8 * task_count(frame.sparkSession)).bit_length()
     draw = F.xxhash64(seed, *keys, *ids)
     banded = frame.withColumn(BAND, F.struct(*strata, F.shiftright(draw, 64 - band_bits)))
     return _number_banded(banded, keys, [draw, *ids], output)

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.operators.ordering import number_randomly
+from foldsafe.session import task_count
 from foldsafe.settings import ID
 
 
 def draw_sample(rows: DataFrame, size: int, seed: int, id_column: str = ID) -> DataFrame:
     """Draw `size` rows without replacement, numbered by `draw_no` from 1.
 
-    The rows with the lowest seeded hashes are drawn, so each task keeps at most `size` of them.
+    The rows with the lowest seeded hashes are drawn, so each task passes on at most `size` of
+    them, and the number of tasks does not grow with the input.
     """
     drawn = (
-        rows.withColumn("_draw", F.xxhash64(F.lit(seed), id_column))
+        rows.coalesce(task_count(rows.sparkSession))
+        .withColumn("_draw", F.xxhash64(F.lit(seed), id_column))
         .orderBy("_draw", id_column)
         .limit(size)
     )

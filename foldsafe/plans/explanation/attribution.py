@@ -36,8 +36,8 @@ _EXPLAINED = Boost(row_share=1.0)
 
 
 def _fit_and_reload(matrix: Matrix, workspace: Workspace, effort: Effort) -> Explainer:
-    layout = matrix.layouts.get(ONLY_SPLIT)
-    model = training.fit(effort.sized(_EXPLAINED), matrix.fitting(ONLY_SPLIT), layout, SEED)
+    fitting = matrix.fitting(ONLY_SPLIT)
+    model = training.fit(effort.sized(_EXPLAINED), fitting, matrix.layouts[ONLY_SPLIT], SEED)
     with workspace.new_version(EXPLAINED_MODEL) as folder:
         model.save(f"{folder}/model")
     return Explainer.load(workspace.spark, f"{folder}/model")

@@ -1,4 +1,8 @@
-"""Profiles from fixed-size sketches, cheap enough to run on every load."""
+"""Profiles from fixed-size sketches, cheap enough to run on every load.
+
+Each task's sketch ends up in one merging task, so the input is read by a fixed number of tasks
+however many files it has.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from foldsafe.functions import passengers as P
 from foldsafe.functions.reshape import melt, rows_of, with_total
 from foldsafe.operators.group_features import with_unit_fare
+from foldsafe.session import task_count
 from foldsafe.sources.schemas import DATASETS
 from foldsafe.sources.tables import read_pooled, read_train
 
@@ -31,6 +36,7 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [percent / 100 for percent in PERCENT_LEVELS]
     sketched = (
         values.dropna()
+        .coalesce(task_count(spark))
         .groupBy("class_group", "column_name")
         .agg(
             F.count("*").alias("n_known"),
@@ -61,7 +67,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             ("test", subject, test["n"], test["sketch"]),
             ("both", subject, train["n"] + test["n"], F.hll_union(train["sketch"], test["sketch"])),
         ]
-    return pooled.agg(*sketches).select(
+    sketched = pooled.coalesce(task_count(spark)).agg(*sketches)
+    return sketched.select(
         rows_of(
             {"dataset": d, "subject": s, "n_known": n, "estimate": F.hll_sketch_estimate(sketch)}
             for d, s, n, sketch in results
@@ -73,7 +80,8 @@ def approx_frequent_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tickets and surnames large enough to distort cohort statistics."""
     subjects = {"ticket": F.col("ticket"), "surname": P.surname(F.col("full_name"))}
     sizes = (F.lit(int(2 / REPORTED_SHARE)), F.lit(TRACKED_VALUES))
-    sketched = read_pooled(spark, data_dir).agg(
+    pooled = read_pooled(spark, data_dir).coalesce(task_count(spark))
+    sketched = pooled.agg(
         F.count("*").alias("n_total"),
         *[F.call_function("approx_top_k", v, *sizes).alias(name) for name, v in subjects.items()],
     )

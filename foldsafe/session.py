@@ -36,6 +36,12 @@ def start_session(master: str | None = None, options: dict[str, str] | None = No
     return builder.config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return how many tasks keep the cluster busy: its shuffle partitions, or its cores if more."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

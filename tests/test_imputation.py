@@ -97,7 +97,7 @@ def test_the_forest_beats_class_means_out_of_fold(spark, small_dir):
         assert np.sqrt(mse) < by_class
 
 
-@pytest.mark.parametrize(("survivors", "folds"), [(1, set()), (3, {0, 1, 2})])
+@pytest.mark.parametrize(("survivors", "folds"), [(0, set()), (1, set()), (3, {0, 1, 2})])
 def test_the_rarer_label_limits_the_folds(spark, tmp_path, survivors, folds):
     rows = [passenger(n, survived=int(n < survivors), age=0.1) for n in range(12)]
     data_dir = write_tables(tmp_path, train_passengers=rows)
