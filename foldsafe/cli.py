@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from foldsafe.errors import FoldsafeError
 from foldsafe.jobs import JOBS, Job
-from foldsafe.models.recipes import FULL
+from foldsafe.models.recipes import FULL, Effort
 from foldsafe.plans.release.stages import STAGES
 from foldsafe.session import start_session
 from foldsafe.sources.tables import first_input_folder
@@ -39,6 +40,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     accepted = inspect.signature(job).parameters
     if "effort" in accepted:
         command.add_argument("--quick", action="store_true", help="use few trees and seeds")
+        command.add_argument("--max-trees", type=int, metavar="N", help="the most trees per model")
+    if {"effort", "seeds"} & accepted.keys():
+        command.add_argument("--seeds", type=int, nargs="+", help="those of the repeated trainings")
     if "strict" in accepted:
         command.add_argument("--report-only", action="store_true", help="exit 0 if a gate fails")
     if "stages" in accepted:
@@ -55,12 +59,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _effort(arguments: argparse.Namespace, quick: Effort) -> Effort:
+    preset = quick if arguments.quick else FULL
+    seeds = tuple(arguments.seeds or preset.seeds)
+    return replace(preset, seeds=seeds, max_trees=arguments.max_trees or preset.max_trees)
+
+
 def _job_options(arguments: argparse.Namespace) -> dict:
-    options = {}
-    if "output_dir" in inspect.signature(JOBS[arguments.job]).parameters:
+    accepted, options = inspect.signature(JOBS[arguments.job]).parameters, {}
+    if "output_dir" in accepted:
         options["output_dir"] = arguments.output
-    if "quick" in arguments and not arguments.quick:
-        options["effort"] = FULL
+    if "effort" in accepted:
+        options["effort"] = _effort(arguments, accepted["effort"].default)
+    if "seeds" in accepted and arguments.seeds:
+        options["seeds"] = arguments.seeds
     if "report_only" in arguments:
         options["strict"] = not arguments.report_only
     if "stages" in arguments:

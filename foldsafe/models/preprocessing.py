@@ -25,7 +25,7 @@ from foldsafe.operators.linear import LinearModel, fit_bayesian_ridge, predict_l
 from foldsafe.operators.propensity import Propensity
 from foldsafe.operators.splits import HELD_OUT_AT, IS_FIT, PACK, SPLIT, Packed
 from foldsafe.operators.symbolic import search_formulas
-from foldsafe.session import together
+from foldsafe.session import in_enough_tasks, together
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import scratch_table
 from foldsafe.sources.workspace import Workspace
@@ -103,7 +103,7 @@ class Preprocessor:
         `weighted` adds inverse-propensity weights, which tree models then train with.
         """
         input_columns = [name for name in packed.rows.columns if name not in _PLACEMENT]
-        packed = packed.with_rows(scratch_table(packed.rows.hint("rebalance", ID)))
+        packed = packed.with_rows(scratch_table(in_enough_tasks(packed.rows, ID)))
         groups, rows = None, packed.unpack()
         if features.grouped:
             groups, rows = GroupFeatures.fit_transform(packed)

@@ -1,17 +1,21 @@
 """Joining per-key statistics back to rows when one key may hold a large share of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.settings import ID, MAX_BROADCAST_ROWS
+from foldsafe.sources.batches import Batch
 
 # Any key outside the largest HOT_KEYS holds less than 1 / HOT_KEYS of the counted rows.
 HOT_KEYS = 4096
 # Smaller keys burden no task, and leaving them out keeps the search for the largest short.
 MIN_HOT_ROWS = 1000
 
+# Adds to rows the other columns of a table that holds each of the given keys once.
+Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def lookup(
     rows: DataFrame,
@@ -48,3 +52,19 @@ def lookup(
     joined = served.drop(*table_keys).join(entries, [same_route, *same_key], "left")
     found = joined.withColumn("_entry", F.coalesce("_hot", "_entry"))
     return found.select(*rows.columns, "_entry.*")
+
+
+def lookup_for_batch(batch: Batch, spread_by: str) -> Lookup:
+    """Return a `lookup` for a batch's rows that moves only the entries they need.
+
+    Keys are hot by their rows in the batch, as adaptive execution cannot be counted on in a stream.
+    """
+
+    def join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        entries = batch.matches(table, keys)
+        if not batch.is_small:
+            sizes = batch.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+            entries = sizes.join(entries, list(keys), "left")
+        return lookup(rows, entries, keys, "_rows", spread_by, batch.n_rows).drop("_rows")
+
+    return join

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.settings import ID
-from foldsafe.sources.keyed_table import Batch, KeyedTable
+from foldsafe.sources.batches import Batch
+from foldsafe.sources.keyed_table import KeyedTable
 
 # A version is newer by when it was changed, then by its id. When it arrived plays no part.
 VERSION = ("changed_at", "update_id")

@@ -1,11 +1,11 @@
-"""Starting a Spark session and submitting independent jobs to it side by side."""
+"""Starting a Spark session and keeping it busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -42,6 +42,12 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def in_enough_tasks(frame: DataFrame, key: str) -> DataFrame:
+    """Spread rows that come from fewer files than there are tasks; others are not shuffled."""
+    few_files = len(frame.inputFiles()) < task_count(frame.sparkSession)
+    return frame.hint("rebalance", key) if few_files else frame
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,38 +1,16 @@
 """A stored table that takes upserts in numbered batches."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldsafe.settings import MAX_BROADCAST_ROWS
-from foldsafe.sources.scratch import materialize
+from foldsafe.sources.batches import Batch
 from foldsafe.sources.workspace import Workspace
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The rows of one batch, stored and counted, for fetching their matches from large tables."""
-
-    rows: DataFrame
-    n_rows: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Batch":
-        """Compute the rows once."""
-        stored = materialize(rows)
-        return cls(stored, stored.count())
-
-    def matches(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep the table's rows whose key is in the batch; for a small batch, without a shuffle."""
-        wanted = self.rows.select(*keys)
-        wanted = F.broadcast(wanted) if self.n_rows <= MAX_BROADCAST_ROWS else wanted.distinct()
-        return table.join(wanted, list(keys), "left_semi").select(*table.columns)
-
-
 class KeyedTable:
     """One current row per key, kept in Parquet as a snapshot and the changes since.
 

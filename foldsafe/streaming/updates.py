@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldsafe.operators import cohort_tiers as tiers
+from foldsafe.operators.joins import lookup_for_batch
 from foldsafe.operators.versions import VERSION, newest_versions, superseding
 from foldsafe.session import concurrently
 from foldsafe.settings import ID, LABEL
-from foldsafe.sources.keyed_table import Batch, KeyedTable
+from foldsafe.sources.batches import Batch
+from foldsafe.sources.keyed_table import KeyedTable
 from foldsafe.sources.schemas import ddl
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_train
@@ -58,14 +60,14 @@ def stream_cohort_predictions(
     Each update is appended exactly once, and nobody is predicted from their own train label.
     """
     workspace = Workspace(spark, output_dir)
-    frozen = _frozen_cohorts(data_dir, workspace)
+    cohorts = _frozen_cohorts(data_dir, workspace)
+    members = cohorts.pop("members")
 
     def predict(arrivals: DataFrame) -> DataFrame:
         batch = Batch.of(arrivals)
-        cohorts = {kind: batch.matches(frozen[kind], [kind]) for kind in tiers.KINDS}
-        counted = tiers.with_cohort_counts(batch.rows, cohorts, n_entries=batch.n_rows)
-        others = tiers.without_own_share(counted, batch.matches(frozen["members"], [ID]))
-        return tiers.decide(others).select(*_PREDICTIONS)
+        join = lookup_for_batch(batch, spread_by="update_id")
+        counted = tiers.with_cohort_counts(batch.rows, cohorts, join)
+        return tiers.decide(tiers.without_own_share(counted, members, join)).select(*_PREDICTIONS)
 
     unknown = read_feed(data_dir, "manifest_updates", workspace).where(F.isnull(LABEL))
     keyed = tiers.with_cohort_keys(unknown).select("update_id", ID, *tiers.RULE_INPUTS)

@@ -6,7 +6,7 @@ import pytest
 
 from foldsafe.operators import joins
 from foldsafe.session import start_session
-from foldsafe.sources import keyed_table
+from foldsafe.sources import batches
 from foldsafe.sources.workspace import Workspace
 from tests import made_up
 
@@ -49,7 +49,7 @@ def as_on_a_cluster(spark):
         patch.setattr(joins, "HOT_KEYS", 2)
         patch.setattr(joins, "MIN_HOT_ROWS", 3)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-        patch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 0)
+        patch.setattr(batches, "MAX_BROADCAST_ROWS", 0)
         yield
     for name in settings:
         spark.conf.unset(name)

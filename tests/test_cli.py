@@ -4,7 +4,8 @@ import pytest
 
 from foldsafe import cli
 from foldsafe.jobs import JOBS
-from foldsafe.models.recipes import FULL, QUICK
+from foldsafe.models.recipes import FULL, QUICK, Effort
+from foldsafe.plans.release.stages import Run
 
 
 @pytest.fixture
@@ -44,8 +45,19 @@ def test_training_is_at_full_effort_unless_a_quick_run_is_asked_for(run, spark,
     monkeypatch.setitem(JOBS, "job", job)
     run("job", "anywhere")
     run("job", "anywhere", "--quick")
+    run("job", "anywhere", "--max-trees", "50", "--seeds", "1", "2")
 
-    assert efforts == [FULL, QUICK]
+    assert efforts == [FULL, QUICK, Effort(seeds=(1, 2), max_trees=50)]
+
+
+def test_a_quick_staged_run_is_quick(run, bare_dir, monkeypatch):
+    efforts = []
+    monkeypatch.setattr(Run, "start", lambda self, stages: efforts.append(self.effort) or [])
+
+    run("run_stages", bare_dir, "--quick")
+    run("run_stages", bare_dir)
+
+    assert efforts == [QUICK, FULL]
 
 
 def test_help_lists_every_job(capsys):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldsafe.operators import joins, ordering
 from foldsafe.operators.quantiles import exact_quantiles
 from foldsafe.operators.sampling import with_permuted
+from foldsafe.sources.batches import Batch
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -40,6 +41,18 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark):
     assert max(task.n for task in tasks) < 1.1 * 60_000 / 8
 
 
+def test_a_batch_spreads_its_own_hot_key_though_the_table_lacks_it(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    batch = Batch.of(spark.range(60_000).withColumn("key", key))
+    table = spark.range(90_000).select(F.col("id").alias("key"), F.lit(1).alias("value"))
+    joined = joins.lookup_for_batch(batch, spread_by="id")(batch.rows, table, ["key"])
+
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
+
+    assert sum(n_found for _, _, n_found in tasks) == 40_000
+    assert max(n_rows for _, n_rows, _ in tasks) < 1.1 * 60_000 / 8
+
+
 def test_bands_never_fall_as_values_rise(spark):
     tiny, huge = 5e-324, 1.7e308
     cases = {

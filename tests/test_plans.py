@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldsafe.jobs import JOBS
-from foldsafe.sources.keyed_table import Batch, KeyedTable
+from foldsafe.sources.batches import Batch
+from foldsafe.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture

@@ -100,6 +100,14 @@ def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path, wor
     assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
 
 
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_feed_without_files_gives_no_rows(spark, tmp_path, workspace, name):
+    land(tmp_path, "train_passengers", 0, [])
+    (tmp_path / f"{FEEDS[name]}.parquet").mkdir()
+
+    assert getattr(streaming, name)(spark, str(tmp_path), workspace.root).isEmpty()
+
+
 def test_a_passenger_who_moves_leaves_no_trace_on_the_old_ticket(spark, tmp_path, workspace):
     arrivals = [
         update(1, 7, changed=1, ticket="old", survived=1),
