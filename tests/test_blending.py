@@ -95,7 +95,7 @@ def test_the_second_level_never_sees_the_fold_it_scores(spark, data_dir, workspa
     assert workspace.read_json(META_MODEL)["rows"] == len(train)
 
 
-def test_soft_labels_equal_a_hundred_rounds_of_matrix_scaling(spark, data_dir):
+def test_soft_labels_equal_a_hundred_steps_of_matrix_scaling(spark, data_dir):
     found = blending.sinkhorn_pseudo_labels(spark, data_dir).toPandas().sort_values("passenger_id")
 
     scores = brute_force.scored_test(data_dir)
