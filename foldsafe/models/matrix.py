@@ -3,6 +3,7 @@
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,15 @@ class Matrix:
         layouts = {split: layout.without(features) for split, layout in self.layouts.items()}
         return replace(self, rows=self.rows.withColumn("features", kept), layouts=layouts)
 
+    def with_indicators(self) -> "Matrix":
+        """Spread each category code into indicators as the rows are read."""
+        parts = [
+            self.of_split(split).withColumn("features", layout.indicators())
+            for split, layout in self.layouts.items()
+        ]
+        layouts = {split: Layout(layout.indicator_names) for split, layout in self.layouts.items()}
+        return replace(self, rows=reduce(DataFrame.union, parts or [self.rows]), layouts=layouts)
+
     def of_split(self, split: int) -> DataFrame:
         """Return all rows of one split."""
         return self.rows.where(F.col(SPLIT) == split)
