@@ -17,6 +17,11 @@ MIN_HOT_ROWS = 1000
 Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it has few enough."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
