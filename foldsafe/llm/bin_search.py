@@ -49,8 +49,8 @@ class _Search:
         underfull = [home for home in order if self._is_underfull(home)]
         if len(underfull) < 2:
             return False
-        offers = sorted((size, lot[0], lot[-1]) for home in underfull for size, lot in self._lots(home))
-        offers = np.array(offers).T.copy()
+        lots = (entry for home in underfull for entry in self._lots(home))
+        offers = np.array(sorted((size, lot[0], lot[-1]) for size, lot in lots)).T.copy()
         has_swapped = False
         for taker in underfull:
             while self._is_underfull(taker) and self._swap(taker, *offers):
@@ -74,11 +74,13 @@ class _Search:
         given, n_given = np.array([(size, len(lot)) for size, lot in lots]).T
         fill = self._fills[taker]
         start, stop = np.searchsorted(totals, [given, given + self._capacity - fill], "right")
-        offer, lot = ragged.spans(start, stop - start), np.repeat(np.arange(len(lots)), stop - start)
+        offer = ragged.spans(start, stop - start)
+        lot = np.repeat(np.arange(len(lots)), stop - start)
 
         first, last, growth = firsts[offer], lasts[offer], totals[offer] - given[lot]
         giver = self.bin_of[first]
-        is_open = (giver == self.bin_of[last]) & (giver != taker) & (self._fills[giver] < self._capacity)
+        is_open = (giver == self.bin_of[last]) & (giver != taker)
+        is_open &= self._fills[giver] < self._capacity
         is_open &= (first == last) | (n_given[lot] == 1)
         gains = growth * (fill + growth - self._fills[giver]) * is_open
         if gains.max(initial=0) <= 0:

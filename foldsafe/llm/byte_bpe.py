@@ -56,7 +56,7 @@ class PrefixEncoder:
         self._lengths = [len(token or b"") for token in self._bytes]
         self._spellings = pa.array(self._bytes, pa.binary())
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        # The states of an Aho-Corasick automaton are the tokens' prefixes; state 0 is the empty one.
+        # An Aho-Corasick automaton: its states are the tokens' prefixes, 0 being the empty one.
         self._stems = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
         self._states = {stem: state for state, stem in enumerate(self._stems)}
         self._moves = _Memo(self._move)
@@ -205,7 +205,7 @@ class ByteBpe:
         return F.arrow_udf(decode, "binary")(ids)
 
     def prefix_table(self, text: Column | str) -> Column:
-        """Return the last token at each byte of a text, to be stored with texts that will change."""
+        """Return the last token at each byte of a text, to store with texts that will change."""
 
         def tables(texts: pa.Array) -> pa.Array:
             found = map(self.encoder().table, ragged.python_values(texts))

@@ -35,15 +35,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    per_node = _both_ways(edges).groupBy("node").agg(F.min("other").alias("low"), F.count("*").alias("n"))
-    return per_node.where("low < node AND n > 1").isEmpty()
+    """Tell whether each node is either lower than all its neighbours, or has only one."""
+    is_settled = (F.min("other") > F.col("node")) | (F.count("*") == 1)
+    per_node = _both_ways(edges).groupBy("node").agg(is_settled.alias("is_settled"))
+    return per_node.where("NOT is_settled").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return `node` and the lowest node of its component as `root`, for all but those roots.
 
     The two columns of `edges` are a node and a lower one. Large-star and small-star steps (Kiveris
-    et al., 2014) alternate until only stars are left, which takes about logarithmically many rounds.
+    et al., 2014) alternate until only stars are left, in about logarithmically many rounds.
     A node's neighbours are never gathered: each step joins the edges to a minimum per node.
     """
     edges = materialize(edges.toDF("node", "other").where("node != other").distinct())
@@ -66,10 +68,10 @@ def assign_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataF
     links = materialize(links)
     roots = connected_components(links.select("node", "parent"))
     to_others = links.groupBy("node").agg(F.sum("n_links").alias("to_others"))
-    n_links = F.zeroifnull("to_others") + F.col("copies") - 1
+    n_links = (F.zeroifnull("to_others") + F.col("copies") - 1).alias("n_links")
     linked = materialize(
         nodes.join(to_others.join(roots, "node", "left"), "node", "left")
-        .select("key", "copies", "first_id", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
+        .select("key", "copies", "first_id", n_links, F.coalesce("root", "node").alias("root"))
         .where(F.col("n_links") > 0)
     )
     place = F.struct(F.col("first_id").isNull().alias("is_null"), "first_id", "key")

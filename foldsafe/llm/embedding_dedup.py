@@ -76,7 +76,8 @@ class Search:
 
         steps = np.rint(projected[:, :N_PROJECTIONS] / STEP).clip(-127, 127).astype(np.int8)
         sides = (projected[:, N_PROJECTIONS:] > 0).reshape(-1, self.n_signs)
-        signs, rows = sides @ (1 << np.arange(self.n_signs, dtype=np.int32)), np.arange(len(vectors) + 1)
+        signs = sides @ (1 << np.arange(self.n_signs, dtype=np.int32))
+        rows = np.arange(len(vectors) + 1)
         return struct_of(
             projections=ragged.from_bytes(steps.ravel(), rows * N_PROJECTIONS, pa.binary()),
             signs=ragged.from_values(signs, rows * self.n_partitions),

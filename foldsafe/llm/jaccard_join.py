@@ -74,8 +74,9 @@ def _classified(docs: DataFrame, forest: Forest, id_column: str, text: str) -> D
     travelling = nodes.select("node", "key", "first_id", "copies", load)
     travelling = materialize(travelling.join(visits, "node", "left_semi"))
     source = docs.select(id_column, content_key(text), F.make_valid_utf8(text))
-    is_first_copy = F.expr("id <=> first_id AND text_key = key")
-    texts = source.toDF("id", "text_key", "text").join(broadcast_if_small(travelling), is_first_copy)
+    texts = source.toDF("id", "text_key", "text").join(
+        broadcast_if_small(travelling), F.expr("id <=> first_id AND text_key = key")
+    )
     members = texts.select("node", "copies", "text").dropDuplicates(["node"]).join(visits, "node")
     links = link_in_tiles(members, visits.join(travelling, "node"), forest.links)
     return assign_classes(rows, nodes, links)

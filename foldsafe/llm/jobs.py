@@ -158,6 +158,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as the search finds."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)

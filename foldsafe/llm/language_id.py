@@ -141,7 +141,8 @@ def _calibrated(
     model = min((replace(model, sharpness=s, half_length=h) for s, h in grid), key=surprise)
     chances = model.probabilities(logits, lengths)
     order = np.argsort(-chances.max(axis=1), kind="stable")
-    so_far = np.cumsum(chances.argmax(axis=1)[order] == labels[order]) / np.arange(1, len(order) + 1)
+    is_right = chances.argmax(axis=1) == labels
+    so_far = np.cumsum(is_right[order]) / np.arange(1, len(order) + 1)
     rejected = order[np.flatnonzero(so_far >= precision).max(initial=-1) + 1 :]
     # A text whose own calibrated confidence meets the target is never turned away.
     cut = min(chances[rejected].max(initial=0), precision)
@@ -180,7 +181,8 @@ def fit_language_model(
     is_spare &= is_spare.sum() >= MIN_CALIBRATION_PASSAGES
     training = np.flatnonzero(~is_spare)
     epochs = -(-MIN_STEPS * PASSAGES_PER_STEP // len(training))
-    _descend(model, passages, labels, random.permuted(np.tile(training, (epochs, 1)), axis=1).ravel())
+    order = random.permuted(np.tile(training, (epochs, 1)), axis=1).ravel()
+    _descend(model, passages, labels, order)
     if not is_spare.any():
         return model
     logits, lengths = model.logits(passages)

@@ -158,8 +158,8 @@ class Forest:
         misses = np.prod(1 - prefix_matches, axis=1)
         depths = np.full(len(labels), HEIGHT)
         for depth in range(HEIGHT, self.root_depth, -1):
-            falls_short = np.maximum(misses[:, depth - 1], self._average_miss(depth)) > 1 - self.recall
-            depths[falls_short] = depth - 1
+            miss = np.maximum(misses[:, depth - 1], self._average_miss(depth))
+            depths[miss > 1 - self.recall] = depth - 1
         return depths
 
     def links(self, tile: Tile) -> np.ndarray:

@@ -28,7 +28,8 @@ _PLACEMENT = "row long, rank long, length long, sequence_id long, offset long, f
 
 class _Cutter:
     def __init__(self, vocabulary: VocabularyFile, capacity: int, end_id: int):
-        self._tokenizer, self._capacity, self._end_id = LibraryTokenizer(vocabulary), capacity, end_id
+        self._tokenizer = LibraryTokenizer(vocabulary)
+        self._capacity, self._end_id = capacity, end_id
         self._ids = SegmentCache(
             lambda segments: (array("I", ids).tobytes() for ids in self._tokenizer.encode(segments))
         )
@@ -110,7 +111,7 @@ def _pack_shards(items: DataFrame, n_pieces: int, capacity: int) -> DataFrame:
 
 def _search_across_shards(placed: DataFrame, capacity: int) -> DataFrame:
     def improve(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("rank", "ascending"), ("sequence_id", "ascending"), ("row", "ascending")])
+        rows = rows.sort_by([(name, "ascending") for name in ("rank", "sequence_id", "row")])
         sequence_ids, bin_of = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
         bin_of = improve_by_swaps(rows["length"].to_numpy(), bin_of, capacity)
         return _placement(rows, bin_of, sequence_ids)
@@ -134,12 +135,14 @@ def pack(pieces: DataFrame, capacity: int = 2048, id_column: str = "doc_id") ->
     stored = scratch_table(numbered)
     items = stored.select(row, F.xxhash64(id_column, "length"), F.col("length").cast("long"))
     items = items.toDF("row", "rank", "length")
-    n_pieces, n_fitting = items.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    n_pieces, n_fitting = items.agg(F.count("*"), F.count_if(fits)).first()
     if n_fitting < n_pieces:
         raise InputError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
 
     placed = _search_across_shards(materialize(_pack_shards(items, n_pieces, capacity)), capacity)
-    return stored.join(placed.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row)
+    places = placed.select(F.col("row").alias(row), "sequence_id", "offset")
+    return stored.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -149,9 +152,10 @@ def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFram
     """
     part = F.struct("offset", F.col(id_column).alias("id"), "token_ids")
     grouped = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    token_ids = F.aggregate("parts.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return grouped.select(
         "sequence_id",
-        F.aggregate("parts.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("token_ids"),
+        token_ids.alias("token_ids"),
         F.col("parts.id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )

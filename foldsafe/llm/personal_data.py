@@ -38,7 +38,7 @@ _CARD = r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 
 EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"
 # Identifiers made of digits, in the order in which they are tried. A card number need not have a
-# right check digit, as a mistyped one is still personal, but it may not be the start of a hex string.
+# right check digit, as a mistyped one is still personal, but it may not open a hex string.
 NUMBERS = {
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": rf"(?<!\d\.)(?:{_CARD})(?!\p{{XDigit}})",
@@ -78,10 +78,10 @@ def name_words(text: Column) -> Column:
     genders = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 
     def words_of(person: Column) -> Column:
-        words = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_WORD), 0)
-        told = F.coalesce(
-            *[F.when(person.rlike("^" + _any_title(TITLES[gender])), gender) for gender in (FEMALE, MALE)]
-        )
+        untitled = F.regexp_replace(person, f"^(?:{_TITLE})+", "")
+        words = F.regexp_extract_all(untitled, F.lit(_WORD), 0)
+        told = F.when(person.rlike("^" + _any_title(TITLES[FEMALE])), FEMALE)
+        told = told.when(person.rlike("^" + _any_title(TITLES[MALE])), MALE)
 
         def with_role(word: Column, place: Column) -> Column:
             known = recode(F.substring_index(word, "-", 1), genders)
@@ -101,7 +101,8 @@ def mention_pattern(words: Column) -> Column:
     """
     spellings = F.array_union(words, F.transform(words, lambda word: F.upper(word)))
     # Descending order tries a double name before its first half.
-    names = F.concat(F.lit(f"|{_START}(?:"), F.array_join(F.sort_array(spellings, False), "|"), F.lit(f"){_END}"))
+    choices = F.array_join(F.sort_array(spellings, asc=False), "|")
+    names = F.concat(F.lit(f"|{_START}(?:"), choices, F.lit(f"){_END}"))
     return F.concat(F.lit(f"{_ADDRESS}|{_NUMBER}"), F.when(F.size(words) > 0, names).otherwise(""))
 
 

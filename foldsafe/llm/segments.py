@@ -1,4 +1,4 @@
-"""Cutting a batch of texts into words, so that work on a word is done once however often it occurs."""
+"""Cutting a batch of texts into words, so that each distinct word is worked on only once."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass

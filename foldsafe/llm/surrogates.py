@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsafe.errors import InputError
-from foldsafe.functions.literals import constant, constant_map
+from foldsafe.functions.literals import constant_map
 from foldsafe.llm import personal_data
 from foldsafe.llm.batches import spare_name
 from foldsafe.llm.personal_data import COUNTRY_CODE, FEMALE, GIVEN_NAMES, MALE, SURNAME
@@ -70,12 +70,12 @@ def _draw(digest: Column, turn: Column | int, n_choices: Column | int) -> Column
     return F.pmod(F.xxhash64(digest, F.lit(turn)), F.lit(n_choices)).cast("int")
 
 
-def _pick(choices: Column, digest: Column, turn: int) -> Column:
+def _pick(choices: Column, digest: Column, turn: Column | int) -> Column:
     return F.get(choices, _draw(digest, turn, F.size(choices)))
 
 
 def _pool(pools: dict, *key: Column) -> Column:
-    named = {name if isinstance(name, str) else " ".join(name): pool for name, pool in pools.items()}
+    named = {of if isinstance(of, str) else " ".join(of): pool for of, pool in pools.items()}
     return F.try_element_at(constant_map(named, "string", "array<string>"), F.concat_ws(" ", *key))
 
 
@@ -86,7 +86,7 @@ def _characters(text: Column) -> Column:
 def _same_shape(value: Column, digest: Column) -> Column:
     def replaced(character: Column, place: Column) -> Column:
         options = [
-            F.when(character.rlike(members), _pick(constant(list(alphabet), "array<string>"), digest, place))
+            F.when(character.rlike(members), _pick(_characters(F.lit(alphabet)), digest, place))
             for members, alphabet in ALPHABETS.items()
         ]
         return F.coalesce(*options, character)
@@ -133,10 +133,11 @@ def _with_candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     )
     octets = [1 + _draw(digest, -1, 223), *(_draw(digest, turn, 256) for turn in (-2, -3, -4))]
     address = F.concat(F.concat_ws(".", *octets), _same_shape(padding, digest))
+    digits = _same_shape(F.concat(value, padding), digest)
     # A card's first digit tells its network and stays.
-    card = F.concat(F.left(value, F.lit(1)), _same_shape(F.concat(F.substr(value, F.lit(3)), padding), digest))
+    card = F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(3)))
     # Neither area codes nor national ids start with 0 or 1.
-    number = F.concat((2 + _draw(digest, -1, 7)).cast("string"), _same_shape(F.concat(F.substr(value, F.lit(2)), padding), digest))
+    number = F.concat((2 + _draw(digest, -1, 7)).cast("string"), F.substr(digits, F.lit(2)))
     surrogate = (
         F.when(kind == "name", _name(value, F.col("role"), digest, attempt))
         .when(kind == "email", email)
@@ -144,7 +145,10 @@ def _with_candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "card", _with_check_digit(card))
         .otherwise(number)
     )
-    digests = {"digest": _digest(key, kind, value, F.lit(attempt)), "domain_digest": _digest(key, domain)}
+    digests = {
+        "digest": _digest(key, kind, value, F.lit(attempt)),
+        "domain_digest": _digest(key, domain),
+    }
     return entities.withColumns(digests).withColumn("surrogate", surrogate).drop(*digests)
 
 
@@ -194,7 +198,8 @@ def _as_written(surrogate: Column, mention: Column, kind: Column) -> Column:
 
 
 def _interleaved(gaps: Column, fillers: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler)), "")
+    parts = F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler))
+    return F.array_join(parts, "")
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -206,9 +211,10 @@ def _mentions(texts: DataFrame) -> DataFrame:
     listed = texts.select("row", F.posexplode_outer(found)).select("row", "pos", "col.*")
     mention = F.col("mention")
     end = F.sum(F.col("gap") + F.length(mention)).over(Window.partitionBy("row").orderBy("pos"))
-    placed = listed.where(mention.isNotNull()).withColumns({"end": end, "kind": personal_data.kind_of(mention)})
+    placed = listed.withColumns({"end": end, "kind": personal_data.kind_of(mention)})
+    start = (F.col("end") - F.length(mention)).alias("start")
     value = personal_data.identity_of(mention, F.col("kind")).alias("value")
-    return placed.select("row", (F.col("end") - F.length(mention)).alias("start"), "end", mention, "kind", value)
+    return placed.where(mention.isNotNull()).select("row", start, "end", mention, "kind", value)
 
 
 def _replacements(texts: DataFrame, key: str) -> DataFrame:
@@ -217,7 +223,8 @@ def _replacements(texts: DataFrame, key: str) -> DataFrame:
     names = texts.select(F.inline("names")).select(F.lit("name"), F.lower("word"), "role")
     seen = mentions.select("kind", "value", F.lit(SURNAME).alias("role")).union(names)
     # A word that is a given name anywhere is one everywhere: both genders sort before `SURNAME`.
-    entities = seen.groupBy("kind", "value").agg(F.min("role").alias("role"), F.count("*").alias("n"))
+    role = F.min("role").alias("role")
+    entities = seen.groupBy("kind", "value").agg(role, F.count("*").alias("n"))
     surrogates = assign_surrogates(entities, key)
 
     matched = lookup(mentions, surrogates, ["kind", "value"], "n", "row", surrogates.count())

@@ -40,9 +40,10 @@ def _lowest_reachable(tile: Tile, links: np.ndarray) -> np.ndarray:
     """Return for each row the first row that the tile's links connect it with."""
     n_rows = tile.rows.num_rows
     roots = np.arange(n_rows, dtype=np.int32)
+    views = (tile.left, tile.right, links), (tile.right, tile.left, links.T)
     while True:
         hooked = roots.copy()
-        for side, other, matrix in ((tile.left, tile.right, links), (tile.right, tile.left, links.T)):
+        for side, other, matrix in views:
             np.minimum.at(hooked, roots[side], np.where(matrix, roots[other], n_rows).min(axis=1))
         if np.array_equal(hooked, roots):
             return roots
@@ -79,7 +80,9 @@ def link_in_tiles(
     with only `cell` and `load`: the share of a block that the member fills. `n_links` counts the
     partners' copies, and the edges to `parent` connect the same nodes as the links do.
     """
-    sizes = loads.groupBy("cell").agg(F.ceil(F.sum("load")).alias("n_blocks"), F.count("*").alias("n"))
+    sizes = loads.groupBy("cell").agg(
+        F.ceil(F.sum("load")).alias("n_blocks"), F.count("*").alias("n")
+    )
     crowded = materialize(sizes.where(F.col("n_blocks") > 1))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     dealt = lookup(members, crowded, ["cell"], "n", "node", crowded.count()).select(

@@ -180,6 +180,6 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text"
 ) -> DataFrame:
-    """Keep the rows that `score_toxicity` scores below `threshold`, with their columns as they are."""
+    """Keep the rows that `score_toxicity` scores below `threshold`, and add no column."""
     restored = restored_text(docs.sparkSession, model.characters, text)
     return docs.where(text_function(model.scorer.score, "double")(restored) < threshold)
