@@ -21,12 +21,14 @@ from foldsafe.llm.segments import Segments, letter_words
 # A word's stems are its beginnings of these lengths; a trailing space makes one a whole word.
 STEM_LENGTHS = range(3, 12)
 MAX_STEMS = 2000
-# A stem is considered if this many toxic texts hold it, and at this many times the rate of clean.
+# A stem is considered if this many toxic texts hold it, this many times as densely as clean ones.
 MIN_TOXIC_TEXTS = 2
-MIN_RATE_RATIO = 5.0
-# Densities are per hundred words, and a text counts as this much longer, which tempers short ones.
-EXTRA_WORDS = 100
-SPARSITY = 0.5
+MIN_DENSITY_RATIO = 4.0
+# One use of a stem counts 1 in an empty text, and ever less once a text outgrows this many words.
+# The power is below 1, so that a toxic passage still shows in a long text.
+SHORT_TEXT_WORDS = 100
+DILUTION_POWER = 0.75
+L1_PENALTY, L2_PENALTY = 0.02, 0.005
 STEPS = 500
 
 
@@ -58,7 +60,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _density_unit(words: Segments) -> np.ndarray:
-    return 100 / (np.diff(words.bounds) + EXTRA_WORDS)
+    return (1 + np.diff(words.bounds) / SHORT_TEXT_WORDS) ** -DILUTION_POWER
 
 
 def _stems(words: Segments, length: int) -> tuple[pa.Array, np.ndarray]:
@@ -78,38 +80,38 @@ def _stem_positions(words: Segments, known: list[str]) -> np.ndarray:
     return positions
 
 
+def _densities(words: Segments, stem_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return stem, text and density wherever it is not zero, given each word's stem or else -1."""
+    n_texts = len(words.bounds) - 1
+    uses = stem_of.astype(np.int64)[words.codes] * n_texts + ragged.owners(words.bounds)
+    cells, counts = np.unique(uses[uses >= 0], return_counts=True)
+    stem, text = np.divmod(cells, n_texts)
+    return stem, text, counts * _density_unit(words)[text]
+
+
 def _telling_stems(words: Segments, is_toxic: np.ndarray) -> dict[str, float]:
-    """Return the stems that lean most towards toxic texts, with the log of their rate ratio."""
-    text_of, candidates = ragged.owners(words.bounds), []
-    odds = is_toxic.sum() / (~is_toxic).sum()
+    """Return the stems that lean most towards toxic texts, with the log of their density ratio."""
+    odds, candidates = is_toxic.sum() / (~is_toxic).sum(), {}
     for length in STEM_LENGTHS:
         stems, having = _stems(words, length)
         stems = stems.dictionary_encode()
         stem_of = np.full(len(words.distinct), -1)
         stem_of[having] = stems.indices.to_numpy()
-        uses = np.sort(stem_of[words.codes] * len(is_toxic) + text_of)
-        stem, text = np.divmod(uses[(uses >= 0) & (np.diff(uses, prepend=-1) > 0)], len(is_toxic))
-        toxic = np.bincount(stem, is_toxic[text])
-        ratio = toxic / ((np.bincount(stem) - toxic) * odds + min(odds, 0.25))
-        for at in np.flatnonzero((toxic >= MIN_TOXIC_TEXTS) & (ratio >= MIN_RATE_RATIO)):
-            lean = np.log(ratio[at])
-            candidates.append((-toxic[at] * lean, stems.dictionary[at].as_py(), lean))
-    return {stem: lean for _, stem, lean in sorted(candidates)[:MAX_STEMS]}
-
-
-def _densities(words: Segments, stems: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the text, the stem and the value of each density that is not zero."""
-    text_of, uses = ragged.owners(words.bounds), []
-    for row in _stem_positions(words, stems):
-        stem = row[words.codes]
-        uses.append(text_of[stem >= 0] * len(stems) + stem[stem >= 0])
-    cells, counts = np.unique(np.concatenate(uses), return_counts=True)
-    text, stem = np.divmod(cells, len(stems))
-    return text, stem, counts * _density_unit(words)[text]
+        stem, text, density = _densities(words, stem_of)
+        in_toxic, evidence = is_toxic[text], density.clip(max=1)
+        toxic, clean = (np.bincount(stem, evidence * side) for side in (in_toxic, ~in_toxic))
+        ratio = toxic / (clean + 1) / odds
+        is_telling = (np.bincount(stem, in_toxic) >= MIN_TOXIC_TEXTS) & (ratio >= MIN_DENSITY_RATIO)
+        for at in np.flatnonzero(is_telling):
+            name, lean = stems.dictionary[at].as_py(), np.log(ratio[at])
+            # Of stems with the very same uses the longest stays, as it fits the fewest other words.
+            uses = name[: STEM_LENGTHS[0]], toxic[at], clean[at]
+            candidates[uses] = -toxic[at] * lean, name, lean
+    return {name: lean for _, name, lean in sorted(candidates.values())[:MAX_STEMS]}
 
 
 def _fit_scorer(words: Segments, sample: Sample) -> StemScorer:
-    """Fit weights that are not negative, by Adam with a projection, under an L1 penalty.
+    """Fit weights that are not negative, by Adam with a projection, under an elastic net.
 
     The penalty is lighter for stems that lean further, so of two stems that explain the same texts
     the purer one wins. The sample is balanced; the bias is moved back to the examples' true odds.
@@ -122,20 +124,22 @@ def _fit_scorer(words: Segments, sample: Sample) -> StemScorer:
         return StemScorer([], np.zeros(0), np.log(true_odds))
 
     stems, lean = list(leans), np.array(list(leans.values()))
-    text, stem, density = _densities(words, stems)
-    emphasis = np.where(is_toxic, 1.0, is_toxic.sum() / (~is_toxic).sum() / true_odds)
-    penalty = SPARSITY * (lean.max() / lean) ** 2
-    values = np.append(np.zeros(len(stems)), np.log(true_odds))
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, STEPS + 1):
-        logits = values[-1] + np.bincount(text, values[stem] * density, len(is_toxic))
-        error = emphasis * (_sigmoid(logits) - is_toxic)
-        slope = np.append(np.bincount(stem, error[text] * density, len(stems)) + penalty, error.sum())
+    by_length = [_densities(words, stem_of) for stem_of in _stem_positions(words, stems)]
+    stem, text, density = map(np.concatenate, zip(*by_length, strict=True))
+    odds, doubt = is_toxic.sum() / (~is_toxic).sum(), (lean.max() / lean) ** 2
+    values = np.append(np.zeros(len(stems)), np.log(odds))
+    weights, drift, spread = values[:-1], np.zeros_like(values), np.zeros_like(values)
+    for step in range(STEPS):
+        logits = values[-1] + np.bincount(text, weights[stem] * density, len(is_toxic))
+        error = _sigmoid(logits) - is_toxic
+        pull = np.bincount(stem, error[text] * density, len(stems))
+        slope = np.append(pull + doubt * (L1_PENALTY + L2_PENALTY * weights), error.sum())
         drift, spread = 0.9 * drift + 0.1 * slope, 0.9 * spread + 0.1 * slope**2
         values -= 0.3 * (1 - step / STEPS) * drift / (np.sqrt(spread) + 1e-9)
-        values[:-1] = values[:-1].clip(0)
-    used = np.flatnonzero(values[:-1])
-    return StemScorer([stems[at] for at in used], values[used], values[-1])
+        weights.clip(0, out=weights)
+    used = np.flatnonzero(weights)
+    bias = values[-1] + np.log(true_odds / odds)
+    return StemScorer([stems[at] for at in used], weights[used], bias)
 
 
 def fit_toxicity_model(
