@@ -34,6 +34,7 @@ PUNCTUATION = ".,:;!?()'\"-"
 # What the channel charges, in nats, for taking a character as a disguise or as padding.
 DISGUISE_COST = 2.5
 SEPARATOR_COST = 1.0
+JOINING_COST = 6.0
 STRETCH_COST = 0.5
 DOUBLING_COST = 8.0
 # What it charges for taking a character that is no letter at face value.
@@ -175,7 +176,7 @@ def _lattice(points: np.ndarray, bounds: np.ndarray) -> _Arcs:
     may_repeat = is_letter | is_inner
     costs[:, 1] = np.select(
         [is_separator & is_between, may_repeat & is_stretched, may_repeat & repeats],
-        [SEPARATOR_COST, STRETCH_COST, DOUBLING_COST],
+        [np.where(is_usual, JOINING_COST, SEPARATOR_COST), STRETCH_COST, DOUBLING_COST],
         np.inf,
     )
     emitted = np.array([_emissions(character) for character in characters])
