@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from foldsafe.errors import FoldsafeError
 from foldsafe.jobs import JOBS, Job
-from foldsafe.models.recipes import FULL, Effort
+from foldsafe.models.recipes import FULL, QUICK, Effort
 from foldsafe.plans.release.stages import STAGES
 from foldsafe.session import start_session
 from foldsafe.sources.tables import first_input_folder
@@ -59,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _effort(arguments: argparse.Namespace, quick: Effort) -> Effort:
-    preset = quick if arguments.quick else FULL
+def _effort(arguments: argparse.Namespace) -> Effort:
+    preset = QUICK if arguments.quick else FULL
     seeds = tuple(arguments.seeds or preset.seeds)
     return replace(preset, seeds=seeds, max_trees=arguments.max_trees or preset.max_trees)
 
@@ -70,7 +70,7 @@ def _job_options(arguments: argparse.Namespace) -> dict:
     if "output_dir" in accepted:
         options["output_dir"] = arguments.output
     if "effort" in accepted:
-        options["effort"] = _effort(arguments, accepted["effort"].default)
+        options["effort"] = _effort(arguments)
     if "seeds" in accepted and arguments.seeds:
         options["seeds"] = arguments.seeds
     if "report_only" in arguments:

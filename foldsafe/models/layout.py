@@ -1,10 +1,9 @@
-"""What the positions of a `features` array mean, and the forms in which models take it."""
+"""What the positions of a `features` array mean."""
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import starmap
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from foldsafe.functions.literals import constant
 class Layout:
     """The array holds the `numbers`, then one code per entry of `categories`.
 
-    Code n stands for a column's n-th listed value and 0 for any other. Trees split on the codes
+    Code n stands for a column's n-th listed value and 0 for an unseen one. Trees split on the codes
     themselves, which costs a fraction of splitting on an indicator per value.
     """
 
@@ -40,28 +39,13 @@ class Layout:
             {name: own for name, own in self.categories.items() if name not in features},
         )
 
-    def _coded(self) -> dict[int, int]:
-        """Map the position of each code to the number of values listed for it."""
-        return dict(enumerate(map(len, self.categories.values()), len(self.numbers)))
-
     def indicators(self) -> Column:
         """Return the array with each code spread into a 0 or 1 per listed value."""
-        features, coded = F.col("features"), self._coded()
-        tables = [np.eye(size + 1, size, k=-1).tolist() for size in coded.values()]
-        flags = [
-            constant(table, "array<array<float>>")[features[at].cast("int")]
-            for at, table in zip(coded, tables, strict=True)
-        ]
-        return F.concat(F.slice(features, 1, len(self.numbers)), *flags)
+        features = F.col("features")
+
+        def flags(at: int, values: Sequence[str]) -> Column:
+            codes = constant(list(range(1, len(values) + 1)), "array<float>")
+            return F.transform(codes, lambda code: (features[at] == code).cast("float"))
 
-    def vector(self, with_indicators: bool = False) -> Column:
-        """Return the features as a Spark ML vector that declares its codes as categories."""
-        if with_indicators:
-            return array_to_vector(self.indicators()).alias("vector")
-        attributes = {
-            "numeric": [{"idx": at} for at in range(len(self.numbers))],
-            "nominal": [{"idx": at, "num_vals": size + 1} for at, size in self._coded().items()],
-        }
-        declared = {kind: entries for kind, entries in attributes.items() if entries}
-        metadata = {"ml_attr": {"attrs": declared, "num_attrs": len(self.names)}}
-        return array_to_vector(F.col("features")).alias("vector", metadata=metadata)
+        coded = enumerate(self.categories.values(), len(self.numbers))
+        return F.concat(F.slice(features, 1, len(self.numbers)), *starmap(flags, coded))

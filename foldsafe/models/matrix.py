@@ -1,14 +1,14 @@
 """The stored model input of all splits."""
 
-import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsafe.errors import InputError
 from foldsafe.models.layout import Layout
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
 from foldsafe.settings import ID, LABEL
@@ -16,11 +16,10 @@ from foldsafe.sources.scratch import scratch_table
 
 ROW_KEY = ["dataset", ID]
 
-# Below this many rows per task, starting tasks costs a fit more than the rows do.
-MIN_ROWS_PER_TASK = 50_000
 
-# Tells Spark ML that there are two classes, even if the fitting rows show only one.
-_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+def feature_rows(features: pa.Array) -> np.ndarray:
+    """Return a batch of `features` arrays as one array by row and position."""
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
 
 @dataclass(frozen=True)
@@ -30,23 +29,26 @@ class Matrix:
     rows: DataFrame
     layouts: Mapping[int, Layout]
     n_fitting: Mapping[int, int]
+    n_held_out: Mapping[int, int]
     target: str
 
     @classmethod
     def store(
         cls, rows: DataFrame, layouts: Mapping[int, Layout] | Layout, target: str = LABEL
     ) -> "Matrix":
-        """Write the columns that models need to the shared folder; a `weight` is kept if present.
+        """Write the columns that models need to the shared folder; `weight` is 1 if absent.
 
         The array's layout is given per split, or once for all.
         """
-        weight = [F.col("weight").cast("float")] if "weight" in rows.columns else []
-        kept = rows.select(*ROW_KEY, IS_FIT, target, *weight, "features", SPLIT)
+        weight = (F.col("weight") if "weight" in rows.columns else F.lit(1)).cast("float")
+        kept = rows.select(*ROW_KEY, IS_FIT, target, weight.alias("weight"), "features", SPLIT)
         stored = scratch_table(kept, SPLIT)
-        n_fitting = dict(stored.where(IS_FIT).groupBy(SPLIT).count().collect())
+        sizes = stored.groupBy(SPLIT, IS_FIT).count().collect()
+        n_fitting = {split: n for split, is_fit, n in sizes if is_fit}
+        n_held_out = {split: n for split, is_fit, n in sizes if not is_fit}
         if isinstance(layouts, Layout):
             layouts = dict.fromkeys(n_fitting, layouts)
-        return cls(stored, layouts, n_fitting, target)
+        return cls(stored, layouts, n_fitting, n_held_out, target)
 
     def without(self, features: Collection[str]) -> "Matrix":
         """Leave some features out as the rows are read."""
@@ -74,23 +76,3 @@ class Matrix:
     def held_out(self, split: int) -> DataFrame:
         """Return the rows of one split that its models do not learn from."""
         return self.of_split(split).where(~F.col(IS_FIT))
-
-    def fitting(self, split: int) -> DataFrame:
-        """Return one split's fitting rows with their target as `label`.
-
-        Spark ML samples by partition and position, so both are made to follow from the ids. The
-        same rows and seed then give the same model, also after a lost executor.
-        """
-        if split not in self.n_fitting:
-            raise InputError(f"Split {split} has no rows to learn from")
-        most = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(math.ceil(self.n_fitting[split] / MIN_ROWS_PER_TASK), most)
-        ordered = (
-            self.of_split(split)
-            .where(IS_FIT)
-            .repartition(n_tasks, *ROW_KEY)
-            .sortWithinPartitions(*ROW_KEY)
-        )
-        metadata = _BINARY if self.target == LABEL else {}
-        label = F.col(self.target).cast("double").alias("label", metadata=metadata)
-        return ordered.select("*", label).drop(*ROW_KEY, IS_FIT, SPLIT, self.target)

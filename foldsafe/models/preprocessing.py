@@ -13,7 +13,7 @@ from foldsafe.models.matrix import Matrix
 from foldsafe.operators.encoding import (
     Scale,
     category_codes,
-    fit_common_categories,
+    fit_categories,
     fit_scales,
     standardized,
     standardized_array,
@@ -22,6 +22,7 @@ from foldsafe.operators.gates import require_same_features
 from foldsafe.operators.group_features import GroupFeatures
 from foldsafe.operators.imputation import AGE_RIDGE_PREDICTORS
 from foldsafe.operators.linear import LinearModel, fit_bayesian_ridge, predict_linear
+from foldsafe.operators.outcome_rates import OutcomeRates, rate_features
 from foldsafe.operators.propensity import Propensity
 from foldsafe.operators.splits import HELD_OUT_AT, IS_FIT, PACK, SPLIT, Packed
 from foldsafe.operators.symbolic import search_formulas
@@ -32,11 +33,8 @@ from foldsafe.sources.workspace import Workspace
 
 FORMULA_INPUTS = ("age", "family_size", "unit_fare")
 
-# Surnames and groups are as many as the passengers, and a model's size must not grow with the
-# data. A value gets a code of its own from this share of the fitting rows up, and all others share
-# one. A column's codes must fit the 32 bins of a tree.
-MIN_CATEGORY_SHARE = 0.005
-MAX_CATEGORIES = 31
+# Surnames and groups are about as many as the passengers, so they get no codes.
+KEYED = ("surname", "group_id")
 
 _NULLABLE = ("age", "unit_fare")
 _PLACEMENT = ("dataset", "fold", SPLIT, IS_FIT, PACK, HELD_OUT_AT)
@@ -61,11 +59,13 @@ class FeatureSet:
 
 
 ENGINEERED = FeatureSet(
-    numeric=("age", "sibsp", "parch", "family_size", "title_code", "survival_prior"),
+    numeric=(
+        *("age", "sibsp", "parch", "family_size", "title_code", "survival_prior"),
+        *rate_features(KEYED),
+    ),
     categorical=(
-        *("sex", "embarked", "surname", "family_category", "ticket_prefix", "age_band"),
-        *("sex_pclass", "title_sex", "group_id"),
-        *("has_cabin", "is_alone", "is_mother", "is_protected"),
+        *("sex", "embarked", "family_category", "ticket_prefix", "age_band"),
+        *("sex_pclass", "title_sex", "has_cabin", "is_alone", "is_mother", "is_protected"),
     ),
 )
 GROUPED = FeatureSet(
@@ -84,10 +84,11 @@ CABIN_FEATURES = ("has_cabin", "deck", "deck_code", "deck_group")
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """What each split has learned: group features, an age model, scales, categories, formulas."""
+    """What each split has learned: rates, group features, ages, scales, categories, formulas."""
 
     features: FeatureSet
     input_columns: list[str]
+    rates: OutcomeRates
     groups: GroupFeatures | None = None
     age_models: dict[int, LinearModel] = field(default_factory=dict)
     scales: dict[int, dict[str, Scale]] = field(default_factory=dict)
@@ -104,15 +105,18 @@ class Preprocessor:
         """
         input_columns = [name for name in packed.rows.columns if name not in _PLACEMENT]
         packed = packed.with_rows(scratch_table(in_enough_tasks(packed.rows, ID)))
-        groups, rows = None, packed.unpack()
+        rates, tallied = OutcomeRates.fit_join(packed, KEYED)
         if features.grouped:
-            groups, rows = GroupFeatures.fit_transform(packed)
-        learned = cls(features.among(rows.columns), input_columns, groups)
+            groups, rows = GroupFeatures.fit_transform(packed, tallied.rows)
+        else:
+            groups, rows = None, packed.with_rows(scratch_table(tallied.rows)).unpack()
+        rows = rates.with_features(rows)
+        learned = cls(features.among(rows.columns), input_columns, rates, groups)
         categorical = learned.features.categorical
         with_numbers, categories, weighed = together(
             rows.sparkSession,
             lambda: learned._fit_numbers(rows, seeds),
-            lambda: fit_common_categories(rows, categorical, MIN_CATEGORY_SHARE),
+            lambda: fit_categories(rows, categorical),
             lambda: Propensity.fit(rows).transform(rows) if weighted else rows,
         )
         fitted = replace(with_numbers, categories=categories)
@@ -134,7 +138,7 @@ class Preprocessor:
         """Store the model input of new rows, which must have the columns that were fitted on."""
         require_same_features(self.input_columns, [c for c in rows.columns if c not in _PLACEMENT])
         grouped = self.groups.transform(rows) if self.groups else rows
-        return Matrix.store(self._encoded(grouped), self.layouts)
+        return Matrix.store(self._encoded(self.rates.transform(grouped)), self.layouts)
 
     @property
     def layouts(self) -> dict[int, Layout]:
@@ -142,7 +146,7 @@ class Preprocessor:
         return {
             split: Layout(
                 [*self.features.numeric, *map(as_text, self.formulas.get(split, []))],
-                {name: own[name][:MAX_CATEGORIES] for name in self.features.categorical},
+                {name: own[name] for name in self.features.categorical},
             )
             for split, own in self.categories.items()
         }
@@ -176,6 +180,7 @@ class Preprocessor:
 
     def save(self, split: int, workspace: Workspace) -> None:
         """Write what one split has learned into a workspace of its own."""
+        self.rates.save(split, workspace, "rates")
         if self.groups:
             self.groups.of_split(split).save(workspace, "groups")
         age_model = self.age_models.get(split)
@@ -198,6 +203,7 @@ class Preprocessor:
         loaded = cls(
             features,
             state["input_columns"],
+            OutcomeRates.load(split, workspace, "rates", KEYED),
             GroupFeatures.load(workspace, "groups") if features.grouped else None,
             {split: LinearModel(**state["age_model"])} if state["age_model"] else {},
             {split: {name: Scale(**scale) for name, scale in state["scales"].items()}},

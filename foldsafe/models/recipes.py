@@ -3,84 +3,99 @@
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassifier,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-
-from foldsafe.models.layout import Layout
 from foldsafe.settings import SEEDS
 
+MAX_TREES_PER_PASS = 16
+# A forest grows fewer trees at once if their open nodes, and so its histograms, would pass this.
+MAX_OPEN_NODES = 1 << 16
+
 
 @dataclass(frozen=True)
 class Boost:
-    """Gradient-boosted trees. `min_leaf_rows` restrains them, as Spark has no leaf penalty."""
+    """Gradient-boosted trees under the log loss, with Newton steps and an L2 `leaf_penalty`.
+
+    Rounds that finish in one pass start from the same gradients. `step_per_pass` is about how much
+    learning rate they may spend together; 0 gives every round a pass of its own.
+    """
 
     n_trees: int = 500
     max_depth: int = 4
     learning_rate: float = 0.05
     row_share: float = 0.7
     feature_share: float = 1.0
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
     min_gain: float = 0.0
-    max_bins: int = 32
-
-    def estimator(self, seed: int, layout: Layout) -> Estimator:
-        """Return the Spark ML estimator for these settings."""
-        return GBTClassifier(
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(math.ceil(self.feature_share * len(layout.names))),
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.min_gain,
-            maxBins=self.max_bins,
-            seed=seed,
-        )
+    leaf_penalty: float = 50.0
+    step_per_pass: float = 0.4
+
+    @property
+    def tree_weight(self) -> float:
+        """What each tree's leaves are multiplied by."""
+        return self.learning_rate
+
+    @property
+    def draw_chances(self) -> list[float]:
+        """The chances that a tree draws a row never, once, and so on."""
+        return [1 - self.row_share, self.row_share]
+
+    def columns_per_node(self, n_columns: int) -> int:
+        """Return among how many random columns a node chooses its split."""
+        return math.ceil(self.feature_share * n_columns)
+
+    def trees_per_pass(self, n_rows: int) -> int:
+        """Return how many trees are planted, and finished, in each pass."""
+        return min(max(math.ceil(self.step_per_pass / self.learning_rate), 1), MAX_TREES_PER_PASS)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest."""
+    """A random forest. Without a `feature_share`, a node sees the square root of the columns."""
 
     n_trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 1
+    feature_share: float | None = None
+    min_gain: float = 0.0
+    leaf_penalty: float = 0.0
+
+    @property
+    def tree_weight(self) -> float:
+        """What each tree's leaves are multiplied by."""
+        return 1 / self.n_trees
 
-    def estimator(self, seed: int, layout: Layout) -> Estimator:
-        """Return the Spark ML estimator for these settings."""
-        return RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy=str(math.ceil(math.sqrt(len(layout.names)))),
-            minInstancesPerNode=self.min_leaf_rows,
-            cacheNodeIds=True,
-            seed=seed,
-        )
+    @property
+    def draw_chances(self) -> list[float]:
+        """The Poisson chances that a bootstrap draws a row never, once, and so on."""
+        return [math.exp(-1) / math.factorial(times) for times in range(8)]
+
+    def columns_per_node(self, n_columns: int) -> int:
+        """Return among how many random columns a node chooses its split."""
+        share = self.feature_share
+        return math.ceil(share * n_columns if share else math.sqrt(n_columns))
+
+    def trees_per_pass(self, n_rows: int) -> int:
+        """Return how many trees are planted, and finished, in each pass."""
+        widest = max(min(2**self.max_depth, n_rows // self.min_leaf_rows) // 2, 1)
+        return min(max(MAX_OPEN_NODES // widest, 1), MAX_TREES_PER_PASS)
 
 
 @dataclass(frozen=True)
 class Network:
-    """A perceptron with one hidden layer. Stopping early stands in for a weight penalty."""
+    """A perceptron with one hidden layer. It stops after `patience` epochs without progress."""
 
     hidden_units: int = 32
-    max_iterations: int = 50
-
-    def estimator(self, seed: int, layout: Layout) -> Estimator:
-        """Return the Spark ML estimator for these settings."""
-        layers = [len(layout.indicator_names), self.hidden_units, 2]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=self.max_iterations, seed=seed)
+    max_epochs: int = 500
+    patience: int = 10
+    weight_penalty: float = 0.1
+    learning_rate: float = 0.003
 
 
 Recipe = Boost | Forest | Network
 
 BASE_MODELS: dict[str, Recipe] = {
     "boost_a": Boost(),
-    "boost_b": Boost(feature_share=0.7, min_leaf_rows=10),
-    "boost_c": Boost(feature_share=0.7, max_bins=64),
+    "boost_b": Boost(feature_share=0.7, min_leaf_rows=4),
+    "boost_c": Boost(feature_share=0.7, min_leaf_rows=20),
     "forest": Forest(),
     "neural": Network(),
 }
@@ -107,9 +122,6 @@ class Effort:
         return {name: self.sized(recipe) for name, recipe in recipes.items()}
 
 
-# Spark runs one job per tree level, so the full effort takes hours however few the rows are.
-# The quick one goes through every step in a minute or two.
+# Every job's default, and a rehearsal that goes through all the steps with small models.
 FULL = Effort()
 QUICK = Effort(seeds=SEEDS[:2], cv_repeats=1, ensemble_repeats=2, n_trials=2, max_trees=20)
-# Every tuning trial fits fifteen models, so a quick search allows each still fewer trees.
-QUICK_SEARCH = replace(QUICK, max_trees=5)

@@ -1,26 +1,29 @@
 """Fitting many classifiers on many splits, and scoring the rows that each held out."""
 
 import zlib
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Model
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsafe.errors import GateError
+from foldsafe.errors import GateError, InputError
 from foldsafe.functions.scores import is_probability
-from foldsafe.models.layout import Layout
-from foldsafe.models.matrix import ROW_KEY, Matrix
+from foldsafe.models.blocks import Fit, shipped
+from foldsafe.models.ensembles import grow_ensembles
+from foldsafe.models.matrix import ROW_KEY, Matrix, feature_rows
+from foldsafe.models.network import NetworkModel, train_networks
 from foldsafe.models.recipes import Network, Recipe
-from foldsafe.operators.splits import IS_FIT, SPLIT
+from foldsafe.models.trees import TreeModel
+from foldsafe.operators.splits import SPLIT
 from foldsafe.session import concurrently
 from foldsafe.settings import LABEL
 from foldsafe.sources.scratch import materialize
 
+Model = TreeModel | NetworkModel
+
 
 @dataclass(frozen=True)
 class Training:
@@ -30,28 +33,16 @@ class Training:
     models: dict[int, dict[str, Model]]
 
 
-def fit(recipe: Recipe, fitting: DataFrame, layout: Layout, seed: int) -> Model:
-    """Fit one classifier on `Matrix.fitting` rows, with their weights if it can take any."""
-    estimator = recipe.estimator(seed, layout).setFeaturesCol("vector")
-    if "weight" in fitting.columns and estimator.hasParam("weightCol"):
-        estimator.setWeightCol("weight")
-    return estimator.fit(fitting.select("*", layout.vector(isinstance(recipe, Network))))
-
-
-def with_score(rows: DataFrame, model: Model, layout: Layout) -> DataFrame:
+def with_score(rows: DataFrame, model: Model) -> DataFrame:
     """Replace the `features` array by the model's probability of survival, `score`."""
-    vector = layout.vector(isinstance(model, MultilayerPerceptronClassificationModel))
-    kept = [name for name in rows.columns if name != "features"]
-    scored = model.transform(rows.select(*kept, vector))
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
+    load = shipped(rows.sparkSession, model)
 
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = load()
+        for features in batches:
+            yield pa.array(loaded.predict(feature_rows(features)))
 
-def named_scores(matrix: Matrix, split: int, name: str, model: Model) -> DataFrame:
-    """Score a split's held-out rows and store them, so that no later task carries the model."""
-    scored = with_score(matrix.held_out(split), model, matrix.layouts[split])
-    return materialize(
-        scored.select(SPLIT, *ROW_KEY, LABEL, F.lit(name).alias("model_name"), "score")
-    )
+    return rows.withColumn("score", F.arrow_udf(predict, "double")("features")).drop("features")
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -66,6 +57,15 @@ def require_scored(scores: DataFrame, n_expected: int) -> None:
         raise GateError(f"Expected {n_expected} finite probabilities but found {n_valid}")
 
 
+def seeded(recipes: Mapping[str, Recipe], seeds: Mapping[int, int]) -> dict[Fit, tuple[Recipe, int]]:
+    """Pair every recipe with every split. Names vary the seed, so that like models draw apart."""
+    return {
+        (split, name): (recipe, zlib.crc32(f"{name}:{seed}".encode()))
+        for split, seed in seeds.items()
+        for name, recipe in recipes.items()
+    }
+
+
 def train(
     matrix: Matrix,
     recipes: Mapping[str, Recipe],
@@ -74,24 +74,26 @@ def train(
 ) -> Training:
     """Fit every recipe on every split in `seeds`, and keep the models of the splits in `keep`.
 
-    Each fit is a distributed Spark ML job; several run at once to fill each other's pauses.
+    All tree models share one series of passes, with the rows' weights, and all networks another.
     Fails if a held-out row is left without a finite probability.
     """
-    spark = matrix.rows.sparkSession
-
-    def run(task: tuple[str, int]) -> tuple[DataFrame, Model | None]:
-        name, split = task
-        # The name varies the seed, so that similar models draw different rows.
-        seed = zlib.crc32(f"{name}:{seeds[split]}".encode()) >> 1
-        model = fit(recipes[name], matrix.fitting(split), matrix.layouts[split], seed)
-        return named_scores(matrix, split, name, model), model if split in keep else None
-
-    tasks = [(name, split) for split in seeds for name in recipes]
-    results = dict(zip(tasks, concurrently(spark, run, tasks), strict=True))
-    scores = stacked(scored for scored, _ in results.values())
-    held_out = matrix.rows.where(~F.col(IS_FIT) & F.col(SPLIT).isin(*seeds))
-    require_scored(scores, held_out.count() * len(recipes))
-    return Training(scores, {s: {name: results[name, s][1] for name in recipes} for s in keep})
+    if not seeds:
+        raise InputError("There are no rows to learn from")
+    by_method: dict = {}
+    for name, recipe in recipes.items():
+        method = train_networks if isinstance(recipe, Network) else grow_ensembles
+        by_method.setdefault(method, {})[name] = recipe
+    results = concurrently(
+        matrix.rows.sparkSession,
+        lambda method: method(matrix, seeded(by_method[method], seeds), keep),
+        by_method,
+    )
+    label = F.col("target").cast("long").alias(LABEL)
+    scores = stacked(scored for scored, _ in results)
+    scores = materialize(scores.select(SPLIT, *ROW_KEY, label, "model_name", "score"))
+    require_scored(scores, sum(matrix.n_held_out.get(split, 0) for split in seeds) * len(recipes))
+    models = {fit: model for _, kept in results for fit, model in kept.items()}
+    return Training(scores, {s: {name: models[s, name] for name in recipes} for s in keep})
 
 
 def score_columns(scores: DataFrame, keys: Iterable[str], models: Iterable[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from foldsafe.errors import InputError
 from foldsafe.functions.literals import constant
 from foldsafe.functions.passengers import UNKNOWN
 from foldsafe.operators.joins import lookup
@@ -14,6 +15,9 @@ from foldsafe.operators.ordering import number_rows
 from foldsafe.operators.quantiles import exact_medians
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
 from foldsafe.session import together
+from foldsafe.sources.scratch import materialize
+
+MAX_CATEGORIES = 4096
 
 
 @dataclass(frozen=True)
@@ -87,30 +91,30 @@ def standardized_array(scales: Mapping[int, Mapping[str, Scale]], columns: Seque
     )
 
 
-def _category(column: str) -> Column:
+def as_category(column: str) -> Column:
+    """Return a column's values as text, with nulls as one more value."""
     return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
 
 
 def _categories(columns: Sequence[str]) -> Column:
-    return F.array(*map(_category, columns)).cast("array<string>")
+    return F.array(*map(as_category, columns)).cast("array<string>")
 
 
-def fit_common_categories(
-    rows: DataFrame, columns: Sequence[str], min_share: float
-) -> dict[int, dict[str, list[str]]]:
-    """List per split and column the repeated values on at least `min_share` of the fitting rows.
+def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[int, dict[str, list[str]]]:
+    """List per split and column every value of the fitting rows, the commonest first.
 
-    The commonest come first. A column has at most 1 / `min_share` such values, however many
-    different ones it holds.
+    This is for columns with a few values. One with more than `MAX_CATEGORIES` is an error; it
+    belongs in `OutcomeRates` or `learn_positions`, whose vocabularies stay tables.
     """
-    fitting = rows.where(IS_FIT)
-    sizes = dict(fitting.groupBy(SPLIT).count().collect())
-    least = by_split({split: max(min_share * n, 2) for split, n in sizes.items()}, "double")
-    values = fitting.select(SPLIT, F.posexplode(_categories(columns)).alias("place", "value"))
-    common = values.groupBy(*values.columns).count().where(F.col("count") >= least).collect()
-    found: dict[int, dict[str, list[str]]] = {s: {name: [] for name in columns} for s in sizes}
-    for row in sorted(common, key=lambda row: (-row["count"], row.value)):
-        found[row[SPLIT]][columns[row.place]].append(row.value)
+    values = rows.where(IS_FIT).select(SPLIT, F.posexplode(_categories(columns)))
+    counted = materialize(values.groupBy(*values.columns).count())
+    found: dict[int, dict[str, list[str]]] = {}
+    for split, place, n_values in counted.groupBy(SPLIT, "pos").count().collect():
+        if n_values > MAX_CATEGORIES:
+            raise InputError(f"{columns[place]} has {n_values} values, too many for a category")
+        found[split] = {name: [] for name in columns}
+    for split, place, value, _ in sorted(counted.collect(), key=lambda row: (-row[3], row[2])):
+        found[split][columns[place]].append(value)
     return found
 
 
@@ -126,15 +130,18 @@ def category_codes(
     )
 
 
-def learn_positions(fitting: DataFrame, features: Sequence[str]) -> DataFrame:
+def learn_positions(
+    fitting: DataFrame, features: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Give every value of every feature, however rare, an indicator `position`.
 
-    Positions run from 0, feature by feature and then in code point order. The vocabulary stays
-    a table, so it may be as large as the data.
+    Within each group of `keys`, positions run from 0, feature by feature and then in code point
+    order. The vocabulary stays a table, so it may be as large as the data.
     """
     order = ["feature_no", "value"]
-    values = fitting.select(F.posexplode(_categories(features)).alias(*order))
-    return number_rows(values.groupBy(*order).count(), [], order, "_number").select(
+    values = fitting.select(*keys, F.posexplode(_categories(features)).alias(*order))
+    return number_rows(values.groupBy(*keys, *order).count(), keys, order, "_number").select(
+        *keys,
         F.lit(list(features))[F.col("feature_no")].alias("feature"),
         "value",
         (F.col("_number") - 1).alias("position"),
@@ -142,8 +149,10 @@ def learn_positions(fitting: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def with_positions(rows: DataFrame, features: Sequence[str], positions: DataFrame) -> DataFrame:
-    """Add the ascending positions of each row's known values (`active`) and their total `width`.
+def with_active(
+    rows: DataFrame, features: Sequence[str], positions: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ascending positions of each row's known values, as `active`.
 
     Rows are shuffled only for a feature with too many values to broadcast.
     """
@@ -151,9 +160,14 @@ def with_positions(rows: DataFrame, features: Sequence[str], positions: DataFram
     placed = rows.withColumn("active", constant([], "array<bigint>"))
     for feature in features:
         table = positions.where(F.col("feature") == feature).drop("feature")
-        keyed = placed.withColumn("value", _category(feature))
-        matched = lookup(keyed, table, ["value"], "n_rows", n_entries=sizes.get(feature, 0))
+        keyed = placed.withColumn("value", as_category(feature))
+        matched = lookup(keyed, table, [*keys, "value"], n_entries=sizes.get(feature, 0))
         extended = F.array_append("active", F.col("position"))
-        placed = matched.withColumn("active", extended).drop(*table.columns)
-    width = F.lit(sum(sizes.values())).cast("long")
-    return placed.withColumns({"active": F.array_compact("active"), "width": width})
+        placed = matched.withColumn("active", extended).select(*placed.columns)
+    return placed.withColumn("active", F.array_compact("active"))
+
+
+def with_positions(rows: DataFrame, features: Sequence[str], positions: DataFrame) -> DataFrame:
+    """Add `active` for one vocabulary, and its number of positions as `width`."""
+    width = F.lit(positions.count()).cast("long")
+    return with_active(rows, features, positions).withColumn("width", width)

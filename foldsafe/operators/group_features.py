@@ -36,11 +36,20 @@ def _share_fare(counted: DataFrame) -> DataFrame:
     )
 
 
+def shared_tickets(rows: DataFrame) -> DataFrame:
+    """Return the `ticket_frequency` of each ticket that several rows have."""
+    counts = rows.groupBy("ticket").agg(F.count("*").alias("ticket_frequency"))
+    return counts.where(F.col("ticket_frequency") > 1)
+
+
+def with_fare_shared_by(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add `ticket_frequency`, as in some `shared_tickets` or else 1, and `unit_fare`."""
+    return _share_fare(lookup(rows, tickets, ["ticket"]))
+
+
 def with_unit_fare(rows: DataFrame, counted: DataFrame) -> DataFrame:
     """Add `ticket_frequency`, the ticket's rows in `counted` or else 1, and `unit_fare`."""
-    counts = counted.groupBy("ticket").agg(F.count("*").alias("ticket_frequency"))
-    shared = counts.where(F.col("ticket_frequency") > 1)
-    return _share_fare(lookup(rows, shared, ["ticket"], "ticket_frequency"))
+    return with_fare_shared_by(rows, shared_tickets(counted))
 
 
 def _own_deck() -> Column:
@@ -55,11 +64,14 @@ class GroupFeatures:
     fare_edges: dict[int, list[float]]
 
     @classmethod
-    def fit_transform(cls, packed: Packed) -> tuple["GroupFeatures", DataFrame]:
+    def fit_transform(
+        cls, packed: Packed, widened: DataFrame | None = None
+    ) -> tuple["GroupFeatures", DataFrame]:
         """Learn from the fitting rows of every split, and return all rows with their features.
 
         A row meets its ticket once per pack, however many splits that has. The joined rows are
-        stored, so they should bring no column that is not needed.
+        stored, so they should bring no column that is not needed. `widened` are the same rows with
+        more columns, to be returned in their place.
         """
         donor_id = F.when(F.isnotnull("_deck"), F.col(ID))
         donors = packed.per_split(lambda fits: F.min_by("_deck", F.when(fits, donor_id)))
@@ -69,7 +81,8 @@ class GroupFeatures:
             .agg(F.count("*").alias("_rows"), packed.per_split(F.count_if), donors)
             .toDF(PACK, "ticket", "_rows", *_LEARNED)
         )
-        joined = lookup(packed.rows, tickets, [PACK, "ticket"], "_rows").drop("_rows")
+        rows = packed.rows if widened is None else widened
+        joined = lookup(rows, tickets, [PACK, "ticket"], "_rows").drop("_rows")
         priced = _share_fare(packed.with_rows(scratch_table(joined)).unpack(*_LEARNED))
         edges = exact_quantiles(priced.where(IS_FIT), [SPLIT], "unit_fare", FARE_EDGES).collect()
         by_ticket = packed.spread(tickets, *_LEARNED).where(F.col("ticket_frequency") > 0)
@@ -81,7 +94,7 @@ class GroupFeatures:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ticket, fare and deck features to any rows of the fitted splits."""
-        joined = lookup(rows, self.tickets, [SPLIT, "ticket"], "ticket_frequency")
+        joined = lookup(rows, self.tickets, [SPLIT, "ticket"])
         return self._derive(_share_fare(joined))
 
     def _derive(self, priced: DataFrame) -> DataFrame:

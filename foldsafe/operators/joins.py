@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.settings import ID, MAX_BROADCAST_ROWS
 from foldsafe.sources.batches import Batch
+from foldsafe.sources.scratch import materialize
 
 # Any key outside the largest HOT_KEYS holds less than 1 / HOT_KEYS of the counted rows.
 HOT_KEYS = 4096
@@ -26,17 +27,18 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    size: str,
+    size: str | None = None,
     spread_by: str = ID,
     n_entries: int | None = None,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of `table`, which holds each key once, to `rows`.
 
-    This is a left join in which null keys match each other. The entries with the greatest `size`
-    (the table's count of rows per key) are broadcast, at most `HOT_KEYS` of them. Rows served
+    This is a left join in which null keys match each other. The entries of the keys with the most
+    rows are broadcast, at most `HOT_KEYS` of them, and also the absence of an entry. Rows served
     that way cross the ordinary join scattered by `spread_by`, so no task receives a whole group.
-    Both sides are shuffled afresh for that join, which lets adaptive execution split a key that
-    is frequent in `rows` but not in `table`.
+    The keys of `rows` are counted for this, unless the table's column `size` holds those counts.
+    `same_keys` may name a table with the same keys as `rows` that is cheaper to count.
 
     If the table is known to have at most `n_entries`, and they fit a broadcast, no row moves.
     """
@@ -47,29 +49,32 @@ def lookup(
     if n_entries is not None and n_entries <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), same_key, "left").select(*rows.columns, "_entry.*")
 
-    n_rows = F.col("_entry")[size]
-    large = entries.where(n_rows >= MIN_HOT_ROWS)
-    largest = large.orderBy(n_rows.desc(), *table_keys).limit(HOT_KEYS)
-    served = rows.join(F.broadcast(largest.withColumnRenamed("_entry", "_hot")), same_key, "left")
-
-    route = F.when(F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(spread_by))
+    if size is None:
+        keyed = rows if same_keys is None else same_keys
+        counted = keyed.groupBy(*keys).agg(F.count("*").alias("_n"))
+        hot = materialize(_largest(counted, F.col("_n"), keys))
+        present = entries.join(F.broadcast(hot), same_key, "left_semi")
+        largest = hot.join(F.broadcast(present), same_key, "left").select(*keys, "_entry")
+    else:
+        largest = _largest(entries, F.col("_entry")[size], table_keys)
+    marked = largest.toDF(*table_keys, "_hot").withColumn("_is_hot", F.lit(True))
+    served = rows.join(F.broadcast(marked), same_key, "left")
+
+    route = F.when(F.col("_is_hot"), F.xxhash64(spread_by)).otherwise(F.xxhash64(*keys))
     same_route = route == F.xxhash64(*table_keys)
     joined = served.drop(*table_keys).join(entries, [same_route, *same_key], "left")
     found = joined.withColumn("_entry", F.coalesce("_hot", "_entry"))
     return found.select(*rows.columns, "_entry.*")
 
 
-def lookup_for_batch(batch: Batch, spread_by: str) -> Lookup:
-    """Return a `lookup` for a batch's rows that moves only the entries they need.
+def _largest(counted: DataFrame, n_rows: Column, keys: Sequence[str]) -> DataFrame:
+    return counted.where(n_rows >= MIN_HOT_ROWS).orderBy(n_rows.desc(), *keys).limit(HOT_KEYS)
 
-    Keys are hot by their rows in the batch, as adaptive execution cannot be counted on in a stream.
-    """
+
+def lookup_for_batch(batch: Batch, spread_by: str) -> Lookup:
+    """Return a `lookup` for a batch's rows that moves only the entries they need."""
 
     def join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        entries = batch.matches(table, keys)
-        if not batch.is_small:
-            sizes = batch.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-            entries = sizes.join(entries, list(keys), "left")
-        return lookup(rows, entries, keys, "_rows", spread_by, batch.n_rows).drop("_rows")
+        return lookup(rows, batch.matches(table, keys), keys, None, spread_by, batch.n_rows)
 
     return join

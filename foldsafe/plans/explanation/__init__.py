@@ -2,6 +2,7 @@
 
 from foldsafe.plans.explanation.attribution import (
     contribution_dependence,
+    explain_saved_model,
     interpret_model,
     passenger_contributions,
 )
@@ -13,6 +14,7 @@ from foldsafe.plans.explanation.importance import (
 
 __all__ = [
     "contribution_dependence",
+    "explain_saved_model",
     "feature_ablation",
     "fitted_model_importances",
     "interpret_model",

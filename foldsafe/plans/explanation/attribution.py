@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from foldsafe.errors import InputError
 from foldsafe.functions.numbers import correlation
 from foldsafe.functions.passengers import TITLE_CODES
 from foldsafe.functions.scores import label_at
 from foldsafe.models import training
 from foldsafe.models.contributions import Explainer
+from foldsafe.models.ensembles import grow_ensembles
 from foldsafe.models.matrix import Matrix
 from foldsafe.models.plain_inputs import BASIC_FEATURES, plain_matrix
-from foldsafe.models.recipes import QUICK, Boost, Effort
+from foldsafe.models.recipes import FULL, Boost, Effort
+from foldsafe.models.store import ModelStore, load_model, save_model
 from foldsafe.operators.engineering import engineer
 from foldsafe.operators.error_analysis import error_rates, is_error
 from foldsafe.operators.importances import EXPECTED_FEATURES, N_LEADING
 from foldsafe.operators.splits import ONLY_SPLIT, fit_on_train
 from foldsafe.plans.imputation.clean_tables import clean_tables
-from foldsafe.settings import ID, SEED
+from foldsafe.plans.training.selection import CANDIDATE_FAMILY
+from foldsafe.settings import ID, MAIN_MODEL, SEED
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.small import small_table
 from foldsafe.sources.tables import read_pooled, read_train
@@ -36,15 +40,31 @@ _EXPLAINED = Boost(row_share=1.0)
 
 
 def _fit_and_reload(matrix: Matrix, workspace: Workspace, effort: Effort) -> Explainer:
-    fitting = matrix.fitting(ONLY_SPLIT)
-    model = training.fit(effort.sized(_EXPLAINED), fitting, matrix.layouts[ONLY_SPLIT], SEED)
+    recipes, seeds = {MAIN_MODEL: effort.sized(_EXPLAINED)}, {ONLY_SPLIT: SEED}
+    _, models = grow_ensembles(matrix, training.seeded(recipes, seeds), keep=seeds)
     with workspace.new_version(EXPLAINED_MODEL) as folder:
-        model.save(f"{folder}/model")
-    return Explainer.load(workspace.spark, f"{folder}/model")
+        save_model(workspace.spark, models[ONLY_SPLIT, MAIN_MODEL], f"{folder}/model.npz")
+    return Explainer.of(load_model(workspace.spark, f"{folder}/model.npz"))
+
+
+def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Explain every test prediction of the main model that `train_and_select_model` saved.
+
+    Nothing is trained, so the input folder needs no train manifest.
+    """
+    store = ModelStore(Workspace(spark, output_dir), CANDIDATE_FAMILY)
+    card = store.cards(MAIN_MODEL, seeds=[]).get(None)
+    if card is None:
+        raise InputError(f"{store.files.root} holds no saved {MAIN_MODEL}")
+    matrix = store.prepare(engineer(read_test(spark, data_dir)), card["training"])
+    (layout,), explainer = matrix.layouts.values(), Explainer.of(store.load(MAIN_MODEL, card))
+    return explainer.explain(matrix.rows, layout.names).select(
+        ID, "feature", "contribution", F.lit(explainer.base_value).alias("base_value"), "log_odds"
+    )
 
 
 def passenger_contributions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL
 ) -> DataFrame:
     """Explain every test prediction as a base value plus one contribution per feature."""
     matrix = plain_matrix(fit_on_train(read_pooled(spark, data_dir)), BASIC_FEATURES)
@@ -55,7 +75,7 @@ def passenger_contributions(
 
 
 def contribution_dependence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL
 ) -> DataFrame:
     """Show how each feature's contribution depends on its value, over all train passengers.
 
@@ -106,7 +126,7 @@ def _sanity_checks(ranked: Sequence[Row]) -> dict[str, tuple[float | None, bool]
 
 
 def interpret_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL
 ) -> DataFrame:
     """Explain a saved boosted model: rank its features, check their sense and list its errors."""
     workspace = Workspace(spark, output_dir)
@@ -117,7 +137,7 @@ def interpret_model(
     ranked = _ranked_effects(explainer.explain(matrix.rows, INTERPRETED_FEATURES))
     top, checks = {row.feature: row.strength for row in ranked[:N_RANKED]}, _sanity_checks(ranked)
 
-    scores = training.with_score(matrix.rows, explainer.model, matrix.layouts[ONLY_SPLIT])
+    scores = training.with_score(matrix.rows, explainer.model)
     labels = scores.select(ID, label_at(F.col("score")).alias("prediction"))
     predicted = materialize(train.join(labels, ID))
     mistakes = predicted.where(is_error())

@@ -36,21 +36,39 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file. An existing file is an error and is left as it is."""
+def signature(spark: SparkSession, path: str) -> list:
+    """Return what changes when a file or folder is replaced: its place, time, files and bytes."""
+    system, location = _resolve(spark, path)
+    status, content = system.getFileStatus(location), system.getContentSummary(location)
+    place, moment = status.getPath().toString(), status.getModificationTime()
+    return [place, moment, content.getFileCount(), content.getLength()]
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. An existing file is an error and is left as it is."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Return the content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a UTF-8 file. An existing file is an error and is left as it is."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()

@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from foldsafe.errors import InputError
 from foldsafe.sources import files
-from foldsafe.sources.scratch import new_folder
+from foldsafe.sources.scratch import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 COMPLETE_MARK = "_COMPLETE"
+SOURCES = "sources"
 MAX_EMBEDDED_ROWS = 10_000
 
 _VERSION = re.compile(r"v\d{6}")
@@ -134,17 +135,35 @@ class Workspace:
             logger.warning("%s is not readable JSON; using the default", folder)
             return default
 
+    def require_json(self, name: str) -> Any:
+        """Read a JSON document, or fail."""
+        if (document := self.read_json(name)) is None:
+            raise InputError(f"{self.root} holds no readable document named {name}")
+        return document
+
     def merge_json(self, name: str, members: dict[str, Any]) -> None:
         """Set some members of a JSON object and keep the others."""
         stored = self.read_json(name)
         self.write_json(name, (stored if isinstance(stored, dict) else {}) | members)
 
-    def embed(self, name: str, frame: DataFrame) -> list[dict] | dict[str, str]:
-        """Return a table's rows for use inside a JSON report.
+    def embed(self, name: str, frame: DataFrame) -> dict[str, Any]:
+        """Write a table whole under `name`, and describe it for a JSON report.
 
-        A table too long for a report is written whole under `name`, and its place is returned.
+        The description has one shape at every size: the table's `path`, its `n_rows`, and its first
+        `rows`, which are all of them up to `MAX_EMBEDDED_ROWS`.
         """
-        rows = frame.limit(MAX_EMBEDDED_ROWS + 1).collect()
-        if len(rows) > MAX_EMBEDDED_ROWS:
-            return {"path": self.write_json_lines(name, frame)}
-        return [row.asDict() for row in rows]
+        stored = materialize(frame)
+        rows = [row.asDict() for row in stored.limit(MAX_EMBEDDED_ROWS).collect()]
+        n_rows = len(rows) if len(rows) < MAX_EMBEDDED_ROWS else stored.count()
+        return {"path": self.write_json_lines(name, stored), "n_rows": n_rows, "rows": rows}
+
+    def is_made_from(self, name: str, source: Any) -> bool:
+        """Tell whether the outputs known as `name` were last finished from this JSON value."""
+        return self.read_json(f"{SOURCES}/{name}") == {"source": json.loads(json.dumps(source))}
+
+    @contextmanager
+    def making_from(self, name: str, source: Any) -> Iterator[None]:
+        """Record `source` once the block has rewritten all the outputs, and none until then."""
+        self.write_json(f"{SOURCES}/{name}", None)
+        yield
+        self.write_json(f"{SOURCES}/{name}", {"source": source})

@@ -10,7 +10,8 @@ from foldsafe.models import training
 from foldsafe.models.contributions import Explainer
 from foldsafe.models.layout import Layout
 from foldsafe.models.matrix import Matrix
-from foldsafe.models.recipes import Boost, Effort
+from foldsafe.models.recipes import QUICK, Boost, Effort
+from foldsafe.models.store import load_model, save_model
 from foldsafe.plans import explanation
 from foldsafe.plans.explanation.attribution import INTERPRETATION, MISCLASSIFIED
 from foldsafe.settings import TREE_MODELS
@@ -25,41 +26,39 @@ def with_other_train(data_dir, folder, train):
     return write_tables(folder, train_passengers=train, oof_scores=folds)
 
 
-def expected_output(nodes, node_id, row, known):
+def expected_output(model, node, bins, known):
     """Average a tree's output over the training rows' paths wherever a feature is not known."""
-    node = nodes[node_id]
-    if node.leftChild < 0:
-        return node.prediction
-    feature, children = node.split.featureIndex, (node.leftChild, node.rightChild)
-    if feature in known:
-        goes_right = row[feature] > node.split.leftCategoriesOrThreshold[0]
-        return expected_output(nodes, children[goes_right], row, known)
-    outputs = [nodes[c].rawCount * expected_output(nodes, c, row, known) for c in children]
-    return sum(outputs) / node.rawCount
+    trees = model.trees
+    if trees.child[node] == node:
+        return float(trees.value[node])
+    column, children = trees.column[node], (trees.child[node], trees.child[node] + 1)
+    if model.binning.source[column] in known:
+        return expected_output(model, children[trees.mask[node] >> bins[column] & 1], bins, known)
+    outputs = [trees.count[c] * expected_output(model, c, bins, known) for c in children]
+    return sum(outputs) / trees.count[node]
 
 
 def test_contributions_are_the_shapley_values(spark, tmp_path):
     points = np.random.default_rng(0).integers(0, 5, (300, 3)).astype(float).tolist()
     rows = [
-        ("train", number, True, int(a * b > 2 + c), [a, b, c, 1.0], 0)
+        ("train", number, True, int(a * b > 2 + 4 * (c % 2)), [a, b, c, 1.0], 0)
         for number, (a, b, c) in enumerate(points)
     ]
     columns = ["dataset", "passenger_id", "is_fit", "survived", "features", "split"]
-    matrix = Matrix.store(spark.createDataFrame(rows, columns), Layout("abcd"))
-    path = str(tmp_path / "model")
-    recipe = Boost(3, row_share=1.0, min_leaf_rows=1)
-    model = training.fit(recipe, matrix.fitting(0), matrix.layouts[0], seed=1)
-    model.save(path)
+    layout = Layout("ab", {"c": "wxyz", "d": "v"})
+    matrix, path = Matrix.store(spark.createDataFrame(rows, columns), layout), f"{tmp_path}/model"
+    recipes = {"boost": Boost(3, row_share=1.0, leaf_penalty=0.1)}
+    model = training.train(matrix, recipes, {0: 1}, keep=[0]).models[0]["boost"]
+    save_model(spark, model, path)
 
-    explainer = Explainer.load(spark, path)
+    explainer = Explainer.of(load_model(spark, path))
     found = explainer.explain(matrix.rows, list("abcd")).toPandas()
 
-    saved = spark.read.parquet(f"{path}/data").collect()
-    trees = [{r.nodeData.id: r.nodeData for r in saved if r.treeID == tree} for tree in range(3)]
-
     def log_odds(row, known):
-        return 2 * np.dot([1, 0.05, 0.05], [expected_output(tree, 0, row, known) for tree in trees])
+        bins = model.binning.bins(model.binning.levels(np.array([[*row, 1.0]])))[:, 0]
+        return sum(expected_output(model, root, bins, known) for root in model.trees.roots)
 
+    assert model.importances()[:3].all()
     shares = found.pivot(index="passenger_id", columns="feature", values="contribution")
     for number, row in enumerate(points[:20]):
         expected = np.zeros(4)
@@ -112,7 +111,7 @@ def test_cabins_never_affect_the_model_without_deck(spark, small_dir, tmp_path):
 
 
 def test_the_interpreted_model_makes_sense(spark, small_dir, workspace):
-    found = explanation.interpret_model(spark, small_dir, workspace.root).toPandas()
+    found = explanation.interpret_model(spark, small_dir, workspace.root, QUICK).toPandas()
 
     top, sanity, errors = (found[found.section == s] for s in ("top_feature", "sanity", "errors"))
     mistakes = spark.read.csv(workspace.require(MISCLASSIFIED), header=True, escape='"')
@@ -120,12 +119,12 @@ def test_the_interpreted_model_makes_sense(spark, small_dir, workspace):
     assert sanity.passed.all()
     assert errors.amount.item() == mistakes.where("prediction != survived").count()
     assert errors.amount.item() < table(small_dir, "train_passengers").survived.sum()
-    rates = workspace.read_json(INTERPRETATION)["errors"]["rates"]
+    rates = workspace.read_json(INTERPRETATION)["errors"]["rates"]["rows"]
     assert {rate["segment"] for rate in rates} == {"pclass", "sex", "age_band", "embarked"}
 
 
 def test_dependence_covers_every_passenger_and_favours_women(spark, small_dir):
-    found = explanation.contribution_dependence(spark, small_dir).toPandas()
+    found = explanation.contribution_dependence(spark, small_dir, effort=QUICK).toPandas()
 
     by_sex = found[found.feature == "sex"].set_index("value").mean_contribution
     assert set(found.groupby("feature").n_rows.sum()) == {len(table(small_dir, "train_passengers"))}
@@ -136,7 +135,7 @@ def test_every_tree_model_gains_most_from_a_feature_that_gives_the_label_away(sp
     rows = [passenger(n, survived=n % 2, embarked="SC"[n % 2], age=n % 7) for n in range(200)]
     data_dir = write_tables(tmp_path, train_passengers=rows)
 
-    found = explanation.fitted_model_importances(spark, data_dir).toPandas()
+    found = explanation.fitted_model_importances(spark, data_dir, QUICK).toPandas()
 
     assert found.groupby("model_name").size().to_dict() == dict.fromkeys(TREE_MODELS, 15)
     assert set(found.feature_label[found.rank_no == 1]) == {"Embarked"}

@@ -71,7 +71,7 @@ def test_the_ridge_is_unmoved_by_a_huge_mean_or_a_constant_predictor(spark):
     assert model.coefficients == pytest.approx([at_one - at_zero, 0], abs=1e-6)
 
 
-def test_the_forest_weighs_merged_passengers_by_their_number(spark, tmp_path):
+def test_every_passenger_counts_in_the_forest(spark, tmp_path):
     ages = [(20.0, 0)] * 90 + [(60.0, 1)] * 10 + [(None, 0)]
     rows = [
         passenger(n, survived=n % 2, age=age, sibsp=sibsp) for n, (age, sibsp) in enumerate(ages)
@@ -83,6 +83,17 @@ def test_the_forest_weighs_merged_passengers_by_their_number(spark, tmp_path):
     assert clean.where("age_imputed").first().age == pytest.approx(24, abs=2.5)
 
 
+def test_fares_five_percent_apart_predict_different_ages(spark, tmp_path):
+    known = [passenger(n, fare=20.0 + n % 2, age=(20.0, 60.0)[n % 2]) for n in range(60)]
+    gaps = [passenger(60 + n, fare=20.0 + n, age=None) for n in range(2)]
+    data_dir = write_tables(tmp_path, train_passengers=known + gaps)
+
+    clean = imputation.build_clean_tables(spark, data_dir, forest=SMALL_FOREST)
+
+    ages = dict(clean.where("age_imputed").select("fare", "age").collect())
+    assert ages == pytest.approx({20: 20, 21: 60})
+
+
 def test_the_forest_beats_class_means_out_of_fold(spark, small_dir):
     found = imputation.age_forest_cross_validation(spark, small_dir, 2, SMALL_FOREST).toPandas()
 

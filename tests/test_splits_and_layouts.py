@@ -11,7 +11,7 @@ from foldsafe.models.layout import Layout
 from foldsafe.models.matrix import Matrix
 from foldsafe.models.recipes import Boost
 from foldsafe.operators import splits
-from foldsafe.operators.encoding import category_codes, fit_common_categories
+from foldsafe.operators.encoding import category_codes, fit_categories
 from foldsafe.operators.engineering import engineer
 from foldsafe.operators.group_features import GroupFeatures
 from foldsafe.operators.splits import Packed, SplitPlan, copy_to_splits
@@ -59,15 +59,15 @@ def test_a_column_with_too_many_values_is_no_fold_column(spark):
         Packed.by_fold(rows)
 
 
-def test_common_values_get_codes_and_all_others_share_one(spark):
+def test_every_fitted_value_gets_a_code_and_unseen_ones_share_one(spark):
     values = ["b"] * 9 + [None] * 4 + ["a"] * 4 + ["rare"] * 2 + ["once"] + ["held out"] * 9
     frame = spark.createDataFrame([(value,) for value in values], "name string")
     rows = copy_to_splits(frame, [0], ~F.col("name").eqNullSafe("held out"))
 
-    categories = fit_common_categories(rows, ["name"], min_share=0.2)
+    categories = fit_categories(rows, ["name"])
 
     codes = dict(rows.select("name", category_codes(categories, ["name"])[0]).collect())
-    assert codes == {"b": 1, None: 2, "a": 3, "rare": 0, "once": 0, "held out": 0}
+    assert codes == {"b": 1, None: 2, "a": 3, "rare": 4, "once": 5, "held out": 0}
 
 
 def test_codes_spread_into_indicators_and_an_unlisted_value_into_zeros(spark):
@@ -90,7 +90,7 @@ def test_trees_read_codes_as_categories_without_an_order(spark):
     matrix = matrix_of(spark, [(n % 2, [0.0, float(n % 4), 0.0, 0.0]) for n in range(40)])
     stump = Boost(n_trees=1, max_depth=1, row_share=1.0, min_leaf_rows=1)
 
-    model = training.fit(stump, matrix.fitting(0), LAYOUT, seed=1)
+    model = training.train(matrix, {"stump": stump}, {0: 1}, keep=[0]).models[0]["stump"]
 
-    scored = training.with_score(matrix.rows, model, LAYOUT).collect()
+    scored = training.with_score(matrix.rows, model).collect()
     assert all(round(row.score) == row.survived for row in scored)

@@ -1,21 +1,26 @@
 """The training jobs, judged on held-out rows and by what they leave behind."""
 
+import inspect
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from foldsafe.errors import GateError, InputError
+from foldsafe.jobs import JOBS
+from foldsafe.models.layout import Layout
+from foldsafe.models.network import NetworkModel
 from foldsafe.models.recipes import BASE_MODELS, FULL, Effort
-from foldsafe.models.search_space import SPACES, draw_recipe
+from foldsafe.models.search_space import SPACES, Interval, draw_recipe
 from foldsafe.models.store import ModelStore
 from foldsafe.models.training import require_scored
-from foldsafe.plans import blending, training
+from foldsafe.plans import blending, explanation, training
 from foldsafe.plans.features.tables import engineered_tables
 from foldsafe.plans.training import selection, stacking, transductive
-from foldsafe.settings import MODELS
+from foldsafe.settings import MODELS, TREE_MODELS
 from foldsafe.sources.prediction_files import SCHEMA, SUMMARY
 from tests.brute_force import auc, table
 from tests.made_up import read_rows, write_tables
@@ -41,6 +46,14 @@ def test_the_full_effort_keeps_every_recipe_whole():
     assert (FULL.cv_repeats, FULL.ensemble_repeats) == (3, 10)
 
 
+def test_every_job_that_trains_does_so_at_full_effort_by_default():
+    efforts = [inspect.signature(job).parameters.get("effort") for job in JOBS.values()]
+
+    assert [effort.default for effort in efforts if effort] == [FULL] * 16
+    assert FULL.seeds == (42, *range(101, 910, 101)) and FULL.max_trees is None
+    assert [recipe.n_trees for recipe in transductive.MEMBERS.values()] == [350, 300, 300, 400, 130]
+
+
 def test_every_base_model_beats_the_sex_rule_out_of_fold(spark, small_dir, workspace):
     found = training.oof_base_predictions(spark, small_dir, workspace.root).toPandas()
 
@@ -52,6 +65,9 @@ def test_every_base_model_beats_the_sex_rule_out_of_fold(spark, small_dir, works
         assert auc(rows.survived, rows.probability) > auc_of_sex(small_dir)
         assert reported[name]["roc_auc"]["folds"] == pytest.approx(by_fold)
         assert list(ModelStore(workspace, "base").cards(name)) == [42]
+    store = ModelStore(workspace, "base")
+    saved = [store.load(name, store.cards(name)[42]).trees for name in TREE_MODELS]
+    assert [(len(trees.roots), trees.depth) for trees in saved] == [(500, 4)] * 3 + [(100, 10)]
 
 
 def test_a_missing_or_non_finite_probability_stops_the_run(spark):
@@ -78,6 +94,12 @@ def test_the_best_candidate_predicts_and_all_are_saved(spark, small_dir, workspa
     written = workspace.read_csv(selection.WINNER_PREDICTIONS, SCHEMA).toPandas()
     assert len(found.merge(written)) == len(table(small_dir, "test_passengers"))
 
+    shares = explanation.explain_saved_model(spark, small_dir, workspace.root).toPandas()
+    log_odds = shares.groupby("passenger_id").contribution.sum() + shares.base_value[0]
+    shipped = store.score(engineered_tables(small_dir, workspace)[1], ["boost_a"], seeds=[42])
+    scores = shipped.toPandas().sort_values("passenger_id").score
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), scores)
+
 
 def test_saved_models_score_odd_rows_as_before_saving(spark, odd_dir, workspace, caplog):
     found = training.score_with_saved_models(spark, odd_dir, workspace.root, TINY).toPandas()
@@ -125,6 +147,17 @@ def test_test_rows_never_affect_the_stack_s_train_probabilities(
     )
 
 
+def test_a_retraining_with_fewer_seeds_retires_the_others(workspace):
+    store = ModelStore(workspace, "family")
+    unfitted = SimpleNamespace(save=lambda *_: None, layouts=dict.fromkeys(range(3), Layout(["x"])))
+    models = dict.fromkeys(range(3), {"neural": NetworkModel.untrained(Layout(["x"]), 2, 0)})
+
+    store.save_per_seed(unfitted, models, {0: 42, 1: 101, 2: 202})
+    store.save_per_seed(unfitted, models, {0: 101})
+
+    assert list(store.cards("neural")) == list(store.cards("neural", [42, 101])) == [101]
+
+
 def test_predicting_needs_a_saved_stack(spark, small_dir, workspace):
     with pytest.raises(InputError, match="none of the models"):
         training.predict_with_saved_stack(spark, small_dir, workspace.root)
@@ -185,3 +218,15 @@ def test_tuning_completes_a_modest_trial_and_ends_an_overfitted_one(spark, small
     assert workspace.read_json("tuning/boost_a_best")["max_depth"] == 2
     assert workspace.read_json("tuning/forest_best") == {}
     assert workspace.read_json("tuning/summary")["boost_a"]["best_accuracy"] == modest.accuracy
+
+
+def test_tuning_returns_the_sizes_it_drew_and_prunes_weak_trials(spark, small_dir):
+    space = {"max_depth": range(1, 3), "n_trees": range(2, 9), "learning_rate": Interval(0.01, 0.1)}
+    source = random.Random("boost_a:42")
+    drawn = [draw_recipe(BASE_MODELS["boost_a"], space, source).n_trees for _ in range(30)]
+
+    found = sorted(training.tune_hyperparameters(spark, small_dir, spaces={"boost_a": space}).collect())
+
+    assert [row.n_trees for row in found] == drawn
+    assert {"complete", "pruned"} <= {row.outcome for row in found}
+    assert all(row.steps_run > 10 for row in found if row.outcome == "pruned")
