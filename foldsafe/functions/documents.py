@@ -1,9 +1,14 @@
 """Reading JSON documents strictly: a member of the wrong type is null and is never converted."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def keep_last_of_repeated_members(spark: SparkSession) -> None:
+    """Make the session read `{"a": 1, "a": 2}` as most parsers do; Spark has no per-call option."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parse_document(text: Column) -> Column:
     """Parse JSON text to a variant; null unless the text is exactly one valid value.
 

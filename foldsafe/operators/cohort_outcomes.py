@@ -71,7 +71,7 @@ def peer_outcomes(packed: Packed, kept: Sequence[str]) -> DataFrame:
     families = _cohort_sums(with_unit_fare(copies, F.col("_sharers")), family, in_place)
     nobody = _verdict("none", F.lit(0), F.lit(NO_PEERS_OUTCOME))
     return (
-        lookup(with_unit_fare(rows, _in_own_split("_sharers")), families, family, "_rows")
+        lookup(with_unit_fare(rows, _in_own_split("_sharers")), families, family)
         .withColumn("_verdict", F.coalesce(_verdict_of_peers("family"), "_ticket", nobody))
         .select(*kept, "_verdict.*")
     )

@@ -110,7 +110,13 @@ def _log_loss(scores: DataFrame, models: Sequence[str], label: str) -> Expansion
 
 
 def fit_blend(
-    scores: DataFrame, models: Sequence[str], loss: str, label: str = LABEL, max_passes: int = 100
+    scores: DataFrame,
+    models: Sequence[str],
+    loss: str,
+    label: str = LABEL,
+    max_passes: int = 100,
+    weight_penalty: float = WEIGHT_PENALTY,
+    covariance_penalty: float = COVARIANCE_PENALTY,
 ) -> Blend | None:
     """Minimise the penalised loss of the weighted sum of the `models` columns of probabilities.
 
@@ -129,7 +135,7 @@ def fit_blend(
         return None
 
     covariance = symmetric(covariances, len(models))
-    quadratic = WEIGHT_PENALTY * np.eye(len(models)) + COVARIANCE_PENALTY * covariance
+    quadratic = weight_penalty * np.eye(len(models)) + covariance_penalty * covariance
     if loss == "mse":
         quadratic += covariance * (n_rows - 1) / n_rows + np.outer(means, means)
     data_term = _log_loss(scores, models, label) if loss == "logloss" else lambda _: (0.0, 0.0, 0.0)

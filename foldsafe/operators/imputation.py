@@ -50,7 +50,7 @@ def fill_by_median(
         table = offers.where(F.col("level") == level)
         if columns:
             keyed = filled.withColumn("_group", groups[level])
-            matched = lookup(keyed, table, ["_group"], "n_known", n_entries=n_groups)
+            matched = lookup(keyed, table, ["_group"], n_entries=n_groups)
         else:
             matched = filled.withColumn("_offer", table.select("_offer").scalar())
         filled = matched.select(*rows.columns, F.coalesce("_fill", "_offer").alias("_fill"))

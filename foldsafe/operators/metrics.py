@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldsafe.functions.reshape import melt
 from foldsafe.functions.scores import is_probability, label_at, log_loss
-from foldsafe.operators.ordering import BAND, running_totals, score_band
+from foldsafe.operators.ordering import BAND, running_totals, score_band, with_bands
 from foldsafe.settings import LABEL, MODELS
 from foldsafe.sources.scratch import materialize
 
@@ -45,7 +45,8 @@ def classification_metrics(scores: DataFrame, keys: Sequence[str], label: str =
     The AUC adds the pairs won within each score band to those won between bands, so no task
     sorts more than one band's distinct scores.
     """
-    counts = _counts_by_score(scores, keys, label).withColumn(BAND, score_band(F.col("score")))
+    counts = _counts_by_score(scores, keys, label)
+    counts = with_bands(counts, keys, ["score"], score_band(F.col("score")))
     predicted = label_at(F.col("score"))
     bands = (
         counts.withColumn("within", _pairs_won([*keys, BAND], "score", tie_value=0.5))
@@ -106,7 +107,8 @@ def estimate_auc(
 
 def roc_curve(scores: DataFrame, keys: Sequence[str], label: str = LABEL) -> DataFrame:
     """Return one point per distinct score, counting the rows that score at least as high."""
-    counts = _counts_by_score(scores, keys, label).withColumn(BAND, -score_band(F.col("score")))
+    counts = _counts_by_score(scores, keys, label)
+    counts = with_bands(counts, keys, [F.desc("score")], -score_band(F.col("score")))
     return running_totals(counts, keys, [F.desc("score")], ["pos", "neg"]).select(
         *keys,
         F.col("score").alias("threshold"),

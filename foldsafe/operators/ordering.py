@@ -18,6 +18,9 @@ BAND = "_band"
 # Bands per factor of e, so a band spans about 0.1% of its values' magnitude.
 BANDS_PER_LOG_UNIT = 1024
 
+# A band of up to this many rows burdens no task.
+MAX_BAND_ROWS = 20_000
+
 # Beyond the logarithm of any positive double.
 _LOG_LIMIT = 750.0
 
@@ -46,6 +49,21 @@ def with_range_bands(frame: DataFrame, order: Sequence[Column | str]) -> DataFra
     return materialize(frame.repartitionByRange(*order).withColumn(BAND, F.spark_partition_id()))
 
 
+def with_bands(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fixed: Column
+) -> DataFrame:
+    """Band the rows by `fixed`, or by sampled ranges if values crowd into one of its bands.
+
+    A band is crowded if it has more than `MAX_BAND_ROWS` and more than one task's share.
+    """
+    banded = frame.withColumn(BAND, fixed)
+    sizes = banded.groupBy(*keys, BAND).count()
+    largest, n_rows = sizes.agg(F.max("count"), F.sum("count")).collect()[0]
+    if not n_rows or largest <= max(MAX_BAND_ROWS, n_rows / task_count(frame.sparkSession)):
+        return banded
+    return with_range_bands(frame, [*keys, *order])
+
+
 def band_offsets(banded: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum each measure m per band (`m_band`), before it (`m_before`) and per group (`m_total`)."""
     sums = banded.groupBy(*keys, BAND).agg(*[F.sum(m).alias(f"{m}_band") for m in measures])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.functions.numbers import any_of
-from foldsafe.operators.ordering import BAND, running_totals, value_band
+from foldsafe.operators.ordering import running_totals, value_band, with_bands
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -29,7 +29,7 @@ def quantiles_of_counts(
     positions = {name: level * (F.col("n_total") - 1) for name, level in levels.items()}
     first, end = F.col("n_before"), F.col("n_before") + F.col("n_band")
     wanted = any_of((F.ceil(at) >= first) & (F.floor(at) < end) for at in positions.values())
-    banded = counts.withColumn(BAND, value_band(F.col(value)))
+    banded = with_bands(counts, keys, [value], value_band(F.col(value)))
     ranked = running_totals(banded, keys, [value], ["n"], only_bands=wanted)
 
     def value_at(position: Column) -> Column:

@@ -9,12 +9,14 @@ from foldsafe.plans.blending.ensembles import (
     sinkhorn_pseudo_labels,
 )
 from foldsafe.plans.blending.learned import (
+    apply_saved_meta_model,
     constrained_blend_predictions,
     fit_constrained_blend,
     stack_meta_model,
 )
 
 __all__ = [
+    "apply_saved_meta_model",
     "blend_config_sweep",
     "constrained_blend_predictions",
     "fit_constrained_blend",

@@ -10,9 +10,16 @@ from foldsafe.errors import InputError
 from foldsafe.functions.scores import all_probabilities
 from foldsafe.operators.blending import distinct_scores, with_mean_scores
 from foldsafe.operators.constrained_blend import LOSSES, fit_blend
-from foldsafe.operators.meta_model import META_INPUTS, fit_meta_models, meta_document, meta_score
+from foldsafe.operators.linear import LinearModel
+from foldsafe.operators.meta_model import (
+    META_INPUTS,
+    fit_meta_models,
+    meta_document,
+    meta_from_document,
+    meta_score,
+)
 from foldsafe.operators.metrics import METRICS, classification_metrics
-from foldsafe.operators.splits import SPLIT, distinct_folds, hold_out_each_fold
+from foldsafe.operators.splits import ONLY_SPLIT, SPLIT, distinct_folds, hold_out_each_fold
 from foldsafe.session import concurrently
 from foldsafe.settings import ID, LABEL, MODELS
 from foldsafe.sources.scratch import materialize
@@ -32,11 +39,14 @@ def _complete_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_constrained_blend(
-    spark: SparkSession, data_dir: str, losses: Sequence[str] = LOSSES
+    spark: SparkSession, data_dir: str, losses: Sequence[str] = LOSSES, **penalties: float
 ) -> DataFrame:
-    """Find non-negative model weights summing to one that minimise a penalised loss."""
+    """Find non-negative model weights summing to one that minimise a penalised loss.
+
+    `weight_penalty` and `covariance_penalty` may be given as for `fit_blend`.
+    """
     scores = _complete_scores(spark, data_dir)
-    blends = concurrently(spark, lambda loss: fit_blend(scores, MODELS, loss), losses)
+    blends = concurrently(spark, lambda loss: fit_blend(scores, MODELS, loss, **penalties), losses)
     rows = [
         (loss, model, weight, blend.objective, blend.uniform_objective, blend.n_rows)
         for loss, blend in zip(losses, blends, strict=True)
@@ -62,6 +72,25 @@ def constrained_blend_predictions(
     return blend.transform(scored).select(ID, "probability", "prediction")
 
 
+def _second_level_of_test(
+    spark: SparkSession, data_dir: str, models: dict[int, LinearModel], split: int
+) -> DataFrame:
+    usable = read_table(spark, data_dir, "test_scores").where(all_probabilities(META_INPUTS))
+    return (
+        distinct_scores(usable, META_INPUTS)
+        .withColumn(SPLIT, F.lit(split))
+        .groupBy(ID)
+        .agg(F.avg(meta_score(models)).alias("probability"))
+        .join(read_test(spark, data_dir), ID, "left_semi")
+    )
+
+
+def apply_saved_meta_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Combine a new manifest's base scores by the model that `stack_meta_model` saved."""
+    model = meta_from_document(Workspace(spark, output_dir).require_json(META_MODEL))
+    return _second_level_of_test(spark, data_dir, {ONLY_SPLIT: model}, ONLY_SPLIT)
+
+
 def stack_meta_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,11 +114,5 @@ def stack_meta_model(
     logger.info("Second level per fold: %s", report)
     workspace.write_json(META_REPORT, report)
 
-    test = (
-        distinct_scores(read_table(spark, data_dir, "test_scores").where(usable), META_INPUTS)
-        .withColumn(SPLIT, F.lit(all_rows))
-        .groupBy(ID)
-        .agg(F.avg(meta_score(models)).alias("probability"))
-        .join(read_test(spark, data_dir), ID, "left_semi")
-    )
+    test = _second_level_of_test(spark, data_dir, models, all_rows)
     return pool(held_out.select(ID, "fold", F.col("score").alias("probability")), test)

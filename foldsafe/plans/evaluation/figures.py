@@ -79,7 +79,7 @@ def _survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_figures(
     workspace: Workspace, builders: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Write each figure's data side by side; one that fails is logged and left out."""
+    """Write each figure's data side by side. If some fail, write the others and then raise."""
 
     def attempt(name: str) -> DataFrame | None:
         try:
@@ -89,8 +89,10 @@ def write_figures(
             logger.exception("The %s figure failed", name)
             return None
 
-    written = zip(builders, concurrently(workspace.spark, attempt, builders), strict=True)
-    return {name: table for name, table in written if table is not None}
+    written = dict(zip(builders, concurrently(workspace.spark, attempt, builders), strict=True))
+    if failed := [name for name, table in written.items() if table is None]:
+        raise FoldsafeError(f"These validation figures failed: {', '.join(failed)}")
+    return written
 
 
 def validation_figure_data(
@@ -110,7 +112,5 @@ def validation_figure_data(
             "survival": lambda: _survival(spark, data_dir),
         },
     )
-    figures.pop("roc_points", None)
-    if not figures:
-        raise FoldsafeError("Every validation figure failed")
+    del figures["roc_points"]
     return reduce(DataFrame.unionByName, figures.values())

@@ -22,6 +22,7 @@ def _is(report_name: str) -> Column:
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    J.keep_last_of_repeated_members(spark)
     reports = read_table(spark, data_dir, "run_reports")
     return reports.withColumn("document", J.parse_document(F.col("report_json")))
 

@@ -1,6 +1,10 @@
 """Deriving model inputs without leaking held-out rows."""
 
-from foldsafe.plans.features.encoding import one_hot_encode, standardize_numeric_features
+from foldsafe.plans.features.encoding import (
+    apply_saved_scales,
+    one_hot_encode,
+    standardize_numeric_features,
+)
 from foldsafe.plans.features.groups import (
     cohort_outcome_encoding,
     fold_local_cohort_encoding,
@@ -15,6 +19,7 @@ from foldsafe.plans.features.sampling import propensity_weights, seeded_sample,
 from foldsafe.plans.features.tables import build_feature_tables
 
 __all__ = [
+    "apply_saved_scales",
     "assemble_model_matrix",
     "build_feature_tables",
     "cohort_outcome_encoding",

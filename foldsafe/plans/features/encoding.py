@@ -2,37 +2,57 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from foldsafe.operators.encoding import fit_scales, learn_positions, standardized, with_positions
+from foldsafe.operators.encoding import (
+    Scale,
+    fit_scales,
+    learn_positions,
+    standardized,
+    with_positions,
+)
 from foldsafe.operators.engineering import engineer
-from foldsafe.operators.group_features import with_unit_fare
-from foldsafe.operators.splits import IS_FIT, ONLY_SPLIT, SPLIT, fit_on_train
+from foldsafe.operators.group_features import shared_tickets, with_fare_shared_by
+from foldsafe.operators.splits import IS_FIT, ONLY_SPLIT, SPLIT, copy_to_splits, fit_on_train
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
-from foldsafe.sources.tables import only, read_pooled
+from foldsafe.sources.tables import only, read_pooled, read_test
 from foldsafe.sources.workspace import Workspace
 
 SCALED_FEATURES = ("age", "sibsp", "parch", "family_size", "ticket_frequency", "unit_fare")
 INDICATOR_FEATURES = ("sex", "embarked", "surname", "sex_pclass", "has_cabin")
 
 SCALES = "state/scales"
+SHARED_TICKETS = "state/shared_tickets"
 POSITIONS = "state/indicator_positions"
 
 
+def _scaled(scales: dict[int, dict[str, Scale]]) -> list[Column]:
+    return [standardized(scales, name).alias(f"z_{name}") for name in SCALED_FEATURES]
+
+
 def standardize_numeric_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill numeric features with train medians and scale them by train mean and deviation."""
-    pooled = engineer(read_pooled(spark, data_dir))
-    priced = fit_on_train(with_unit_fare(pooled, only(pooled, "train")))
+    workspace, pooled = Workspace(spark, output_dir), engineer(read_pooled(spark, data_dir))
+    tickets = workspace.write_table(SHARED_TICKETS, shared_tickets(only(pooled, "train")))
+    priced = fit_on_train(with_fare_shared_by(pooled, tickets))
     rows = materialize(priced.select("dataset", ID, SPLIT, IS_FIT, *SCALED_FEATURES))
     scales = fit_scales(rows, SCALED_FEATURES)
     learned = {name: asdict(scale) for name, scale in scales.get(ONLY_SPLIT, {}).items()}
-    Workspace(spark, output_dir).write_json(SCALES, learned)
-    return rows.select(
-        "dataset", ID, *[standardized(scales, name).alias(f"z_{name}") for name in SCALED_FEATURES]
-    )
+    workspace.write_json(SCALES, learned)
+    return rows.select("dataset", ID, *_scaled(scales))
+
+
+def apply_saved_scales(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Scale a new test manifest as `standardize_numeric_features` saved it, without train."""
+    workspace = Workspace(spark, output_dir)
+    saved = workspace.require_json(SCALES)
+    scales = {ONLY_SPLIT: {name: Scale(**scale) for name, scale in saved.items()}}
+    test = copy_to_splits(engineer(read_test(spark, data_dir)), [ONLY_SPLIT], False)
+    priced = with_fare_shared_by(test, workspace.read_table(SHARED_TICKETS))
+    return priced.select(ID, *_scaled(scales))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from foldsafe.plans.imputation.clean_tables import age_forest_cross_validation, build_clean_tables
 from foldsafe.plans.imputation.fills import (
+    apply_saved_age_ridge,
     impute_age_bayesian_ridge,
     impute_age_by_title_median,
     impute_age_pooled_ridge,
@@ -10,6 +11,7 @@ from foldsafe.plans.imputation.fills import (
 )
 
 __all__ = [
+    "apply_saved_age_ridge",
     "age_forest_cross_validation",
     "build_clean_tables",
     "impute_age_bayesian_ridge",

@@ -13,14 +13,21 @@ from foldsafe.operators.imputation import (
     fill_fares,
     missing_ports,
 )
-from foldsafe.operators.linear import fit_bayesian_ridge, predict_linear
+from foldsafe.operators.linear import LinearModel, fit_bayesian_ridge, predict_linear
 from foldsafe.operators.pooled_features import (
     AGE_PREDICTORS,
     with_estimated_age,
     with_passenger_features,
 )
 from foldsafe.operators.quantiles import value_counts
-from foldsafe.operators.splits import IS_FIT, ONLY_SPLIT, SPLIT, fit_on_train, hold_out_each_fold
+from foldsafe.operators.splits import (
+    IS_FIT,
+    ONLY_SPLIT,
+    SPLIT,
+    copy_to_splits,
+    fit_on_train,
+    hold_out_each_fold,
+)
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.tables import read_folded_train, read_pooled, read_test, read_train
@@ -64,6 +71,15 @@ def impute_age_bayesian_ridge(
     return rows.select("dataset", ID, age.alias("age"), F.isnull("age").alias("age_imputed"))
 
 
+def apply_saved_age_ridge(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Fill a new test manifest's ages by the model that `impute_age_bayesian_ridge` saved."""
+    saved = Workspace(spark, output_dir).require_json(AGE_RIDGE)
+    predictors = saved.pop("predictors")
+    age = F.coalesce("age", predict_linear({ONLY_SPLIT: LinearModel(**saved)}, predictors))
+    rows = copy_to_splits(engineer(read_test(spark, data_dir)), [ONLY_SPLIT], False)
+    return rows.select(ID, age.alias("age"), F.isnull("age").alias("age_imputed"))
+
+
 def impute_age_pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages from seven predictors by a Bayesian ridge fitted on both manifests."""
     featured = with_passenger_features(read_pooled(spark, data_dir))

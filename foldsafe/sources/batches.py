@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from foldsafe.settings import MAX_BROADCAST_ROWS
 from foldsafe.sources.scratch import materialize
 
+MAX_PUSHED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,7 +31,12 @@ class Batch:
         return self.n_rows <= MAX_BROADCAST_ROWS
 
     def matches(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep the table's rows whose key is in the batch; for a small batch, without a shuffle."""
+        """Keep the table's rows whose key is in the batch; for a small batch, without a shuffle.
+
+        The keys of a very small one also go to the scan, which can then skip whole row groups.
+        """
         wanted = self.rows.select(*keys)
+        if self.n_rows <= MAX_PUSHED_KEYS:
+            table = table.where(F.col(keys[0]).isin({row[0] for row in wanted.collect()} - {None}))
         wanted = F.broadcast(wanted) if self.is_small else wanted.distinct()
         return table.join(wanted, list(keys), "left_semi").select(*table.columns)

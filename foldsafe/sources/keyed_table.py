@@ -16,7 +16,8 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, so its cost follows the batch and not the table.
     After `max_changes` batches the next one writes a new snapshot. A batch counts only once it
-    is written whole, and repeating a batch number does nothing, so retries are safe.
+    is written whole, and repeating a batch number does nothing, so retries are safe. Files are
+    ordered by key, so a read for a few keys skips most of them by their statistics.
     """
 
     def __init__(
@@ -86,5 +87,6 @@ class KeyedTable:
         kind = "changes"
         if not parts or len(parts) > self.max_changes:
             rows, kind = self._overlay(*self._read_parts(parts), rows), "snapshot"
+            rows = rows.repartitionByRange(*self.keys)
         with self.workspace.new_version(f"{self.name}/{batch:012d}-{kind}") as folder:
-            rows.write.parquet(folder)
+            rows.sortWithinPartitions(*self.keys).write.parquet(folder)

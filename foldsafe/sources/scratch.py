@@ -35,7 +35,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, for wide rows of which each later pass reads a part."""
+    """Like `materialize`, but as Parquet, for wide rows of which each later pass reads a part.
+
+    The folder that is made for it is removed when the application ends.
+    """
     spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "table")
     frame.write.parquet(folder, partitionBy=list(partition_by))
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(frame.schema).parquet(folder)

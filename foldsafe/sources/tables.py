@@ -54,6 +54,12 @@ def _require_manifest(spark: SparkSession, data_dir: str, dataset: str) -> str:
     return path
 
 
+def input_signature(spark: SparkSession, data_dir: Folders) -> list:
+    """Return a JSON value that changes whenever one of the two manifests does."""
+    folder = first_input_folder(spark, data_dir)
+    return [files.signature(spark, _require_manifest(spark, folder, each)) for each in DATASETS]
+
+
 def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return spark.read.csv(path, **_CSV_OPTIONS)

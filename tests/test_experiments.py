@@ -59,6 +59,26 @@ def test_a_study_may_span_several_blocks(spark, odd_dir):
     assert {row.outcome for row in found} == {"complete", "failed", "overfit", "pruned", "not_run"}
 
 
+def test_gaps_in_trial_numbers_cost_no_further_jobs(spark, odd_dir):
+    steps, context = read_table(spark, odd_dir, "trial_steps"), spark.sparkContext
+
+    def n_jobs(gap):
+        context.setJobGroup(f"gap {gap}", "")
+        replay_trials(steps.withColumn("trial_no", steps.trial_no * gap)).collect()
+        return len(context.statusTracker().getJobIdsForGroup(f"gap {gap}"))
+
+    assert n_jobs(5000) <= n_jobs(1) + 1
+
+
+def test_of_a_repeated_member_the_last_counts(spark, tmp_path):
+    head = {"experiment_id": 1, "report_name": "submission_summary", "written_at": hour(0)}
+    report = head | {"report_id": 1, "report_json": '{"rows": 1, "rows": 418}'}
+
+    merged = experiments.merge_run_summaries(spark, write_tables(tmp_path, run_reports=[report]))
+
+    assert merged.select("n_rows", "n_unreadable").collect() == [(418, 0)]
+
+
 def written_lines(workspace, name):
     parts = Path(workspace.require(name)).glob("*.json")
     return [json.loads(line) for part in parts for line in part.read_text().splitlines()]

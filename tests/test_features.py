@@ -22,15 +22,16 @@ from tests.comparison import assert_same_rows
 from tests.made_up import odd_tables, passenger, read_rows, write_table, write_tables
 
 
-def test_engineered_tables_are_reused_only_when_both_are_complete(
+def test_engineered_tables_are_reused_only_when_complete_and_of_the_same_input(
     spark, odd_dir, bare_dir, workspace
 ):
     workspace.write_table(ENGINEERED_TABLES["train"], spark.range(1))
 
     train, test = engineered_tables(bare_dir, workspace)
-    reused, _ = engineered_tables(odd_dir, workspace)
+    reused, _ = engineered_tables(bare_dir, workspace)
+    rebuilt, _ = engineered_tables(odd_dir, workspace)
 
-    assert train.count() == reused.count() == 2
+    assert train.count() == 2 < rebuilt.count() and reused.inputFiles() == train.inputFiles()
     assert train.columns[:2] == ["passenger_id", "survived"] and "survived" not in test.columns
     assert "full_name" not in train.columns and {"ticket", "fare", "cabin"} < set(test.columns)
 
@@ -103,6 +104,8 @@ def test_held_out_rows_never_reach_the_model_matrix(spark, odd_dir, tmp_path, wo
     names = workspace.read_json(FEATURE_NAMES)["7"]
     matrix = pd.DataFrame([row.features for row in before.where(fitting).collect()], columns=names)
     assert np.isfinite(matrix.to_numpy()).all()
+    assert before.where(fitting & (F.size("active") != 2)).isEmpty()
+    assert (matrix.filter(like="ticket_prefix=").sum(axis=1) == 1).all()
     assert matrix["sibsp"].mean() == pytest.approx(0, abs=1e-6)
     assert matrix["sibsp"].std(ddof=0) == pytest.approx(1)
     assert (matrix.filter(like="embarked=").sum(axis=1) == 1).all()

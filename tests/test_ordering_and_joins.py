@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldsafe.operators import joins, ordering
+from foldsafe.operators.cohort_tiers import predict_from_cohorts
+from foldsafe.operators.metrics import classification_metrics
 from foldsafe.operators.quantiles import exact_quantiles
 from foldsafe.operators.sampling import with_permuted
 from foldsafe.sources.batches import Batch
+from foldsafe.sources.tables import read_train
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -53,6 +56,30 @@ def test_a_batch_spreads_its_own_hot_key_though_the_table_lacks_it(spark):
     assert max(n_rows for _, n_rows, _ in tasks) < 1.1 * 60_000 / 8
 
 
+def test_a_ticket_that_only_test_rows_crowd_is_spread(spark, bare_dir):
+    train = read_train(spark, bare_dir)
+    ticket = F.when(F.col("passenger_id") % 3 == 0, "CROWD").otherwise(F.hex("passenger_id"))
+    test = train.limit(1).withColumn("passenger_id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+
+    predicted = predict_from_cohorts(test.withColumn("ticket", ticket), train)
+
+    tasks = predicted.groupBy(F.spark_partition_id()).agg(F.count("prediction")).collect()
+    assert sum(n for _, n in tasks) == 60_000 and max(n for _, n in tasks) < 1.1 * 60_000 / 8
+
+
+def test_distinct_scores_that_crowd_one_band_are_spread_and_stay_exact(spark):
+    number = F.col("id")
+    scores = spark.range(40_000).select(F.lit("m"), 0.5 + number * 1e-12, number % 2)
+    scores = scores.toDF("model", "score", "survived")
+
+    banded = ordering.with_bands(scores, ["model"], ["score"], ordering.score_band(F.col("score")))
+
+    assert max(n for _, n in banded.groupBy(ordering.BAND).count().collect()) < 2 * 40_000 / 8
+    assert classification_metrics(scores, ["model"]).first().roc_auc == 20_001 / 40_000
+    median = exact_quantiles(scores, ["model"], "score", {"half": 0.5}).first().half
+    assert median == pytest.approx(0.5 + 19_999.5e-12, abs=1e-15)
+
+
 def test_bands_never_fall_as_values_rise(spark):
     tiny, huge = 5e-324, 1.7e308
     cases = {

@@ -77,4 +77,5 @@ def test_a_small_batch_finds_its_stored_rows_without_shuffling_the_table(spark,
     touched = table.read(touched_by=Batch.of(spark.range(98, 102)))
 
     assert count_shuffles(plan_of(touched)) == 0
+    assert re.search(r"PushedFilters: .*In\(id, ", plan_of(touched))
     assert sorted(touched.collect()) == [(98, 9604), (99, 9801)]

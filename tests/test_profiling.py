@@ -103,7 +103,7 @@ def test_the_report_is_rounded_and_holds_the_tables(spark, odd_dir, workspace):
     assert report["missing"]["age"]["percent"] == round(100 * ages.isna().mean(), 2)
     assert report["types"]["fare"] == "double"
     for name in ("top_values", "category_shares", "survival_by_segment", "train_test_comparison"):
-        assert isinstance(report[name][0], dict)
+        assert isinstance(report[name]["rows"][0], dict)
 
 
 def test_the_report_needs_both_manifests(spark, tmp_path):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from foldsafe.errors import GateError, InputError
+from foldsafe.errors import FoldsafeError, GateError, InputError
 from foldsafe.models.recipes import Effort
 from foldsafe.plans import evaluation, release
 from foldsafe.plans.evaluation.figures import write_figures
@@ -154,7 +154,8 @@ def test_a_failing_figure_leaves_no_output_and_stops_no_other(spark, workspace):
         "bad": lambda: spark.range(2).select(F.raise_error("made up for the test").cast("int")),
     }
 
-    assert list(write_figures(workspace, builders)) == ["good"]
+    with pytest.raises(FoldsafeError, match="failed: bad$"):
+        write_figures(workspace, builders)
     assert workspace.has("figures/validation_good") and not workspace.has("figures/validation_bad")
 
 
@@ -198,3 +199,18 @@ def test_a_refused_stage_skips_the_rest_and_is_tried_again(spark, odd_dir, works
     assert outcomes == [(5, "final_blend", "refused", 7), (6, "audit", "skipped", 7)]
     with pytest.raises(GateError, match="final_blend"):
         release.run_stages(spark, odd_dir, workspace.root, stages=STAGES[4:], strict=True)
+
+
+def test_a_stage_is_reused_only_for_the_same_input_and_effort(
+    spark, odd_dir, bare_dir, workspace, monkeypatch
+):
+    monkeypatch.setattr(Run, "modeling", lambda run: (0, True))
+
+    def outcomes(data_dir, effort):
+        rows = release.run_stages(spark, data_dir, workspace.root, effort, ["features", "modeling"])
+        return [row.outcome for row in rows.collect()]
+
+    assert outcomes(bare_dir, TINY) == ["done", "done"]
+    assert outcomes(bare_dir, TINY) == ["reused", "reused"]
+    assert outcomes(bare_dir, Effort()) == ["reused", "done"]
+    assert outcomes(odd_dir, Effort()) == ["done", "done"]

@@ -52,11 +52,13 @@ def test_json_has_a_default_and_merges_by_member(workspace):
     assert workspace.read_json("summary") == {"rows": 2, "note": "é"}
 
 
-def test_a_table_too_long_for_a_report_is_written_whole(spark, workspace, monkeypatch):
+def test_a_report_s_table_is_whole_and_has_one_shape(spark, workspace, monkeypatch):
     monkeypatch.setattr(workspace_module, "MAX_EMBEDDED_ROWS", 2)
 
-    assert workspace.embed("short", spark.range(2)) == [{"id": 0}, {"id": 1}]
-    assert spark.read.json(workspace.embed("long", spark.range(50))["path"]).count() == 50
+    for n_rows in (2, 50):
+        embedded = workspace.embed("table", spark.range(n_rows))
+        assert spark.read.json(embedded.pop("path")).count() == n_rows
+        assert embedded == {"n_rows": n_rows, "rows": [{"id": 0}, {"id": 1}]}
 
 
 def test_keyed_table_survives_retries_failures_and_compaction(spark, workspace):
