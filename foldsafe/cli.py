@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from foldsafe.errors import FoldsafeError
@@ -49,10 +49,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("foldsafe", description="Run one job and store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
@@ -65,8 +65,8 @@ def _effort(arguments: argparse.Namespace) -> Effort:
     return replace(preset, seeds=seeds, max_trees=arguments.max_trees or preset.max_trees)
 
 
-def _job_options(arguments: argparse.Namespace) -> dict:
-    accepted, options = inspect.signature(JOBS[arguments.job]).parameters, {}
+def _job_options(job: Job, arguments: argparse.Namespace) -> dict:
+    accepted, options = inspect.signature(job).parameters, {}
     if "output_dir" in accepted:
         options["output_dir"] = arguments.output
     if "effort" in accepted:
@@ -80,16 +80,17 @@ def _job_options(arguments: argparse.Namespace) -> dict:
     return options
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run a job and write its result to `results/<job>`; return 1 if an input or a gate fails."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = start_session(arguments.master, dict(arguments.conf))
     try:
         folders = arguments.input
         data_dir = folders[0] if len(folders) == 1 else first_input_folder(spark, folders)
-        result = JOBS[arguments.job](spark, data_dir, **_job_options(arguments))
+        result = job(spark, data_dir, **_job_options(job, arguments))
         Workspace(spark, arguments.output).write_table(f"results/{arguments.job}", result).show()
     except FoldsafeError as error:
         logger.error("%s", error)
