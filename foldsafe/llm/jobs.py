@@ -17,6 +17,7 @@ from foldsafe.llm import ragged
 from foldsafe.llm.batches import struct_of, with_fields
 from foldsafe.llm.byte_bpe import ByteBpe
 from foldsafe.llm.embedding_dedup import embedding_classes
+from foldsafe.llm.fingerprints import fingerprint
 from foldsafe.llm.jaccard_join import jaccard_classes
 from foldsafe.llm.language_id import LanguageModel, fit_language_model, identify_language
 from foldsafe.llm.packing import cut_into_pieces, pack
@@ -95,6 +96,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint of its Lempel-Ziv phrases."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def _sha256(values: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(value).hexdigest() for value in ragged.python_values(values)]
     return pa.array(digests, pa.string())
@@ -163,3 +170,30 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as the search finds."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents, and return each sequence with its token ids and document boundaries."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, VocabularyFile.read(PACKING_VOCABULARY, tokenizer_dir))
+    return assemble_sequences(pack(pieces))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        language_predictions,
+        token_counts,
+        document_fingerprints,
+        pseudonymised_documents,
+        near_duplicate_documents,
+        byte_bpe_round_trip,
+        secret_spans,
+        near_duplicate_embeddings,
+        packed_pieces,
+        training_sequences,
+    )
+}

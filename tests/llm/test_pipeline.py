@@ -42,17 +42,6 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in results[3])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        corpus_pipeline.run,
-        jobs.toxicity_scores,
-        jobs.language_predictions,
-        jobs.token_counts,
-        jobs.byte_bpe_round_trip,
-        jobs.secret_spans,
-        jobs.near_duplicate_embeddings,
-    ],
-)
+@pytest.mark.parametrize("job", [corpus_pipeline.run, *jobs.JOBS.values()])
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
