@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.llm import ragged
-from foldsafe.llm.batches import BATCH_BYTES, per_worker, text_function
+from foldsafe.llm.batches import BATCH_BYTES, text_function
 from foldsafe.llm.deobfuscation import CharacterModel, fit_character_model, restore, restored_text
 from foldsafe.llm.samples import Sample, balanced_sample
 from foldsafe.llm.segments import Segments, letter_words

@@ -12,7 +12,7 @@ from foldsafe.errors import InputError
 from foldsafe.llm import embedding_dedup, jaccard_join
 from foldsafe.llm.classes import connected_components
 from foldsafe.llm.lsh_forest import HEIGHT, Forest, shingle_hashes
-from tests.llm.corpus import ODD_TEXTS, frame_of, prose, sample_texts
+from tests.llm.corpus import ODD_TEXTS, frame_of, in_order, prose, sample_texts
 
 
 def classes_of(ids, linked):
@@ -107,9 +107,9 @@ def test_texts_right_at_the_threshold_link_and_those_just_below_do_not(spark):
         words = prose(source, 104, "bb").split()
         texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
 
-    found = dict(jaccard_join.jaccard_classes(frame_of(spark, texts))["doc_id", "n_links"].collect())
+    found = in_order(jaccard_join.jaccard_classes(frame_of(spark, texts)))
 
-    assert [found[number] for number in range(900)] == [1, 1, 0] * 300
+    assert [row.n_links for row in found] == [1, 1, 0] * 300
 
 
 def test_vectors_just_above_the_threshold_link_and_those_just_below_do_not(spark):
@@ -131,7 +131,9 @@ def test_exactly_one_row_of_each_class_stays(spark):
     going = [(1, text, "a"), (2, text, "x"), (3, text + " more", "x"), (4, "twice", "b")]
     docs = spark.createDataFrame(going + staying, "doc_id long, text string, key string")
 
-    assert Counter(map(tuple, jaccard_join.drop_near_duplicates(docs).collect())) == Counter(staying)
+    found = jaccard_join.drop_near_duplicates(docs).collect()
+
+    assert Counter(map(tuple, found)) == Counter(staying)
 
 
 def test_texts_with_unlucky_minima_climb_higher():

@@ -65,8 +65,9 @@ def test_the_search_never_overfills_or_loses_ground(sizes):
     sizes = np.array(sizes)
     start = best_fit_decreasing(sizes, 50)
 
-    before, after = (np.bincount(bins, sizes) for bins in (start, improve_by_swaps(sizes, start, 50)))
+    improved = improve_by_swaps(sizes, start, 50)
 
+    before, after = np.bincount(start, sizes), np.bincount(improved, sizes)
     assert max(before.max(), after.max()) <= 50 and (after**2).sum() >= (before**2).sum()
     assert np.count_nonzero(after) <= len(before)
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-import string
+from string import ascii_letters, ascii_lowercase, digits
 
 from pyspark.sql import functions as F
 
@@ -23,7 +23,11 @@ SHAPED = [
 
 def known_shapes(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    rules = [
+        ("assign", assign, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     spans = [
         (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(rules)
@@ -54,7 +58,7 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark, medium_dir
 
 def test_random_keys_of_no_known_shape_are_exposed(spark):
     source = random.Random(0)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
+    alphabets = [ascii_letters + digits + "+/", ascii_lowercase + digits]
     keys = ["".join(source.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
 
     found = random_spans(spark, [f"naïve text with {key}, and more" for key in keys])

@@ -48,7 +48,8 @@ def test_only_the_listed_spans_change(rewritten):
         assert row.text == old
     repeated, *others = rewritten[len(TEXTS) :]
     assert repeated.text == rewritten[0].text and repeated.names is None
-    assert [(row.text, row.replacements) for row in others] == [(t, []) for t in HARMLESS + ODD_TEXTS]
+    assert [row.text for row in others] == HARMLESS + ODD_TEXTS
+    assert all(row.replacements == [] for row in others)
 
 
 def test_names_keep_gender_and_coreference(new):

@@ -101,4 +101,5 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     told = [(row.doc_id, None, labels[row.doc_id]) for row in unlabelled if row.held_out]
 
     assert told and {round(row.score, 6) for row in unlabelled} == {0.333333}
-    assert in_order(jobs.toxicity_scores(spark, write_corpus(tmp_path, documents, told))) == unlabelled
+    with_held_out_labels = write_corpus(tmp_path, documents, told)
+    assert in_order(jobs.toxicity_scores(spark, with_held_out_labels)) == unlabelled
