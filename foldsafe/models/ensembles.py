@@ -33,7 +33,7 @@ LABEL_SCALE, MEASUREMENT_SCALE = 2.0**12, 2.0**20
 
 @dataclass(frozen=True)
 class _Growth:
-    """One fit between two passes. `fresh` trees are finished, but not yet in the blocks' outputs."""
+    """One fit between two passes. `fresh` trees are finished but not in the blocks' outputs."""
 
     name: str
     grower: Grower
@@ -124,12 +124,14 @@ def grow_ensembles(
             base = math.log((base * n_rows + 0.5) / ((1 - base) * n_rows + 0.5))
         bare = TreeModel(binnings[split], Trees.of_leaves(0), base, is_boosted, low, high)
         grower = Grower(recipe, binnings[split], seed, scale)
-        growths[split, name] = _Growth(name, grower, bare, recipe.trees_per_pass(n_rows)).advanced([])
+        unplanted = _Growth(name, grower, bare, recipe.trees_per_pass(n_rows))
+        growths[split, name] = unplanted.advanced([])
 
     kept = {fit: [growth.model.trees] for fit, growth in growths.items() if fit[0] in keep}
     for number in count(1):
         if growing := {fit: growth for fit, growth in growths.items() if growth.groves}:
-            growths |= {fit: growths[fit].advanced(new) for fit, new in blocks.take(growing).items()}
+            outcomes = blocks.take(growing)
+            growths |= {fit: growths[fit].advanced(outcomes[fit]) for fit in growing}
         if not growing or number % PASSES_PER_CHECKPOINT == 0:
             blocks = _settled(blocks, growths)
             for fit, parts in kept.items():

@@ -91,7 +91,10 @@ class Grower:
         return Grove(grove.first, n_nodes + np.flatnonzero(may_split), trees)
 
     def _best_splits(self, grove: Grove, totals: np.ndarray, histograms: list[np.ndarray]) -> tuple:
-        """Return the nodes to split, each with its column, mask, gain and left side's sums."""
+        """Return the nodes to split, each with its column, mask, gain and left side's sums.
+
+        Only the `cells` that hold rows are looked at. Those of one node and column form a `run`.
+        """
         columns, is_allowed = self._columns(grove)
         bounds = np.append(0, np.cumsum(self.binning.sizes[columns]))
         cells = np.flatnonzero(histograms[2])
@@ -102,7 +105,8 @@ class Grower:
         # Once categories are ordered by their mean pull, the best partition is a cut.
         loose = np.flatnonzero(np.repeat(self.binning.is_unordered[columns], lengths))
         means = histograms[0][cells[loose]] / self._resistance(histograms[1][cells[loose]])
-        cells[loose] = cells[loose[np.argsort(4 * run[loose] + means / (1 + abs(means)), kind="stable")]]
+        by_run_and_mean = 4 * run[loose] + means / (1 + abs(means))
+        cells[loose] = cells[loose[np.argsort(by_run_and_mean, kind="stable")]]
 
         left = np.zeros((3, len(cells) + 1), np.int64)
         for running, sums in zip(left, histograms, strict=True):
@@ -124,8 +128,9 @@ class Grower:
         column, chosen = columns.ravel()[run[best]], run[best]
         bins = (cells - bounds[run]).astype(np.uint64)
         bits = np.append(np.uint64(0), np.cumsum(np.uint64(1) << bins))
-        lower, upper = bits[best + 1] - bits[edges[chosen]], bits[edges[chosen + 1]] - bits[best + 1]
-        # Bins without rows in this node join the larger side, or the nearer one if they are ordered.
+        lower = bits[best + 1] - bits[edges[chosen]]
+        upper = bits[edges[chosen + 1]] - bits[best + 1]
+        # Bins without rows here join the larger side, or the nearer one if they are ordered.
         by_set = np.where(right[2, best] > left[2, best], ~lower, upper)
         by_order = ~np.uint64(0) << (bins[best] + bins[best + 1] + 1) // 2
         mask = np.where(self.binning.is_unordered[column], by_set, by_order)
@@ -143,7 +148,8 @@ class Grower:
         salts = _mixed(_mixed(numbers) ^ np.uint32(self.seed))
         lots = _mixed((keys >> 32).astype(np.uint32) ^ salts[:, None]) >> 32 - _LOT_BITS
         levels = (np.arange(1 << _LOT_BITS) + 0.5) / (1 << _LOT_BITS)
-        return np.searchsorted(np.cumsum(self.recipe.draw_chances), levels).astype(np.uint8).take(lots)
+        times = np.searchsorted(np.cumsum(self.recipe.draw_chances), levels)
+        return times.astype(np.uint8).take(lots)
 
     def _columns(self, grove: Grove) -> tuple[np.ndarray, np.ndarray]:
         """Return the columns that are measured for each open node, and which it may split on.

@@ -75,7 +75,7 @@ class NetworkModel:
     @classmethod
     def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "NetworkModel":
         """Rebuild a model."""
-        return cls(**{name: array if array.ndim else array.item() for name, array in arrays.items()})
+        return cls(**{name: each if each.ndim else each.item() for name, each in arrays.items()})
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,7 @@ def train_networks(
     keep: Collection[int] = (),
     of_fitting: bool = False,
 ) -> tuple[DataFrame, dict[Fit, NetworkModel]]:
-    """Fit each recipe with its seed; return `Blocks.scores` and the models of the splits to `keep`."""
+    """Fit each recipe with its seed; return `Blocks.scores` and the models of splits to `keep`."""
     blocks = Blocks.of(matrix, sorted({split for split, _ in fits}), lambda _, block: block)
     descents = {}
     for fit, (recipe, seed) in fits.items():

@@ -57,7 +57,9 @@ def require_scored(scores: DataFrame, n_expected: int) -> None:
         raise GateError(f"Expected {n_expected} finite probabilities but found {n_valid}")
 
 
-def seeded(recipes: Mapping[str, Recipe], seeds: Mapping[int, int]) -> dict[Fit, tuple[Recipe, int]]:
+def seeded(
+    recipes: Mapping[str, Recipe], seeds: Mapping[int, int]
+) -> dict[Fit, tuple[Recipe, int]]:
     """Pair every recipe with every split. Names vary the seed, so that like models draw apart."""
     return {
         (split, name): (recipe, zlib.crc32(f"{name}:{seed}".encode()))

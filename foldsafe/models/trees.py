@@ -48,7 +48,8 @@ class Trees(NamedTuple):
         for part in parts:
             moved.append(part._replace(roots=part.roots + first, child=part.child + first)[1:])
             first += len(part.child)
-        return cls(max(part.depth for part in parts), *map(np.concatenate, zip(*moved, strict=True)))
+        arrays = map(np.concatenate, zip(*moved, strict=True))
+        return cls(max(part.depth for part in parts), *arrays)
 
     def descend(self, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Return the leaf that each `row` reaches in its `tree`."""

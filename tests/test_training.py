@@ -225,8 +225,9 @@ def test_tuning_returns_the_sizes_it_drew_and_prunes_weak_trials(spark, small_di
     source = random.Random("boost_a:42")
     drawn = [draw_recipe(BASE_MODELS["boost_a"], space, source).n_trees for _ in range(30)]
 
-    found = sorted(training.tune_hyperparameters(spark, small_dir, spaces={"boost_a": space}).collect())
+    history = training.tune_hyperparameters(spark, small_dir, spaces={"boost_a": space})
 
+    found = sorted(history.collect())
     assert [row.n_trees for row in found] == drawn
     assert {"complete", "pruned"} <= {row.outcome for row in found}
     assert all(row.steps_run > 10 for row in found if row.outcome == "pruned")
