@@ -1,7 +1,8 @@
 """Cutting a batch of texts into words, so that each distinct word is worked on only once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,10 +67,18 @@ def safe_boundaries(data: np.ndarray, separators: bytes) -> np.ndarray:
     return marks
 
 
-def safe_segments(texts: pa.Array, separators: bytes) -> Segments:
-    """Cut texts at their safe boundaries; a separator starts the segment that follows it."""
+def safe_segments(texts: pa.Array, separators: bytes, word_ends: bytes = b"") -> Segments:
+    """Cut texts at their safe boundaries; a separator starts the segment that follows it.
+
+    Each of the signs in `word_ends` starts one too where it follows an ASCII letter.
+    """
     data, bounds = ragged.flat_bytes(texts)
     is_start = safe_boundaries(data, separators)
+    if word_ends:
+        is_sign = data[1:].tobytes().translate(bytes(byte in word_ends for byte in range(256)))
+        before = np.flatnonzero(np.frombuffer(is_sign, bool))
+        lowered = data[before] | 0x20
+        is_start[before[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1] = True
     is_start[bounds[1:][np.diff(bounds) > 0] - 1] = False
     return cut_at(data, bounds, is_start)
 
@@ -95,8 +104,12 @@ def letter_words(texts: pa.Array) -> Segments:
     return Segments(runs.distinct, codes, ragged.bounds_of(counts)[spaced.bounds])
 
 
+def _cached_bytes(segments: Collection[str]) -> int:
+    return _ENTRY_BYTES * len(segments) + 3 * sum(map(len, segments))
+
+
 class SegmentCache:
-    """Remembers a function's results for segments, and starts afresh at about `CACHE_BYTES`."""
+    """Remembers a function's results for segments, in no more than about `CACHE_BYTES`."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable]):
         self._compute = compute
@@ -106,12 +119,14 @@ class SegmentCache:
     def __call__(self, distinct: pa.Array) -> list:
         """Return the result for each segment; the unknown ones are computed in one call."""
         if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+            # Frequent segments turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes = _cached_bytes(self._known)
         segments = ragged.python_values(distinct)
         results = list(map(self._known.get, segments))
         places = [place for place, result in enumerate(results) if result is None]
         unknown = [segments[place] for place in places]
         for place, segment, result in zip(places, unknown, self._compute(unknown), strict=True):
             results[place] = self._known[segment] = result
-        self._bytes += _ENTRY_BYTES * len(unknown) + 3 * sum(map(len, unknown))
+        self._bytes += _cached_bytes(unknown)
         return results

@@ -2,11 +2,14 @@
 
 import base64
 import os
-from collections.abc import Iterator
+import string
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -17,7 +20,7 @@ from foldsafe.llm import ragged
 from foldsafe.llm.segments import Segments, safe_segments
 
 MAX_FILE_BYTES = 64 << 20
-SEGMENTS_PER_CALL = 4096
+SEGMENTS_PER_CALL = 256
 
 # How byte-level rank files split a text before any bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,8 +54,9 @@ class VocabularyFile:
 class LibraryTokenizer:
     """A `.json` file of tokenizers or a `.model` file of SentencePiece, applied by segments.
 
-    Texts are cut at spaces and line ends only as far as the tokenizer itself gives a probe text
-    the same ids with and without those cuts; otherwise they are encoded whole.
+    Texts are cut at spaces, at line ends and before a word's punctuation only as far as the
+    tokenizer itself gives a probe text the same ids with and without those cuts; at worst they are
+    encoded whole. The finer the cuts, the fewer distinct segments there are to encode.
     """
 
     def __init__(self, file: VocabularyFile):
@@ -67,32 +71,54 @@ class LibraryTokenizer:
             self._json.no_padding()
         else:
             raise InputError(f"A tokenizer is a .json or .model file, not {file.suffix}")
-        for separators in (b" \n", b" ", b""):
-            self.separators = separators
+        parts = [*_PROBE.split(), *_PROBE.partition(" ")]
+        self._ignores_spaces = self._json is not None and (
+            list(map(list, self._encode_joined(parts))) == self._encode_each(parts)
+        )
+        for cuts in ((b" \n", self._word_ends()), (b" \n", b""), (b" ", b""), (b"", b"")):
+            self.separators, self.word_ends = cuts
             if self._cuts_change_nothing():
                 break
 
     def cut(self, texts: pa.Array) -> Segments:
         """Cut texts into segments whose ids, put together, are those of the whole text."""
-        return safe_segments(self._marked(texts), self.separators)
+        return safe_segments(self._marked(texts), self.separators, self.word_ends)
 
-    def encode(self, segments: list[str]) -> Iterator[list[int]]:
+    def encode(self, segments: list[str]) -> Iterator[Sequence[int]]:
         """Yield the ids of each segment, without begin, end or other added tokens."""
+        encode = self._encode_joined if self._ignores_spaces else self._encode_each
         for first in range(0, len(segments), SEGMENTS_PER_CALL):
-            part = segments[first : first + SEGMENTS_PER_CALL]
-            if self._pieces is not None:
-                yield from self._pieces.encode([segment[1:] for segment in part], num_threads=1)
-            else:
-                encodings = self._json.encode_batch_fast(part, add_special_tokens=False)
-                yield from (encoding.ids for encoding in encodings)
+            yield from encode(segments[first : first + SEGMENTS_PER_CALL])
+
+    def _encode_each(self, segments: list[str]) -> list[list[int]]:
+        if self._pieces is not None:
+            return self._pieces.encode([segment[1:] for segment in segments], num_threads=1)
+        encodings = self._json.encode_batch_fast(segments, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _encode_joined(self, segments: list[str]) -> list[array]:
+        """Encode segments as one text with spaces between them, which spares a call for each."""
+        encoding = self._json.encode(" ".join(segments), add_special_tokens=False)
+        starts, ids = [start for start, _ in encoding.offsets], array("I", encoding.ids)
+        edges = np.searchsorted(starts, ragged.bounds_of([len(each) + 1 for each in segments]))
+        return [ids[first:stop] for first, stop in pairwise(edges.tolist())]
 
     def _marked(self, texts: pa.Array) -> pa.Array:
         """Give first segments a leading space too, as SentencePiece adds one to what it encodes."""
         return texts if self._pieces is None else pc.binary_join_element_wise(" ", texts, "")
 
+    def _word_ends(self) -> bytes:
+        """Return the signs that the pre-tokenizer parts from a word and no added token holds."""
+        if self._json is None or self._json.pre_tokenizer is None:
+            return b""
+        added = "".join(token.content for token in self._json.get_added_tokens_decoder().values())
+        split = self._json.pre_tokenizer.pre_tokenize_str
+        signs = (sign for sign in string.punctuation if sign not in added)
+        return "".join(sign for sign in signs if len(split(f"word{sign}")) == 2).encode()
+
     def _cuts_change_nothing(self) -> bool:
         probe = pa.array([_PROBE])
         cut = self.cut(probe)
         in_segments = self.encode(ragged.python_values(cut.distinct.take(cut.codes)))
-        (whole,) = self.encode(ragged.python_values(self._marked(probe)))
+        (whole,) = self._encode_each(ragged.python_values(self._marked(probe)))
         return list(chain.from_iterable(in_segments)) == whole

@@ -12,7 +12,7 @@ from foldsafe.errors import InputError
 from foldsafe.llm import jobs, ragged
 from foldsafe.llm.token_counts import count_tokens
 from foldsafe.llm.vocabularies import LibraryTokenizer, VocabularyFile
-from tests.llm.corpus import ODD_TEXTS, frame_of, in_order, sample_texts, write_texts
+from tests.llm.corpus import ODD_TEXTS, in_order, sample_texts, write_texts
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -40,7 +40,7 @@ def test_no_cut_changes_a_text_s_ids(name):
     tokenizer, encode = LibraryTokenizer(file), library_encoder(file)
 
     @settings(max_examples=300, deadline=None, database=None)
-    @given(st.lists(st.text("  \n\r\tab's.1▁  ́é日", max_size=14), min_size=1))
+    @given(st.lists(st.text("  \n\r\tab's.,<|_1▁  ́é日", max_size=14), min_size=1))
     def check(texts):
         cut = tokenizer.cut(pa.array(texts))
         ids = list(tokenizer.encode(ragged.python_values(cut.distinct)))
