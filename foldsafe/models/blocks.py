@@ -11,6 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate, groupby
 from operator import itemgetter
 from types import SimpleNamespace
@@ -30,6 +31,7 @@ from foldsafe.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
 BLOCKS_PER_TASK = 64
+FITS_PER_LANE = 4
 # No task adds up the measurements of more tasks than this for one fit.
 FAN_IN = 64
 
@@ -109,6 +111,7 @@ class Blocks:
     """Checkpointed blocks. Those of a split are dealt into `share`s that lie in different tasks."""
 
     frame: DataFrame
+    n_tasks: int
     most_shares: int
 
     @classmethod
@@ -146,18 +149,20 @@ class Blocks:
         packed = rows.groupBy(SPLIT, IS_FIT, "number").applyInArrow(pack, _BLOCKS)
         firsts = dict(zip(shares, accumulate(shares.values(), initial=0), strict=False))
         placed = packed.repartitionById(n_tasks, by_split(firsts, "int") + F.col("share"))
-        return cls(materialize(placed), max(shares.values()))
+        return cls(materialize(placed), n_tasks, max(shares.values()))
 
     def take(self, steps: Mapping[Fit, Step]) -> dict[Fit, Any]:
         """Take all the steps in one pass over the fitting rows, and return their outcomes."""
         spark, fits = self.frame.sparkSession, list(steps)
-        load = shipped(spark, list(steps.values()))
+        load, cores = shipped(spark, list(steps.values())), spark.sparkContext.defaultParallelism
+        # Where the blocks would leave cores idle, several tasks read each and divide the fits.
+        n_lanes = max(1, min(cores // self.n_tasks, len(fits) // FITS_PER_LANE))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = load()
-            for (split, share), rows in groupby(_rows(batches), itemgetter(0, 2)):
+            for (lane, split, share), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
                 blocks = [block for *_, block in rows]
-                for fit in (fit for fit, (own, _) in enumerate(fits) if own == split):
+                for fit in (at for at in range(lane, len(fits), n_lanes) if fits[at][0] == split):
                     sums = _added((fit, loaded[fit].measure(block)) for block in blocks)
                     yield _message(fit, share, sums[fit])
 
@@ -172,14 +177,15 @@ class Blocks:
                 outcome = loaded[fit].conclude(_added((fit, sums) for *_, sums in rows)[fit])
                 yield _batch(_MESSAGES, fit, 0, pickle.dumps(outcome))
 
-        messages = self.frame.where(IS_FIT).mapInArrow(measure, _MESSAGES)
+        fitting = self.frame.where(IS_FIT)
+        lanes = [fitting.select(F.lit(lane), SPLIT, "share", "block") for lane in range(n_lanes)]
+        messages = reduce(DataFrame.union, lanes).mapInArrow(measure, _MESSAGES)
         n_shares, group = self.most_shares, F.floor(F.col("share") / FAN_IN)
         while n_shares > FAN_IN:
             n_shares = math.ceil(n_shares / FAN_IN)
             grouped = messages.repartition(n_shares * len(fits), "fit", group)
             messages = grouped.mapInArrow(gather, _MESSAGES)
-        n_tasks = min(len(fits), spark.sparkContext.defaultParallelism)
-        by_fit = messages.repartitionById(n_tasks, "fit").sortWithinPartitions("fit")
+        by_fit = messages.repartitionById(min(len(fits), cores), "fit").sortWithinPartitions("fit")
         outcomes = by_fit.mapInArrow(conclude, _MESSAGES).toArrow()
         return {fits[fit]: outcome for fit, _, outcome in _rows(outcomes.to_batches())}
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass, replace
 from foldsafe.settings import SEEDS
 
 MAX_TREES_PER_PASS = 16
-# A forest grows fewer trees at once if their open nodes, and so its histograms, would pass this.
-MAX_OPEN_NODES = 1 << 16
+# Fewer trees grow at once if their open nodes, and so their histograms, would pass these. A boosted
+# tree's node measures several times the columns of a forest's.
+MAX_BOOSTED_NODES, MAX_FOREST_NODES = 1 << 11, 1 << 14
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ class Boost:
 
     def trees_per_pass(self, n_rows: int) -> int:
         """Return how many trees are planted, and finished, in each pass."""
-        return min(max(math.ceil(self.step_per_pass / self.learning_rate), 1), MAX_TREES_PER_PASS)
+        wanted = math.ceil(self.step_per_pass / self.learning_rate)
+        return max(min(wanted, 2 * MAX_BOOSTED_NODES // 2**self.max_depth, MAX_TREES_PER_PASS), 1)
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class Forest:
     def trees_per_pass(self, n_rows: int) -> int:
         """Return how many trees are planted, and finished, in each pass."""
         widest = max(min(2**self.max_depth, n_rows // self.min_leaf_rows) // 2, 1)
-        return min(max(MAX_OPEN_NODES // widest, 1), MAX_TREES_PER_PASS)
+        return min(max(MAX_FOREST_NODES // widest, 1), MAX_TREES_PER_PASS)
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ INTERPRETED_FEATURES = (*BASIC_FEATURES, "title", "deck", "family_size", "is_alo
 N_RANKED = 10
 
 # Every tree sees all rows, so that its node sizes describe the whole training set.
-_EXPLAINED = Boost(row_share=1.0)
+_EXPLAINED = Boost(row_share=1.0, feature_share=0.7)
 
 
 def _fit_and_reload(matrix: Matrix, workspace: Workspace, effort: Effort) -> Explainer:
