@@ -84,13 +84,15 @@ class CharacterModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "CharacterModel":
         """Smooth n-gram counts by Witten-Bell interpolation with all shorter contexts."""
-        chances = np.full((1, N_SYMBOLS), 1 / N_SYMBOLS)
+        chances = np.full((1, N_SYMBOLS), 1 / N_SYMBOLS, np.float32)
         for length in range(1, ORDER + 1):
-            seen = counts.reshape(-1, N_SYMBOLS**length).sum(axis=0).reshape(-1, N_SYMBOLS)
-            kinds = np.count_nonzero(seen, axis=1, keepdims=True).clip(1)
-            shorter = np.tile(chances, (len(seen) // len(chances), 1))
-            chances = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
-        costs = -np.log(chances).astype(np.float32)
+            seen = counts.reshape(-1, N_SYMBOLS**length).sum(axis=0, dtype=np.float32)
+            # One block at a time and in place, as the longest contexts make a large table.
+            for block in seen.reshape(-1, *chances.shape):
+                kinds = np.count_nonzero(block, axis=1, keepdims=True).clip(1)
+                block[:] = (block + kinds * chances) / (block.sum(axis=1, keepdims=True) + kinds)
+            chances = seen.reshape(-1, N_SYMBOLS)
+        costs = -np.log(chances.clip(np.finfo(np.float32).tiny, 1, out=chances), out=chances)
         # A sign that follows another ends no word.
         costs[0, BOUNDARY] = 0
         return cls(costs.ravel())
@@ -119,7 +121,7 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
     bound_arrow_batches(docs.sparkSession)
     partial = docs.select(F.col(text).alias("text")).mapInArrow(_count_grams, "gram long, n long")
     totals = partial.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(N_SYMBOLS**ORDER)
+    counts = np.zeros(N_SYMBOLS**ORDER, np.float32)
     counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
     return CharacterModel.from_counts(counts)
 

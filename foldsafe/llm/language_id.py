@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 18
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
+WORDS_AT_ONCE = 1 << 14
 
 # Texts are learned in passages of these many words, so that short inputs are familiar.
 PASSAGE_WORDS = (1, 2, 4, 8, 16, 32, 64)
@@ -35,6 +36,13 @@ MIN_CALIBRATION_PASSAGES = 50
 
 def subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the buckets of each word's character n-grams, word ends included, and their bounds."""
+    firsts = range(0, max(len(words), 1), WORDS_AT_ONCE)
+    parts = (_subwords(words[first : first + WORDS_AT_ONCE]) for first in firsts)
+    buckets, counts = map(np.concatenate, zip(*parts, strict=True))
+    return buckets, ragged.bounds_of(counts)
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points, bounds = ragged.code_points(pc.binary_join_element_wise("<", words, ">", ""))
     left_in_word = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))
     buckets = np.empty((len(points), LONGEST_SUBWORD), np.int32)
@@ -44,7 +52,7 @@ def subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         buckets[:, step] = hashes & np.uint64(BUCKETS - 1)
     is_subword = left_in_word[:, None] > np.arange(LONGEST_SUBWORD)
     is_subword[bounds[:-1], 0] = is_subword[bounds[1:] - 1, 0] = False
-    return buckets[is_subword], ragged.bounds_of(is_subword.sum(axis=1))[bounds]
+    return buckets[is_subword], ragged.row_sums(is_subword.sum(axis=1), bounds)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -165,7 +173,7 @@ def fit_language_model(
     """
     sample = balanced_sample(examples, label, max_rows, max_bytes)
     random = np.random.default_rng(seed)
-    passages, text_of = _passages(letter_words(sample.texts), random)
+    passages, text_of = _passages(sample.words(), random)
     languages, labels = sample.classes if len(text_of) else [], sample.labels[text_of]
     # Subwords that training never meets stay zero, so an unknown script gets no confidence.
     model = LanguageModel(
@@ -185,8 +193,10 @@ def fit_language_model(
     _descend(model, passages, labels, order)
     if not is_spare.any():
         return model
-    logits, lengths = model.logits(passages)
-    return _calibrated(model, logits[is_spare], lengths[is_spare], labels[is_spare], precision)
+    sizes = np.diff(passages.bounds)
+    codes = passages.codes[np.repeat(is_spare, sizes)]
+    spare = Segments(passages.distinct, codes, ragged.bounds_of(sizes[is_spare]))
+    return _calibrated(model, *model.logits(spare), labels[is_spare], precision)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:

@@ -1,5 +1,6 @@
 """A sample of labelled texts that is bounded in rows and in bytes, to fit a classifier on."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from foldsafe.errors import InputError
 from foldsafe.functions.literals import constant_map
+from foldsafe.llm import ragged
 from foldsafe.llm.batches import clean_texts
+from foldsafe.llm.segments import Segments, letter_words
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.small import small_table
 
 MAX_CLASSES = 1000
+BYTES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,18 @@ class Sample:
     classes: list[str]
     class_sizes: np.ndarray
 
+    def words(self, prepare: Callable[[pa.Array], pa.Array] = clean_texts) -> Segments:
+        """Return the `letter_words` of the prepared texts, made a few at a time to spare memory."""
+        ranges = ragged.row_ranges(ragged.flat_bytes(self.texts)[1], BYTES_AT_ONCE)
+        parts = [letter_words(prepare(self.texts[first:stop])) for first, stop in ranges]
+        if not parts:
+            return letter_words(self.texts)
+        known = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        firsts = ragged.bounds_of([len(part.distinct) for part in parts])
+        codes = [known.indices[first:].to_numpy()[part.codes] for first, part in zip(firsts, parts)]
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        return Segments(known.dictionary, np.concatenate(codes), ragged.bounds_of(lengths))
+
 
 def balanced_sample(
     docs: DataFrame, label: str, max_rows: int, max_bytes: int, labels: DataFrame | None = None

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.llm import ragged
-from foldsafe.llm.batches import BATCH_BYTES, text_function
+from foldsafe.llm.batches import text_function
 from foldsafe.llm.deobfuscation import CharacterModel, fit_character_model, restore, restored_text
 from foldsafe.llm.samples import Sample, balanced_sample
 from foldsafe.llm.segments import Segments, letter_words
@@ -30,6 +30,7 @@ SHORT_TEXT_WORDS = 100
 DILUTION_POWER = 0.75
 L1_PENALTY, L2_PENALTY = 0.02, 0.005
 STEPS = 500
+WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,14 @@ def _stem_positions(words: Segments, known: list[str]) -> np.ndarray:
 def _densities(words: Segments, stem_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return stem, text and density wherever it is not zero, given each word's stem or else -1."""
     n_texts = len(words.bounds) - 1
-    uses = stem_of.astype(np.int64)[words.codes] * n_texts + ragged.owners(words.bounds)
-    cells, counts = np.unique(uses[uses >= 0], return_counts=True)
-    stem, text = np.divmod(cells, n_texts)
+    parts = []
+    for first, stop in ragged.row_ranges(words.bounds, WORDS_AT_ONCE):
+        bounds = words.bounds[first : stop + 1]
+        stems = stem_of[words.codes[bounds[0] : bounds[-1]]].astype(np.int64)
+        uses = stems * n_texts + first + ragged.owners(bounds)
+        cells, counts = np.unique(uses[stems >= 0], return_counts=True)
+        parts.append(np.array([*np.divmod(cells, n_texts), counts], np.int32))
+    stem, text, counts = np.concatenate(parts, axis=1)
     return stem, text, counts * _density_unit(words)[text]
 
 
@@ -159,9 +165,7 @@ def fit_toxicity_model(
     characters = fit_character_model(docs)
     labels = labels.withColumn(label, F.col(label).cast("boolean"))
     sample = balanced_sample(docs, label, max_rows, max_bytes, labels)
-    ranges = ragged.row_ranges(ragged.flat_bytes(sample.texts)[1], BATCH_BYTES)
-    parts = [restore(characters, sample.texts[first:stop]) for first, stop in ranges]
-    words = letter_words(pa.chunked_array(parts, pa.string()).combine_chunks())
+    words = sample.words(lambda texts: restore(characters, texts))
     return ToxicityModel(characters, _fit_scorer(words, sample))
 
 
