@@ -11,7 +11,7 @@ from foldsafe.functions.passengers import DEFAULT_PORT
 from foldsafe.functions.reshape import melt, with_total
 from foldsafe.functions.text import composite_key, first_match
 from foldsafe.operators.joins import lookup
-from foldsafe.operators.ordering import BAND, value_band
+from foldsafe.operators.ordering import BAND, value_band, with_bands
 from foldsafe.operators.quantiles import MEDIAN, quantiles_of_counts, value_counts
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
@@ -73,7 +73,8 @@ def with_nearest_donor(points: DataFrame, group: str, amount: str) -> DataFrame:
     below and above it, and every band's outermost donors are carried over to the other bands.
     """
     placed = F.when(F.isnotnull("donor") & F.isnotnull(amount), F.struct(amount, "donor"))
-    banded = points.withColumns({BAND: value_band(F.col(amount)), "_placed": placed})
+    banded = with_bands(points, [group], [amount], value_band(F.col(amount)))
+    banded = banded.withColumn("_placed", placed)
     across, within = Window.partitionBy(group), Window.partitionBy(group, BAND)
     lower_bands = across.orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
     higher_bands = across.orderBy(F.desc(BAND)).rowsBetween(Window.unboundedPreceding, -1)
