@@ -20,7 +20,7 @@ from foldsafe.llm.embedding_dedup import embedding_classes
 from foldsafe.llm.fingerprints import fingerprint
 from foldsafe.llm.jaccard_join import jaccard_classes
 from foldsafe.llm.language_id import LanguageModel, fit_language_model, identify_language
-from foldsafe.llm.packing import cut_into_pieces, pack
+from foldsafe.llm.packing import assemble_sequences, cut_into_pieces, pack
 from foldsafe.llm.secret_scan import KINDS, KNOWN_SHAPES, RANDOM, find_secrets
 from foldsafe.llm.surrogates import replace_personal_data
 from foldsafe.llm.tables import read_corpus_table

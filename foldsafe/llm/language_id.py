@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 18
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
-WORDS_AT_ONCE = 1 << 14
+WORDS_AT_ONCE, SUBWORDS_AT_ONCE = 1 << 14, 1 << 16
 
 # Texts are learned in passages of these many words, so that short inputs are familiar.
 PASSAGE_WORDS = (1, 2, 4, 8, 16, 32, 64)
@@ -77,10 +77,12 @@ class LanguageModel:
     def logits(self, texts: Segments) -> tuple[np.ndarray, np.ndarray]:
         """Return each text's uncalibrated logits and its number of subwords."""
         buckets, bounds = subword_buckets(texts.distinct)
-        per_word = np.empty((len(texts.distinct), DIMENSIONS), np.float32)
-        for first, stop in ragged.row_ranges(bounds, 1 << 16):
-            vectors = self.embeddings.take(buckets[bounds[first] : bounds[stop]], axis=0)
-            per_word[first:stop] = np.add.reduceat(vectors, bounds[first:stop] - bounds[first])
+        per_word = np.zeros((len(texts.distinct), DIMENSIONS), np.float32)
+        for start in range(0, len(buckets), SUBWORDS_AT_ONCE):
+            vectors = self.embeddings.take(buckets[start : start + SUBWORDS_AT_ONCE], axis=0)
+            first, last = np.searchsorted(bounds, [start, start + len(vectors) - 1], "right") - 1
+            words = slice(first, last + 1)
+            per_word[words] += np.add.reduceat(vectors, (bounds[words] - start).clip(0))
         lengths = texts.total(np.diff(bounds))
         return texts.total(per_word) / np.maximum(lengths, 1)[:, None] @ self.output, lengths
 

@@ -245,7 +245,8 @@ def _rewritten(docs: DataFrame, key: str, text: str, log: str) -> DataFrame:
     )
     pattern = personal_data.mention_pattern(F.col(names).word)
     texts = affected.select(row, text, names, pattern).toDF("row", "text", "names", "pattern")
-    joined = affected.join(_replacements(texts, key).toDF(row, log), row)
+    joined = affected.join(_replacements(texts, key).toDF(row, log), row, "left")
+    joined = joined.withColumn(log, F.coalesce(log, F.array()))
     rewritten = _interleaved(F.split(text, pattern), F.col(log).surrogate)
     untouched = docs.where(~is_affected).withColumn(log, F.array())
     return joined.withColumn(text, rewritten).drop(row, names).union(untouched)

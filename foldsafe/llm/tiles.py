@@ -81,7 +81,7 @@ def link_in_tiles(
     partners' copies, and the edges to `parent` connect the same nodes as the links do.
     """
     sizes = loads.groupBy("cell").agg(
-        F.ceil(F.sum("load")).alias("n_blocks"), F.count("*").alias("n")
+        F.ceil(F.sum(F.least("load", F.lit(1)))).alias("n_blocks"), F.count("*").alias("n")
     )
     crowded = materialize(sizes.where(F.col("n_blocks") > 1))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
