@@ -25,7 +25,7 @@ from foldsafe.plans.training.selection import CANDIDATE_FAMILY
 from foldsafe.settings import ID, MAIN_MODEL, SEED
 from foldsafe.sources.scratch import materialize
 from foldsafe.sources.small import small_table
-from foldsafe.sources.tables import read_pooled, read_train
+from foldsafe.sources.tables import read_pooled, read_test, read_train
 from foldsafe.sources.workspace import Workspace
 
 EXPLAINED_MODEL = "models/explained"

@@ -207,26 +207,27 @@ def test_drawn_settings_lie_in_their_ranges_and_follow_the_seed():
     assert boosters.learning_rate.median() < 0.08
 
 
-def test_tuning_completes_a_modest_trial_and_ends_an_overfitted_one(spark, small_dir, workspace):
+# The small sample's folds are so noisy that chance alone breaks the overfit rule.
+def test_tuning_completes_a_modest_trial_and_ends_an_overfitted_one(spark, medium_dir, workspace):
     spaces = {"boost_a": {"max_depth": range(2, 3)}, "forest": {"max_depth": range(25, 26)}}
 
-    found = training.tune_hyperparameters(spark, small_dir, workspace.root, TINY, spaces).collect()
+    found = training.tune_hyperparameters(spark, medium_dir, workspace.root, TINY, spaces).collect()
 
     modest, overfitted = sorted(found)
     assert (modest.outcome, modest.steps_run, modest.is_best) == ("complete", 15, True)
     assert (overfitted.outcome, overfitted.accuracy, overfitted.is_best) == ("overfit", None, False)
-    assert modest.accuracy > 1 - table(small_dir, "train_passengers").survived.mean()
+    assert modest.accuracy > 1 - table(medium_dir, "train_passengers").survived.mean()
     assert workspace.read_json("tuning/boost_a_best")["max_depth"] == 2
     assert workspace.read_json("tuning/forest_best") == {}
     assert workspace.read_json("tuning/summary")["boost_a"]["best_accuracy"] == modest.accuracy
 
 
-def test_tuning_returns_the_sizes_it_drew_and_prunes_weak_trials(spark, small_dir):
+def test_tuning_returns_the_sizes_it_drew_and_prunes_weak_trials(spark, medium_dir):
     space = {"max_depth": range(1, 3), "n_trees": range(2, 9), "learning_rate": Interval(0.05, 0.4)}
     source = random.Random("boost_a:42")
     drawn = [draw_recipe(BASE_MODELS["boost_a"], space, source).n_trees for _ in range(30)]
 
-    history = training.tune_hyperparameters(spark, small_dir, spaces={"boost_a": space})
+    history = training.tune_hyperparameters(spark, medium_dir, spaces={"boost_a": space})
 
     found = sorted(history.collect())
     assert [row.n_trees for row in found] == drawn[: max(len(found), 21)]
