@@ -225,11 +225,13 @@ def test_tuning_completes_a_modest_trial_and_ends_an_overfitted_one(spark, mediu
 def test_tuning_returns_the_sizes_it_drew_and_prunes_weak_trials(spark, medium_dir):
     space = {"max_depth": range(1, 3), "n_trees": range(2, 9), "learning_rate": Interval(0.05, 0.4)}
     source = random.Random("boost_a:42")
-    drawn = [draw_recipe(BASE_MODELS["boost_a"], space, source).n_trees for _ in range(30)]
+    drawn = [draw_recipe(BASE_MODELS["boost_a"], space, source).n_trees for _ in range(12)]
 
-    history = training.tune_hyperparameters(spark, medium_dir, spaces={"boost_a": space})
+    history = training.tune_hyperparameters(
+        spark, medium_dir, effort=Effort(n_trials=12), spaces={"boost_a": space}
+    )
 
     found = sorted(history.collect())
-    assert [row.n_trees for row in found] == drawn[: max(len(found), 21)]
+    assert [row.n_trees for row in found] == drawn
     assert {"complete", "pruned"} <= {row.outcome for row in found}
     assert all(row.steps_run > 10 for row in found if row.outcome == "pruned")
