@@ -12,7 +12,7 @@ from foldsafe.llm.ragged import flat_bytes, python_values, row_ranges
 
 Built = TypeVar("Built")
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -63,7 +63,7 @@ class PrefixEncoder:
         self._endings = _Memo(self._tokens_ending)
         self._halves = _Memo(self._last_merge)
         self._fits = _Memo(lambda pair: self._stay_apart(*divmod(pair, self._size)))
-        self._segment_ids = SegmentCache(lambda segments: map(self._packed_ids, segments))
+        self._segment_ids = SegmentCache(lambda new: map(self._packed_ids, new), pa.binary())
 
     def extend(self, table: list[int], match: bytes) -> list[int]:
         """Complete the table of one match of the split pattern; its present entries stay."""
@@ -122,7 +122,7 @@ class PrefixEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the list of ids of each text."""
         segments = safe_segments(texts, SEPARATORS)
-        packed = segments.join(pa.array(self._segment_ids(segments.distinct), pa.binary()))
+        packed = segments.join(self._segment_ids(segments.distinct))
         data, bounds = ragged.flat_bytes(packed)
         return ragged.from_values(data.view(np.int32), bounds // 4)
 

@@ -31,12 +31,13 @@ class _Cutter:
         self._tokenizer = LibraryTokenizer(vocabulary)
         self._capacity, self._end_id = capacity, end_id
         self._ids = SegmentCache(
-            lambda segments: (array("I", ids).tobytes() for ids in self._tokenizer.encode(segments))
+            lambda new: (array("I", ids).tobytes() for ids in self._tokenizer.encode(new)),
+            pa.binary(),
         )
 
     def pieces(self, texts: pa.Array) -> pa.Array:
         segments = self._tokenizer.cut(texts)
-        packed = segments.join(pa.array(self._ids(segments.distinct), pa.binary()))
+        packed = segments.join(self._ids(segments.distinct))
         data, bounds = ragged.flat_bytes(packed)
         ids = np.insert(data.view(np.uint32), bounds[1:] // ID_BYTES, self._end_id).astype("<u4")
         bounds = bounds // ID_BYTES + np.arange(len(bounds))

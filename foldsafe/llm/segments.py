@@ -1,8 +1,7 @@
 """Cutting a batch of texts into words, so that each distinct word is worked on only once."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,7 @@ import pyarrow.compute as pc
 from foldsafe.llm import ragged
 
 SPACE = 0x20
-CACHE_BYTES = 160 << 20
-# What a dictionary entry with its key and value objects takes beside their content.
-_ENTRY_BYTES = 140
+CACHE_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)
@@ -104,29 +101,27 @@ def letter_words(texts: pa.Array) -> Segments:
     return Segments(runs.distinct, codes, ragged.bounds_of(counts)[spaced.bounds])
 
 
-def _cached_bytes(segments: Collection[str]) -> int:
-    return _ENTRY_BYTES * len(segments) + 3 * sum(map(len, segments))
-
-
 class SegmentCache:
-    """Remembers a function's results for segments, in no more than about `CACHE_BYTES`."""
+    """Remembers a function's results for segments, in two Arrow arrays of `CACHE_BYTES` in all."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType):
         self._compute = compute
-        self._known: dict = {}
-        self._bytes = 0
+        self._segments, self._results = pa.array([], pa.string()), pa.array([], kind)
 
-    def __call__(self, distinct: pa.Array) -> list:
+    def __call__(self, distinct: pa.Array) -> pa.Array:
         """Return the result for each segment; the unknown ones are computed in one call."""
-        if self._bytes > CACHE_BYTES:
-            # Frequent segments turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._bytes = _cached_bytes(self._known)
-        segments = ragged.python_values(distinct)
-        results = list(map(self._known.get, segments))
-        places = [place for place, result in enumerate(results) if result is None]
-        unknown = [segments[place] for place in places]
-        for place, segment, result in zip(places, unknown, self._compute(unknown), strict=True):
-            results[place] = self._known[segment] = result
-        self._bytes += _cached_bytes(unknown)
-        return results
+        asked = pc.index_in(self._segments, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._segments) + np.arange(len(unknown))
+
+        new = distinct.take(unknown)
+        computed = pa.array(list(self._compute(ragged.python_values(new))), self._results.type)
+        segments = pa.concat_arrays([self._segments, new])
+        results = pa.concat_arrays([self._results, computed])
+        n_bytes = segments.nbytes + results.nbytes
+        # Frequent segments turn up early, so the older entries are the ones worth keeping.
+        n_kept = len(segments) * CACHE_BYTES // (2 * n_bytes) if n_bytes > CACHE_BYTES else None
+        self._segments, self._results = segments[:n_kept], results[:n_kept]
+        return results.take(places)

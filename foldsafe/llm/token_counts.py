@@ -1,6 +1,5 @@
 """Exact token counts, from Arrow functions that send no ids back to Spark."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from foldsafe.llm.vocabularies import LibraryTokenizer, VocabularyFile
 class _Counter:
     def __init__(self, vocabulary: VocabularyFile):
         self._tokenizer = LibraryTokenizer(vocabulary)
-        self._lengths = SegmentCache(lambda segments: map(len, self._tokenizer.encode(segments)))
+        self._lengths = SegmentCache(lambda new: map(len, self._tokenizer.encode(new)), pa.int64())
 
     def count(self, texts: pa.Array) -> pa.Array:
         segments = self._tokenizer.cut(texts)
-        return pa.array(segments.total(np.array(self._lengths(segments.distinct), np.int64)))
+        return pa.array(segments.total(self._lengths(segments.distinct).to_numpy()))
 
 
 def count_tokens(
