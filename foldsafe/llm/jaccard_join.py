@@ -53,14 +53,13 @@ def _cells(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.posexplode("subtrees").alias("tree", "subtree"))
     sizes = entries.groupBy("subtree").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
     shared = materialize(sizes.where(F.col("n") > 1))
-    n_shared = shared.count()
-    members = lookup(entries, shared, ["subtree"], "n", "node", n_shared)
+    members = lookup(entries, shared, ["subtree"], "n", "node")
     members = scratch_table(members.where(F.col("n").isNotNull()).drop("n"))
 
     homes = members.groupBy("node").agg(F.min("lowest").alias("home"))
     by_subtree = members.join(homes, "node").groupBy("subtree")
     cells = materialize(by_subtree.agg(F.min("home").alias("cell"), F.count("*").alias("n")))
-    placed = lookup(members, cells, ["subtree"], "n", "node", n_shared)
+    placed = lookup(members, cells, ["subtree"], "n", "node")
     trees = F.expr("bit_or(shiftleft(1L, tree))").alias("trees")
     return materialize(placed.groupBy("cell", "node").agg(trees))
 
