@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from foldsafe.errors import InputError
 from foldsafe.models.matrix import ROW_KEY, Matrix, feature_rows
 from foldsafe.operators.splits import IS_FIT, SPLIT, by_split
+from foldsafe.session import bound_arrow_batches
 from foldsafe.settings import ID
 from foldsafe.sources.scratch import materialize
 
@@ -121,6 +122,7 @@ class Blocks:
         """Deal the rows of some splits into blocks by a hash of their ids, and `prepare` each."""
         if empty := sorted(set(splits) - matrix.n_fitting.keys()):
             raise InputError(f"Split {empty[0]} has no rows to learn from")
+        bound_arrow_batches(matrix.rows.sparkSession)
         n_fit, n_held_out = (
             {split: max(least, math.ceil(sizes.get(split, 0) / BLOCK_ROWS)) for split in splits}
             for sizes, least in ((matrix.n_fitting, 2), (matrix.n_held_out, 1))

@@ -12,6 +12,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+ARROW_BATCH_BYTES = 2 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +39,15 @@ def start_session(master: str | None = None, options: dict[str, str] | None = No
     return builder.config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Make Spark close its Arrow batches at `ARROW_BATCH_BYTES`, unless the session sets a limit.
+
+    With long texts or histograms as rows, its default batches take hundreds of megabytes a task.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks keep the cluster busy: its shuffle partitions, or its cores if more."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
