@@ -9,18 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsafe.llm.ragged import flat_bytes, python_values, row_ranges
+from foldsafe.session import ARROW_BATCH_BYTES, bound_arrow_batches
 
 Built = TypeVar("Built")
 
-BATCH_BYTES = 2 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Make Spark close its Arrow batches at `BATCH_BYTES`, unless the session sets a limit."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
 
 def clean_texts(texts: pa.Array) -> pa.Array:
     """Turn nulls into empty texts, and bytes that are not UTF-8 into replacement characters."""
@@ -41,7 +33,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Calla
     def apply(texts: pa.Array) -> pa.Array:
         texts = clean_texts(texts)
         # Spark closes a batch after the row that passes its limit, so allow for some more.
-        ranges = row_ranges(flat_bytes(texts)[1], BATCH_BYTES * 5 // 4)
+        ranges = row_ranges(flat_bytes(texts)[1], ARROW_BATCH_BYTES * 5 // 4)
         return pa.concat_arrays([compute(texts[first:stop]) for first, stop in ranges])
 
     bound_arrow_batches(SparkSession.active())

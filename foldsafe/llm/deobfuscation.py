@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsafe.llm import ragged
-from foldsafe.llm.batches import bound_arrow_batches, clean_texts, per_worker, text_function
+from foldsafe.llm.batches import clean_texts, per_worker, text_function
 from foldsafe.llm.segments import SPACE, Segments, cut_at, letter_words
+from foldsafe.session import bound_arrow_batches
 
 # The letters that each sign may stand for: leetspeak, a masked vowel, and Cyrillic look-alikes.
 DISGUISES = {

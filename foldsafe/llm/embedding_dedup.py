@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from foldsafe.errors import InputError
 from foldsafe.llm import ragged
-from foldsafe.llm.batches import bound_arrow_batches, struct_of
+from foldsafe.llm.batches import struct_of
 from foldsafe.llm.classes import assign_classes, content_key, distinct_contents
 from foldsafe.llm.tiles import Tile, link_in_tiles
+from foldsafe.session import bound_arrow_batches
 from foldsafe.sources.scratch import materialize, scratch_table
 
 N_PROJECTIONS = 32
