@@ -36,8 +36,8 @@ FITS_PER_LANE = 4
 # No task adds up the measurements of more tasks than this for one fit.
 FAN_IN = 64
 
-# Either fitting or held-out rows of one split, as arrays: `dataset`, `ids`, a hash of both as
-# `keys`, `target`, `weight` and `features`. Fits may replace these or add their own.
+# Either fitting (`is_fit`) or held-out rows of one split, as arrays: `dataset`, `ids`, a hash of
+# both as `keys`, `target`, `weight` and `features`. Fits may replace these or add their own.
 Block = SimpleNamespace
 # A fit is named by its split and its model.
 Fit = tuple[int, str]
@@ -98,6 +98,7 @@ def _message(fit: int, share: int, sums: list[np.ndarray]) -> pa.RecordBatch:
 def _block_of(rows: pa.Table) -> Block:
     rows = rows.sort_by("key")
     return Block(
+        is_fit=rows[IS_FIT][0].as_py(),
         dataset=np.char.encode(rows["dataset"].to_numpy().astype(str)),
         ids=rows[ID].combine_chunks(),
         keys=rows["key"].to_numpy().astype(np.uint64),
@@ -157,15 +158,43 @@ class Blocks:
         """Take all the steps in one pass over the fitting rows, and return their outcomes."""
         spark, fits = self.frame.sparkSession, list(steps)
         load, cores = shipped(spark, list(steps.values())), spark.sparkContext.defaultParallelism
+
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loaded = load()
+            for fit, rows in groupby(_rows(batches), itemgetter(0)):
+                outcome = loaded[fit].conclude(_added((fit, sums) for *_, sums in rows)[fit])
+                yield _batch(_MESSAGES, fit, 0, pickle.dumps(outcome))
+
+        messages = self._measured(self.frame.where(IS_FIT), fits, load)
+        by_fit = messages.repartitionById(min(len(fits), cores), "fit").sortWithinPartitions("fit")
+        outcomes = by_fit.mapInArrow(conclude, _MESSAGES).toArrow()
+        return {fits[fit]: outcome for fit, _, outcome in _rows(outcomes.to_batches())}
+
+    def take_small(self, steps: Mapping[Fit, Step], of_held_out: bool = False) -> dict[Fit, Any]:
+        """Like `take`, for a few steps that measure kilobytes, optionally on held-out rows too.
+
+        The last `FAN_IN` sums of each fit are collected, which saves a shuffle and a stage.
+        """
+        fits, load = list(steps), shipped(self.frame.sparkSession, list(steps.values()))
+        blocks = self.frame if of_held_out else self.frame.where(IS_FIT)
+        messages = self._measured(blocks, fits, load).collect()
+        totals = _added((fit, pickle.loads(sums)) for fit, _, sums in messages)
+        return {fit: steps[fit].conclude(totals[at]) for at, fit in enumerate(fits)}
+
+    def _measured(
+        self, blocks: DataFrame, fits: list[Fit], load: Callable[[], list[Step]]
+    ) -> DataFrame:
+        """Measure the blocks for each fit of their split, down to at most `FAN_IN` sums a fit."""
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
         # Where the blocks would leave cores idle, several tasks read each and divide the fits.
         n_lanes = max(1, min(cores // self.n_tasks, len(fits) // FITS_PER_LANE))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = load()
             for (lane, split, share), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
-                blocks = [block for *_, block in rows]
+                own = [block for *_, block in rows]
                 for fit in (at for at in range(lane, len(fits), n_lanes) if fits[at][0] == split):
-                    sums = _added((fit, loaded[fit].measure(block)) for block in blocks)
+                    sums = _added((fit, loaded[fit].measure(block)) for block in own)
                     yield _message(fit, share, sums[fit])
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,23 +202,14 @@ class Blocks:
             for (fit, share), sums in totals.items():
                 yield _message(fit, share, sums)
 
-        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loaded = load()
-            for fit, rows in groupby(_rows(batches), itemgetter(0)):
-                outcome = loaded[fit].conclude(_added((fit, sums) for *_, sums in rows)[fit])
-                yield _batch(_MESSAGES, fit, 0, pickle.dumps(outcome))
-
-        fitting = self.frame.where(IS_FIT)
-        lanes = [fitting.select(F.lit(lane), SPLIT, "share", "block") for lane in range(n_lanes)]
+        lanes = [blocks.select(F.lit(lane), SPLIT, "share", "block") for lane in range(n_lanes)]
         messages = reduce(DataFrame.union, lanes).mapInArrow(measure, _MESSAGES)
-        n_shares, group = self.most_shares, F.floor(F.col("share") / FAN_IN)
+        n_shares = self.most_shares
         while n_shares > FAN_IN:
-            n_shares = math.ceil(n_shares / FAN_IN)
+            n_shares, group = math.ceil(n_shares / FAN_IN), F.floor(F.col("share") / FAN_IN)
             grouped = messages.repartition(n_shares * len(fits), "fit", group)
             messages = grouped.mapInArrow(gather, _MESSAGES)
-        by_fit = messages.repartitionById(min(len(fits), cores), "fit").sortWithinPartitions("fit")
-        outcomes = by_fit.mapInArrow(conclude, _MESSAGES).toArrow()
-        return {fits[fit]: outcome for fit, _, outcome in _rows(outcomes.to_batches())}
+        return messages
 
     def updated(self, update: Callable[[int, Block], Block]) -> "Blocks":
         """Checkpoint what `update` makes of every block, given its split."""

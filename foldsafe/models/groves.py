@@ -44,7 +44,8 @@ class Grower:
     ) -> list[np.ndarray]:
         """Sum pull, weight and rows per node, then per bin of each open node's columns."""
         n_nodes, n_rows = len(grove.trees.child), len(keys)
-        draws = self._draws(grove, keys)
+        numbers = range(grove.first, grove.first + len(grove.trees.roots))
+        draws = times_drawn(self.recipe, self.seed, numbers, keys)
         drawn = np.flatnonzero(draws > 0)
         tree = drawn // n_rows
         row = drawn - tree * n_rows
@@ -142,15 +143,6 @@ class Grower:
     def _merit(self, sums: np.ndarray) -> np.ndarray:
         return sums[0].astype(float) ** 2 / (self._resistance(sums[1]) * self.scale)
 
-    def _draws(self, grove: Grove, keys: np.ndarray) -> np.ndarray:
-        """Return how often each tree draws each row, from a hash of seed, tree and the row's id."""
-        numbers = np.arange(len(grove.trees.roots), dtype=np.uint32) + np.uint32(grove.first)
-        salts = _mixed(_mixed(numbers) ^ np.uint32(self.seed))
-        lots = _mixed((keys >> 32).astype(np.uint32) ^ salts[:, None]) >> 32 - _LOT_BITS
-        levels = (np.arange(1 << _LOT_BITS) + 0.5) / (1 << _LOT_BITS)
-        times = np.searchsorted(np.cumsum(self.recipe.draw_chances), levels)
-        return times.astype(np.uint8).take(lots)
-
     def _columns(self, grove: Grove) -> tuple[np.ndarray, np.ndarray]:
         """Return the columns that are measured for each open node, and which it may split on.
 
@@ -166,6 +158,15 @@ class Grower:
         return shuffled[:, :wanted], np.full((len(grove.open), wanted), may_grow)
 
 
+def times_drawn(recipe: Boost | Forest, seed: int, numbers: range, keys: np.ndarray) -> np.ndarray:
+    """Return how often each numbered tree draws each row, from a hash of seed, tree and row id."""
+    salts = _mixed(_mixed(np.array(numbers, np.uint32)) ^ np.uint32(seed))
+    lots = _mixed((keys >> 32).astype(np.uint32) ^ salts[:, None]) >> 32 - _LOT_BITS
+    levels = (np.arange(1 << _LOT_BITS) + 0.5) / (1 << _LOT_BITS)
+    times = np.searchsorted(np.cumsum(recipe.draw_chances), levels)
+    return times.astype(np.uint8).take(lots)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 32-bit values by the finaliser of MurmurHash3."""
     values = (values ^ values >> 16) * np.uint32(0x85EBCA6B)

@@ -14,7 +14,7 @@ from foldsafe.models.blocks import Block, Blocks, Fit
 from foldsafe.models.layout import Layout
 from foldsafe.models.matrix import Matrix
 from foldsafe.models.recipes import Network
-from foldsafe.models.trees import sigmoid
+from foldsafe.models.trees import log_losses, sigmoid
 
 BATCH_ROWS = 100
 VALIDATE_EVERY = 10
@@ -64,6 +64,25 @@ class NetworkModel:
         inner = inputs.T @ (np.outer(error, self.weights[-self.n_hidden - 1 : -1]) * (hidden > 0))
         return np.concatenate([inner.ravel(), error @ hidden, error.sum(keepdims=True)])
 
+    def epoch_change(
+        self, inputs: np.ndarray, labels: np.ndarray, recipe: Network, seeds: list[int]
+    ) -> np.ndarray:
+        """Return how an epoch of Adam moves the weights, over rows in an order drawn by `seeds`."""
+        weights = self.weights.copy()
+        model, drift, spread = replace(self, weights=weights), 0, 0
+        order = np.random.default_rng(seeds).permutation(len(labels))
+        for step, first in enumerate(range(0, len(order), BATCH_ROWS), 1):
+            batch = order[first : first + BATCH_ROWS]
+            slope = model.slope(inputs[batch], labels[batch]) + recipe.weight_penalty * weights
+            drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
+            size = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
+            weights -= recipe.learning_rate / (1 - 0.9**step) * drift / size
+        return weights - self.weights
+
+    def moved(self, change: np.ndarray) -> "NetworkModel":
+        """Return the model with a change added to its weights."""
+        return replace(self, weights=(self.weights + change).astype(np.float32))
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Return each row's probability."""
         return sigmoid(self.forward(self.inputs(features).astype(float))[1])
@@ -97,8 +116,9 @@ class _Descent:
     def measure(self, block: Block) -> list[np.ndarray]:
         inputs, labels = self.model.inputs(block.features), block.target.astype(np.float32)
         is_spare = (block.keys + np.uint64(self.seed)) % VALIDATE_EVERY == 0
-        losses = np.logaddexp(0, (1 - 2 * labels) * self.model.forward(inputs)[1])
-        change = self._after_epoch(inputs[~is_spare], labels[~is_spare]) - self.model.weights
+        losses = log_losses(self.model.forward(inputs)[1], labels)
+        taught = inputs[~is_spare], labels[~is_spare]
+        change = self.model.epoch_change(*taught, self.recipe, [self.seed, self.epoch])
         sums = np.bincount(is_spare, minlength=2), np.bincount(is_spare, losses, 2) * _SCALE
         return [np.rint(each).astype(np.int64) for each in (*sums, change * sums[0][0] * _SCALE)]
 
@@ -112,25 +132,13 @@ class _Descent:
     def advanced(self, loss: float, change: np.ndarray) -> "_Descent":
         return replace(
             self,
-            model=replace(self.model, weights=(self.model.weights + change).astype(np.float32)),
+            model=self.model.moved(change),
             best=self.model if loss < self.best_loss else self.best,
             best_loss=min(loss, self.best_loss),
             epoch=self.epoch + 1,
             n_stalled=0 if loss < self.best_loss - TOLERANCE else self.n_stalled + 1,
         )
 
-    def _after_epoch(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        weights = self.model.weights.copy()
-        model, drift, spread = replace(self.model, weights=weights), 0, 0
-        order = np.random.default_rng([self.seed, self.epoch]).permutation(len(labels))
-        for step, first in enumerate(range(0, len(order), BATCH_ROWS), 1):
-            batch = order[first : first + BATCH_ROWS]
-            slope = model.slope(inputs[batch], labels[batch]) + self.recipe.weight_penalty * weights
-            drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-            size = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
-            weights -= self.recipe.learning_rate / (1 - 0.9**step) * drift / size
-        return weights
-
 
 def train_networks(
     matrix: Matrix,

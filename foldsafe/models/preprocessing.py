@@ -134,11 +134,19 @@ class Preprocessor:
         formulas = {split: [each.formula for each in best] for split, best in found.items()}
         return replace(learned, formulas=formulas)
 
+    def with_features(self, rows: DataFrame, carried: Collection[str] = ()) -> DataFrame:
+        """Give new rows their learned columns and the `features` array.
+
+        Apart from those that are only `carried` along, their columns must be the ones fitted on.
+        """
+        inputs = [name for name in rows.columns if name not in (*_PLACEMENT, *carried)]
+        require_same_features(self.input_columns, inputs)
+        grouped = self.groups.transform(rows) if self.groups else rows
+        return self._encoded(self.rates.transform(grouped))
+
     def transform(self, rows: DataFrame) -> Matrix:
         """Store the model input of new rows, which must have the columns that were fitted on."""
-        require_same_features(self.input_columns, [c for c in rows.columns if c not in _PLACEMENT])
-        grouped = self.groups.transform(rows) if self.groups else rows
-        return Matrix.store(self._encoded(self.rates.transform(grouped)), self.layouts)
+        return Matrix.store(self.with_features(rows), self.layouts)
 
     @property
     def layouts(self) -> dict[int, Layout]:
@@ -198,7 +206,7 @@ class Preprocessor:
     @classmethod
     def load(cls, workspace: Workspace) -> tuple["Preprocessor", int]:
         """Read what `save` wrote, and the split to put new rows in."""
-        state = workspace.read_json("state")
+        state = workspace.require_json("state")
         split, features = state["split"], FeatureSet(**state["features"])
         loaded = cls(
             features,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsafe.errors import GateError, InputError
@@ -33,16 +33,21 @@ class Training:
     models: dict[int, dict[str, Model]]
 
 
-def with_score(rows: DataFrame, model: Model) -> DataFrame:
-    """Replace the `features` array by the model's probability of survival, `score`."""
-    load = shipped(rows.sparkSession, model)
+def probability_by(spark: SparkSession, model: Model) -> Column:
+    """Return the model's probability of survival for a row's `features` array."""
+    load = shipped(spark, model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = load()
         for features in batches:
             yield pa.array(loaded.predict(feature_rows(features)))
 
-    return rows.withColumn("score", F.arrow_udf(predict, "double")("features")).drop("features")
+    return F.arrow_udf(predict, "double")("features")
+
+
+def with_score(rows: DataFrame, model: Model) -> DataFrame:
+    """Replace the `features` array by the model's probability of survival, `score`."""
+    return rows.withColumn("score", probability_by(rows.sparkSession, model)).drop("features")
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitted decision trees as flat arrays, and the models that are sums of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +17,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def log_losses(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Return each row's natural log loss."""
+    return np.logaddexp(0, (1 - 2 * labels) * log_odds)
+
+
 class Trees(NamedTuple):
     """The nodes of some trees, none deeper than `depth`.
 
@@ -51,6 +56,22 @@ class Trees(NamedTuple):
         arrays = map(np.concatenate, zip(*moved, strict=True))
         return cls(max(part.depth for part in parts), *arrays)
 
+    @property
+    def is_leaf(self) -> np.ndarray:
+        """Whether each node is a leaf."""
+        return self.child == np.arange(len(self.child))
+
+    def apart(self) -> Iterator["Trees"]:
+        """Yield each tree on its own, in order."""
+        is_leaf = self.is_leaf
+        for root in self.roots:
+            levels = [np.array([root])]
+            while len(left := self.child[levels[-1][~is_leaf[levels[-1]]]]):
+                levels.append(np.append(left, left + 1))
+            nodes = np.sort(np.concatenate(levels))
+            links = (np.searchsorted(nodes, old) for old in (levels[0], self.child[nodes]))
+            yield Trees(len(levels) - 1, *links, *(array[nodes] for array in self[3:]))
+
     def descend(self, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Return the leaf that each `row` reaches in its `tree`."""
         starts, child = self.column.astype(np.intp) * bins.shape[1], self.child.astype(np.intp)

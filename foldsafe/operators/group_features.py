@@ -134,6 +134,6 @@ class GroupFeatures:
     def load(cls, workspace: Workspace, name: str) -> "GroupFeatures":
         """Read what `save` wrote."""
         parts = Workspace(workspace.spark, workspace.require(name))
-        edges = {int(split): edges for split, edges in parts.read_json("fare_edges").items()}
+        edges = {int(split): edges for split, edges in parts.require_json("fare_edges").items()}
         tickets = workspace.spark.read.schema(_TICKETS_SCHEMA).parquet(parts.require("tickets"))
         return cls(tickets, edges)

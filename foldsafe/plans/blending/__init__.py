@@ -14,11 +14,13 @@ from foldsafe.plans.blending.learned import (
     fit_constrained_blend,
     stack_meta_model,
 )
+from foldsafe.plans.blending.validation import cross_validate_final_blend
 
 __all__ = [
     "apply_saved_meta_model",
     "blend_config_sweep",
     "constrained_blend_predictions",
+    "cross_validate_final_blend",
     "fit_constrained_blend",
     "majority_vote",
     "quota_thresholds",

@@ -73,14 +73,14 @@ def constrained_blend_predictions(
 
 
 def _second_level_of_test(
-    spark: SparkSession, data_dir: str, models: dict[int, LinearModel], split: int
+    spark: SparkSession, data_dir: str, model: LinearModel | None
 ) -> DataFrame:
     usable = read_table(spark, data_dir, "test_scores").where(all_probabilities(META_INPUTS))
     return (
         distinct_scores(usable, META_INPUTS)
-        .withColumn(SPLIT, F.lit(split))
+        .withColumn(SPLIT, F.lit(ONLY_SPLIT))
         .groupBy(ID)
-        .agg(F.avg(meta_score(models)).alias("probability"))
+        .agg(F.avg(meta_score({ONLY_SPLIT: model} if model else {})).alias("probability"))
         .join(read_test(spark, data_dir), ID, "left_semi")
     )
 
@@ -88,17 +88,15 @@ def _second_level_of_test(
 def apply_saved_meta_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Combine a new manifest's base scores by the model that `stack_meta_model` saved."""
     model = meta_from_document(Workspace(spark, output_dir).require_json(META_MODEL))
-    return _second_level_of_test(spark, data_dir, {ONLY_SPLIT: model}, ONLY_SPLIT)
+    return _second_level_of_test(spark, data_dir, model)
 
 
-def stack_meta_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Fit the second-level model on base scores: out of fold for train, on all rows for test.
+def fit_second_level(data_dir: str, workspace: Workspace) -> tuple[LinearModel | None, DataFrame]:
+    """Fit and save the second level on all rows, and give each train row its out-of-fold `score`.
 
-    The fit on all rows is saved, and each fold's metrics are reported.
+    A fit that lacks one of the labels gives no model and null scores.
     """
-    workspace, usable = Workspace(spark, output_dir), all_probabilities(META_INPUTS)
+    spark, usable = workspace.spark, all_probabilities(META_INPUTS)
     train = materialize(
         read_scored_train(spark, data_dir).where(usable).select(ID, "fold", LABEL, *META_INPUTS)
     )
@@ -113,6 +111,16 @@ def stack_meta_model(
     report = [row.asDict() for row in sorted(by_fold.collect())]
     logger.info("Second level per fold: %s", report)
     workspace.write_json(META_REPORT, report)
+    return models.get(all_rows), held_out
+
 
-    test = _second_level_of_test(spark, data_dir, models, all_rows)
+def stack_meta_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the second-level model on base scores: out of fold for train, on all rows for test.
+
+    The fit on all rows is saved, and each fold's metrics are reported.
+    """
+    model, held_out = fit_second_level(data_dir, Workspace(spark, output_dir))
+    test = _second_level_of_test(spark, data_dir, model)
     return pool(held_out.select(ID, "fold", F.col("score").alias("probability")), test)

@@ -11,10 +11,13 @@ from foldsafe.plans.explanation.importance import (
     fitted_model_importances,
     permutation_importance,
 )
+from foldsafe.plans.explanation.shipped import explain_saved_training, explain_shipped_model
 
 __all__ = [
     "contribution_dependence",
     "explain_saved_model",
+    "explain_saved_training",
+    "explain_shipped_model",
     "feature_ablation",
     "fitted_model_importances",
     "interpret_model",

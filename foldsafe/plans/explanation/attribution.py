@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from foldsafe.errors import InputError
 from foldsafe.functions.numbers import correlation
 from foldsafe.functions.passengers import TITLE_CODES
 from foldsafe.functions.scores import label_at
@@ -53,9 +52,7 @@ def explain_saved_model(spark: SparkSession, data_dir: str, output_dir: str) ->
     Nothing is trained, so the input folder needs no train manifest.
     """
     store = ModelStore(Workspace(spark, output_dir), CANDIDATE_FAMILY)
-    card = store.cards(MAIN_MODEL, seeds=[]).get(None)
-    if card is None:
-        raise InputError(f"{store.files.root} holds no saved {MAIN_MODEL}")
+    card = store.default_card(MAIN_MODEL)
     matrix = store.prepare(engineer(read_test(spark, data_dir)), card["training"])
     (layout,), explainer = matrix.layouts.values(), Explainer.of(store.load(MAIN_MODEL, card))
     return explainer.explain(matrix.rows, layout.names).select(

@@ -1,4 +1,4 @@
-"""Gating, publishing and auditing prediction files."""
+"""Scoring deliveries, and gating, publishing and auditing prediction files."""
 
 from foldsafe.plans.release.baseline import evaluate_against_baseline
 from foldsafe.plans.release.gates import (
@@ -8,15 +8,18 @@ from foldsafe.plans.release.gates import (
     submission_scramble_gate,
 )
 from foldsafe.plans.release.publishing import publish_final_blend
+from foldsafe.plans.release.scoring import apply_saved_scorer, score_delivered_manifests
 from foldsafe.plans.release.stages import run_all_stages, run_stages
 
 __all__ = [
+    "apply_saved_scorer",
     "audit_latest_submission",
     "evaluate_against_baseline",
     "publish_final_blend",
     "run_all_stages",
     "run_stages",
     "score_completeness_gate",
+    "score_delivered_manifests",
     "submission_gates",
     "submission_scramble_gate",
 ]

@@ -1,5 +1,6 @@
 """Training, stacking and tuning the classifiers."""
 
+from foldsafe.plans.training.curves import boosting_learning_curves, early_stopped_network
 from foldsafe.plans.training.selection import score_with_saved_models, train_and_select_model
 from foldsafe.plans.training.stacking import (
     oof_base_predictions,
@@ -11,6 +12,8 @@ from foldsafe.plans.training.transductive import transductive_ensemble
 from foldsafe.plans.training.tuning import tune_hyperparameters
 
 __all__ = [
+    "boosting_learning_curves",
+    "early_stopped_network",
     "oof_base_predictions",
     "predict_with_saved_stack",
     "retrain_with_pseudo_labels",

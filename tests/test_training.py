@@ -50,7 +50,7 @@ def test_the_full_effort_keeps_every_recipe_whole():
 def test_every_job_that_trains_does_so_at_full_effort_by_default():
     efforts = [inspect.signature(job).parameters.get("effort") for job in JOBS.values()]
 
-    assert [effort.default for effort in efforts if effort] == [FULL] * 16
+    assert [effort.default for effort in efforts if effort] == [FULL] * 19
     assert FULL.seeds == (42, *range(101, 910, 101)) and FULL.max_trees is None
     assert [recipe.n_trees for recipe in transductive.MEMBERS.values()] == [350, 300, 300, 400, 130]
 
