@@ -1,7 +1,5 @@
 """Checking and ingesting delivered CSV manifests."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +76,15 @@ def read_ingested(workspace: Workspace, table: str) -> DataFrame:
     loads = [Workspace(workspace.spark, folder) for folder in workspace.history(LOADS)]
 
     def of_all_loads(name: str) -> DataFrame:
-        parts = [load.read_table(name).withColumn("_age", F.lit(n)) for n, load in enumerate(loads)]
-        return reduce(DataFrame.unionByName, parts)
+        """Read all loads in one scan. A file lies at `<load>/<name>/<version>/<file>`."""
+        rows = workspace.spark.read.parquet(*[load.require(name) for load in loads])
+        load = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-4))
+        return rows.withColumn("_load", load)
 
     latest = (
         of_all_loads("deliveries")
         .groupBy("delivery_id")
-        .agg(F.min("_age").alias("_latest"), F.sum("n_lines").alias("_lines"))
+        .agg(F.max("_load").alias("_latest"), F.sum("n_lines").alias("_lines"))
     )
     rows = lookup(of_all_loads(table), latest, ["delivery_id"], "_lines", spread_by="line_no")
-    return rows.where(F.col("_age") == F.col("_latest")).drop("_age", "_latest", "_lines")
+    return rows.where(F.col("_load") == F.col("_latest")).drop("_load", "_latest", "_lines")

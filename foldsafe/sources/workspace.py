@@ -105,8 +105,11 @@ class Workspace:
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read what `write_csv` wrote, with padding, quotes, line breaks and nulls unchanged."""
-        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_READING)
-        return reader.csv(self.require(name))
+        return self.read_csv_folders([self.require(name)], schema)
+
+    def read_csv_folders(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        """Read several folders that `write_csv` wrote, in one scan."""
+        return self.spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_READING).csv(folders)
 
     def write_json_lines(self, name: str, frame: DataFrame) -> str:
         """Write one JSON object per row, null members included, and return their folder."""
