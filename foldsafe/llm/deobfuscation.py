@@ -3,7 +3,7 @@
 Each written character may stand for itself, for a letter that it resembles, or for nothing if it
 only separates or repeats letters. These choices form a lattice. The Viterbi algorithm finds the
 path that is likeliest under the channel's costs and a character language model of the corpus, so
-"1d10t", "i d i o t" and "idioooot" all become "idiot" while "2024" and "well," stay.
+"1d10t", "i d i o t", "id iot" and "idioooot" all become "idiot" while "2024" and "well," stay.
 """
 
 import unicodedata
@@ -41,6 +41,7 @@ DOUBLING_COST = 8.0
 # What it charges for taking a character that is no letter at face value.
 PUNCTUATION_COST = 1.0
 RARE_SIGN_COST = 4.0
+AMID_LEETSPEAK_COST = 8.0
 
 # The language model knows a word boundary, the letters a to z with any accents, and a few classes
 # that share all other letters. It predicts each symbol from the three before it.
@@ -76,6 +77,10 @@ def _symbols(points: np.ndarray) -> np.ndarray:
     return np.array([_symbol(character) for character in characters], np.int32)[index]
 
 
+def _next_state(state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return (state * N_SYMBOLS + symbol) % N_STATES * (symbol != BOUNDARY)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """The cost in nats of each symbol after each state: a table of fixed size, 10 MB."""
@@ -98,6 +103,10 @@ class CharacterModel:
         costs[0, BOUNDARY] = 0
         return cls(costs.ravel())
 
+    def cost(self, state: np.ndarray, symbol: np.ndarray | int) -> np.ndarray:
+        """Return what each symbol costs after its state."""
+        return self.costs.take(state * N_SYMBOLS + symbol)
+
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(N_SYMBOLS**ORDER, np.int64)
@@ -127,21 +136,55 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
     return CharacterModel.from_counts(counts)
 
 
-def _chunks(texts: pa.Array) -> Segments:
-    """Cut texts before white space, but keep a spaced-out word such as "b a d" together."""
-    data, bounds = ragged.flat_bytes(texts)
-    is_start = data <= SPACE
-    is_start[bounds[:-1][np.diff(bounds) > 0]] = True
-    edges = np.append(np.flatnonzero(is_start), len(data))
+def _is_spaced_out(data: np.ndarray, edges: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Tell which pieces continue a word of three or more evenly spaced characters."""
     starts, last = edges[:-1], data[edges[1:] - 1]
     length = pc.utf8_length(ragged.from_bytes(data, edges, pa.string())).to_numpy()
-    length = length - (data[starts] <= SPACE)
-    is_single = length == 1
-    may_close = is_single | (length == 2) & np.isin(last, list(b".,!?;:"))
-    # Whether each chunk would continue the one before it; two such links make a spaced-out word.
-    is_linked = np.roll(is_single, 1) & may_close & (data[starts] == SPACE)
-    is_linked[np.searchsorted(starts, bounds[bounds < len(data)])] = False
-    is_start[starts[is_linked & (np.roll(is_linked, 1) | np.roll(is_linked, -1))]] = False
+    length = length - np.add.reduceat(data <= SPACE, starts, dtype=np.int32)
+    may_close = (length == 1) | (length == 2) & np.isin(last, list(b".,!?;:"))
+    links = gaps * (np.roll(length == 1, 1) & may_close)
+    return (links > 0) & ((links == np.roll(links, 1)) | (links == np.roll(links, -1)))
+
+
+def _is_split_off(
+    model: CharacterModel, data: np.ndarray, edges: np.ndarray, gaps: np.ndarray
+) -> np.ndarray:
+    """Tell which pieces the model would rather read as the rest of the word before them.
+
+    Dropping a space changes the cost of only the next few symbols, so this look at its ASCII
+    neighbours spares nearly all spaces the full search.
+    """
+    asked, sizes = np.flatnonzero(gaps == 1), np.diff(edges)
+    spaces, behind, ahead = edges[asked], sizes[asked - 1], sizes[asked]
+    before = [data.take(spaces - n, mode="clip") * (n <= behind) for n in range(ORDER - 1, 0, -1)]
+    after = [data.take(spaces + n, mode="clip") * (n < ahead) for n in range(1, ORDER)]
+    symbols = np.array([_symbol(chr(byte).lower()) for byte in range(256)], np.int32)
+
+    joined = apart = np.zeros(len(asked), np.int32)
+    for byte in before:
+        joined = _next_state(joined, symbols.take(byte))
+    is_open = (joined > 0) & (symbols.take(after[0]) > 0) & (np.max(before + after, axis=0) < 0x80)
+    saving = model.cost(joined, BOUNDARY)
+    for symbol in map(symbols.take, after):
+        saving += model.cost(apart, symbol) - model.cost(joined, symbol)
+        joined, apart = _next_state(joined, symbol), _next_state(apart, symbol)
+    is_split_off = np.zeros(len(gaps), bool)
+    is_split_off[asked] = is_open & (saving > JOINING_COST)
+    return is_split_off
+
+
+def _chunks(model: CharacterModel, texts: pa.Array) -> Segments:
+    """Cut texts before white space, but keep the pieces of "b a d" or "id iot" together."""
+    data, bounds = ragged.flat_bytes(texts)
+    firsts, is_space = bounds[:-1][np.diff(bounds) > 0], data == SPACE
+    is_start = (data <= SPACE) & ~(is_space & np.roll(is_space, 1))
+    is_start[firsts] = True
+    edges = np.append(np.flatnonzero(is_start), len(data))
+    # The spaces that part each piece from the one before it in the same text.
+    gaps = np.add.reduceat(is_space, edges[:-1], dtype=np.int32)
+    gaps[np.searchsorted(edges, firsts)] = 0
+    continues = _is_spaced_out(data, edges, gaps) | _is_split_off(model, data, edges, gaps)
+    is_start[edges[:-1][continues]] = False
     return cut_at(data, bounds, is_start)
 
 
@@ -166,20 +209,36 @@ def _lattice(points: np.ndarray, bounds: np.ndarray) -> _Arcs:
     )
     is_inner = _is_enclosed(is_letter | is_digit, bounds)
     is_between = _is_enclosed(is_letter | is_disguise & ~is_separator, bounds)
-    repeats = points == np.roll(points, 1)
-    repeats[bounds[:-1][sizes > 0]] = False
-    is_stretched = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
+    place, size = ragged.spans(np.zeros_like(sizes), sizes), np.repeat(sizes, sizes)
+
+    def at(marks: np.ndarray, *steps: int) -> np.ndarray:
+        """Tell whether a character's own chunk has a mark at each of these distances from it."""
+        found = [np.roll(marks, -step) & (place >= -step) & (place < size - step) for step in steps]
+        return np.all(found, axis=0)
+
+    repeats = (points == np.roll(points, 1)) & (place > 0)
+    # One or two doubled letters are spelling, but three in a row are as telling as a tripled one.
+    is_echo = at(repeats, -4, -2) | at(repeats, -2, 2) | at(repeats, 2, 4)
+    is_stretched = repeats & (at(repeats, -1) | at(repeats, 1) | is_echo)
 
     costs = np.full((len(points), 2 + _MAX_READINGS), np.inf, np.float32)
-    is_free = is_letter | (points <= SPACE) & ~is_between
+    is_word_gap = (points == SPACE) & is_between & (at(is_letter, -2, -1) | at(is_letter, 1, 2))
+    is_free = is_letter | is_word_gap | (points <= SPACE) & ~is_between
     # Between two letters that each stand alone, not even a hyphen or a full stop is usual.
-    is_spacing = is_between & ~np.roll(is_letter, 2) & ~np.roll(is_letter, -2)
+    is_spacing = is_between & ~at(is_letter, -2) & ~at(is_letter, 2)
     is_usual = is_punctuation & (~is_inner | is_separator & ~is_spacing)
-    costs[:, 0] = np.select([is_free, is_usual], [0, PUNCTUATION_COST], RARE_SIGN_COST)
+    is_leet = is_disguise & ~is_letter
+    n_inside = ragged.row_sums((is_leet & _is_enclosed(is_letter, bounds)).astype(int), bounds)
+    costs[:, 0] = np.select(
+        [is_free, is_usual, is_leet & np.repeat(n_inside > 1, sizes)],
+        [0, PUNCTUATION_COST, AMID_LEETSPEAK_COST],
+        RARE_SIGN_COST,
+    )
     may_repeat = is_letter | is_inner
+    dropping = np.where(is_usual | is_word_gap, JOINING_COST, SEPARATOR_COST)
     costs[:, 1] = np.select(
         [is_separator & is_between, may_repeat & is_stretched, may_repeat & repeats],
-        [np.where(is_usual, JOINING_COST, SEPARATOR_COST), STRETCH_COST, DOUBLING_COST],
+        [dropping, STRETCH_COST, DOUBLING_COST],
         np.inf,
     )
     emitted = np.array([_emissions(character) for character in characters])
@@ -222,11 +281,10 @@ def _viterbi(model: CharacterModel, arcs: _Arcs, edges: np.ndarray, best: np.nda
         arc = ragged.spans(arcs.bounds[slots], fan)
         lattice, state, cost, origin = (np.repeat(x, fan) for x in (lattice, state, cost, origin))
         symbol, is_silent = arcs.symbol[arc], arcs.point[arc] == _NOTHING
-        gram = state * N_SYMBOLS + symbol
-        cost += arcs.cost[arc] + model.costs[gram] * ~is_silent
-        state = np.where(is_silent, state, gram % N_STATES * (symbol != BOUNDARY))
+        cost += arcs.cost[arc] + model.cost(state, symbol) * ~is_silent
+        state = np.where(is_silent, state, _next_state(state, symbol))
         is_last = lengths[lattice] == step + 1
-        cost[is_last] += model.costs[state[is_last] * N_SYMBOLS + BOUNDARY]
+        cost[is_last] += model.cost(state[is_last], BOUNDARY)
         state[is_last] = 0
 
         kept = _cheapest(lattice * N_STATES + state, cost)
@@ -257,7 +315,7 @@ def _is_ambiguous(chunks: pa.Array) -> np.ndarray:
 
 def restore(model: CharacterModel, texts: pa.Array) -> pa.Array:
     """Return the likeliest original of each text, in lower case."""
-    chunks = _chunks(texts)
+    chunks = _chunks(model, texts)
     lowered = pc.utf8_lower(chunks.distinct)
     is_ambiguous = _is_ambiguous(lowered)
     if not is_ambiguous.any():

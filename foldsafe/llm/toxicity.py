@@ -4,7 +4,7 @@ A text is first restored (see `deobfuscation`) and then scored by the density of
 sparse logistic regression has learned from labelled texts. No word list is built in.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ L1_PENALTY, L2_PENALTY = 0.02, 0.005
 STEPS = 500
 WORDS_AT_ONCE = 1 << 17
 
+_ACCENTS = r"[\x{300}-\x{36F}]+"
+
 
 @dataclass(frozen=True)
 class StemScorer:
@@ -43,7 +45,7 @@ class StemScorer:
 
     def score(self, restored: pa.Array) -> pa.Array:
         """Return the probability that each restored text is toxic."""
-        words = letter_words(restored)
+        words = _unadorned(letter_words(restored))
         per_word = np.append(self.weights, 0.0)[_stem_positions(words, self.stems)].sum(axis=0)
         return pa.array(_sigmoid(self.bias + words.total(per_word) * _density_unit(words)))
 
@@ -60,6 +62,14 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _unadorned(words: Segments) -> Segments:
+    """Strip accents and typefaces, so that "ídíót" and "ｉｄｉｏｔ" have the stems of "idiot"."""
+    is_adorned = pc.invert(pc.string_is_ascii(words.distinct))
+    decomposed = pc.utf8_normalize(words.distinct.filter(is_adorned), "NFKD")
+    plain = pc.utf8_lower(pc.replace_substring_regex(decomposed, _ACCENTS, ""))
+    return replace(words, distinct=pc.replace_with_mask(words.distinct, is_adorned, plain))
+
+
 def _density_unit(words: Segments) -> np.ndarray:
     return (1 + np.diff(words.bounds) / SHORT_TEXT_WORDS) ** -DILUTION_POWER
 
@@ -165,7 +175,7 @@ def fit_toxicity_model(
     characters = fit_character_model(docs)
     labels = labels.withColumn(label, F.col(label).cast("boolean"))
     sample = balanced_sample(docs, label, max_rows, max_bytes, labels)
-    words = sample.words(lambda texts: restore(characters, texts))
+    words = _unadorned(sample.words(lambda texts: restore(characters, texts)))
     return ToxicityModel(characters, _fit_scorer(words, sample))
 
 

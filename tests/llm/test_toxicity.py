@@ -25,6 +25,11 @@ SPELLINGS = {
     "p a t h e t i c": "pathetic",
     "l 0 s 3 r": "loser",
     "l*ser": "loser",
+    "w0r7hl355": "worthless",
+    "Id iot": "idiot",
+    "pat het ic.": "pathetic.",
+    "s  t  u  p  i  d": "stupid",
+    "lloosseerr": "loser",
     "lo​sеr!": "loser!",
 }
 
@@ -54,6 +59,30 @@ def test_obfuscated_words_are_restored_and_plain_ones_stay(model):
     assert found == [f"kata {word} nami" for word in SPELLINGS.values()] + plain
 
 
+def test_a_wider_gap_parts_two_spaced_out_words(model):
+    found = restore(model.characters, pa.array(["s t u p i d  l o s e r"]))
+
+    assert found.to_pylist() == ["stupid  loser"]
+
+
+def test_a_text_is_restored_alike_whatever_its_neighbours(model):
+    source = random.Random(2)
+    texts = ["id", " iot", "i d", " i o t", "l", "o s"]
+    texts += ["".join(source.choices("iidoott1.-   ", k=source.randint(0, 9))) for _ in range(300)]
+
+    alone = [restore(model.characters, pa.array([text]))[0].as_py() for text in texts]
+
+    assert restore(model.characters, pa.array(texts)).to_pylist() == alone
+
+
+def test_accents_and_typefaces_do_not_change_a_score(model):
+    texts = pa.array([f"kata {word} nami" for word in ("idiot", "ídíót", "ＩＤＩＯＴ", "𝐈𝐝𝐢𝐨𝐭")])
+
+    plain, *adorned = model.scorer.score(restore(model.characters, texts)).to_pylist()
+
+    assert adorned == [plain] * 3 and plain > model.scorer.score(pa.array(["kata"]))[0].as_py()
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     source = random.Random(1)
     chunks = ["".join(source.choices("idotl10$.", k=source.randint(1, 7))) for _ in range(60)]
