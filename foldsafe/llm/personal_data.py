@@ -35,12 +35,21 @@ _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NORTH_AMERICAN = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _CARD = r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_HEXTET = r"\p{XDigit}{1,4}"
+# Global unicast addresses, written in full or with one run of zeros left out.
+_IPV6 = (
+    rf"[23]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}"
+    rf"|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"
+)
 
 EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"
+# An IBAN: a country, two check digits, a bank and an account, with or without spaces.
+BANK_ACCOUNT = r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{3})[A-Z\d]{4}){2,6}(?: ?[A-Z\d]{0,2}\d)?"
 # Identifiers made of digits, in the order in which they are tried. A card number need not have a
 # right check digit, as a mistyped one is still personal, but it may not open a hex string.
 NUMBERS = {
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "ipv6_address": rf"{_IPV6}(?!:?\p{{Alnum}})",
     "card": rf"(?<!\d\.)(?:{_CARD})(?!\p{{XDigit}})",
     "national_id": r"(?<!\d-)\d{3}-\d{2}-\d{4}(?!-?\d)",
     "phone": rf"(?:{_NORTH_AMERICAN}|\+\d(?:[ .()-]{{0,2}}\d){{8,14}})(?!\d)",
@@ -60,11 +69,14 @@ _FULL_NAME = rf"({_GIVEN})(?:[ -]{_GIVEN})? (?:\p{{Lu}}\. )?(?!\1{_END}){_WORD}"
 # The look-aheads spare most positions the long lists of alternatives.
 _PERSON = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}++\.?[ -]\p{{Lu}})(?:{_TITLED}|{_FULL_NAME}){_END}"
 _ADDRESS = rf"(?<![\p{{L}}\p{{N}}._%+-]){EMAIL}"
-_NUMBER = rf"(?=[\d(+]){_START}(?:{'|'.join(NUMBERS.values())})"
+_NUMBER = (
+    rf"(?=[A-Z]{{2}}\d){_START}{BANK_ACCOUNT}{_END}"
+    rf"|(?=[\d(+]){_START}(?:{'|'.join(NUMBERS.values())})"
+)
 
 
 def has_personal_data(text: Column) -> Column:
-    """Tell whether a text holds an e-mail address, one of the `NUMBERS` or a person's name."""
+    """Tell whether a text holds an e-mail address, an account, one of the `NUMBERS` or a name."""
     has_email = text.contains("@") & text.rlike(_ADDRESS)
     return F.coalesce(has_email | text.rlike(_NUMBER) | text.rlike(_PERSON), F.lit(False))
 
@@ -107,9 +119,9 @@ def mention_pattern(words: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """Return `email`, `name` or one of the `NUMBERS`."""
+    """Return `email`, `bank_account`, `name` or one of the `NUMBERS`."""
     kind = F.when(mention.contains("@"), "email")
-    for name, pattern in NUMBERS.items():
+    for name, pattern in {"bank_account": BANK_ACCOUNT, **NUMBERS}.items():
         kind = kind.when(mention.rlike(f"^{pattern}$"), name)
     return kind.otherwise("name")
 
@@ -117,4 +129,5 @@ def kind_of(mention: Column) -> Column:
 def identity_of(mention: Column, kind: Column) -> Column:
     """Return what all spellings of an entity share: no case, no separators, no country code."""
     digits = F.regexp_replace(mention, rf"{COUNTRY_CODE}|\D", "")
-    return F.when(kind.isin("email", "name", "ip_address"), F.lower(mention)).otherwise(digits)
+    unspaced = F.lower(F.translate(mention, " ", ""))
+    return F.when(kind.isin("card", "national_id", "phone"), digits).otherwise(unspaced)

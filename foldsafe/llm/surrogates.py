@@ -55,6 +55,7 @@ ALPHABETS = {
     r"\p{IsHan}": "安春东芳光海华建金丽林明平山文小玉",
     r"\p{L}": "bcdfghklmnprstvz",
 }
+HEXADECIMAL = {r"\p{XDigit}": "0123456789abcdef"}
 # After so many collisions a format counts as exhausted, and each further attempt lengthens it.
 ATTEMPTS_IN_FORMAT = 8
 ATTEMPTS_PER_GIVEN_NAME = 3
@@ -83,11 +84,11 @@ def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
-def _same_shape(value: Column, digest: Column) -> Column:
+def _same_shape(value: Column, digest: Column, alphabets: dict[str, str] = ALPHABETS) -> Column:
     def replaced(character: Column, place: Column) -> Column:
         options = [
             F.when(character.rlike(members), _pick(_characters(F.lit(alphabet)), digest, place))
-            for members, alphabet in ALPHABETS.items()
+            for members, alphabet in alphabets.items()
         ]
         return F.coalesce(*options, character)
 
@@ -106,6 +107,16 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _bank_account(country: Column, account: Column) -> Column:
+    """Put the check digits of ISO 7064 between the two; letters count as 10 to 35."""
+
+    def carried(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), carried)
+    return F.upper(F.concat(country, F.format_string("%02d", 98 - remainder), account))
+
+
 def _name(value: Column, role: Column, digest: Column, attempt: int) -> Column:
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "Cyrillic")
     script = script.when(value.rlike(r"\p{IsGreek}"), "Greek").otherwise("Latin")
@@ -138,10 +149,14 @@ def _with_candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     card = F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(3)))
     # Neither area codes nor national ids start with 0 or 1.
     number = F.concat((2 + _draw(digest, -1, 7)).cast("string"), F.substr(digits, F.lit(2)))
+    hextets = _same_shape(F.concat(F.substr(value, F.lit(2)), padding), digest, HEXADECIMAL)
+    account = _bank_account(F.left(value, F.lit(2)), F.substr(digits, F.lit(5)))
     surrogate = (
         F.when(kind == "name", _name(value, F.col("role"), digest, attempt))
         .when(kind == "email", email)
         .when(kind == "ip_address", address)
+        .when(kind == "ipv6_address", F.concat(F.left(value, F.lit(1)), hextets))
+        .when(kind == "bank_account", account)
         .when(kind == "card", _with_check_digit(card))
         .otherwise(number)
     )
@@ -156,11 +171,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a `surrogate` to distinct entities, which have a `kind`, a `value` and a name's `role`.
 
     In each round every waiting entity draws a candidate from the key. It gets it unless a smaller
-    value asks for the same one, an earlier round gave it away, or it is a real identifier of the
-    corpus. Many people share a name, so a name only has to differ from itself.
+    value asks for the same one, an earlier round gave it away, or it is a real identifier or
+    surname of the corpus. Given names are few, so one of them only has to differ from itself.
     """
     waiting = materialize(entities)
-    taken = waiting.where("kind != 'name'").select("kind", F.col("value").alias("wish"))
+    reserved = waiting.where((F.col("kind") != "name") | (F.col("role") == SURNAME))
+    taken = reserved.select("kind", F.col("value").alias("wish"))
     assigned = None
     for attempt in count():
         wishes = _with_candidates(waiting, key, attempt).withColumn("wish", F.lower("surrogate"))
@@ -186,11 +202,11 @@ def _as_written(surrogate: Column, mention: Column, kind: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     recased = F.array_join(F.zip_with(_characters(surrogate), _characters(mention), cased), "")
-    separators = F.split(F.regexp_replace(mention, COUNTRY_CODE, ""), r"\d")
+    separators = F.split(F.regexp_replace(mention, COUNTRY_CODE, ""), r"\p{Alnum}")
     laid_out = _interleaved(separators, _characters(surrogate))
     return (
         F.when(kind == "ip_address", surrogate)
-        .when(kind == "email", recased)
+        .when(kind.isin("email", "ipv6_address"), recased)
         .when(kind != "name", F.concat(F.regexp_extract(mention, COUNTRY_CODE, 0), laid_out))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
@@ -255,8 +271,8 @@ def _rewritten(docs: DataFrame, key: str, text: str, log: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Rewrite `text` with surrogates, and add the `replacements` that were made.
 
-    Names, e-mail and IPv4 addresses, and phone, card and national id numbers are replaced. Each
-    replacement has its `start` and `end` in the old text (code points), its `kind` and the
+    Names, e-mail and IP addresses, IBANs, and phone, card and national id numbers are replaced.
+    Each replacement has its `start` and `end` in the old text (code points), its `kind` and the
     `surrogate`, but not the original. The same `key` and corpus give the same result; whoever knows
     the key can test guesses, so keep it secret.
 

@@ -1,12 +1,13 @@
 """Surrogates for personal data. All people, addresses and numbers here are made up."""
 
+import ipaddress
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from foldsafe.llm import jobs, surrogates
-from foldsafe.llm.personal_data import FEMALE, GIVEN_NAMES, MALE
+from foldsafe.llm.personal_data import FEMALE, GIVEN_NAMES, MALE, SURNAME
 from foldsafe.llm.surrogates import assign_surrogates, pseudonymise, replace_personal_data
 from tests.llm.corpus import ODD_TEXTS, frame_of, in_order, sample_texts
 
@@ -17,10 +18,13 @@ TEXTS = {
     "phones": "😀 +1 (212) 555-0100, or 212.555.0100, not 212-555-0101 or +44 20 7946 0958.",
     "mail": "Write to Jo.Doe7@Mail.example.org, jo.doe7@mail.example.org or ян@mail.example.org.",
     "numbers": "Card 4111 1111 1111 1111 is 4111111111111111; id 078-05-1120 from 192.0.2.17.",
+    "accounts": "DE00 1234 5678 0000 1111 22 EUR, DE00123456780000111122, GB00TEST12345678901234.",
+    "hosts": "2001:db8::8a2e:7334, 2001:DB8::8A2E:7334 and [2001:db8:0:1:2:3:4:ffff]:443.",
 }
 HARMLESS = [
     "Version 1.2.3.4.5 of 2024-01-15 costs 1,299.00 in New York; see 999.1.1.1 or @home.",
     "Pi is 3.1415926535897932, the hash 1234567890123456abcdef, and Maria Maria sings.",
+    "At 2024:10:15 flight LH40 LEFT FROM GATE 12, see std::cafe and 2024::1.",
 ]
 
 
@@ -88,6 +92,32 @@ def test_addresses_keep_case_script_and_a_shared_domain(new):
     assert re.fullmatch("[а-я]{2}@" + plain.split("@")[1], colleague) and plain.endswith(".org")
 
 
+def test_bank_accounts_keep_their_country_and_layout_and_are_valid(rewritten, new):
+    spaced, plain, british = new["accounts"]
+
+    assert shape(rewritten[6].text) == shape(TEXTS["accounts"]) and " EUR, " in rewritten[6].text
+    assert spaced.replace(" ", "") == plain and (plain[:2], british[:2]) == ("DE", "GB")
+    for account in (plain, british):
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
+def test_ipv6_addresses_stay_valid_and_keep_their_identity(new):
+    lower, upper, full = map(ipaddress.IPv6Address, new["hosts"])
+
+    assert lower == upper != full
+
+
+def test_nobody_is_given_a_real_surname_of_the_corpus(spark):
+    def surrogates_of(*surnames):
+        rows = [("name", surname, SURNAME) for surname in surnames]
+        entities = spark.createDataFrame(rows, ["kind", "value", "role"])
+        return dict(assign_surrogates(entities, "a key")["value", "surrogate"].collect())
+
+    first_choice = surrogates_of("quell")["quell"]
+
+    assert first_choice not in surrogates_of("quell", first_choice.lower()).values()
+
+
 def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "ATTEMPTS_IN_FORMAT", 2)
     values = [str(number) for number in range(20, 70)]
