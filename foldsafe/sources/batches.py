@@ -1,9 +1,9 @@
 """Finding the few rows of a large table that a batch of changes touches."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsafe.settings import MAX_BROADCAST_ROWS
@@ -18,6 +18,7 @@ class Batch:
 
     rows: DataFrame
     n_rows: int
+    _scan_filters: dict[str, Column] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Batch":
@@ -33,10 +34,16 @@ class Batch:
     def matches(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep the table's rows whose key is in the batch; for a small batch, without a shuffle.
 
-        The keys of a very small one also go to the scan, which can then skip whole row groups.
+        The scan is told the values of the first key, or their range if there are many, and can
+        then skip whole row groups. They are looked up once, however many tables are matched.
         """
-        wanted = self.rows.select(*keys)
-        if self.n_rows <= MAX_PUSHED_KEYS:
-            table = table.where(F.col(keys[0]).isin({row[0] for row in wanted.collect()} - {None}))
+        if keys[0] not in self._scan_filters:
+            self._scan_filters[keys[0]] = self._scan_filter(keys[0])
+        table, wanted = table.where(self._scan_filters[keys[0]]), self.rows.select(*keys)
         wanted = F.broadcast(wanted) if self.is_small else wanted.distinct()
         return table.join(wanted, list(keys), "left_semi").select(*table.columns)
+
+    def _scan_filter(self, key: str) -> Column:
+        if self.n_rows <= MAX_PUSHED_KEYS:
+            return F.col(key).isin({row[0] for row in self.rows.select(key).collect()} - {None})
+        return F.col(key).between(*self.rows.agg(F.min(key), F.max(key)).first())

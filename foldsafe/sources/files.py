@@ -36,6 +36,12 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> list:
     """Return what changes when a file or folder is replaced: its place, time, files and bytes."""
     system, location = _resolve(spark, path)

@@ -1,23 +1,30 @@
 """A stored table that takes upserts in numbered batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldsafe.sources import files
 from foldsafe.sources.batches import Batch
 from foldsafe.sources.workspace import Workspace
 
+# A part holds all rows, all changes since the last snapshot, or the changes of one batch.
+SNAPSHOT, MERGED, CHANGES = "snapshot", "merged", "changes"
+# The snapshot is rewritten only once the changes amount to this share of its bytes.
+MAX_CHANGED_SHARE = 0.25
+
 
 class KeyedTable:
     """One current row per key, kept in Parquet as a snapshot and the changes since.
 
     An upsert writes only the rows it is given, so its cost follows the batch and not the table.
-    After `max_changes` batches the next one writes a new snapshot. A batch counts only once it
-    is written whole, and repeating a batch number does nothing, so retries are safe. Files are
-    ordered by key, so a read for a few keys skips most of them by their statistics.
+    After `max_changes` batches the next one merges the changes with each other, and with the
+    snapshot only if they have grown large beside it. A batch counts only once it is written whole,
+    and repeating a batch number does nothing, so retries are safe. Files are ordered by key, so a
+    read for a few keys, or a range of them, skips most files by their statistics.
     """
 
     def __init__(
@@ -35,22 +42,34 @@ class KeyedTable:
         self.max_changes = max_changes
 
     def _parts(self, before: int | None = None) -> dict[int, str]:
-        """Map batch numbers to folders, from the last snapshot on, oldest first."""
-        parts = {}
+        """Map batch numbers to the folders that make up the table, its snapshot first."""
+        parts, is_merged = {}, False
         for entry in reversed(self.workspace.names(self.name)):
             number, _, kind = entry.partition("-")
-            if before is not None and int(number) >= before:
+            if (before is not None and int(number) >= before) or (is_merged and kind != SNAPSHOT):
                 continue
             folder = self.workspace.latest(f"{self.name}/{entry}")
             if folder:
                 parts[int(number)] = folder
-                if kind == "snapshot":
+                if kind == SNAPSHOT:
                     break
+                is_merged = kind == MERGED
         return dict(sorted(parts.items()))
 
-    def _read_parts(self, parts: dict[int, str]) -> list[DataFrame]:
+    def _read_parts(self, folders: Iterable[str]) -> list[DataFrame]:
         reader = self.workspace.spark.read.schema(self.schema)
-        return [reader.parquet(folder) for folder in parts.values()]
+        return [reader.parquet(folder) for folder in folders]
+
+    def _next_part(self, folders: list[str]) -> tuple[str, list[str]]:
+        """Return the kind of part that is due after these, and those that it takes in."""
+        if not folders:
+            return SNAPSHOT, []
+        if len(folders) <= self.max_changes:
+            return CHANGES, []
+        snapshot, *changes = (files.size(self.workspace.spark, folder) for folder in folders)
+        if sum(changes) < MAX_CHANGED_SHARE * snapshot:
+            return MERGED, folders[1:]
+        return SNAPSHOT, folders
 
     def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         if not changes:
@@ -71,7 +90,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None, touched_by: Batch | None = None) -> DataFrame:
         """Return the rows as they are, or were `before` a batch number; all, or a batch's keys."""
-        parts = self._read_parts(self._parts(before))
+        parts = self._read_parts(self._parts(before).values())
         if not parts:
             return self.workspace.spark.createDataFrame([], self.schema).limit(0)
         if touched_by:
@@ -84,9 +103,8 @@ class KeyedTable:
         if parts and batch <= max(parts):
             return
         rows = rows.select(*self.schema.names)
-        kind = "changes"
-        if not parts or len(parts) > self.max_changes:
-            rows, kind = self._overlay(*self._read_parts(parts), rows), "snapshot"
-            rows = rows.repartitionByRange(*self.keys)
+        kind, taken_in = self._next_part(list(parts.values()))
+        if kind != CHANGES:
+            rows = self._overlay(*self._read_parts(taken_in), rows).repartitionByRange(*self.keys)
         with self.workspace.new_version(f"{self.name}/{batch:012d}-{kind}") as folder:
             rows.sortWithinPartitions(*self.keys).write.parquet(folder)

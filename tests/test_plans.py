@@ -79,3 +79,13 @@ def test_a_small_batch_finds_its_stored_rows_without_shuffling_the_table(spark,
     assert count_shuffles(plan_of(touched)) == 0
     assert re.search(r"PushedFilters: .*In\(id, ", plan_of(touched))
     assert sorted(touched.collect()) == [(98, 9604), (99, 9801)]
+
+
+def test_a_larger_batch_tells_the_scan_its_range_of_keys(spark, workspace, plan_of):
+    table = KeyedTable(workspace, "numbers", ["id"], spark.range(0).schema)
+    table.upsert(spark.range(1000), batch=0)
+
+    touched = table.read(touched_by=Batch.of(spark.range(700, 2000, 2)))
+
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,700\)", plan_of(touched))
+    assert sorted(row.id for row in touched.collect()) == list(range(700, 1000, 2))

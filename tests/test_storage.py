@@ -81,6 +81,23 @@ def test_keyed_table_survives_retries_failures_and_compaction(spark, workspace):
     assert table.next_batch() == 6
 
 
+def test_keyed_table_rewrites_its_snapshot_only_for_large_changes(spark, workspace):
+    def rows(first, stop, batch):
+        return spark.range(first, stop, numPartitions=1).withColumn("batch", F.lit(batch))
+
+    table = KeyedTable(workspace, "table", ["id"], rows(0, 0, 0).schema, max_changes=2)
+    spans = [(0, 30_000), (0, 3), (2, 5), (4, 7), (1, 2), (6, 9), (5, 20_000), (0, 1)]
+    states = [{}]
+    for batch, span in enumerate(spans):
+        table.upsert(rows(*span, batch), batch)
+        states.append(states[-1] | dict.fromkeys(range(*span), batch))
+
+    kinds = [name.partition("-")[2] for name in workspace.names("table")]
+    assert kinds == "snapshot changes changes merged changes merged changes snapshot".split()
+    for before in range(3, len(states)):
+        assert sorted(table.read(before).collect()) == sorted(states[before].items())
+
+
 def test_outputs_default_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Workspace(spark).root
 
