@@ -56,13 +56,20 @@ def as_on_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
