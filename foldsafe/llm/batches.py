@@ -1,5 +1,7 @@
 """Running vectorised Python over texts, in batches that are balanced by bytes."""
 
+import ctypes
+import sys
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -24,6 +26,16 @@ def clean_texts(texts: pa.Array) -> pa.Array:
     return texts.cast(pa.string()).fill_null("")
 
 
+def release_freed_memory() -> None:
+    """Hand the memory that Arrow and the C library have freed back to the system.
+
+    Spark keeps Python workers from stage to stage, and each would else hold on to its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
     """Make a Spark function that gives `compute` clean texts, a few megabytes at a time.
 
@@ -34,7 +46,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Calla
         texts = clean_texts(texts)
         # Spark closes a batch after the row that passes its limit, so allow for some more.
         ranges = row_ranges(flat_bytes(texts)[1], ARROW_BATCH_BYTES * 5 // 4)
-        return pa.concat_arrays([compute(texts[first:stop]) for first, stop in ranges])
+        results = pa.concat_arrays([compute(texts[first:stop]) for first, stop in ranges])
+        release_freed_memory()
+        return results
 
     bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, result)

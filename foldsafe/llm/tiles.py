@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsafe.llm.batches import release_freed_memory
 from foldsafe.operators.joins import lookup
+from foldsafe.session import ARROW_BATCH_BYTES
 from foldsafe.sources.scratch import materialize
 
 
@@ -93,7 +95,10 @@ def link_in_tiles(
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
 
     def summary(rows: pa.Table) -> pa.Table:
-        return _summary(rows, find_links)
+        found = _summary(rows, find_links)
+        if rows.nbytes >= ARROW_BATCH_BYTES:
+            release_freed_memory()
+        return found
 
     tiles = dealt.withColumns(corners).drop("other").groupBy("cell", "low", "high")
     return tiles.applyInArrow(summary, "cell long, node long, n_links long, parent long")
