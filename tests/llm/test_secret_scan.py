@@ -29,7 +29,7 @@ def known_shapes(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -48,7 +48,7 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark, medium_dir
 
     found = in_order(jobs.secret_spans(spark, write_texts(tmp_path, texts)))
 
-    assert found[0].spans == "assign:12:44,hex:12:44,assign:60:69"
+    assert found[0].spans == "assign:3:44,hex:12:44,assign:50:69"
     for row, text in zip(found, texts, strict=True):
         expected = known_shapes(text)
         assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
@@ -56,6 +56,14 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark, medium_dir
     assert not any(row.n_random for row in found[len(SHAPED) :])
 
 
+def test_an_assignment_starts_at_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ["password = 1234567", "x password = 12345678", f"{HEX}api_key={HEX}"]
+
+    found = in_order(jobs.secret_spans(spark, write_texts(tmp_path, texts)))
+
+    assert [row.spans for row in found] == ["", "assign:2:21", "hex:0:33,assign:32:72,hex:40:72"]
+
+
 def test_random_keys_of_no_known_shape_are_exposed(spark):
     source = random.Random(0)
     alphabets = [ascii_letters + digits + "+/", ascii_lowercase + digits]
