@@ -14,7 +14,9 @@ WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; Spark's `trim` knows only the blank."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    # Trimming by a list is slow, and most texts begin and end with a visible ASCII character.
+    first, last = (F.ascii(end).between(0x21, 0x7E) for end in (text, F.substring(text, -1, 1)))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def as_category(value: Column) -> Column:

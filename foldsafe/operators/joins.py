@@ -72,9 +72,14 @@ def _largest(counted: DataFrame, n_rows: Column, keys: Sequence[str]) -> DataFra
 
 
 def lookup_for_batch(batch: Batch, spread_by: str) -> Lookup:
-    """Return a `lookup` for a batch's rows that moves only the entries they need."""
+    """Return a `lookup` for a batch's rows that moves only the entries they need.
+
+    Each table is read once, however many lookups follow each other.
+    """
 
     def join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return lookup(rows, batch.matches(table, keys), keys, None, spread_by, batch.n_rows)
+        needed = batch.matches(table, keys)
+        needed = needed if batch.is_small else materialize(needed)
+        return lookup(rows, needed, keys, None, spread_by, batch.n_rows, same_keys=batch.rows)
 
     return join
