@@ -1,7 +1,8 @@
-"""The input of tree models as blocks of bins, made where the rows are read.
+"""The input of tree models as blocks of bins.
 
-A tree does not depend on which rows share a block. So no row is shuffled: each task bins those that
-it reads and folds equal ones into kinds, and only the compact blocks move.
+A tree does not depend on which rows share a block. So each task bins the rows that it reads and
+sends equal ones to the same share, where they are folded into kinds. A pass then handles a kind
+once, however many rows it has and wherever they were read.
 """
 
 import math
@@ -12,7 +13,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from foldsafe.models import blocks
@@ -24,15 +24,37 @@ from foldsafe.operators.splits import IS_FIT, SPLIT
 from foldsafe.settings import ID, LABEL
 
 # Bins are small, so a block has up to so many times `BLOCK_ROWS` kinds, and so many times rows.
-KINDS_FACTOR, ROWS_FACTOR = 8, 32
-# A task folds the rows of its largest split once all that it holds take this many bytes.
+KINDS_FACTOR, ROWS_FACTOR = 8, 128
+# A task sends off the rows of its largest split once all that it holds take this many bytes.
 MAX_WAITING_BYTES = 48 << 20
+# A task's usual number of rows is meant for rows of this size.
+_ROW_BYTES = 128
+# Kinds are hashed into so many buckets a share. One with so many times its due of rows is crowded.
+_BUCKETS_PER_SHARE, _CROWDED = 64, 8
+_SCRAMBLER = np.uint32(0x9E3779B1)
 
 
-def _binned(rows: pa.RecordBatch, binning: Binning) -> pa.RecordBatch:
+def _binned(rows: pa.RecordBatch, binning: Binning, is_scored: bool) -> pa.RecordBatch:
     bins = binning.bins(binning.levels(feature_rows(rows["features"])))
+    digest = np.zeros(len(rows), np.uint32)
+    for column in bins:
+        digest = (digest + column) * _SCRAMBLER
     listed = pa.FixedSizeListArray.from_arrays(bins.T.ravel(), len(bins))
-    return rows.drop_columns([SPLIT, IS_FIT, "features"]).append_column("bins", listed)
+    kept = rows.select(["target", "weight", "lot", *(ROW_KEY if is_scored else ())])
+    return kept.append_column("bins", listed).append_column("digest", pa.array(digest))
+
+
+def _dealt(rows: pa.Table, n_shares: int) -> Iterator[tuple[int, pa.Table]]:
+    """Yield each share's rows. Equal bins meet, unless they are so common as to burden a share."""
+    n_buckets = _BUCKETS_PER_SHARE * n_shares
+    bucket = rows["digest"].to_numpy().astype(np.int64) * n_buckets >> 32
+    is_crowded = np.bincount(bucket) > _CROWDED * len(rows) / n_buckets
+    shares = np.where(is_crowded[bucket], rows["lot"].to_numpy(), bucket) % n_shares
+    order = np.argsort(shares.astype(np.min_scalar_type(n_shares)), kind="stable")
+    rows = rows.drop_columns("digest").combine_chunks()
+    for share, own in enumerate(np.split(order, np.cumsum(np.bincount(shares)))):
+        if len(own):
+            yield share, rows.take(own)
 
 
 def _folded(
@@ -56,6 +78,7 @@ def _folded(
             inner = np.append(0, starts[(starts > first) & (starts < stop)] - first)
             kinds = own[inner]
             block = Block(starts=inner.astype(np.int32), bins=bins.take(kinds, axis=1), outputs={})
+            block.is_fit, block.tallies = is_fit, {}
             if is_fit:
                 block.lots, block.weight = lots[own].view(np.uint32), weight[kinds]
                 block.label = target[kinds].astype(np.float32) if is_label else None
@@ -73,43 +96,47 @@ def per_row(block: Block, values: np.ndarray) -> np.ndarray:
     return np.repeat(values, np.diff(block.starts, append=len(block.ids)))
 
 
-def binned_blocks(matrix: Matrix, binnings: Mapping[int, Binning], of_fitting: bool) -> Blocks:
-    """Store all rows of the binned splits. Fitting rows can be scored only if `of_fitting`."""
-    dealing, is_label = Dealing.of(matrix, binnings), matrix.target == LABEL
-    shares, most_rows = dealing.shares, {}
-    for split, n_shares in shares.items():
-        even = math.ceil(matrix.n_fitting[split] / n_shares)
-        most_rows[split] = min(even, ROWS_FACTOR * blocks.BLOCK_ROWS)
+def binned_blocks(
+    matrix: Matrix, binnings: Mapping[int, Binning], of_fitting: bool, n_outputs: int = 1
+) -> Blocks:
+    """Store all rows of the binned splits. Fitting rows can be scored only if `of_fitting`.
+
+    The tasks are left room for `n_outputs` models a split.
+    """
+    n_columns = max((len(binning.sizes) for binning in binnings.values()), default=0)
+    density = max(1, _ROW_BYTES // (2 * n_columns + 8 * n_outputs + 8))
+    dealing, is_label = Dealing.of(matrix, binnings, density), matrix.target == LABEL
     rows = matrix.rows.where(F.col(SPLIT).isin(*binnings)).select(
         *(SPLIT, IS_FIT, *ROW_KEY, "features", "weight"),
         F.col(matrix.target).cast("double").alias("target"),
         F.shiftright(F.xxhash64(*ROW_KEY), 32).cast("int").alias("lot"),
     )
-    most_kinds, n_readers = KINDS_FACTOR * blocks.BLOCK_ROWS, rows.rdd.getNumPartitions()
+    most_kinds, most_rows = KINDS_FACTOR * blocks.BLOCK_ROWS, ROWS_FACTOR * blocks.BLOCK_ROWS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, sizes, n_made = defaultdict(list), Counter(), Counter()
+        waiting, sizes = defaultdict(list), Counter()
 
         def release() -> Iterator[pa.RecordBatch]:
             ((key, _),) = sizes.most_common(1)
             (split, is_fit), rows = key, pa.Table.from_batches(waiting.pop(key))
             del sizes[key]
-            is_scored, n_shares = of_fitting or not is_fit, shares[split]
-            first = TaskContext.get().partitionId() * n_shares // min(n_readers, n_shares)
-            for block in _folded(rows, is_fit, is_scored, is_label, most_kinds, most_rows[split]):
-                share = (first + n_made[key]) % n_shares
-                n_made[key] += 1
-                yield one_row(BLOCKS, split, is_fit, share, pickle.dumps(block))
+            for share, piece in _dealt(rows, dealing.shares[split]):
+                yield one_row(BLOCKS, split, is_fit, share, pickle.dumps(piece))
 
         for batch in batches:
             sides = 2 * batch[SPLIT].to_numpy() + batch[IS_FIT].to_numpy(zero_copy_only=False)
             for side in np.unique(sides).tolist():
-                key = side // 2, bool(side % 2)
-                waiting[key].append(_binned(batch.filter(sides == side), binnings[key[0]]))
+                split, is_fit = key = side // 2, bool(side % 2)
+                own = batch.filter(sides == side)
+                waiting[key].append(_binned(own, binnings[split], of_fitting or not is_fit))
                 sizes[key] += waiting[key][-1].nbytes
-            if sizes.total() > MAX_WAITING_BYTES:
+            while sizes.total() > MAX_WAITING_BYTES:
                 yield from release()
         while waiting:
             yield from release()
 
-    return dealing.store(rows.mapInArrow(pack, BLOCKS))
+    def merge(is_fit: bool, pieces: list[pa.Table]) -> Iterator[Block]:
+        rows, is_scored = pa.concat_tables(pieces), of_fitting or not is_fit
+        return _folded(rows, is_fit, is_scored, is_label, most_kinds, most_rows)
+
+    return dealing.store(rows.mapInArrow(pack, BLOCKS), merge)

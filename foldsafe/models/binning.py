@@ -59,9 +59,9 @@ class Binning:
 
     def bins(self, levels: np.ndarray) -> np.ndarray:
         """Return the bins by column and row."""
-        shifted = levels[self.source] - self.first[:, None]
-        is_shown = (shifted > 0) & (shifted < self.sizes[:, None])
-        return np.where(is_shown, shifted, 0).astype(np.uint8, order="C")
+        shifted = levels[self.source] - self.first[:, None].astype(np.int16)
+        is_shown = (shifted > 0) & (shifted < self.sizes[:, None].astype(np.int16))
+        return (shifted * is_shown).astype(np.uint8, order="C")
 
 
 def _edges(values: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:

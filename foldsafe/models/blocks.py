@@ -123,24 +123,40 @@ class Dealing:
     n_tasks: int
 
     @classmethod
-    def of(cls, matrix: Matrix, splits: Collection[int]) -> "Dealing":
-        """Give each core work, and no task much more than `BLOCKS_PER_TASK` times `BLOCK_ROWS`."""
+    def of(cls, matrix: Matrix, splits: Collection[int], density: int = 1) -> "Dealing":
+        """Give each core work, and no task much more than `BLOCKS_PER_TASK` times `BLOCK_ROWS`.
+
+        Of rows that take little room, a task gets `density` times as many.
+        """
         require_fitting(matrix, splits)
+        per_task = density * BLOCKS_PER_TASK
         n_fit = {split: max(2, math.ceil(matrix.n_fitting[split] / BLOCK_ROWS)) for split in splits}
         cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
         shares = {
-            split: min(n, max(2, cores // len(splits), math.ceil(n / BLOCKS_PER_TASK)))
+            split: min(n, max(2, cores // len(splits), math.ceil(n / per_task)))
             for split, n in n_fit.items()
         }
-        n_tasks = min(sum(shares.values()), max(cores, sum(n_fit.values()) // BLOCKS_PER_TASK))
+        n_tasks = min(sum(shares.values()), max(cores, sum(n_fit.values()) // per_task))
         return cls(shares, n_tasks)
 
-    def store(self, packed: DataFrame) -> "Blocks":
-        """Move every block to the task of its share, and checkpoint it there."""
+    def store(
+        self, packed: DataFrame, merge: Callable[[bool, list], Iterator[Block]] | None = None
+    ) -> "Blocks":
+        """Move every block to the task of its share, and checkpoint it there.
+
+        If only pieces are packed, `merge` makes the blocks of a share's fitting or held-out pieces.
+        """
+
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (split, is_fit, share), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+                for block in merge(is_fit, [piece for *_, piece in rows]):
+                    yield one_row(BLOCKS, split, is_fit, share, pickle.dumps(block))
+
         bound_arrow_batches(packed.sparkSession)
         firsts = dict(zip(self.shares, accumulate(self.shares.values(), initial=0), strict=False))
         placed = packed.repartitionById(self.n_tasks, by_split(firsts, "int") + F.col("share"))
-        stored = materialize(placed.sortWithinPartitions(SPLIT, "share"))
+        placed = placed.sortWithinPartitions(SPLIT, "share", IS_FIT)
+        stored = materialize(placed.mapInArrow(merged, BLOCKS) if merge else placed)
         return Blocks(stored, self.n_tasks, max(self.shares.values()))
 
 

@@ -28,6 +28,10 @@ from foldsafe.settings import LABEL
 N_BINS = 32
 # Finished trees are applied anew in each pass, until the rows' outputs are next checkpointed.
 PASSES_PER_CHECKPOINT = 4
+# A block with this many rows a kind keeps what its growing trees draw, in so many bytes a row.
+ROWS_PER_TALLIED_KIND, TALLY_BYTES_PER_ROW = 8, 16
+# Fewer rows are drawn again sooner than their tallies are stored.
+MIN_TALLIED_ROWS = 50_000
 # The integer that stands for a weight of 1, or for a pull across the target's whole range.
 LABEL_SCALE, MEASUREMENT_SCALE = 2.0**12, 2.0**20
 
@@ -49,6 +53,29 @@ class _Growth:
         return sum((trees.output(block.bins) for trees in self.fresh), output)
 
     def measure(self, block: Block) -> list[np.ndarray]:
+        given = block, *self._amounts(block), block.tallies.get(self.name)
+        return [sums for grove in self.groves for sums in self.grower.measure(grove, *given)]
+
+    def tallies(self, block: Block, due: range, room: int) -> dict[int, tuple]:
+        """Return as plain tuples the tallies of as many `due` trees as fit into `room` bytes."""
+        (pull, _), known, kept = self._amounts(block), block.tallies.get(self.name, {}), {}
+        for number, tally in zip(due, self.grower.tallies(due, block, pull, known), strict=True):
+            tally = tally.narrowed()
+            if (room := room - tally.n_bytes) < 0:
+                break
+            kept[number] = tuple(tally)
+        return kept
+
+    @property
+    def drawing(self) -> range:
+        """The trees that draw rows before the next checkpoint."""
+        recipe = self.grower.recipe
+        if not self.groves or recipe.takes_all_rows:
+            return range(0)
+        stop = self.n_planted + (PASSES_PER_CHECKPOINT - 1) * self.trees_per_pass
+        return range(self.groves[0].first, min(stop, recipe.n_trees))
+
+    def _amounts(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         weight = block.weight.astype(float) * self.grower.scale
         if self.model.is_boosted:
             chance = sigmoid(self.output(block))
@@ -58,8 +85,7 @@ class _Growth:
             pull = of_rows * ((block.target - self.model.base) / self._span())
         else:
             pull = weight * ((block.label.astype(float) - self.model.base) / self._span())
-        amounts = block, np.rint(pull), np.rint(weight).clip(1)
-        return [sums for grove in self.groves for sums in self.grower.measure(grove, *amounts)]
+        return np.rint(pull), np.rint(weight).clip(1)
 
     def conclude(self, sums: list[np.ndarray]) -> list[tuple]:
         """Return the grown groves as plain tuples."""
@@ -84,15 +110,31 @@ class _Growth:
         return trees._replace(value=trees.value * self._span())
 
 
-def _settled(blocks: Blocks, growths: Mapping[Fit, _Growth]) -> Blocks:
-    """Add all fresh trees to the outputs that the blocks hold."""
-    due = [(split, replace(own, groves=())) for (split, _), own in growths.items() if own.fresh]
+def _settled(blocks: Blocks, growths: Mapping[Fit, _Growth], with_tallies: bool) -> Blocks:
+    """Add all fresh trees to the outputs that the blocks hold, and tally the coming draws.
 
-    def add_fresh(split: int, block: Block) -> Block:
-        block.outputs |= {growth.name: growth.output(block) for own, growth in due if own == split}
+    A tree draws the same rows at each of its levels, so a tally spares all but one of these draws.
+    """
+    due = [
+        (split, replace(own, groves=()), own.drawing)
+        for (split, _), own in growths.items()
+        if own.fresh or (with_tallies and own.drawing)
+    ]
+
+    def settle(split: int, block: Block) -> Block:
+        own = [(growth, trees) for at, growth, trees in due if at == split]
+        if with_tallies and block.is_fit:
+            is_folded = len(block.lots) >= ROWS_PER_TALLIED_KIND * len(block.starts)
+            room = TALLY_BYTES_PER_ROW * len(block.lots)
+            block.tallies = {
+                growth.name: replace(growth, fresh=()).tallies(block, trees, room // len(own))
+                for growth, trees in own
+                if trees and is_folded
+            }
+        block.outputs |= {growth.name: growth.output(block) for growth, _ in own if growth.fresh}
         return block
 
-    return blocks.updated(add_fresh) if due else blocks
+    return blocks.updated(settle) if due else blocks
 
 
 def grow_ensembles(
@@ -109,7 +151,7 @@ def grow_ensembles(
     splits = sorted({split for split, _ in fits})
     require_fitting(matrix, splits)
     binnings = fit_binnings(matrix, splits, n_bins)
-    blocks = binned_blocks(matrix, binnings, of_fitting)
+    blocks = binned_blocks(matrix, binnings, of_fitting, math.ceil(len(fits) / len(splits)))
     # Single precision hides the last-digit noise of a distributed sum.
     figures = F.avg(matrix.target).cast("float"), F.min(matrix.target), F.max(matrix.target)
     fitting = matrix.rows.where(F.col(SPLIT).isin(*splits) & F.col(IS_FIT))
@@ -127,12 +169,14 @@ def grow_ensembles(
         growths[split, name] = unplanted.advanced([])
 
     kept = {fit: [growth.model.trees] for fit, growth in growths.items() if fit[0] in keep}
+    with_tallies = max(matrix.n_fitting[split] for split in splits) >= MIN_TALLIED_ROWS
+    blocks = _settled(blocks, growths, with_tallies)
     for number in count(1):
         if growing := {fit: growth for fit, growth in growths.items() if growth.groves}:
             outcomes = blocks.take(growing)
             growths |= {fit: growths[fit].advanced(outcomes[fit]) for fit in growing}
         if not growing or number % PASSES_PER_CHECKPOINT == 0:
-            blocks = _settled(blocks, growths)
+            blocks = _settled(blocks, growths, with_tallies)
             for fit, parts in kept.items():
                 parts += growths[fit].fresh
             growths = {fit: replace(growth, fresh=()) for fit, growth in growths.items()}

@@ -1,6 +1,6 @@
 """Growing several trees by one level, from histograms of the rows in their open nodes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +34,29 @@ class Grove(NamedTuple):
         return cls(first, np.arange(n_trees), Trees.of_leaves(n_trees))
 
 
+class Tally(NamedTuple):
+    """How many `times` one tree draws the rows of each kind.
+
+    If it may draw a row twice, `rows` counts the different ones. If the rows of a kind differ in
+    their pull, `pull` is its sum over the draws.
+    """
+
+    times: np.ndarray
+    rows: np.ndarray | None = None
+    pull: np.ndarray | None = None
+
+    def narrowed(self) -> "Tally":
+        """Return the same tally in as few bytes as hold its counts."""
+        kind = np.min_scalar_type(self.times.max())
+        times, rows = (None if each is None else each.astype(kind) for each in self[:2])
+        return Tally(times, rows, self.pull)
+
+    @property
+    def n_bytes(self) -> int:
+        """The room that it takes."""
+        return sum(each.nbytes for each in self if each is not None)
+
+
 @dataclass(frozen=True)
 class Grower:
     """Grows the groves of one fit. Pulls and weights are integers, in units of `1 / scale`."""
@@ -44,29 +67,33 @@ class Grower:
     scale: float
 
     def measure(
-        self, grove: Grove, block: Block, pull: np.ndarray, weight: np.ndarray
+        self,
+        grove: Grove,
+        block: Block,
+        pull: np.ndarray,
+        weight: np.ndarray,
+        known: Mapping[int, tuple] | None = None,
     ) -> list[np.ndarray]:
         """Sum pull, weight and rows per node, then per bin of each open node's columns.
 
         `weight` is given for each kind of row, as is `pull` unless a forest has one per row. It
         is the real part of one complex number. Weight and count share the imaginary part, the count
         below `span`, so one scattered addition serves all three sums as long as they stay exact.
+        A tree whose tally is `known` touches no single row.
         """
         numbers = range(grove.first, grove.first + len(grove.trees.roots))
         span, may_repeat = 1 << len(block.lots).bit_length(), len(self.recipe.draw_chances) > 2
 
         def amounts(shifted: np.ndarray, one: int) -> Iterator[np.ndarray]:
             single = None if may_repeat else pull + 1j * (shifted + one)
-            for draws in self._draws(numbers, block.lots):
-                times = _per_kind(draws, block.starts, np.int32)
+            for times, rows, pulled in self.tallies(numbers, block, pull, known or {}):
                 if not may_repeat:
                     yield times * single
                     continue
                 # A row that is drawn several times weighs more, but still counts once.
                 own = np.empty(len(times), complex)
-                own.imag = times * shifted + one * _per_kind(draws > 0, block.starts, np.int32)
-                per_row = len(pull) > len(times)
-                own.real = _per_kind(draws * pull, block.starts, float) if per_row else times * pull
+                own.imag = times * shifted + one * rows
+                own.real = times * pull if pulled is None else pulled
                 yield own
 
         unit = int(weight[0]) if weight.min() == weight.max() else 1
@@ -79,10 +106,32 @@ class Grower:
         rows = self._histograms(grove, block, amounts(0 * weight, 1))
         return [each.astype(np.int64) for each in (sums.real, sums.imag, rows.imag)]
 
-    def _draws(self, numbers: range, lots: np.ndarray) -> Iterator[np.ndarray]:
+    def tallies(
+        self, numbers: Sequence[int], block: Block, pull: np.ndarray, known: Mapping[int, tuple]
+    ) -> Iterator[Tally]:
+        """Yield what each numbered tree draws of a block, drawing only if that is not `known`."""
+        starts, may_repeat = block.starts, len(self.recipe.draw_chances) > 2
+        if self.recipe.takes_all_rows:
+            yield from [Tally(np.diff(starts, append=len(block.lots)))] * len(numbers)
+            return
+        fresh = self._draws([number for number in numbers if number not in known], block.lots)
+        for number in numbers:
+            if number in known:
+                yield Tally(*known[number])
+                continue
+            draws = next(fresh)
+            yield Tally(
+                _per_kind(draws, starts, np.int32),
+                _per_kind(draws > 0, starts, np.int32) if may_repeat else None,
+                _per_kind(draws * pull, starts, float) if len(pull) > len(starts) else None,
+            )
+
+    def _draws(self, numbers: Sequence[int], lots: np.ndarray) -> Iterator[np.ndarray]:
         at_once = max(1, _DRAWS_AT_ONCE // len(lots))
+        parts = [lots[low : low + _DRAWS_AT_ONCE] for low in range(0, len(lots), _DRAWS_AT_ONCE)]
         for first in range(0, len(numbers), at_once):
-            yield from times_drawn(self.recipe, self.seed, numbers[first : first + at_once], lots)
+            some = numbers[first : first + at_once]
+            yield from np.hstack([times_drawn(self.recipe, self.seed, some, own) for own in parts])
 
     def _histograms(self, grove: Grove, block: Block, amounts: Iterator[np.ndarray]) -> np.ndarray:
         """Add up each tree's amounts, one for each kind of row, in the order of `measure`."""
@@ -228,7 +277,9 @@ def _per_kind(values: np.ndarray, starts: np.ndarray, kind: type) -> np.ndarray:
     return np.diff(running.take(starts), append=running[-1])
 
 
-def times_drawn(recipe: Boost | Forest, seed: int, numbers: range, lots: np.ndarray) -> np.ndarray:
+def times_drawn(
+    recipe: Boost | Forest, seed: int, numbers: Sequence[int], lots: np.ndarray
+) -> np.ndarray:
     """Return how often each numbered tree draws each row, from a hash of seed, tree and row id."""
     levels = (np.arange(1 << _LOT_BITS) + 0.5) / (1 << _LOT_BITS)
     steps = np.searchsorted(levels, np.cumsum(recipe.draw_chances), "right")

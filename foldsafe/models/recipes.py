@@ -39,6 +39,11 @@ class Boost:
         """The chances that a tree draws a row never, once, and so on."""
         return [1 - self.row_share, self.row_share]
 
+    @property
+    def takes_all_rows(self) -> bool:
+        """Whether every tree draws every row once."""
+        return self.row_share == 1
+
     def columns_per_node(self, n_columns: int) -> int:
         """Return among how many random columns a node chooses its split."""
         return math.ceil(self.feature_share * n_columns)
@@ -70,6 +75,11 @@ class Forest:
         """The Poisson chances that a bootstrap draws a row never, once, and so on."""
         return [math.exp(-1) / math.factorial(times) for times in range(8)]
 
+    @property
+    def takes_all_rows(self) -> bool:
+        """Whether every tree draws every row once."""
+        return False
+
     def columns_per_node(self, n_columns: int) -> int:
         """Return among how many random columns a node chooses its split."""
         share = self.feature_share
