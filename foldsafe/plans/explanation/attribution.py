@@ -18,7 +18,7 @@ from foldsafe.models.store import ModelStore, load_model, save_model
 from foldsafe.operators.engineering import engineer
 from foldsafe.operators.error_analysis import error_rates, is_error
 from foldsafe.operators.importances import EXPECTED_FEATURES, N_LEADING
-from foldsafe.operators.splits import ONLY_SPLIT, fit_on_train
+from foldsafe.operators.splits import ONLY_SPLIT, Packed, fit_on_train
 from foldsafe.plans.imputation.clean_tables import clean_tables
 from foldsafe.plans.training.selection import CANDIDATE_FAMILY
 from foldsafe.settings import ID, MAIN_MODEL, SEED
@@ -64,7 +64,7 @@ def passenger_contributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL
 ) -> DataFrame:
     """Explain every test prediction as a base value plus one contribution per feature."""
-    matrix = plain_matrix(fit_on_train(read_pooled(spark, data_dir)), BASIC_FEATURES)
+    matrix = plain_matrix(Packed.singly(fit_on_train(read_pooled(spark, data_dir))), BASIC_FEATURES)
     explainer = _fit_and_reload(matrix, Workspace(spark, output_dir), effort)
     return explainer.explain(matrix.held_out(ONLY_SPLIT), BASIC_FEATURES).select(
         ID, "feature", "contribution", F.lit(explainer.base_value).alias("base_value"), "log_odds"
@@ -79,7 +79,7 @@ def contribution_dependence(
     Categories appear as their codes. A wide range at one value points to an interaction.
     """
     train = engineer(read_train(spark, data_dir)).withColumn("dataset", F.lit("train"))
-    matrix = plain_matrix(fit_on_train(train), INTERPRETED_FEATURES)
+    matrix = plain_matrix(Packed.singly(fit_on_train(train)), INTERPRETED_FEATURES)
     explainer = _fit_and_reload(matrix, Workspace(spark, output_dir), effort)
     return (
         explainer.explain(matrix.rows, INTERPRETED_FEATURES)
@@ -129,7 +129,7 @@ def interpret_model(
     workspace = Workspace(spark, output_dir)
     train, _ = clean_tables(data_dir, workspace)
     rows = fit_on_train(train.withColumn("dataset", F.lit("train")))
-    matrix = plain_matrix(rows, INTERPRETED_FEATURES)
+    matrix = plain_matrix(Packed.singly(rows), INTERPRETED_FEATURES)
     explainer = _fit_and_reload(matrix, workspace, effort)
     ranked = _ranked_effects(explainer.explain(matrix.rows, INTERPRETED_FEATURES))
     top, checks = {row.feature: row.strength for row in ranked[:N_RANKED]}, _sanity_checks(ranked)
