@@ -46,9 +46,11 @@ class NetworkModel:
         firsts = self.n_numbers + np.append(0, np.cumsum(self.n_codes))
         inputs = np.zeros((len(features), firsts[-1] + 1), np.float32)
         inputs[:, : self.n_numbers] = np.arcsinh(np.nan_to_num(features[:, : self.n_numbers]))
-        codes = features[:, self.n_numbers :].astype(int)
-        row, category = np.nonzero(codes)
-        inputs[row, firsts[category] + codes[row, category] - 1] = inputs[:, -1] = 1
+        codes = features[:, self.n_numbers :].astype(np.intp)
+        # An unknown category has no indicator, so it sets the constant once more.
+        places = np.where(codes, codes + (firsts[:-1] - 1), firsts[-1])
+        places += np.arange(0, inputs.size, inputs.shape[1])[:, None]
+        inputs.ravel()[places.ravel()] = inputs[:, -1] = 1
         return inputs
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
