@@ -39,6 +39,16 @@ def test_every_round_starts_from_the_probabilities_that_the_last_one_left(spark,
         p = 1 / (1 + (1 / p - 1) * np.exp(-values[x]))
 
 
+def test_equal_held_out_scores_are_counted_instead_of_listed(spark):
+    x, y = np.arange(1000) % 2, np.arange(1000) % 4 == 1
+    matrix, fits = matrix_of(spark, x[:, None], y, Layout("a"), 600), {(0, "boost"): (Boost(3), 1)}
+
+    scores = rounds.follow_rounds(matrix, fits, counted=True)[1].toPandas()
+
+    assert scores.groupby("round_no").size().max() <= 6
+    assert list(scores.groupby(["round_no", "survived"]).n.sum()) == [300, 100] * 4
+
+
 def test_curves_start_at_the_survival_share_and_fall(spark, small_dir):
     curves = training.boosting_learning_curves(spark, small_dir, Effort(max_trees=30)).toPandas()
 
