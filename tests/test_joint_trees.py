@@ -17,7 +17,7 @@ from tests.test_learners import matrix_of
 @pytest.mark.parametrize("recipe", [Boost(), Boost(row_share=1.0, feature_share=0.7)])
 @pytest.mark.parametrize("scale", [2.0**12, 2.0**30])
 def test_joint_histograms_equal_counting_every_row(monkeypatch, recipe, scale):
-    source, n_rows, n_trees = np.random.default_rng(0), 30_000, 7
+    source, n_rows, n_trees = np.random.default_rng(0), 40_000, 7
     bins = source.integers(0, 8, (6, n_rows), np.uint8)
     lots = source.integers(0, 2**32, n_rows, np.uint32)
     pull = scale * (bins[5] % 3 - (bins[2] > 4) * 1.0 - (bins[3] > 1)) + bins[0]
