@@ -22,7 +22,7 @@ from foldsafe.operators.splits import ONLY_SPLIT, Packed, fit_on_train
 from foldsafe.plans.imputation.clean_tables import clean_tables
 from foldsafe.plans.training.selection import CANDIDATE_FAMILY
 from foldsafe.settings import ID, MAIN_MODEL, SEED
-from foldsafe.sources.scratch import materialize
+from foldsafe.sources.scratch import scratch_table
 from foldsafe.sources.small import small_table
 from foldsafe.sources.tables import read_pooled, read_test, read_train
 from foldsafe.sources.workspace import Workspace
@@ -122,6 +122,21 @@ def _sanity_checks(ranked: Sequence[Row]) -> dict[str, tuple[float | None, bool]
     }
 
 
+def _report_errors(train: DataFrame, scores: DataFrame, workspace: Workspace) -> dict:
+    """Count and write the misclassified rows, and give the error rates by segment.
+
+    Only the predictions are stored, so each step reads just the passengers' columns that it needs.
+    """
+    labels = scratch_table(scores.select(ID, label_at(F.col("score")).alias("prediction")))
+    predicted = train.join(labels, ID)
+    mistakes = predicted.where(is_error())
+    return {
+        "count": mistakes.count(),
+        "path": workspace.write_csv(MISCLASSIFIED, mistakes),
+        "rates": workspace.embed(f"{INTERPRETATION}_error_rates", error_rates(predicted)),
+    }
+
+
 def interpret_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL
 ) -> DataFrame:
@@ -134,15 +149,7 @@ def interpret_model(
     ranked = _ranked_effects(explainer.explain(matrix.rows, INTERPRETED_FEATURES))
     top, checks = {row.feature: row.strength for row in ranked[:N_RANKED]}, _sanity_checks(ranked)
 
-    scores = training.with_score(matrix.rows, explainer.model)
-    labels = scores.select(ID, label_at(F.col("score")).alias("prediction"))
-    predicted = materialize(train.join(labels, ID))
-    mistakes = predicted.where(is_error())
-    errors = {
-        "count": mistakes.count(),
-        "path": workspace.write_csv(MISCLASSIFIED, mistakes),
-        "rates": workspace.embed(f"{INTERPRETATION}_error_rates", error_rates(predicted)),
-    }
+    errors = _report_errors(train, training.with_score(matrix.rows, explainer.model), workspace)
     sanity = {name: {"amount": amount, "passed": ok} for name, (amount, ok) in checks.items()}
     workspace.write_json(INTERPRETATION, {"top_features": top, "sanity": sanity, "errors": errors})
 
