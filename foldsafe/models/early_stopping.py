@@ -10,9 +10,9 @@ from typing import NamedTuple
 import numpy as np
 
 from foldsafe.errors import InputError
-from foldsafe.models.blocks import Block, Blocks
+from foldsafe.models.blocks import Block
 from foldsafe.models.matrix import Matrix
-from foldsafe.models.network import NetworkModel
+from foldsafe.models.network import NetworkModel, compact_blocks
 from foldsafe.models.recipes import Network
 from foldsafe.models.trees import log_losses
 
@@ -57,11 +57,12 @@ class _Lesson:
     def measure(self, block: Block) -> list[np.ndarray]:
         model, loss, n_right, change = self.model, 0.0, 0, np.zeros(len(self.model.weights))
         if block.is_fit:
-            inputs, labels = model.inputs(block.features), block.target.astype(np.float32)
-            loss = log_losses(model.forward(inputs)[1], block.target).sum()
-            change = model.epoch_change(inputs, labels, self.recipe, self.seeds) * len(labels)
+            labels, every = block.target.astype(np.float32), np.arange(len(block.target))
+            loss = log_losses(model.log_odds(block.rows, every), block.target).sum()
+            change = model.epoch_change(block.rows, labels, every, self.recipe, self.seeds)
+            change *= len(labels)
         else:
-            n_right = ((model.predict(block.features) >= 0.5) == block.target).sum()
+            n_right = ((model.chances(block.rows) >= 0.5) == block.target).sum()
         sums = [loss * _SCALE, n_right], change * _SCALE
         return [np.rint(each).astype(np.int64) for each in sums]
 
@@ -75,7 +76,7 @@ def train_until_stalled(matrix: Matrix, split: int, recipe: Network, seed: int)
     """Learn from all fitting rows until more than `patience` epochs in a row have stalled."""
     if split not in matrix.n_held_out:
         raise InputError("Early stopping needs held-out rows")
-    blocks, fit = Blocks.of(matrix, [split], lambda _, block: block), (split, "network")
+    blocks, fit = compact_blocks(matrix, [split]), (split, "network")
     sizes = matrix.n_fitting[split], matrix.n_held_out[split]
     model, epochs = NetworkModel.untrained(matrix.layouts[split], recipe.hidden_units, seed), []
     kept = 0, model

@@ -4,13 +4,13 @@ In a pass every block runs one epoch of Adam from the same weights, and the resu
 (local SGD). A tenth of the fitting rows is never trained on; their loss decides when to stop.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldsafe.models.blocks import Block, Blocks, Fit
+from foldsafe.models.blocks import Block, Blocks, Fit, require_fitting
 from foldsafe.models.layout import Layout
 from foldsafe.models.matrix import Matrix
 from foldsafe.models.recipes import Network
@@ -21,6 +21,11 @@ VALIDATE_EVERY = 10
 # A smaller fall of the validation loss is no progress.
 TOLERANCE = 1e-4
 _SCALE = 2.0**20
+# So many rows are spread into inputs at once, which then stay in the processor's cache.
+_SPREAD_ROWS = 5 * BATCH_ROWS
+
+# Rows without their zeros: the numbers as the network takes them, and the inputs that are 1.
+Compact = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,44 +46,75 @@ class NetworkModel:
         n_codes = np.array([len(values) for values in layout.categories.values()], int)
         return cls(len(layout.numbers), n_codes, n_hidden, weights.astype(np.float32))
 
-    def inputs(self, features: np.ndarray) -> np.ndarray:
-        """Return the numbers with their outliers drawn in, the indicators, and a constant 1."""
+    def compact(self, features: np.ndarray) -> Compact:
+        """Return the numbers with their outliers drawn in, and the places of the set indicators."""
         firsts = self.n_numbers + np.append(0, np.cumsum(self.n_codes))
-        inputs = np.zeros((len(features), firsts[-1] + 1), np.float32)
-        inputs[:, : self.n_numbers] = np.arcsinh(np.nan_to_num(features[:, : self.n_numbers]))
+        numbers = np.arcsinh(np.nan_to_num(features[:, : self.n_numbers]))
         codes = features[:, self.n_numbers :].astype(np.intp)
         # An unknown category has no indicator, so it sets the constant once more.
         places = np.where(codes, codes + (firsts[:-1] - 1), firsts[-1])
-        places += np.arange(0, inputs.size, inputs.shape[1])[:, None]
-        inputs.ravel()[places.ravel()] = inputs[:, -1] = 1
+        return numbers.astype(np.float32), places.astype(np.min_scalar_type(firsts[-1]))
+
+    def spread(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Turn compact rows into their numbers, their indicators, and a constant 1."""
+        inputs = np.zeros((len(numbers), (len(self.weights) - 1) // self.n_hidden - 1), np.float32)
+        inputs[:, : self.n_numbers] = numbers
+        cells = places + np.arange(0, inputs.size, inputs.shape[1])[:, None]
+        inputs.ravel()[cells.ravel()] = inputs[:, -1] = 1
         return inputs
 
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        """Return the numbers with their outliers drawn in, the indicators, and a constant 1."""
+        return self.spread(*self.compact(features))
+
+    def _in_parts(self, rows: Compact, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield the inputs of the chosen rows, `_SPREAD_ROWS` at a time."""
+        for first in range(0, len(chosen), _SPREAD_ROWS):
+            some = chosen[first : first + _SPREAD_ROWS]
+            yield self.spread(*(each.take(some, axis=0) for each in rows))
+
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the hidden units' values and the log-odds."""
         inner = self.weights[: -self.n_hidden - 1].reshape(-1, self.n_hidden)
         hidden = np.maximum(inputs @ inner, 0)
         return hidden, hidden @ self.weights[-self.n_hidden - 1 : -1] + self.weights[-1]
 
+    def log_odds(self, rows: Compact, chosen: np.ndarray) -> np.ndarray:
+        """Return the log-odds of the chosen rows, in the single precision of training."""
+        return np.concatenate([self.forward(inputs)[1] for inputs in self._in_parts(rows, chosen)])
+
     def slope(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Return the gradient of the summed log loss."""
         hidden, log_odds = self.forward(inputs)
         error = sigmoid(log_odds) - labels
-        inner = inputs.T @ (np.outer(error, self.weights[-self.n_hidden - 1 : -1]) * (hidden > 0))
+        blame = np.dot(error[:, None], self.weights[None, -self.n_hidden - 1 : -1])
+        blame *= hidden > 0
+        inner = inputs.T @ blame
         return np.concatenate([inner.ravel(), error @ hidden, error.sum(keepdims=True)])
 
     def epoch_change(
-        self, inputs: np.ndarray, labels: np.ndarray, recipe: Network, seeds: list[int]
+        self, rows: Compact, labels: np.ndarray, taught: np.ndarray, recipe: Network, seeds: list
     ) -> np.ndarray:
-        """Return how an epoch of Adam moves the weights, over rows in an order drawn by `seeds`."""
+        """Return how an epoch of Adam over the `taught` rows moves the weights.
+
+        Their order is drawn by `seeds`.
+        """
         weights = self.weights.copy()
-        model, drift, spread = replace(self, weights=weights), 0, 0
-        order = np.random.default_rng(seeds).permutation(len(labels))
-        for step, first in enumerate(range(0, len(order), BATCH_ROWS), 1):
-            batch = order[first : first + BATCH_ROWS]
-            slope = model.slope(inputs[batch], labels[batch]) + recipe.weight_penalty * weights
-            drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-            size = np.sqrt(spread / (1 - 0.99**step)) + 1e-8
-            weights -= recipe.learning_rate / (1 - 0.9**step) * drift / size
+        model = replace(self, weights=weights)
+        drift, spread, term = np.zeros((3, len(weights)), weights.dtype)
+        order = taught[np.random.default_rng(seeds).permutation(len(taught))]
+        inputs = (batch for part in self._in_parts(rows, order) for batch in _batches(part))
+        for step, batch in enumerate(zip(inputs, _batches(labels[order]), strict=True), 1):
+            slope = model.slope(*batch)
+            slope += np.multiply(weights, recipe.weight_penalty, term)
+            drift *= 0.9
+            drift += np.multiply(slope, 0.1, term)
+            spread *= 0.99
+            spread += np.multiply(np.square(slope, slope), 0.01, term)
+            size = np.sqrt(np.divide(spread, 1 - 0.99**step, slope), slope)
+            size += 1e-8
+            np.multiply(drift, recipe.learning_rate / (1 - 0.9**step), term)
+            weights -= np.divide(term, size, term)
         return weights - self.weights
 
     def moved(self, change: np.ndarray) -> "NetworkModel":
@@ -87,7 +123,12 @@ class NetworkModel:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Return each row's probability."""
-        return sigmoid(self.forward(self.inputs(features).astype(float))[1])
+        return self.chances(self.compact(features))
+
+    def chances(self, rows: Compact) -> np.ndarray:
+        """Like `predict`, for compact rows."""
+        parts = self._in_parts(rows, np.arange(len(rows[0])))
+        return sigmoid(np.concatenate([[], *(self.forward(own.astype(float))[1] for own in parts)]))
 
     def to_arrays(self) -> dict[str, np.ndarray]:
         """Return everything that `from_arrays` needs."""
@@ -99,6 +140,23 @@ class NetworkModel:
         return cls(**{name: each if each.ndim else each.item() for name, each in arrays.items()})
 
 
+def _batches(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[first : first + BATCH_ROWS] for first in range(0, len(rows), BATCH_ROWS))
+
+
+def compact_blocks(matrix: Matrix, splits: Collection[int]) -> Blocks:
+    """Store the rows of some splits with their features as compact `rows`, once for all epochs."""
+    require_fitting(matrix, splits)
+    shapes = {split: NetworkModel.untrained(matrix.layouts[split], 1, 0) for split in splits}
+
+    def prepare(split: int, block: Block) -> Block:
+        block.rows = shapes[split].compact(block.features)
+        del block.features, block.weight
+        return block
+
+    return Blocks.of(matrix, splits, prepare)
+
+
 @dataclass(frozen=True)
 class _Descent:
     """One fit between two epochs, with the `best` model that it has validated."""
@@ -116,12 +174,13 @@ class _Descent:
         return self.epoch > self.recipe.max_epochs or self.n_stalled >= self.recipe.patience
 
     def measure(self, block: Block) -> list[np.ndarray]:
-        inputs, labels = self.model.inputs(block.features), block.target.astype(np.float32)
+        model, labels, seeds = self.model, block.target.astype(np.float32), [self.seed, self.epoch]
         is_spare = (block.keys + np.uint64(self.seed)) % VALIDATE_EVERY == 0
-        losses = log_losses(self.model.forward(inputs)[1], labels)
-        taught = inputs[~is_spare], labels[~is_spare]
-        change = self.model.epoch_change(*taught, self.recipe, [self.seed, self.epoch])
-        sums = np.bincount(is_spare, minlength=2), np.bincount(is_spare, losses, 2) * _SCALE
+        # The training loss counts only if no block has a validation row.
+        judged, taught = np.flatnonzero(is_spare == is_spare.any()), np.flatnonzero(~is_spare)
+        losses = log_losses(model.log_odds(block.rows, judged), labels[judged])
+        change = model.epoch_change(block.rows, labels, taught, self.recipe, seeds)
+        sums = np.bincount(is_spare, minlength=2), np.bincount(is_spare[judged], losses, 2) * _SCALE
         return [np.rint(each).astype(np.int64) for each in (*sums, change * sums[0][0] * _SCALE)]
 
     def conclude(self, sums: list[np.ndarray]) -> tuple[float, np.ndarray]:
@@ -149,7 +208,7 @@ def train_networks(
     of_fitting: bool = False,
 ) -> tuple[DataFrame, dict[Fit, NetworkModel]]:
     """Fit each recipe with its seed; return `Blocks.scores` and the models of splits to `keep`."""
-    blocks = Blocks.of(matrix, sorted({split for split, _ in fits}), lambda _, block: block)
+    blocks = compact_blocks(matrix, sorted({split for split, _ in fits}))
     descents = {}
     for fit, (recipe, seed) in fits.items():
         model = NetworkModel.untrained(matrix.layouts[fit[0]], recipe.hidden_units, seed)
@@ -159,6 +218,6 @@ def train_networks(
     models = {fit: descent.best for fit, descent in descents.items()}
 
     def score(split: int, block: Block) -> dict[str, np.ndarray]:
-        return {fit[1]: models[fit].predict(block.features) for fit in models if fit[0] == split}
+        return {fit[1]: models[fit].chances(block.rows) for fit in models if fit[0] == split}
 
     return blocks.scores(score, of_fitting), {fit: models[fit] for fit in models if fit[0] in keep}
